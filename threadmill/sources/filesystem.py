@@ -1,0 +1,60 @@
+"""The few file operations that Spark's readers and writers lack, on any file system Spark knows."""
+
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A folder on a Hadoop file system, such as `hdfs://`, `s3a://` or the local one."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path.rstrip("/")
+        self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._files = self._child("").getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def _child(self, name: str):
+        return self._path_type(f"{self.path}/{name}")
+
+    def uri(self) -> str:
+        """The full address, which means the same from any working directory."""
+        return self._files.makeQualified(self._child("")).toString()
+
+    def exists(self, name: str = "") -> bool:
+        return self._files.exists(self._child(name))
+
+    def names(self, subfolder: str = "") -> list[str]:
+        """The entries of a folder, in order; none if it is absent. Any other failure is raised."""
+        if not self.exists(subfolder):
+            return []
+        entries = self._files.listStatus(self._child(subfolder))
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def make_folder(self, name: str = "") -> None:
+        self._files.mkdirs(self._child(name))
+
+    def read_text(self, name: str) -> str:
+        with closing(self._files.open(self._child(name))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def create_text(self, name: str, text: str) -> None:
+        """Create a small file that readers see whole or not at all. It must not exist yet."""
+        draft = self._child(f"{name}.{uuid.uuid4().hex}.draft")
+        with closing(self._files.create(draft, False)) as stream:
+            stream.write(text.encode())
+        if self.exists(name) or not self._files.rename(draft, self._child(name)):
+            self._files.delete(draft, False)
+            raise FileExistsError(f"{self.path}/{name}")
+
+    @contextmanager
+    def temporary(self) -> Iterator[None]:
+        """Make this folder for the length of a `with` block. An existing one is refused."""
+        if self.exists():
+            raise FileExistsError(self.path)
+        self.make_folder()
+        try:
+            yield
+        finally:
+            self._files.delete(self._child(""), True)

@@ -1,0 +1,59 @@
+"""Reading arrivals, starting queries and storing their updates."""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
+
+from threadmill.sources.keyed import KeyedTable
+
+
+@dataclass(frozen=True)
+class Progress:
+    """Where a stream saves how far it is, and how often it looks for more.
+
+    Attributes:
+        checkpoint: A folder in shared storage that belongs to this one stream.
+        every: An interval such as `5 minutes`. Without one, the stream ends when it has caught up.
+    """
+
+    checkpoint: str
+    every: str | None = None
+
+    def start(self, writer: DataStreamWriter) -> StreamingQuery:
+        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
+        return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
+
+    def for_each_delivery(
+        self, stream: DataFrame, handle: Callable[[DataFrame, str], object]
+    ) -> StreamingQuery:
+        """Call `handle` with each micro-batch and a name that stays the same if it is replayed."""
+
+        def deliver(rows: DataFrame, batch_id: int) -> None:
+            handle(rows, f"{self.checkpoint}#{batch_id}")
+
+        return self.start(stream.writeStream.outputMode("update").foreachBatch(deliver))
+
+
+def read_arrivals(
+    spark: SparkSession, folder: str, schema: StructType, max_bytes: int | None = None
+) -> DataFrame:
+    """The Parquet files that appear in `folder`, at most `max_bytes` of them per micro-batch.
+
+    A file counts however old its time stamp is, as when it was copied in from an archive.
+    """
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    if max_bytes:
+        reader = reader.option("maxBytesPerTrigger", max_bytes)
+    return reader.parquet(folder)
+
+
+def keep_up_to_date(aggregated: DataFrame, table: KeyedTable, progress: Progress) -> StreamingQuery:
+    """Upsert the changed rows of a streaming aggregation into `table`.
+
+    A replayed micro-batch is merged again rather than skipped: it carries the same totals, and
+    Spark saves its own state only if the rows are computed.
+    """
+    return progress.for_each_delivery(aggregated, lambda changed, _: table.merge(changed))
