@@ -19,6 +19,13 @@ def _urls_on_listings(feed: Feed, days: list[date], inputs: Inputs) -> DataFrame
     return listed_urls(inputs.sources(), on_days(inputs.listings(), days), feed, days)
 
 
+def _days_to_land(
+    feed: Feed, run_dates: Iterable[date], workspace: Workspace, resume: bool
+) -> list[date]:
+    landed = set(workspace.batches(feed).days()) if resume else set()
+    return [day for day in feed.batch_dates(run_dates) if day not in landed]
+
+
 def _land_visits(
     feed: Feed,
     days: list[date],
@@ -70,19 +77,24 @@ def collect_listed(
         pair_repeats: Count every listing of a URL as a visit; see `batch_rows`.
         resume: Leave the days that are already landed as they are.
     """
-    days = feed.batch_dates(run_dates)
-    if resume:
-        days = sorted(set(days) - set(workspace.batches(feed).days()))
-    if days:
+    if days := _days_to_land(feed, run_dates, workspace, resume):
         urls = (url_lists or workspace.url_lists(feed)).read(days)
         _land_visits(feed, days, urls, inputs, workspace, pair_repeats)
     return days
 
 
-def collect(feed: Feed, run_dates: Iterable[date], inputs: Inputs, workspace: Workspace) -> None:
-    """Land the batch of each run straight from its listings, visiting every listed URL once."""
-    if days := feed.batch_dates(run_dates):
+def collect(
+    feed: Feed,
+    run_dates: Iterable[date],
+    inputs: Inputs,
+    workspace: Workspace,
+    *,
+    resume: bool = False,
+) -> list[date]:
+    """Like `collect_listed`, but straight from the listings, visiting every listed URL once."""
+    if days := _days_to_land(feed, run_dates, workspace, resume):
         _land_visits(feed, days, _urls_on_listings(feed, days, inputs), inputs, workspace)
+    return days
 
 
 collect_forum = partial(collect, FORUM)

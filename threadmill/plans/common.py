@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from threadmill.feeds import FEEDS, Feed
-from threadmill.runtime import concurrently, union_all
+from threadmill.runtime import concurrently, fresh_folder, union_all
 from threadmill.sources.inputs import Inputs, with_feed
 from threadmill.sources.warehouse import ParquetWarehouse
 from threadmill.sources.workspace import Workspace
@@ -13,7 +13,7 @@ from threadmill.sources.workspace import Workspace
 
 def open_run(spark: SparkSession, data_dir: str) -> tuple[Inputs, Workspace]:
     """The input tables in `data_dir`, and a new workspace to write to."""
-    return Inputs(spark, data_dir), Workspace.open(spark)
+    return Inputs(spark, data_dir), Workspace(spark, fresh_folder(spark))
 
 
 def run_per_feed(spark: SparkSession, job: Callable[[Feed], DataFrame]) -> DataFrame:

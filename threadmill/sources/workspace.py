@@ -6,7 +6,6 @@ from pyspark.sql import SparkSession
 
 from threadmill import schemas
 from threadmill.feeds import Feed
-from threadmill.runtime import fresh_folder
 from threadmill.sources.daily import DayStore, UrlLists, batch_store
 from threadmill.sources.warehouse import ParquetWarehouse
 
@@ -18,11 +17,6 @@ class Workspace:
     spark: SparkSession
     root: str
 
-    @classmethod
-    def open(cls, spark: SparkSession, root: str | None = None) -> "Workspace":
-        """The workspace at `root`, or a new one in the cluster's shared folder."""
-        return cls(spark, root or fresh_folder(spark))
-
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 

@@ -1,4 +1,4 @@
-"""Reading arrivals, starting queries and storing their updates."""
+"""Reading arrivals and starting queries."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -7,8 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from threadmill.sources.keyed import KeyedTable
-
 
 @dataclass(frozen=True)
 class Progress:
@@ -48,12 +46,3 @@ def read_arrivals(
     if max_bytes:
         reader = reader.option("maxBytesPerTrigger", max_bytes)
     return reader.parquet(folder)
-
-
-def keep_up_to_date(aggregated: DataFrame, table: KeyedTable, progress: Progress) -> StreamingQuery:
-    """Upsert the changed rows of a streaming aggregation into `table`.
-
-    A replayed micro-batch is merged again rather than skipped: it carries the same totals, and
-    Spark saves its own state only if the rows are computed.
-    """
-    return progress.for_each_delivery(aggregated, lambda changed, _: table.merge(changed))

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,9 +14,7 @@ from threadmill.runtime import union_all
 from threadmill.schemas import BATCH_COLUMNS, COMMENT_COLUMNS, POST_COLUMNS
 from threadmill.sources.inputs import with_feed
 from threadmill.sources.keyed import KeyedTable
-from threadmill.streaming.base import Progress, keep_up_to_date
-
-_LISTED_URL = ("feed", "batch_date", "url")
+from threadmill.streaming.base import Progress
 
 
 class ExtractedPages:
@@ -83,40 +81,46 @@ class CaptureHealth:
             .agg(*(measure.alias(name) for name, measure in measures.items()))
             .select("feed", F.col("window.start").alias("window_start"), *measures)
         )
-        return keep_up_to_date(windows, self._table, progress)
+        # A replayed delivery is merged again: it carries the same totals, and Spark saves its own
+        # state only if the rows are computed.
+        return progress.for_each_delivery(windows, lambda changed, _: self._table.merge(changed))
 
     def read(self) -> DataFrame:
         return self._table.read()
 
 
+def _fetch_status(events: GroupedData) -> DataFrame:
+    deadline = run_date().cast("timestamp_ntz") + F.expr(f"INTERVAL {LOAD_HOUR_UTC} HOURS")
+    first = F.col("first_fetched_at")
+    status = F.when(first < deadline, "on_time").when(first >= deadline, "late").otherwise("missing")
+    return events.agg(
+        F.bool_or("is_listed").alias("is_listed"), F.min(first).alias("first_fetched_at")
+    ).withColumn("status", status)
+
+
 class FetchStatus:
     """Whether each listed URL was fetched `on_time` for its day's load, `late`, or is `missing`.
 
-    Listings and captures flow into one aggregation instead of a join of two streams. Either may
-    come first, nothing waits for a watermark, and the state is one small row per URL and day
-    however often that URL is listed or retried.
+    Listings and captures are merged into one stored row per URL and day. Unlike in a join of two
+    streams, either may come first by any margin, and executors hold no state that grows.
     """
 
+    _KEY = ("feed", "batch_date", "url")
+
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self._table = KeyedTable(spark, root, _LISTED_URL)
+        self._table = KeyedTable(spark, root, self._KEY, _fetch_status)
 
     def start(self, urls: DataFrame, captures: DataFrame, progress: Progress) -> StreamingQuery:
-        listed = urls.where(has_text("url")).selectExpr(*_LISTED_URL, "true AS is_listed")
-        fetched = captures.where("html IS NOT NULL").select(*_LISTED_URL, "fetched_at")
-        deadline = run_date().cast("timestamp_ntz") + F.expr(f"INTERVAL {LOAD_HOUR_UTC} HOURS")
-        first = F.col("first_fetched_at")
-        status = F.when(first < deadline, "on_time").when(first >= deadline, "late")
-        statuses = (
-            listed.unionByName(fetched, allowMissingColumns=True)
-            .groupBy(*_LISTED_URL)
-            .agg(
-                F.bool_or("is_listed").alias("is_listed"),
-                F.min("fetched_at").alias("first_fetched_at"),
-            )
-            .where("is_listed")
-            .select(*_LISTED_URL, first, status.otherwise("missing").alias("status"))
+        listed = urls.where(has_text("url")).selectExpr(*self._KEY, "true AS is_listed")
+        fetched = captures.where("html IS NOT NULL").selectExpr(
+            *self._KEY, "false AS is_listed", "fetched_at AS first_fetched_at"
         )
-        return keep_up_to_date(statuses, self._table, progress)
+
+        def update(events: DataFrame, delivery: str) -> None:
+            self._table.merge(_fetch_status(events.groupBy(*self._KEY)), delivery)
+
+        both = listed.unionByName(fetched, allowMissingColumns=True)
+        return progress.for_each_delivery(both, update)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self._table.read().where("is_listed").drop("is_listed")
