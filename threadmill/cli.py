@@ -60,9 +60,14 @@ class Commands:
         """Rewrite the Parquet warehouse without exact repeats."""
         return {f.name: {"n_removed": compact(self._workspace.warehouse(f))} for f in self._feeds}
 
+    def unused(self) -> dict:
+        """List the folders of replaced and unfinished writes. Nothing is deleted."""
+        return {feed.name: self._workspace.unused_folders(feed) for feed in self._feeds}
+
     def plan(self) -> dict:
         """Run a ready-made plan and write its result as Parquet."""
-        all_plans()[self._args.name](self._spark, self._args.inputs).write.parquet(self._args.output)
+        result = all_plans()[self._args.name](self._spark, self._args.inputs)
+        result.write.parquet(self._args.output)
         return {"output": self._args.output}
 
     @property
@@ -144,6 +149,7 @@ def _parser() -> argparse.ArgumentParser:
     loading.add_argument("--batch-files", help="read flat batch files from this folder")
     add(Commands.run, inputs, workspace, dates, target)
     add(Commands.compact, workspace)
+    add(Commands.unused, workspace)
     planning = add(Commands.plan, inputs)
     planning.add_argument("name", choices=sorted(all_plans()), metavar="NAME", help="%(choices)s")
     planning.add_argument("--output", required=True, help="a new folder for the result")

@@ -3,19 +3,17 @@
 Covered: omitted and stray end tags, implied table parts, upper-case names, unquoted attributes,
 markup inside scripts, and pages cut off anywhere. Misplaced elements are not moved elsewhere.
 
-The tree holds only text that a reader sees, with `LINE_BREAK` wherever a new line would start.
 Tags are found by one pattern rather than by `html.parser`, whose recovery differs between Python
-releases; the text feeds the fingerprint, so it must not change with an upgrade.
+releases. Page text feeds the fingerprint, so it must not change with an upgrade.
 """
 
 import re
+from collections.abc import Set
 from html import unescape
 from html.entities import html5
 from typing import NamedTuple
 from xml.etree.ElementTree import Element, TreeBuilder
 
-LINE_BREAK = "\0"
-
 
 def _tags(names: str) -> frozenset[str]:
     return frozenset(names.split())
@@ -25,6 +23,7 @@ def _tags(names: str) -> frozenset[str]:
 _VOID = _tags("area base br col embed hr img input link meta param source track wbr")
 _UNRENDERED = ("script", "style", "iframe", "noscript")
 _PLAIN_TEXT = ("title", "textarea")
+_FRAME = _tags("html head body")
 _HEADINGS = _tags("h1 h2 h3 h4 h5 h6")
 _SECTIONS = _tags("thead tbody tfoot")
 _CELLS = _tags("td th")
@@ -33,18 +32,19 @@ _BLOCKS = _HEADINGS | _tags(
     "address article aside blockquote center dd details dialog div dl dt fieldset figcaption "
     "figure footer form header hgroup hr li main menu nav ol p pre section summary table ul"
 )
-_STRUCTURAL = _BLOCKS | _TABLE_PARTS
-_SCOPES = _CELLS | _tags("table caption object template")
-_ITEM_SCOPES = _STRUCTURAL - _tags("address div p")
+LINE_BREAKING = _BLOCKS | _TABLE_PARTS | {"br"}
+_SCOPES = _CELLS | _tags("table caption")
+_ITEM_SCOPES = LINE_BREAKING - _tags("address div p")
 _SIBLING_ITEMS = {"li": _tags("li"), "dt": _tags("dt dd"), "dd": _tags("dt dd")}
 
-_INSIDE_TAG = r"""(?:[^>=]+|=\s*"[^"]*"?|=\s*'[^']*'?|=)*+"""
+_FLAGS = re.ASCII | re.DOTALL | re.IGNORECASE
+_INSIDE_TAG = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?)?+[^>=]*+)*+"""
 _WHOLE_ELEMENTS = "|".join(
     rf"{name}(?=[\s/>]).*?(?:</{name}(?=[\s/>])[^>]*>?|\Z)" for name in _UNRENDERED + _PLAIN_TEXT
 )
-_FLAGS = re.ASCII | re.DOTALL | re.IGNORECASE
 _MARKUP = re.compile(
-    rf"<({_WHOLE_ELEMENTS}|/?[a-z]{_INSIDE_TAG}>?|!--(?:-?>|.*?(?:--!?>|\Z))|[!?/][^>]*>?)", _FLAGS
+    rf"<(/[^>]*+>?|{_WHOLE_ELEMENTS}|[a-z]{_INSIDE_TAG}>?|!--(?:-?>|.*?(?:--!?>|\Z))|[!?][^>]*>?)",
+    _FLAGS,
 )
 _TAG = re.compile(rf"(/?)([a-z][^\s/>]*+)({_INSIDE_TAG})>(.*?)(?:</\2[^>]*>?)?\Z", _FLAGS)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", _FLAGS)
@@ -52,14 +52,6 @@ _ENTITY = re.compile(r"&(#x?[0-9a-f]{1,32};?|[a-z0-9]+[;=]?)", _FLAGS)
 _DISPLAY_NONE = re.compile(r"(?:^|;)\s*display\s*:\s*none\b", _FLAGS)
 
 
-class Tag(NamedTuple):
-    name: str
-    is_end: bool
-    attributes: dict[str, str]
-    hides: bool
-    text: str
-
-
 def _decode_text(text: str) -> str:
     return _ENTITY.sub(lambda entity: unescape(entity[0]), text)
 
@@ -73,140 +65,140 @@ def _decode_attribute(value: str) -> str:
     return _ENTITY.sub(decode, value.replace("\r\n", "\n").replace("\r", "\n"))
 
 
-class TagCache(dict):
-    """Maps the source of a tag to its `Tag`, or to None for markup that adds nothing to the tree.
+class Tag(NamedTuple):
+    """A start tag, or an end tag if `attributes` is None.
 
-    Pages of one site repeat the same few tags, so a task reads each of them once.
+    `ends` names the open elements that it may close, and is None if it always needs care. `text`
+    is the whole content of an element that has no children.
     """
 
-    MAX_ENTRIES = 20_000
-    MAX_SOURCE_LENGTH = 200
+    name: str = ""
+    attributes: dict[str, str] | None = None
+    ends: Set[str] | None = None
+    text: str | None = None
+
+
+def _read_tag(source: str) -> Tag:
+    parts = _TAG.match(source)
+    if parts is None or (name := parts[2].lower()) in _UNRENDERED:
+        return Tag()
+    if parts[1] and name != "br":
+        return Tag() if name in ("body", "html") else Tag(name)
+    attributes: dict[str, str] = {}
+    for key, *values in _ATTRIBUTE.findall(parts[3]):
+        attributes.setdefault(key.lower(), _decode_attribute("".join(values)))
+    if name == "template" or _DISPLAY_NONE.search(attributes.get("style", "")):
+        attributes.setdefault("hidden", "")
+    if name in _BLOCKS:
+        ends = _SIBLING_ITEMS.get(name, _HEADINGS if name in _HEADINGS else set()) | {"p"}
+    else:
+        ends = None if name in _TABLE_PARTS | _FRAME else {name} & {"a"}
+    is_leaf = name in _VOID or name in _PLAIN_TEXT
+    return Tag(name, attributes, ends, _decode_text(parts[4]) if is_leaf else None)
+
 
-    def __missing__(self, source: str) -> Tag | None:
-        tag = self._read(source)
-        if len(source) <= self.MAX_SOURCE_LENGTH:
-            if len(self) >= self.MAX_ENTRIES:
-                self.clear()
+class TagCache(dict):
+    """Pages of one site repeat the same few tags, so a task reads each short one only once."""
+
+    def __missing__(self, source: str) -> Tag:
+        tag = _read_tag(source)
+        if len(self) >= 20_000:
+            self.clear()
+        if len(source) <= 200:
             self[source] = tag
         return tag
 
-    @staticmethod
-    def _read(source: str) -> Tag | None:
-        parts = _TAG.match(source)
-        if parts is None or (name := parts[2].lower()) in _UNRENDERED:
-            return None
-        attributes: dict[str, str] = {}
-        for key, *values in _ATTRIBUTE.findall(parts[3]):
-            attributes.setdefault(key.lower(), _decode_attribute("".join(values)))
-        styled_away = _DISPLAY_NONE.search(attributes.get("style", "")) is not None
-        hides = styled_away or "hidden" in attributes or name == "template"
-        return Tag(name, bool(parts[1]) and name != "br", attributes, hides, parts[4])
-
 
 class _OpenElements:
-    """The elements that are open at the current point of a page, and the tree behind them."""
+    """The elements that are open at some point of a page, and the repairs that close them."""
 
     def __init__(self) -> None:
         self.builder = TreeBuilder()
         self.names: list[str] = []
-        self.hidden_depth = 0
-        self.push("document", {})
-
-    def text(self, text: str) -> None:
-        if not self.hidden_depth:
-            self.builder.data(_decode_text(text) if "&" in text else text)
-
-    def push(self, name: str, attributes: dict[str, str], hides: bool = False) -> None:
-        if hides or self.hidden_depth:
-            self.hidden_depth += 1
-        elif name in _STRUCTURAL or name == "br":
-            self.builder.data(LINE_BREAK)
-        self.builder.start(name, attributes)
+        self._push("#document")
+
+    def _push(self, name: str) -> None:
+        self.builder.start(name, {})
         self.names.append(name)
 
-    def pop_to(self, depth: int) -> None:
-        while len(self.names) > depth:
-            name = self.names.pop()
-            self.builder.end(name)
-            if self.hidden_depth:
-                self.hidden_depth -= 1
-            elif name in _STRUCTURAL:
-                self.builder.data(LINE_BREAK)
+    def pop(self, count: int = 1) -> None:
+        for _ in range(count):
+            self.builder.end(self.names.pop())
 
-    def close(self, targets: frozenset[str] | set[str], barriers: frozenset[str]) -> bool:
+    def _close(self, targets: Set[str], barriers: Set[str]) -> bool:
         """Close the innermost of `targets`, unless one of `barriers` was opened inside it."""
         if not targets.isdisjoint(self.names):
-            for depth in range(len(self.names) - 1, 0, -1):
-                if self.names[depth] in targets:
-                    self.pop_to(depth)
+            for count, name in enumerate(reversed(self.names), 1):
+                if name in targets:
+                    self.pop(count)
                     return True
-                if self.names[depth] in barriers:
+                if name in barriers:
                     break
         return False
 
-    def start(self, tag: Tag) -> None:
-        name = tag.name
-        if name in _BLOCKS:
-            if name in _SIBLING_ITEMS:
-                self.close(_SIBLING_ITEMS[name], _ITEM_SCOPES)
-            if "p" in self.names:
-                self.close({"p"}, _SCOPES)
-            if name in _HEADINGS and self.names[-1] in _HEADINGS:
-                self.pop_to(len(self.names) - 1)
-        elif name in _TABLE_PARTS:
-            if "table" not in self.names:
-                return
-            self._reach_table_parent(name)
-        elif name == "a":
-            self.close({"a"}, _STRUCTURAL)
-        elif name in ("html", "head", "body"):
-            if name in self.names or "body" in self.names:
-                return
-            self.close({"head"}, _SCOPES)
-        self.push(name, tag.attributes, tag.hides)
-        if name in _VOID or name in _PLAIN_TEXT:
-            self.text(tag.text)
-            self.pop_to(len(self.names) - 1)
-
-    def end(self, name: str) -> None:
-        if name in ("body", "html", "document"):
-            return
-        if name == self.names[-1]:
-            self.pop_to(len(self.names) - 1)
-        elif name == "table" or name in _TABLE_PARTS:
-            self.close({name}, _tags("table"))
-        elif name not in _BLOCKS:
-            self.close({name}, _STRUCTURAL if name not in _SCOPES else _SCOPES)
-        elif not self.close(_HEADINGS if name in _HEADINGS else {name}, _SCOPES) and name == "p":
-            self.text(LINE_BREAK)
-
-    def _reach_table_parent(self, name: str) -> None:
-        """Close the previous cell, row or section, and open those that the page left out."""
-        parents = {"table"}
-        if name == "tr" or name in _CELLS:
-            parents |= _SECTIONS
-        if name in _CELLS:
-            parents.add("tr")
+    def before_start(self, name: str) -> bool:
+        """Close and open what a start tag implies. False if the tag is to be ignored."""
+        if name in _FRAME:
+            self._close({"head"}, _SCOPES)
+            return name not in self.names and "body" not in self.names
+        if name in _TABLE_PARTS:
+            return self._reach_table_parent(name)
+        if name == "a":
+            self._close({"a"}, LINE_BREAKING)
+            return True
+        self._close(_SIBLING_ITEMS.get(name, set()), _ITEM_SCOPES)
+        self._close({"p"}, _SCOPES)
+        if name in _HEADINGS and self.names[-1] in _HEADINGS:
+            self.pop()
+        return True
+
+    def _reach_table_parent(self, name: str) -> bool:
+        if "table" not in self.names:
+            return False
+        in_row, in_section = name in _CELLS, name in _CELLS or name == "tr"
+        parents = {"table", *(_SECTIONS if in_section else ()), *(["tr"] if in_row else ())}
         while self.names[-1] not in parents:
-            self.pop_to(len(self.names) - 1)
-        if self.names[-1] == "table" and "tbody" in parents:
-            self.push("tbody", {})
-        if self.names[-1] != "tr" and "tr" in parents:
-            self.push("tr", {})
+            self.pop()
+        if in_section and self.names[-1] == "table":
+            self._push("tbody")
+        if in_row and self.names[-1] != "tr":
+            self._push("tr")
+        return True
+
+    def end_out_of_turn(self, name: str) -> None:
+        """Deal with an end tag that does not belong to the innermost open element."""
+        if name == "table" or name in _TABLE_PARTS:
+            self._close({name}, {"table"})
+        elif name not in _BLOCKS:
+            self._close({name}, set() if name == "template" else LINE_BREAKING)
+        elif not self._close(_HEADINGS if name in _HEADINGS else {name}, _SCOPES) and name == "p":
+            self._push("p")
+            self.pop()
 
 
 def parse(html: str, tags: TagCache) -> Element:
-    """The element tree of a page. No input is an error."""
-    pieces = _MARKUP.split(html.replace(LINE_BREAK, ""))
+    """The element tree of a page, without scripts and styles. No input is an error.
+
+    Elements that are styled away get a `hidden` attribute.
+    """
     page = _OpenElements()
-    page.text(pieces[0])
-    for source, text in zip(pieces[1::2], pieces[2::2], strict=True):
-        if tag := tags[source]:
-            if tag.is_end:
-                page.end(tag.name)
+    names, builder = page.names, page.builder
+    pieces = iter(_MARKUP.split(html.replace("\0", "")))
+    builder.data(_decode_text(next(pieces)))
+    for source, following_text in zip(pieces, pieces, strict=True):
+        name, attributes, ends, text = tags[source]
+        if attributes is None:
+            if name == names[-1]:
+                builder.end(names.pop())
+            elif name:
+                page.end_out_of_turn(name)
+        elif (ends is not None and ends.isdisjoint(names)) or page.before_start(name):
+            builder.start(name, attributes)
+            if text is None:
+                names.append(name)
             else:
-                page.start(tag)
-        if text:
-            page.text(text)
-    page.pop_to(0)
-    return page.builder.close()
+                builder.end(name).text = text
+        if following_text:
+            builder.data(_decode_text(following_text) if "&" in following_text else following_text)
+    page.pop(len(names))
+    return builder.close()

@@ -5,46 +5,72 @@ nothing is null; an element that shows nothing gives the empty string.
 """
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import cached_property
 from xml.etree.ElementTree import Element
 
-from threadmill.functions.dom import LINE_BREAK, TagCache, parse
+from threadmill.functions.dom import LINE_BREAKING, TagCache, parse
 
 # The characters with the Unicode property White_Space.
 WHITE_SPACE = (
     "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
-_SOURCE_SPACE = re.compile(r"[ \t\n\f\r]{2,}|[\t\n\f\r]")
+_SOURCE_SPACE = re.compile(r"[ \t\n\f\r]+")
+_LINE_BREAK = "\0"
 
 
-def visible_text(element: Element) -> str:
-    """What a reader sees of an element: its trimmed, non-empty lines, joined by line feeds."""
-    text = _SOURCE_SPACE.sub(" ", "".join(element.itertext())).replace("\xa0", " ")
-    lines = [line.strip(WHITE_SPACE) for line in text.split(LINE_BREAK)]
-    return "\n".join(filter(None, lines))
+def _shown_pieces(element: Element) -> Iterator[str]:
+    """The text of an element, in order, with a mark at every edge of a block."""
+    pending: list[Element | str] = [element]
+    while pending:
+        item = pending.pop()
+        if isinstance(item, str):
+            yield item
+        elif item.get("hidden") is None:
+            edge = _LINE_BREAK if item.tag in LINE_BREAKING else ""
+            yield edge + (item.text or "")
+            pending.append(edge)
+            for child in reversed(item):
+                pending += (child.tail or "", child)
+
+
+def _tidy(line: str) -> str:
+    if "  " in line or not line.isprintable():
+        line = _SOURCE_SPACE.sub(" ", line).replace("\xa0", " ")
+    return line.strip(WHITE_SPACE)
 
 
 class Page:
-    """A parsed page, in which matches come once each and in document order."""
+    """A parsed page."""
 
     def __init__(self, html: str, tags: TagCache | None = None) -> None:
         self.root = parse(html, TagCache() if tags is None else tags)
+        self._positions = {element: position for position, element in enumerate(self.root.iter())}
+        self._hidden: set[Element] = set()
+        for element in self._positions:
+            if element.get("hidden") is not None and element not in self._hidden:
+                self._hidden.update(element.iter())
 
     def matches(self, within: Element, path: str) -> list[Element]:
-        found = within.findall(path)
+        """The elements at `path`, once each and in document order."""
+        found = [within] if path == "." else within.findall(path)
         return sorted(set(found), key=self._positions.get) if len(found) > 1 else found
 
+    def visible_text(self, element: Element) -> str:
+        """What a reader sees of an element: its trimmed, non-empty lines, joined by line feeds."""
+        if element in self._hidden:
+            return ""
+        if len(element) == 0:
+            return _tidy(element.text or "")
+        lines = "".join(_shown_pieces(element)).split(_LINE_BREAK)
+        return "\n".join(filter(None, map(_tidy, lines)))
+
     @cached_property
     def parents(self) -> dict[Element, Element]:
         return {child: parent for parent in self.root.iter() for child in parent}
 
-    @cached_property
-    def _positions(self) -> dict[Element, int]:
-        return {element: position for position, element in enumerate(self.root.iter())}
-
 
 @dataclass(frozen=True)
 class Field:
@@ -67,7 +93,7 @@ class Text(Field):
 
     def read(self, page: Page, within: Element) -> str | None:
         found = page.matches(within, self.path)
-        return visible_text(found[0]) if found else None
+        return page.visible_text(found[0]) if found else None
 
 
 @dataclass(frozen=True)

@@ -11,6 +11,11 @@ _WORD = r"[\p{L}\p{Nd}]+"
 _MAY_NEED_COMPOSING = r"[^\x00-\u02ff\u3131-\u318e\uac00-\ud7a3]"
 
 
+def all_present(*columns: str) -> Column:
+    """A filter condition that no column is null. Unlike `dropna`, it is pushed into the scan."""
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
+
+
 def trim_space(text: Column | str) -> Column:
     """`text` without leading and trailing white space."""
     return F.btrim(text, F.lit(WHITE_SPACE))

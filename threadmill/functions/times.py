@@ -46,9 +46,9 @@ def run_date(batch_date: Column | str = "batch_date") -> Column:
 
 
 def display_time(text: Column | str, layout: TimeLayout) -> Column:
-    """A displayed time as `timestamp_ntz`; null if it is relative, impossible or of another form."""
-    pattern = rf"\A(?!0000){layout.pattern}\z"
-    iso = F.when(F.regexp_like(text, F.lit(pattern)), F.regexp_replace(text, pattern, layout.iso))
+    """A displayed time as `timestamp_ntz`; null if relative, impossible or of another form."""
+    # Any other text matches the second alternative, whose empty groups give no valid time.
+    iso = F.regexp_replace(text, rf"(?s)\A(?:(?!0000){layout.pattern}\z|.*)", layout.iso)
     if layout.afternoon is None:
         return iso.try_cast("timestamp_ntz")
     in_the_morning = F.replace(iso, F.lit(" 12:"), F.lit(" 0:")).try_cast("timestamp_ntz")

@@ -9,7 +9,7 @@ from threadmill.sources.daily import days_of, on_days
 from threadmill.sources.keyed import KeyedTable
 
 _DAY = ("feed", "comment_date")
-_COMMENT = (*_DAY, "url", "c_author", "comment_key")
+_COMMENT = (*_DAY, "url", "c_author", "commented_at", "text_key")
 
 
 class DailyActivity:
@@ -26,14 +26,11 @@ class DailyActivity:
     def refresh(self, rows: DataFrame) -> None:
         """Take in warehouse or batch rows. Doing so again, as after a stop, changes nothing."""
         comments = timed_comments(rows).withColumns(
-            {
-                "comment_date": F.to_date("commented_at"),
-                "comment_key": F.unhex(digest("c_datetime", "c_content")),
-            }
+            {"comment_date": F.to_date("commented_at"), "text_key": F.unhex(digest("c_content"))}
         )
         # Files in date order let later refreshes skip the row groups of untouched days.
-        merged = self._register.merge(comments.select(*_COMMENT).sortWithinPartitions("comment_date"))
-        touched = days_of(merged, "comment_date")
+        in_date_order = comments.select(*_COMMENT).sortWithinPartitions("comment_date")
+        touched = days_of(self._register.merge(in_date_order), "comment_date")
         known = self._register.read(lambda all_days: on_days(all_days, touched, "comment_date"))
         self._summary.merge(
             known.groupBy(*_DAY).agg(

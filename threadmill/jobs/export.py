@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from threadmill.operators.comments import distinct_comments
 from threadmill.operators.incremental import drop_incomplete
-from threadmill.operators.skew import lookup
+from threadmill.operators.skew import salted_lookup
 from threadmill.schemas import COMMENT_COLUMNS
 
 _THREAD = ["feed", "url"]
@@ -42,7 +42,7 @@ def thread_records(stored: DataFrame, part_size: int | None) -> DataFrame:
         sizes = comments.groupBy(*_THREAD).agg(n_comments)
         numbering = ["part", "n_parts"]
         parts = (
-            lookup(comments, sizes, _THREAD)
+            salted_lookup(comments, sizes, _THREAD)
             .withColumn("n_parts", F.ceil(F.col("n_comments") / part_size).cast("int"))
             .withColumn("part", F.pmod(F.xxhash64(*COMMENT_COLUMNS), "n_parts").cast("int") + 1)
             .groupBy(*_THREAD, "n_comments", *numbering)

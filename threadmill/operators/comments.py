@@ -5,13 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from threadmill.functions.text import all_present
 from threadmill.functions.times import comment_time
 from threadmill.operators.incremental import COMMENT_IDENTITY
 
 
 def whole_comments(rows: DataFrame, *keep: str) -> DataFrame:
     """The rows that name a comment's URL, author, time and text, cut down to those and `keep`."""
-    return rows.dropna(subset=list(COMMENT_IDENTITY)).select(*keep, *COMMENT_IDENTITY)
+    return rows.where(all_present(*COMMENT_IDENTITY)).select(*keep, *COMMENT_IDENTITY)
 
 
 def distinct_comments(rows: DataFrame, within: Sequence[str] = ("feed",)) -> DataFrame:
@@ -29,8 +30,9 @@ def where_known(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def timed_comments(rows: DataFrame) -> DataFrame:
-    """The distinct comments whose time is readable, with that time as `commented_at`."""
-    return where_known(distinct_comments(rows), "commented_at", comment_time())
+    """The distinct comments whose time is readable, with `commented_at` in place of its text."""
+    timed = where_known(whole_comments(rows, "feed"), "commented_at", comment_time())
+    return timed.drop("c_datetime").distinct()
 
 
 def named_author() -> Column:

@@ -38,7 +38,8 @@ def _between_communities(ties: DataFrame, members: DataFrame) -> DataFrame:
     """The ties with both ends replaced by their communities."""
     for end in ("node", "neighbour"):
         communities = members.selectExpr(f"node AS {end}", "community")
-        ties = lookup(ties, communities, [end], "left").drop(end).withColumnRenamed("community", end)
+        joined = lookup(ties, communities, [end], "left")
+        ties = joined.drop(end).withColumnRenamed("community", end)
     return ties
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.functions.identity import fingerprint, identity_text
-from threadmill.operators.skew import lookup
+from threadmill.functions.text import all_present
+from threadmill.operators.skew import lookup, salted_lookup
 from threadmill.runtime import estimated_bytes
 from threadmill.schemas import BATCH_COLUMNS
 
@@ -22,7 +23,7 @@ _KEEP_ORDER = ("batch_date", "url", "datetime", "c_datetime", "c_author", "title
 
 def drop_incomplete(rows: DataFrame) -> DataFrame:
     """The rows with no null in the seven batch columns. Empty strings are values and stay."""
-    return rows.dropna(subset=list(BATCH_COLUMNS))
+    return rows.where(all_present(*BATCH_COLUMNS))
 
 
 def null_columns() -> Column:
@@ -80,16 +81,17 @@ def unseen_rows(batch: DataFrame, target: DataFrame, n_rows: int | None = None)
     Args:
         n_rows: A counted upper bound on the batch's size. Up to `MAX_BROADCAST_FINGERPRINTS`, its
             fingerprints are broadcast, and neither its texts nor the history are shuffled.
-            Beyond that, or without a count, the tables meet in a shuffle.
+            Beyond that, or without a count, the tables meet in a salted shuffle.
     """
     if "batch_date" not in batch.columns:
         one_day = batch.withColumn("batch_date", F.expr("CAST(NULL AS DATE)"))
         return unseen_rows(one_day, target, n_rows).drop("batch_date")
-    is_small = n_rows is not None and n_rows <= MAX_BROADCAST_FINGERPRINTS
-    if is_small and estimated_bytes(target) >= MIN_BYTES_WORTH_SCREENING:
+    keys = ["dup_hash", "batch_date"]
+    if n_rows is None or n_rows > MAX_BROADCAST_FINGERPRINTS:
+        return salted_lookup(batch, first_unseen_days(batch, target), keys)
+    if estimated_bytes(target) >= MIN_BYTES_WORTH_SCREENING:
         target = _possible_matches(target, batch)
-    wanted = first_unseen_days(batch, target).hint("broadcast" if is_small else "merge")
-    return lookup(batch, wanted, ["dup_hash", "batch_date"])
+    return lookup(batch, F.broadcast(first_unseen_days(batch, target)), keys)
 
 
 def first_per_fingerprint(rows: DataFrame) -> DataFrame:

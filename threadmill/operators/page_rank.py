@@ -1,22 +1,24 @@
 """Weighted PageRank, iterated until it has converged."""
 
+from itertools import combinations_with_replacement
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.operators.skew import lookup
+from threadmill.operators.skew import salted_lookup
 from threadmill.runtime import materialize_measured
 
-LINKS_PER_TASK = 1_000_000
+LINKS_PER_TASK = 100_000
 
-_STEPS_PER_PASS = 12
-_EXTRAPOLATE_AFTER = 6
+_STEPS_PER_PASS = 8
 
 
 def _links(edges: DataFrame, damping: float) -> DataFrame:
     """Each edge with the `share` of its source's rank that it carries.
 
     A node with very many edges has them dealt into `n_parts`, so that no task joins them all.
-    Every node also gets a link to itself without a share, on which it keeps its own rank.
+    Every node also gets a link to itself without a share, along which it keeps its own values.
     """
     outgoing = (
         edges.selectExpr("stack(2, source, weight, target, NULL) AS (source, weight)")
@@ -26,29 +28,49 @@ def _links(edges: DataFrame, damping: float) -> DataFrame:
             F.expr(f"CAST(count(weight) div {LINKS_PER_TASK} + 1 AS INT)").alias("n_parts"),
         )
     )
-    carrying = lookup(edges, outgoing, ["source"]).select(
-        F.col("source").alias("node"),
-        F.expr("pmod(hash(target), n_parts)").alias("part"),
+    carrying = salted_lookup(edges, outgoing, ["source"]).selectExpr(
+        "source AS node",
+        "pmod(hash(target), n_parts) AS part",
         "target",
-        (F.expr("weight / total") * damping).alias("share"),
+        f"{damping}D * weight / total AS share",
     )
     keeping = outgoing.selectExpr("source AS node", "0 AS part", "source AS target", "n_parts")
     return carrying.unionByName(keeping, allowMissingColumns=True)
 
 
-def _pass_on(ranks: DataFrame, links: DataFrame, has_hubs: bool) -> DataFrame:
-    """One step: every node hands on its latest `gain`, and adds what it receives to its rank."""
-    if has_hubs:
-        senders = ranks.withColumn("part", F.expr("explode(sequence(0, n_parts - 1))"))
-        flows = links.join(senders.drop("n_parts").hint("merge"), ["node", "part"])
-    else:
-        flows = links.join(ranks.drop("n_parts").hint("merge"), "node")
-    received = "coalesce(sum(share * gain), 0)"
-    return flows.groupBy(F.expr("target AS node")).agg(
-        F.expr(f"sum(IF(share IS NULL, rank, 0)) + {received} AS rank"),
-        F.expr(f"{received} AS gain"),
-        F.expr("max(n_parts) AS n_parts"),
-    )
+def _run_pass(ranks: DataFrame, links: DataFrame, has_hubs: bool) -> DataFrame:
+    """Add `gain_1`, `gain_2`, …: what a node receives as each hands on the gain of the step before.
+
+    Without hubs, every step reuses one partitioning of the links and adds a single shuffle.
+    """
+    kept = ["rank"]
+    for step in range(1, _STEPS_PER_PASS + 1):
+        if has_hubs:
+            ranks = ranks.withColumn("part", F.expr("explode(sequence(0, n_parts - 1))"))
+        senders = ranks.drop("n_parts").hint("shuffle_hash")
+        ranks = (
+            links.join(senders, ["node", "part"] if has_hubs else "node")
+            .groupBy(F.expr("target AS node"))
+            .agg(
+                F.expr("max(n_parts) AS n_parts"),
+                F.expr(f"coalesce(sum(share * gain_{step - 1}), 0) AS gain_{step}"),
+                *(F.expr(f"max(IF(share IS NULL, {name}, NULL)) AS {name}") for name in kept),
+            )
+        )
+        kept.append(f"gain_{step}")
+    return ranks
+
+
+def _extrapolation_weights(products: np.ndarray) -> np.ndarray:
+    """The weights, adding up to 1, under which the gains of a pass most nearly cancel."""
+    scale = np.sqrt(np.diag(products))
+    correlation = products / np.outer(scale, scale) + 1e-13 * np.eye(len(scale))
+    weights = np.linalg.solve(correlation, 1 / scale) / scale
+    return weights / weights.sum()
+
+
+def _weighted_gains(weights: np.ndarray) -> str:
+    return " + ".join(f"{weight:.17e} * gain_{step}" for step, weight in enumerate(weights, 1))
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
@@ -57,28 +79,40 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
     Random jumps and the scores of nodes without edges spread evenly. That only scales all ranks
     alike, so it is left to the final division and a step needs no global sum.
 
-    Small closed circles, such as two people who only answer each other, converge slowest. One
-    early extrapolation cancels their error (Haveliwala, Kamvar, Klein, Manning and Golub,
-    "Computing PageRank using Power Extrapolation", 2003).
+    Each pass starts from the best mixture of the previous pass's steps, which about halves their
+    number (reduced rank extrapolation: Sidi, "Vector extrapolation methods with applications to
+    solution of large systems of equations and to PageRank computations", 2008). Should a pass ever
+    achieve less than plain steps are sure to, only plain steps follow.
 
     Args:
         tolerance: Stop once no rank changes by more than this fraction in a step.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("PageRank needs a damping in [0, 1) and a positive tolerance.")
-    links, measured = materialize_measured(_links(edges, damping), hubs="count_if(n_parts > 1)")
-    has_hubs = bool(measured["hubs"])
-    ranks = links.where("share IS NULL").selectExpr("node", "1D AS rank", "1D AS gain", "n_parts")
-    step = 0
+    links, counted = materialize_measured(_links(edges, damping), hubs="count_if(n_parts > 1)")
+    ranks = links.where("share IS NULL").selectExpr("node", "n_parts", "1D AS rank", "1D AS gain_0")
+    steps = range(1, _STEPS_PER_PASS + 1)
+    pairs = combinations_with_replacement(steps, 2)
+    products = {f"p_{i}_{j}": f"sum(gain_{i} * gain_{j})" for i, j in pairs}
+    reached, last_gain = f"(rank + {_weighted_gains(np.ones(len(steps)))})", f"gain_{steps[-1]}"
+    assured_change, extrapolate = np.inf, True
     while True:
-        step += 1
-        ranks = _pass_on(ranks, links, has_hubs)
-        if step == _EXTRAPOLATE_AFTER:
-            decay = damping**step
-            ranks = ranks.withColumns({c: (F.col(c) - decay) / (1 - decay) for c in ("rank", "gain")})
-        if step % _STEPS_PER_PASS == 0:
-            ranks, measured = materialize_measured(
-                ranks, total="sum(rank)", moving=f"count_if(abs(gain) > {tolerance} * rank)"
-            )
-            if not measured["moving"]:
-                return ranks.select("node", (F.col("rank") / (measured["total"] or 1)).alias("score"))
+        ranks, measured = materialize_measured(
+            _run_pass(ranks, links, has_hubs=bool(counted["hubs"])),
+            total=f"coalesce(sum({reached}), 1)",
+            change=f"sum(abs({last_gain}))",
+            n_moving=f"count_if(abs({last_gain}) > {tolerance} * {reached})",
+            **products,
+        )
+        if not measured["n_moving"]:
+            return ranks.select("node", (F.expr(reached) / measured["total"]).alias("score"))
+        extrapolate = extrapolate and measured["change"] <= assured_change
+        assured_change = min(assured_change, 10 * measured["change"]) * damping ** len(steps)
+        matrix = np.array([[measured[f"p_{min(i, j)}_{max(i, j)}"] for j in steps] for i in steps])
+        weights = _extrapolation_weights(matrix) if extrapolate else np.eye(len(steps))[-1]
+        ranks = ranks.selectExpr(
+            "node",
+            "n_parts",
+            f"rank + {_weighted_gains(np.cumsum(weights[::-1])[::-1])} AS rank",
+            f"{_weighted_gains(weights)} AS gain_0",
+        )

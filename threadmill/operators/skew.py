@@ -5,7 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadmill.runtime import estimated_bytes
+
 COPIES_PER_TASK = 1024
+MIN_BYTES_WORTH_SALTING = 4 << 20
+MIN_ROWS_PER_SALT = 2000
+
+_KEY_BUCKETS = 1 << 15
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -22,6 +28,35 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return joined.drop(*aliases.values())
 
 
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """`lookup` for `rows` of which any share may have the same key.
+
+    Adaptive execution goes by compressed bytes, so it is late to notice a flood of similar rows.
+    Here the rows are counted into a fixed number of key buckets, which bounds what is broadcast.
+    Those of a crowded bucket are dealt out over salts, and its table rows repeated for each salt.
+    """
+    if estimated_bytes(rows) < MIN_BYTES_WORTH_SALTING:
+        return lookup(rows, table, keys, how)
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(_KEY_BUCKETS)).alias("_bucket")
+    sizes = rows.groupBy(bucket).count()
+    twice_the_mean = sizes.select(F.sum("count") * 2 / _KEY_BUCKETS).scalar()
+    n_salts = F.ceil(F.col("count") / F.greatest(twice_the_mean, F.lit(MIN_ROWS_PER_SALT)))
+    crowded = sizes.select("_bucket", n_salts.alias("_n_salts")).where("_n_salts > 1")
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        sized = side.select("*", bucket).join(F.broadcast(crowded), "_bucket", "left")
+        return sized.fillna(1, "_n_salts").select(*side.columns, salt.alias("_salt"))
+
+    # The partition's number tells exact copies apart, and stays the same if a task is run again.
+    scatter = F.xxhash64(F.spark_partition_id(), *rows.columns)
+    one_salt = F.when(F.expr("_n_salts > 1"), F.pmod(scatter, "_n_salts")).otherwise(0)
+    every_salt = F.expr("explode(sequence(0, _n_salts - 1))")
+    repeated = with_salt(table, every_salt).hint("merge")
+    return lookup(with_salt(rows, one_salt), repeated, [*keys, "_salt"], how).drop("_salt")
+
+
 def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
     """Each row `times` times.
 

@@ -11,7 +11,7 @@ from threadmill.feeds import FORUM, NEWS, Feed
 from threadmill.functions.text import last_segment, remove_newlines
 from threadmill.operators.captures import PAGE_KEY, attach_pages, current_captures, mark_fetched
 from threadmill.operators.extract import extract_fields
-from threadmill.operators.skew import lookup, repeat_rows
+from threadmill.operators.skew import repeat_rows, salted_lookup
 from threadmill.runtime import spread
 from threadmill.schemas import BATCH_COLUMNS, COMMENT_COLUMNS, POST_COLUMNS, REJECTED_URLS
 
@@ -133,7 +133,7 @@ def join_posts_comments(posts: DataFrame, comments: DataFrame) -> DataFrame:
     Equal posts are counted instead of joined one by one, so no key is frequent on both sides.
     """
     counted = posts.groupBy(*posts.columns).agg(F.count("*").alias("n_visits"))
-    joined = repeat_rows(lookup(comments, counted, posts.columns), F.col("n_visits"))
+    joined = repeat_rows(salted_lookup(comments, counted, posts.columns), F.col("n_visits"))
     return joined.select(*posts.columns, *(c for c in comments.columns if c not in posts.columns))
 
 

@@ -9,12 +9,16 @@ from importlib.resources.abc import Traversable
 _SHARED_VIEWS = "shared_views.sql"
 
 
+def with_shared_views(query: str) -> str:
+    """A complete statement of `query`, which may use the views that all the files share."""
+    views = (files(__name__) / _SHARED_VIEWS).read_text("utf-8")
+    return f"WITH\n{views}SELECT * FROM (\n{query})"
+
+
 def statements(folder: Traversable | None = None) -> dict[str, str]:
     """The complete statement of every `.sql` file in `folder`, by default this one, by name."""
-    here = files(__name__)
-    views = (here / _SHARED_VIEWS).read_text("utf-8")
     return {
-        file.name.removesuffix(".sql"): f"WITH\n{views}SELECT * FROM (\n{file.read_text('utf-8')})"
-        for file in (folder or here).iterdir()
+        file.name.removesuffix(".sql"): with_shared_views(file.read_text("utf-8"))
+        for file in (folder or files(__name__)).iterdir()
         if file.name.endswith(".sql") and file.name != _SHARED_VIEWS
     }

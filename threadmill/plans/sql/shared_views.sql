@@ -43,7 +43,8 @@ timed AS (
                WHEN feed = 'forum' AND regexp_full_match(datetime, '\d{4}\.\d\d\.\d\d \d\d:\d\d')
                    THEN try_strptime(datetime, '%Y.%m.%d %H:%M')
                WHEN feed = 'news'
-                    AND regexp_full_match(datetime, '\d{4}\.\d\d\.\d\d\. 오[전후] ([1-9]|1[0-2]):\d\d')
+                    AND regexp_full_match(datetime,
+                                          '\d{4}\.\d\d\.\d\d\. 오[전후] ([1-9]|1[0-2]):\d\d')
                    THEN try_strptime(replace(replace(datetime, '오전', 'AM'), '오후', 'PM'),
                                      '%Y.%m.%d. %p %I:%M')
            END AS posted_at,

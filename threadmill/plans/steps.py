@@ -111,7 +111,9 @@ def fused_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
 def accepted_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The captures of both feeds that give a post."""
     inputs = Inputs(spark, data_dir)
-    parsed = across_feeds(lambda feed: threads.parse_threads(inputs.pages(feed), feed, comments=False))
+    parsed = across_feeds(
+        lambda feed: threads.parse_threads(inputs.pages(feed), feed, comments=False)
+    )
     return threads.valid_posts(parsed).select("feed", "capture_id", "batch_date", "url", "title")
 
 

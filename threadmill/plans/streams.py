@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threadmill.feeds import FEEDS, FORUM, Feed
 from threadmill.plans.common import open_run, run_per_feed, working_copy
-from threadmill.runtime import union_all
+from threadmill.runtime import spread, union_all
 from threadmill.schemas import BATCH_COLUMNS
 from threadmill.sources.inputs import Inputs, across_feeds
 from threadmill.streaming.captures import CaptureHealth, ExtractedPages, FetchStatus
@@ -46,7 +46,7 @@ def stream_page_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, workspace = open_run(spark, data_dir)
     extracted = ExtractedPages(spark, workspace.path("extracted"))
     replay(
-        _page_tables(inputs),
+        {name: spread(pages) for name, pages in _page_tables(inputs).items()},
         lambda streams, progress: extracted.start({f: streams[f.name] for f in FEEDS}, progress),
         workspace.path("replay"),
     )

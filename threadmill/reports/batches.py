@@ -21,7 +21,8 @@ def landed_sizes(batches: Daily) -> DataFrame:
         F.count_distinct("url").alias("n_posts"),
         F.count_if(null_columns() != "").alias("n_incomplete"),
     )
-    calendar = rows.sparkSession.range(1, numPartitions=1).select(each_day(days).alias("batch_date"))
+    one_row = rows.sparkSession.range(1, numPartitions=1)
+    calendar = one_row.select(each_day(days).alias("batch_date"))
     return calendar.join(sizes, "batch_date", "left").fillna(0)
 
 
@@ -66,7 +67,8 @@ def volume_alerts(batches: DataFrame, baseline_days: int = 7, low_share: float =
         .when(F.col("n_rows") < F.col("baseline") * low_share, "low")
         .otherwise("ok")
     )
-    return calendar.withColumn("baseline", baseline).fillna(0, "n_rows").withColumn("status", status)
+    compared = calendar.withColumn("baseline", baseline).fillna(0, "n_rows")
+    return compared.withColumn("status", status)
 
 
 def capture_lag(batches: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from threadmill.functions.times import comment_time, epoch_minute, week_start
 from threadmill.functions.urls import site
 from threadmill.operators.comments import distinct_comments, timed_comments, where_known
-from threadmill.operators.skew import lookup
+from threadmill.operators.skew import salted_lookup
 
 _AUTHOR = ["feed", "c_author"]
 
@@ -54,18 +54,20 @@ def sessions(stored: DataFrame, gap_minutes: int = 30) -> DataFrame:
     Time is cut into slots of that length, within which no pause can be too long. Sessions are
     found among an author's slots, which the calendar bounds, and not among all their comments.
     """
-    comments = timed_comments(_named(stored)).withColumn("minute", epoch_minute("commented_at"))
-    comments = comments.withColumn("slot", F.floor(F.col("minute") / gap_minutes))
+    minute = epoch_minute("commented_at")
+    comments = timed_comments(_named(stored)).select(
+        *_AUTHOR, "url", "commented_at", F.floor(minute / gap_minutes).alias("slot")
+    )
     by_slot = Window.partitionBy(*_AUTHOR).orderBy("slot")
     slots = (
         comments.groupBy(*_AUTHOR, "slot")
-        .agg(F.min("minute").alias("first"), F.max("minute").alias("last"))
+        .agg(F.min(minute).alias("first"), F.max(minute).alias("last"))
         .withColumn("is_break", F.col("first") - F.lag("last").over(by_slot) > gap_minutes)
         .withColumn("session_no", F.count_if("is_break").over(by_slot).cast("int") + 1)
         .select(*_AUTHOR, "slot", "session_no")
     )
     return (
-        lookup(comments, slots, [*_AUTHOR, "slot"])
+        salted_lookup(comments, slots, [*_AUTHOR, "slot"])
         .groupBy(*_AUTHOR, "session_no")
         .agg(
             F.min("commented_at").alias("started_at"),

@@ -1,6 +1,6 @@
 """Where, when and how much is discussed."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.feeds import FEEDS
@@ -97,21 +97,22 @@ def top_threads(stored: DataFrame, size: int = 10) -> DataFrame:
 
 def weekday_hour_activity(stored: DataFrame) -> DataFrame:
     """Each feed's comments in each of the 168 hours of the week, with Monday as weekday 1."""
-    comments = timed_comments(stored).selectExpr(
-        "weekday(commented_at) + 1 AS weekday", "hour(commented_at) AS hour_of_day", "feed"
-    )
-    every_hour = stored.sparkSession.range(_HOURS_PER_WEEK, numPartitions=1).selectExpr(
-        "CAST(id div 24 + 1 AS INT) AS weekday", "CAST(id % 24 AS INT) AS hour_of_day"
-    )
     names = [feed.name for feed in FEEDS]
+    hour_no = F.expr("weekday(commented_at) * 24 + hour(commented_at)").alias("hour_no")
     counts = (
-        comments.unionByName(every_hour, allowMissingColumns=True)
-        .groupBy("weekday", "hour_of_day")
-        .agg(*(F.count_if(F.col("feed") == name).alias(f"n_{name}") for name in names))
+        timed_comments(stored)
+        .groupBy(hour_no)
+        .agg(*(F.count_if(F.col("feed") == name).alias(name) for name in names))
+    )
+    week = counts.agg(
+        *(F.expr(f"map_from_entries(collect_list((hour_no, {name}))) AS {name}") for name in names),
+        *(F.sum(name).alias(f"all_{name}") for name in names),
     )
-    week = Window.partitionBy()
-    return counts.withColumns(
-        {f"{name}_share": F.try_divide(f"n_{name}", F.sum(f"n_{name}").over(week)) for name in names}
+    return week.withColumn("n", F.expr(f"explode(sequence(0, {_HOURS_PER_WEEK - 1}))")).selectExpr(
+        "CAST(n div 24 + 1 AS INT) AS weekday",
+        "pmod(n, 24) AS hour_of_day",
+        *(f"coalesce({name}[n], 0) AS n_{name}" for name in names),
+        *(f"try_divide(coalesce({name}[n], 0), all_{name}) AS {name}_share" for name in names),
     )
 
 
@@ -170,7 +171,7 @@ def thread_sizes(rows: DataFrame) -> DataFrame:
 
 
 def citations(forum: DataFrame, news: DataFrame) -> DataFrame:
-    """Each stored article that forum posts link to, with the size of the discussion on both sides."""
+    """Each stored article that forum posts link to, with the comments on both sides."""
     cited = (
         lookup(quotations(forum), thread_sizes(forum), ["url"])
         .groupBy(F.col("link").alias("news_url"))

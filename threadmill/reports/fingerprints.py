@@ -11,7 +11,7 @@ from threadmill.operators.incremental import (
     null_columns,
     with_fingerprint,
 )
-from threadmill.operators.skew import lookup
+from threadmill.operators.skew import lookup, salted_lookup
 from threadmill.schemas import COMMENT_COLUMNS, WAREHOUSE_COLUMNS
 
 
@@ -88,16 +88,16 @@ def suppressed_comments(batches: DataFrame, stored: DataFrame) -> DataFrame:
     comment = ("feed", "url", "c_author", "c_content")
     sighting = ["feed", "dup_hash", "batch_date"]
     landed = with_fingerprint(drop_incomplete(batches)).select(*comment, "dup_hash", "batch_date")
-    appended = first_unseen_days(landed, stored, ("feed", "dup_hash")).hint("merge")
+    appended = first_unseen_days(landed, stored, ("feed", "dup_hash"))
     kept = F.lit(True).alias("kept")
     return (
-        lookup(landed, appended.select("*", kept), sighting, "left")
+        salted_lookup(landed, appended.select("*", kept), sighting, "left")
         .unionByName(stored.select(*comment, kept), allowMissingColumns=True)
         .groupBy(*comment)
         .agg(
             F.bool_or("kept").alias("kept"),
             F.min("batch_date").alias("first_seen"),
-            F.size(F.collect_set("batch_date")).cast("long").alias("n_days"),
+            F.count_distinct("batch_date").alias("n_days"),
         )
         .where("kept IS NULL")
         .drop("kept")

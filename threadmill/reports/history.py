@@ -7,7 +7,7 @@ bounded by the calendar, however many comments a post has.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadmill.operators.skew import lookup
+from threadmill.operators.skew import salted_lookup
 
 
 def post_versions(batches: DataFrame) -> DataFrame:
@@ -67,7 +67,7 @@ def comment_changes(batches: DataFrame) -> DataFrame:
         AS (change_type, batch_date, previous_date, happened)
     """
     return (
-        lookup(seen, captures, ["url", "batch_date"])
+        salted_lookup(seen, captures, ["url", "batch_date"])
         .selectExpr(*comment, candidates)
         .where("happened")
         .select("url", "batch_date", "c_author", "c_content", "change_type", "previous_date")

@@ -8,7 +8,7 @@ from threadmill.operators.comments import whole_comments
 from threadmill.operators.communities import find_communities
 from threadmill.operators.graphs import connected_components, trace_roots
 from threadmill.operators.page_rank import page_rank
-from threadmill.operators.skew import lookup
+from threadmill.operators.skew import salted_lookup
 from threadmill.reports.discussions import quotations
 from threadmill.runtime import materialize
 
@@ -18,7 +18,7 @@ _ADDRESSEE = r"\A@([^ ]+) "
 def _named_by_smallest(members: DataFrame, group: str) -> DataFrame:
     """Each `node` with the `smallest` node of its group and the group's `size`."""
     groups = members.groupBy(group).agg(F.min("node").alias("smallest"), F.count("*").alias("size"))
-    return lookup(members, groups, [group], "left").drop(group)
+    return salted_lookup(members, groups, [group], "left").drop(group)
 
 
 def story_clusters(articles: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ def story_clusters(articles: DataFrame) -> DataFrame:
     )
     copies = texts.where("text_key IS NOT NULL")
     originals = copies.groupBy("text_key").agg(F.min("url").alias("first_url"))
-    links = lookup(copies, originals, ["text_key"]).selectExpr("first_url AS a", "url AS b")
+    links = salted_lookup(copies, originals, ["text_key"]).selectExpr("first_url AS a", "url AS b")
     members = (
         texts.selectExpr("url AS node")
         .distinct()
@@ -53,7 +53,7 @@ def follow_up_chains(posts: DataFrame) -> DataFrame:
     """
     urls = posts.select("url").dropna().distinct()
     parents = materialize(
-        lookup(quotations(posts).where("link != url"), urls.toDF("link"), ["link"])
+        salted_lookup(quotations(posts).where("link != url"), urls.toDF("link"), ["link"])
         .groupBy("url")
         .agg(F.min("link").alias("parent_url"))
     )
@@ -83,18 +83,15 @@ def replies(stored: DataFrame) -> DataFrame:
     )
     present = comments.selectExpr("url", "c_author AS target").distinct()
     return (
-        lookup(addressed, present, ["url", "target"])
+        salted_lookup(addressed, present, ["url", "target"])
         .groupBy(F.col("c_author").alias("source"), "target")
         .agg(F.count("*").alias("weight"))
     )
 
 
 def _reply_counts(edges: DataFrame) -> DataFrame:
-    return (
-        edges.selectExpr("stack(2, source, weight, 0L, target, 0L, weight) AS (node, sent, received)")
-        .groupBy("node")
-        .agg(F.sum("sent").alias("n_sent"), F.sum("received").alias("n_received"))
-    )
+    ends = edges.selectExpr("stack(2, source, weight, 0L, target, 0L, weight) AS (node, sent, got)")
+    return ends.groupBy("node").agg(F.sum("sent").alias("n_sent"), F.sum("got").alias("n_received"))
 
 
 def reply_rank(stored: DataFrame, damping: float = 0.85) -> DataFrame:

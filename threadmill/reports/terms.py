@@ -45,7 +45,7 @@ def keyword_mentions(stored: DataFrame, keywords: Sequence[str]) -> DataFrame:
         .distinct()
         .select("feed", "url", "datetime", F.explode(F.array("title", "content")).alias("text"))
     )
-    comment_texts = whole_comments(stored, "feed", "datetime").withColumn("text", F.col("c_content"))
+    comment_texts = whole_comments(stored, "feed", "datetime").selectExpr("*", "c_content AS text")
     watched = F.map_from_arrays(
         F.lit(list(dict.fromkeys(keywords))),
         F.lit([unicodedata.normalize("NFC", word).lower() for word in dict.fromkeys(keywords)]),

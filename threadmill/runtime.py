@@ -11,6 +11,7 @@ from typing import Any, TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from threadmill.sources.filesystem import Location
 
@@ -106,6 +107,11 @@ def concurrently(
         return [run.result() for run in runs]
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    return spark.createDataFrame([], schema).where("false")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of `frames`, repeats kept, with columns matched by name."""
     return reduce(DataFrame.unionByName, frames)

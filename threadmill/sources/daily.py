@@ -1,5 +1,6 @@
 """Data that is kept by day: Parquet batches, CSV lists of URLs and rejected rows."""
 
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from contextlib import suppress
 from datetime import date, datetime
@@ -13,7 +14,9 @@ from pyspark.sql.types import StructType
 from threadmill import schemas
 from threadmill.feeds import Feed
 from threadmill.functions.text import has_text
+from threadmill.runtime import no_rows
 from threadmill.sources.filesystem import Location
+from threadmill.sources.inputs import read_arrivals
 from threadmill.sources.manifest import Manifest
 
 # Plain RFC 4180, so that commas, quotes, line breaks and padding come back unchanged.
@@ -89,14 +92,18 @@ class DayStore:
             for day, folder in (self._manifest.load() or {}).items()
         }
 
+    def unused_folders(self) -> list[str]:
+        """The folders of writes that were wholly replaced, or that never finished."""
+        return self._manifest.folders_other_than((self._manifest.load() or {}).values())
+
     def read(self, days: Sequence[date] | None = None) -> DataFrame:
         paths = self.paths()
         wanted = sorted(paths if days is None else set(days))
         _require(wanted, paths, self._root.path)
         if not wanted:
-            return self._spark.createDataFrame([], self._schema)
+            return no_rows(self._spark, self._schema)
         rows = self._spark.read.load(
-            [paths[day] for day in wanted],
+            sorted({paths[day] for day in wanted}),
             schema=self._schema,
             basePath=self._root.path,
             **self._settings,
@@ -117,38 +124,29 @@ class DayStore:
         return folder
 
     def publish(self, folder: str, days: Sequence[date]) -> None:
-        """Make a staged folder the content of `days`. Those without rows get an empty file."""
+        """Make a staged folder the content of `days`. Those without rows share one empty file."""
         landed = {day.isoformat(): f"{folder}/batch_date={day.isoformat()}" for day in days}
-        for day_folder in landed.values():
-            if not self._root.exists(day_folder):
-                self._write_empty(day_folder)
-        self._manifest.save({**(self._manifest.load() or {}), **landed})
-
-    def _write_empty(self, day_folder: str) -> None:
-        nothing = self._spark.createDataFrame([], self._schema).drop("batch_date").limit(0)
-        nothing.write.save(f"{self._root.path}/{day_folder}", **self._settings)
+        if empty_days := [day for day, name in landed.items() if not self._root.exists(name)]:
+            nothing = no_rows(self._spark, self._schema).drop("batch_date")
+            nothing.write.save(f"{self._root.path}/{landed[empty_days[0]]}", **self._settings)
+            landed |= dict.fromkeys(empty_days, landed[empty_days[0]])
+        self._manifest.save((self._manifest.load() or {}) | landed)
 
 
-class UrlLists:
-    """A feed's daily lists of URLs, kept as one-column CSV under the feed's own heading."""
+class UrlLists(DayStore):
+    """A feed's daily lists of `url`s, kept as one-column CSV under the feed's own heading."""
 
     def __init__(self, spark: SparkSession, root: str, feed: Feed) -> None:
-        self._header = feed.list_header
         schema = StructType().add(feed.list_header, "string")
-        self._store = DayStore(spark, f"{root}/feed={feed.name}", schema, "csv", _CSV_OPTIONS)
-
-    def days(self) -> list[date]:
-        return self._store.days()
-
-    def paths(self) -> dict[date, str]:
-        return self._store.paths()
+        super().__init__(spark, f"{root}/feed={feed.name}", schema, "csv", _CSV_OPTIONS)
+        self._header = feed.list_header
 
     def read(self, days: Sequence[date] | None = None) -> DataFrame:
-        return self._store.read(days).select("batch_date", F.col(self._header).alias("url"))
+        return super().read(days).withColumnRenamed(self._header, "url")
 
-    def land(self, urls: DataFrame, days: Sequence[date]) -> None:
-        """Replace the lists of `days`. Null and blank URLs, which CSV cannot tell apart, go."""
-        self._store.land(urls.where(has_text("url")).withColumnRenamed("url", self._header), days)
+    def stage(self, rows: DataFrame) -> str:
+        """Null and blank URLs are left out, because CSV cannot tell them from an empty line."""
+        return super().stage(rows.where(has_text("url")).withColumnRenamed("url", self._header))
 
 
 class DatedTable:
@@ -175,8 +173,8 @@ class BatchFiles:
     def __init__(self, spark: SparkSession, folder: str, feed: Feed) -> None:
         self._spark = spark
         self._folder = Location(spark, folder)
+        self._name = feed.batch_file
         self._name_format = feed.batch_file.replace("{day}", "%Y%m%d")
-        self._label_pattern = r".*/\Q" + feed.batch_file.replace("{day}", r"\E(\d{8})\Q") + r"\E"
 
     def days(self) -> list[date]:
         days = []
@@ -188,10 +186,18 @@ class BatchFiles:
     def read(self, days: Sequence[date]) -> DataFrame:
         _require(days, self.days(), self._folder.path)
         if not days:
-            return self._spark.createDataFrame([], schemas.DATED_BATCHES)
+            return no_rows(self._spark, schemas.DATED_BATCHES)
         paths = [f"{self._folder.path}/{day.strftime(self._name_format)}" for day in set(days)]
-        label = F.regexp_extract("_metadata.file_path", self._label_pattern, 1)
-        rows = self._spark.read.schema(schemas.BATCH).parquet(*paths)
+        return self._dated(self._spark.read.schema(schemas.BATCH).parquet(*paths))
+
+    def stream(self) -> DataFrame:
+        """The batches as they appear. Each must arrive as one file, so that a day comes whole."""
+        pattern = f"{self._folder.path}/{self._name.replace('{day}', '[0-9]' * 8)}"
+        return self._dated(read_arrivals(self._spark, pattern, schemas.BATCH))
+
+    def _dated(self, rows: DataFrame) -> DataFrame:
+        before, after = map(re.escape, self._name.split("{day}"))
+        label = F.regexp_extract("_metadata.file_path", rf".*/{before}(\d{{8}}){after}", 1)
         return rows.withColumn("batch_date", F.to_date(label, "yyyyMMdd"))
 
 
@@ -202,7 +208,8 @@ def batch_store(spark: SparkSession, root: str, feed: Feed) -> DayStore:
 
 def write_batch(batch: DataFrame, root: str, feed: Feed, day: date) -> None:
     """Land one day's batch, replacing an earlier one of that day."""
-    batch_store(batch.sparkSession, root, feed).land(batch.withColumn("batch_date", F.lit(day)), [day])
+    store = batch_store(batch.sparkSession, root, feed)
+    store.land(batch.withColumn("batch_date", F.lit(day)), [day])
 
 
 def read_batch(spark: SparkSession, root: str, feed: Feed, day: date) -> DataFrame:

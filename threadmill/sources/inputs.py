@@ -17,6 +17,14 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.CAPTURES).parquet(path)
 
 
+def read_arrivals(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A stream of the Parquet files that appear at `path`.
+
+    A file counts however old its time stamp is, as when it was copied in from an archive.
+    """
+    return spark.readStream.schema(schema).option("maxFileAge", "36500d").parquet(path)
+
+
 def with_feed(rows: DataFrame, feed: Feed) -> DataFrame:
     """`rows` with the feed's name as their first column."""
     return rows.select(F.lit(feed.name).alias("feed"), "*")

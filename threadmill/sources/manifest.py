@@ -8,12 +8,15 @@ never seen, and a query keeps the files it started with while the table changes
 
 import json
 import uuid
+from collections.abc import Iterable
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 from threadmill.sources.filesystem import Location
 
+_FOLDER_PREFIX = "write="
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another job changed the table meanwhile. Nothing was published; run this job again."""
@@ -29,7 +32,7 @@ class Manifest:
     @staticmethod
     def new_folder() -> str:
         """An unused name for a folder of data under the root."""
-        return f"write={uuid.uuid4()}"
+        return f"{_FOLDER_PREFIX}{uuid.uuid4()}"
 
     def load(self) -> dict[str, Any] | None:
         """The current manifest, or None if nothing was ever published here."""
@@ -50,6 +53,12 @@ class Manifest:
             raise ConcurrentWriteError(f"{self.root.path} was changed by another job.") from clash
         self._version += 1
 
+    def folders_other_than(self, used: Iterable[str]) -> list[str]:
+        """The paths of the data folders that none of the `used` relative paths lies in."""
+        kept = {path.partition("/")[0] for path in used}
+        names = [name for name in self.root.names() if name.startswith(_FOLDER_PREFIX)]
+        return [f"{self.root.path}/{name}" for name in names if name not in kept]
+
     @staticmethod
     def _file(version: int) -> str:
         return f"_manifests/{version:010d}.json"

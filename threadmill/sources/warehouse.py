@@ -2,10 +2,10 @@
 
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from threadmill import schemas
-from threadmill.runtime import save, union_all
+from threadmill.runtime import no_rows, save, union_all
 from threadmill.sources.filesystem import Location
 from threadmill.sources.manifest import Manifest
 
@@ -31,9 +31,13 @@ class Warehouse(Protocol):
 
 
 def save_load(rows: DataFrame, path: str) -> DataFrame:
-    """Write the nine columns of `rows`, in one folder per `batch_date` if they have one."""
+    """Write the nine columns of `rows`, in one folder per `batch_date` if they have one.
+
+    Each task puts the rows of a post side by side, where its repeated body compresses best.
+    """
     by_day = ["batch_date"] if "batch_date" in rows.columns else []
-    return save(rows.select(*schemas.WAREHOUSE_COLUMNS, *by_day), path, *by_day)
+    ordered = rows.select(*schemas.WAREHOUSE_COLUMNS, *by_day).sortWithinPartitions(*by_day, "url")
+    return save(ordered, path, *by_day)
 
 
 class ParquetWarehouse:
@@ -72,7 +76,7 @@ class ParquetWarehouse:
         scans = [self._reader().parquet(path) for path in self._parts["adopted"]]
         if folders:
             scans.append(self._reader().parquet(*folders, recursiveFileLookup=True))
-        return union_all(scans or [self._spark.createDataFrame([], schemas.WAREHOUSE).limit(0)])
+        return union_all(scans or [no_rows(self._spark, schemas.WAREHOUSE)])
 
     def stage(self, rows: DataFrame) -> tuple[str, DataFrame]:
         """Write `rows` to a new folder that is not part of the table yet."""
@@ -92,7 +96,11 @@ class ParquetWarehouse:
         self._publish(adopted=[], folders=[folder])
         return written
 
-    def _reader(self):
+    def unused_folders(self) -> list[str]:
+        """The folders of writes that were replaced, or that never finished."""
+        return self._manifest.folders_other_than(self._parts["folders"] if self.exists() else [])
+
+    def _reader(self) -> DataFrameReader:
         return self._spark.read.schema(schemas.WAREHOUSE).options(
             ignoreCorruptFiles=False, ignoreMissingFiles=False
         )

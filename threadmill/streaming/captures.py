@@ -14,7 +14,7 @@ from threadmill.runtime import union_all
 from threadmill.schemas import BATCH_COLUMNS, COMMENT_COLUMNS, POST_COLUMNS
 from threadmill.sources.inputs import with_feed
 from threadmill.sources.keyed import KeyedTable
-from threadmill.streaming.base import Progress
+from threadmill.streaming.progress import Progress
 
 
 class ExtractedPages:
@@ -40,7 +40,8 @@ class ExtractedPages:
         is_whole = " AND ".join(f"comment.{name} IS NOT NULL" for name in COMMENT_COLUMNS)
         rows = (
             threads.withColumn("reason", reject_reason())
-            .selectExpr("*", "posexplode_outer(IF(reason IS NULL, comments, NULL)) AS (pos, comment)")
+            .withColumn("comments", F.expr("IF(reason IS NULL, comments, NULL)"))
+            .select("*", F.posexplode_outer("comments").alias("pos", "comment"))
             .where(f"reason IS NOT NULL OR {is_whole}")
             .select("feed", "batch_date", "capture_id", "pos", *POST_COLUMNS, "comment.*", "reason")
             .withColumn("outcome", F.expr("IF(reason IS NULL, 'row', 'reject')"))
@@ -92,10 +93,10 @@ class CaptureHealth:
 def _fetch_status(events: GroupedData) -> DataFrame:
     deadline = run_date().cast("timestamp_ntz") + F.expr(f"INTERVAL {LOAD_HOUR_UTC} HOURS")
     first = F.col("first_fetched_at")
-    status = F.when(first < deadline, "on_time").when(first >= deadline, "late").otherwise("missing")
+    status = F.when(first < deadline, "on_time").when(first >= deadline, "late")
     return events.agg(
         F.bool_or("is_listed").alias("is_listed"), F.min(first).alias("first_fetched_at")
-    ).withColumn("status", status)
+    ).withColumn("status", status.otherwise("missing"))
 
 
 class FetchStatus:

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from threadmill.jobs.load import DEFAULT_OPTIONS, LoadOptions, rows_to_append
 from threadmill.sources.warehouse import Warehouse
-from threadmill.streaming.base import Progress
+from threadmill.streaming.progress import Progress
 
 
 def start_load(

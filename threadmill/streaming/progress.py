@@ -1,11 +1,10 @@
-"""Reading arrivals and starting queries."""
+"""Start a stream from its saved progress."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
 
 @dataclass(frozen=True)
@@ -33,16 +32,3 @@ class Progress:
             handle(rows, f"{self.checkpoint}#{batch_id}")
 
         return self.start(stream.writeStream.outputMode("update").foreachBatch(deliver))
-
-
-def read_arrivals(
-    spark: SparkSession, folder: str, schema: StructType, max_bytes: int | None = None
-) -> DataFrame:
-    """The Parquet files that appear in `folder`, at most `max_bytes` of them per micro-batch.
-
-    A file counts however old its time stamp is, as when it was copied in from an archive.
-    """
-    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
-    if max_bytes:
-        reader = reader.option("maxBytesPerTrigger", max_bytes)
-    return reader.parquet(folder)

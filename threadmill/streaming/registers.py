@@ -13,7 +13,7 @@ from threadmill.operators.skew import lookup
 from threadmill.sources.daily import days_of
 from threadmill.sources.inputs import across_feeds
 from threadmill.sources.keyed import KeyedTable
-from threadmill.streaming.base import Progress
+from threadmill.streaming.progress import Progress
 
 _SEEN_TODAY = ("batch_date AS first_seen", "batch_date AS last_seen")
 
@@ -39,7 +39,9 @@ class UrlRegister:
     def start(self, sources: DataFrame, listings: DataFrame, progress: Progress) -> StreamingQuery:
         def register(captures: DataFrame, delivery: str) -> None:
             days = days_of(captures)
-            urls = across_feeds(lambda feed: post_urls(source_listings(sources, captures, feed, days)))
+            urls = across_feeds(
+                lambda feed: post_urls(source_listings(sources, captures, feed, days))
+            )
             sightings = urls.distinct().selectExpr(*self._KEY, *_SEEN_TODAY, "1L AS n_sightings")
             self._table.merge(_span_and_total(sightings.groupBy(*self._KEY)), delivery)
 

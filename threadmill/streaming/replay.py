@@ -1,6 +1,8 @@
 """Send stored tables through a streaming job, to fill its state from history or to rehearse it."""
 
 from collections.abc import Callable, Mapping
+from datetime import date
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
@@ -8,7 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from threadmill.runtime import concurrently, union_all
 from threadmill.sources.daily import days_of, on_days
-from threadmill.streaming.base import Progress, read_arrivals
+from threadmill.sources.inputs import read_arrivals
+from threadmill.streaming.progress import Progress
 
 
 def replay(
@@ -26,15 +29,14 @@ def replay(
         folder: A new folder in shared storage for the delivered files and the checkpoint.
     """
     spark = next(iter(tables.values())).sparkSession
-    inboxes = {name: f"{folder}/inbox/{name}" for name in tables}
     days = days_of(union_all(table.select("batch_date") for table in tables.values()))
     cuts = [len(days) * number // instalments for number in range(instalments + 1)]
-    for first, end in pairwise(cuts):
-        deliveries = [(on_days(tables[name], days[first:end]), inboxes[name]) for name in tables]
-        concurrently(spark, lambda delivery: _deliver(*delivery), deliveries)
-        streams = {name: read_arrivals(spark, inboxes[name], tables[name].schema) for name in tables}
-        start(streams, Progress(f"{folder}/checkpoint")).awaitTermination()
 
+    def deliver(instalment: list[date], name: str) -> tuple[str, DataFrame]:
+        inbox = f"{folder}/inbox/{name}"
+        on_days(tables[name], instalment).write.mode("append").parquet(inbox)
+        return name, read_arrivals(spark, inbox, tables[name].schema)
 
-def _deliver(rows: DataFrame, inbox: str) -> None:
-    rows.write.mode("append").parquet(inbox)
+    for first, end in pairwise(cuts):
+        streams = dict(concurrently(spark, partial(deliver, days[first:end]), tables))
+        start(streams, Progress(f"{folder}/checkpoint")).awaitTermination()
