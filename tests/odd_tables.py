@@ -8,6 +8,7 @@ import itertools
 import random
 import unicodedata
 from datetime import date, datetime, timedelta
+from functools import partial
 
 from tests.support import (
     capture,
@@ -17,6 +18,7 @@ from tests.support import (
     news_listing,
     news_page,
 )
+from threadmill.schemas import COMMENT_COLUMNS
 
 DAYS = [date(2024, 2, 29) + timedelta(days=offset) for offset in (0, 1, 2, 3, 5, 10, 11)]
 URLS = {
@@ -33,7 +35,13 @@ URLS = {
     "news": [f"https://n{n % 2}.example.org/article/{n}" for n in range(6)] + ["/relative"],
 }
 POST_TIMES = {
-    "forum": ["2024.02.25 23:59", "2024.03.04 00:00", "2024.03.10 01:45", "2024.02.30 10:15", "어제"],
+    "forum": [
+        "2024.02.25 23:59",
+        "2024.03.04 00:00",
+        "2024.03.10 01:45",
+        "2024.02.30 10:15",
+        "어제",
+    ],
     "news": [
         "2024.02.26. 오전 12:05",
         "2024.03.10. 오전 2:30",
@@ -47,6 +55,7 @@ COMMENT_TIMES = {
     + ["24.02.25 23:58", "24.03.04 00:00", "24.03.10 24:00", "24.03.10 01:29\n", "5분 전"],
     "news": ["2024.03.10. 02:45", "2024.03.10. 03:15", "2024.02.26. 00:00", "24.03.10 01:29"],
 }
+FETCH_MINUTES = [0, 4.99, 5, 150, 539.99, 540, 1980, 4000]
 TITLES = ["ab", "a", "", "전기차 보조금", "QuorVex 2.0", "🚗 리콜|＜a＞", "￮", "NULL"]
 AUTHORS = ["가나", "가나", "가나", "bo", "Bo", "cy", "di", "🚗", ""]
 COMMENTS = [
@@ -97,7 +106,7 @@ class _Maker:
         rows = []
         for _ in range(count):
             url, (title, shown, content) = self.random.choice(posts + posts[:1] * (len(posts) // 2))
-            row = dict(zip(("c_author", "c_datetime", "c_content"), self.comment(feed), strict=True))
+            row = dict(zip(COMMENT_COLUMNS, self.comment(feed), strict=True))
             row |= {"title": title, "url": url, "datetime": shown, "content": content}
             rows.append(row | {"feed": feed, "batch_date": self.random.choice(DAYS)})
         return rows + rows[: count // 5]
@@ -113,7 +122,7 @@ class _Maker:
     def attempts(self, url, day, make_views):
         """No, one or several attempts to fetch a page, some failed and some late."""
         for _ in range(self.random.choice([0, 1, 1, 1, 2, 3])):
-            delay = timedelta(minutes=self.random.choice([0, 4.99, 5, 150, 539.99, 540, 1980, 4000]))
+            delay = timedelta(minutes=self.random.choice(FETCH_MINUTES))
             views = make_views() if self.random.random() < 0.85 else {"html": None}
             fetched_at = datetime(day.year, day.month, day.day) + delay
             yield capture(next(self.capture_ids), url, day=day, fetched_at=fetched_at, **views)
@@ -124,7 +133,8 @@ class _Maker:
             return {"html": self.pick([forum_page(*self.post(feed), comments)] * 9 + [""], 0)}
         page = news_page(*self.post(feed), comment_link=self.random.random() < 0.8)
         inline = news_comment_view([self.comment(feed)])
-        return {"html": page + inline, "comments_html": self.pick([news_comment_view(comments)], 0.3)}
+        opened = self.pick([news_comment_view(comments)], 0.3)
+        return {"html": page + inline, "comments_html": opened}
 
     def listing_views(self, feed, prefix):
         hrefs = [url.removeprefix(prefix) for url in URLS[feed]] + ["", " 　"]
@@ -136,10 +146,9 @@ class _Maker:
 
     def listings(self):
         for (url, feed, _, prefix), day in itertools.product(SOURCES, DAYS):
+            views = partial(self.listing_views, feed, prefix)
             for label in (f"{day:%Y%m%d}", "20240101"):
-                yield from self.attempts(
-                    url.replace("{day}", label), day, lambda f=feed, p=prefix: self.listing_views(f, p)
-                )
+                yield from self.attempts(url.replace("{day}", label), day, views)
 
     def pages(self, feed):
         for url, day in itertools.product(URLS[feed], DAYS):

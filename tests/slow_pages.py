@@ -7,6 +7,8 @@ import re
 from functools import cache
 from html.parser import HTMLParser
 
+REQUIRED = ("title", "datetime", "content")
+
 _VOID = {"br", "img", "meta"}
 _BLOCKS = {"article", "dd", "div", "dl", "dt", "h1", "h2", "li", "p", "table", "ul"}
 # A start tag ends an open element of the first set, unless one of the second lies in between.
@@ -47,7 +49,8 @@ class Node:
 
     def _shown(self):
         style = (self.attributes.get("style") or "").replace(" ", "")
-        if self.tag in ("script", "style") or "hidden" in self.attributes or "display:none" in style:
+        is_hidden = "hidden" in self.attributes or "display:none" in style
+        if is_hidden or self.tag in ("script", "style"):
             return ""
         inner = "".join(
             child._shown() if isinstance(child, Node) else re.sub(r"[\t\n\f\r]", " ", child)
@@ -159,5 +162,5 @@ def thread(feed, html, comments_html):
     else:
         found = _news_thread(page, page if comments_html is None else parse(comments_html))
     found["content"] = fused(found["body"])
-    found["missing"] = next((f for f in ("title", "datetime", "content") if found[f] is None), None)
+    found["missing"] = next((f for f in REQUIRED if found[f] is None), None)
     return found

@@ -65,8 +65,8 @@ class Expected:
                 yield listing["batch_date"], url
 
     def _in_lists(self, feed):
-        lines = [line for line in self._lines if line["feed"] == feed and (line["url"] or "").strip()]
-        return Counter((line["batch_date"], line["url"]) for line in lines)
+        lines = [(line["batch_date"], line["url"]) for line in self._lines if line["feed"] == feed]
+        return Counter((day, url) for day, url in lines if url and url.strip())
 
     def _batch(self, feed, visits):
         for day, url in visits:
@@ -211,7 +211,7 @@ class Expected:
         for feed in FEEDS:
             for (url, day), page in self._current[feed].items():
                 site = re.sub("/.*", "", url.partition("://")[2])
-                gaps[feed, site, day].append([page[f] is None for f in ("title", "datetime", "content")])
+                gaps[feed, site, day].append([page[field] is None for field in slow_pages.REQUIRED])
         for key, pages in gaps.items():
             n_lacking = sum(map(any, pages))
             rate = n_lacking / len(pages)
