@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.support import DAY_1, DAY_2, DAY_3, arrow_table, bag, batch_frame, batch_row, frame
 from threadmill import schemas
 from threadmill.feeds import FORUM, NEWS
-from threadmill.runtime import concurrently, fresh_folder, scratch_folder
+from threadmill.runtime import concurrently, fresh_folder, materialize, scratch_scope
 from threadmill.sources.daily import (
     BatchFiles,
     DatedTable,
@@ -166,9 +166,11 @@ def test_keyed_table_ignores_a_delivery_that_comes_again(spark, tmp_path):
 def test_scratch_space_lies_in_the_shared_folder_and_only_it_is_removed(spark, tmp_path):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     assert Path(fresh_folder(spark)).parent == shared
-    with scratch_folder(spark) as scratch:
-        assert Path(scratch).is_dir()
-    assert shared.exists() and not Path(scratch).exists()
+    kept = materialize(spark.range(3))
+    before = set(shared.iterdir())
+    with scratch_scope(spark):
+        assert materialize(kept).count() == 3
+    assert set(shared.iterdir()) == before and kept.count() == 3
     with pytest.raises(FileExistsError), Location(spark, str(tmp_path)).temporary():
         pass
     assert tmp_path.exists()

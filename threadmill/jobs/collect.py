@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from threadmill.feeds import FORUM, NEWS, Feed
 from threadmill.operators.links import listed_urls
 from threadmill.operators.threads import batch_rows, rejected_visits, visit
-from threadmill.runtime import concurrently, save, scratch_folder
+from threadmill.runtime import concurrently, materialize, scratch_scope
 from threadmill.sources.daily import Daily, on_days
 from threadmill.sources.inputs import Inputs
 from threadmill.sources.workspace import Workspace
@@ -41,8 +41,8 @@ def _land_visits(
     """
     spark = workspace.spark
     batches, rejects = workspace.batches(feed), workspace.rejected_urls(feed)
-    with scratch_folder(spark) as scratch:
-        visits = save(visit(urls, on_days(inputs.pages(feed), days), feed), f"{scratch}/visits")
+    with scratch_scope(spark):
+        visits = materialize(visit(urls, on_days(inputs.pages(feed), days), feed))
         outputs = {
             rejects: rejected_visits(visits),
             batches: batch_rows(visits, pair_repeats=pair_repeats),

@@ -18,43 +18,53 @@ _ORDERED_COMMENTS = """
     transform(
         sort_array(collect_list(struct(c_datetime, c_author, c_content))),
         c -> struct(c.c_author AS c_author, c.c_datetime AS c_datetime, c.c_content AS c_content))
+    AS comments
 """
 
 
-def thread_records(stored: DataFrame, part_size: int | None) -> DataFrame:
-    """Each post with its distinct comments, over all its versions, ordered by time and author.
+def _posts(rows: DataFrame) -> DataFrame:
+    """Of each thread's versions, the smallest."""
+    first = F.min(F.struct("title", "datetime", "content")).alias("post")
+    return rows.groupBy(*_THREAD).agg(first).select(*_THREAD, "post.*").hint("merge")
 
-    A record must fit in a task's memory and in that of whoever reads it. A thread with more than
-    `part_size` comments is therefore dealt into `n_parts` records of about that size, each built
-    by its own task. With `part_size=None`, every thread is one record however long it is.
+
+def whole_threads(stored: DataFrame) -> DataFrame:
+    """One record per post, with the distinct comments of all its versions, by time and author.
+
+    The longest thread must fit in one task's memory. Where it may not, use `paged_threads`.
+    """
+    rows = drop_incomplete(stored)
+    by_thread = distinct_comments(rows).groupBy(*_THREAD)
+    nested = by_thread.agg(F.count("*").alias("n_comments"), F.expr(_ORDERED_COMMENTS))
+    return _posts(rows).join(nested, _THREAD)
+
+
+def paged_threads(stored: DataFrame, part_size: int) -> DataFrame:
+    """`whole_threads`, with a thread of over `part_size` comments dealt into `n_parts` records.
+
+    A comment's `part` follows from its hash, so no task ever holds or orders a whole thread.
     """
     rows = drop_incomplete(stored)
     comments = distinct_comments(rows)
-    posts = rows.groupBy(*_THREAD).agg(
-        F.min(F.struct("title", "datetime", "content")).alias("post")
+    sizes = comments.groupBy(*_THREAD).agg(
+        F.count("*").alias("n_comments"),
+        F.ceil(F.count("*") / part_size).cast("int").alias("n_parts"),
+    )
+    parts = (
+        salted_lookup(comments, sizes, _THREAD)
+        .withColumn("part", F.pmod(F.hash(*COMMENT_COLUMNS), "n_parts") + 1)
+        .groupBy(*_THREAD, "part")
+        .agg(F.expr(_ORDERED_COMMENTS))
     )
-    nested = F.expr(_ORDERED_COMMENTS).alias("comments")
-    n_comments = F.count("*").alias("n_comments")
-    if part_size is None:
-        parts = comments.groupBy(*_THREAD).agg(n_comments, nested)
-        numbering = []
-    else:
-        sizes = comments.groupBy(*_THREAD).agg(n_comments)
-        numbering = ["part", "n_parts"]
-        parts = (
-            salted_lookup(comments, sizes, _THREAD)
-            .withColumn("n_parts", F.ceil(F.col("n_comments") / part_size).cast("int"))
-            .withColumn("part", F.pmod(F.xxhash64(*COMMENT_COLUMNS), "n_parts").cast("int") + 1)
-            .groupBy(*_THREAD, "n_comments", *numbering)
-            .agg(nested)
-        )
-    records = parts.join(posts.hint("merge"), _THREAD)
-    return records.select(*_THREAD, "post.*", "n_comments", *numbering, "comments")
+    every_part = F.expr("explode(sequence(1, n_parts)) AS part")
+    heads = _posts(rows).join(sizes, _THREAD).select("*", every_part)
+    return heads.join(parts, [*_THREAD, "part"]).select(*heads.columns, "comments")
 
 
 def export_threads(stored: DataFrame, path: str, part_size: int | None = 100_000) -> None:
-    """Write the records of `thread_records` to a new folder, by feed."""
-    thread_records(stored, part_size).write.partitionBy("feed").json(path)
+    """Write the threads to a new folder, by feed. With `part_size=None`, none is split."""
+    records = whole_threads(stored) if part_size is None else paged_threads(stored, part_size)
+    records.write.partitionBy("feed").json(path)
 
 
 def read_threads(spark: SparkSession, path: str) -> DataFrame:

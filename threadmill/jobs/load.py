@@ -20,6 +20,7 @@ from threadmill.operators.incremental import (
     with_fingerprint,
     with_identity_text,
 )
+from threadmill.runtime import scratch_scope
 from threadmill.schemas import BATCH_COLUMNS
 from threadmill.sources.daily import Daily
 from threadmill.sources.warehouse import Warehouse
@@ -75,14 +76,20 @@ class LoadReport:
 def rows_to_append(
     batch: DataFrame, stored: DataFrame, options: LoadOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
-    """The rows that loading a scanned batch would add to `stored`, in their nine-column form."""
+    """The rows that loading a batch would add to `stored`, in their nine-column form."""
     complete = with_fingerprint(drop_incomplete(batch), options.identity)
-    new = unseen_rows(complete, stored, n_rows=batch.count())
+    new = unseen_rows(complete, stored)
     if options.once_per_fingerprint:
         new = first_per_fingerprint(new)
     return with_identity_text(new, options.identity)
 
 
+def append_unseen(batch: DataFrame, target: Warehouse, options: LoadOptions) -> DataFrame:
+    """Append the new rows of a batch, all or none, and return them as written."""
+    with scratch_scope(batch.sparkSession):
+        return target.append(rows_to_append(batch, target.read(), options))
+
+
 def load_days(
     batches: Daily, target: Warehouse, days: Iterable[date], options: LoadOptions = DEFAULT_OPTIONS
 ) -> LoadReport:
@@ -94,7 +101,7 @@ def load_days(
     batch = batches.read(days)
     if options.create:
         target.create()
-    appended = target.append(rows_to_append(batch, target.read(), options))
+    appended = append_unseen(batch, target, options)
     counts = dict(count_new(appended, "batch_date").collect())
     report = LoadReport(appended, {day: counts.get(day, 0) for day in days})
     for day, n_new in report.n_new_by_day.items():

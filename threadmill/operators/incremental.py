@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from threadmill.functions.identity import fingerprint, identity_text
 from threadmill.functions.text import all_present
 from threadmill.operators.skew import lookup, salted_lookup
-from threadmill.runtime import estimated_bytes
+from threadmill.runtime import estimated_bytes, materialize_measured
 from threadmill.schemas import BATCH_COLUMNS
 
 TEXT_IDENTITY = ("title", "content", "c_content")
 COMMENT_IDENTITY = ("url", "c_author", "c_datetime", "c_content")
 
-# A million fingerprints make a broadcast table of about 150 MB.
+# Either limit keeps a broadcast table at roughly 200 MB.
 MAX_BROADCAST_FINGERPRINTS = 1_000_000
+MAX_BROADCAST_CODES = 3_000_000
 MIN_BYTES_WORTH_SCREENING = 256 << 20
 
 _KEEP_ORDER = ("batch_date", "url", "datetime", "c_datetime", "c_author", "title", "content")
@@ -72,26 +73,26 @@ def _possible_matches(target: DataFrame, batch: DataFrame) -> DataFrame:
     return target.join(F.broadcast(codes), F.expr("xxhash64(dup_hash) = code"), "left_semi")
 
 
-def unseen_rows(batch: DataFrame, target: DataFrame, n_rows: int | None = None) -> DataFrame:
-    """The fingerprinted rows whose `dup_hash` the target lacks, repeats included.
+def unseen_rows(batch: DataFrame, target: DataFrame) -> DataFrame:
+    """The fingerprinted rows whose `dup_hash` the target lacks now, repeats included.
 
     If the rows carry a `batch_date`, a fingerprint keeps only the rows of its earliest day. That
     is the result of one load per day in date order, for the price of a single load.
 
-    Args:
-        n_rows: A counted upper bound on the batch's size. Up to `MAX_BROADCAST_FINGERPRINTS`, its
-            fingerprints are broadcast, and neither its texts nor the history are shuffled.
-            Beyond that, or without a count, the tables meet in a salted shuffle.
+    The unseen fingerprints are saved and counted at once, so the result no longer depends on the
+    target. Up to `MAX_BROADCAST_FINGERPRINTS` of them are broadcast, and the batch's texts are not
+    shuffled. More than that meet their rows in a salted shuffle.
     """
     if "batch_date" not in batch.columns:
         one_day = batch.withColumn("batch_date", F.expr("CAST(NULL AS DATE)"))
-        return unseen_rows(one_day, target, n_rows).drop("batch_date")
-    keys = ["dup_hash", "batch_date"]
-    if n_rows is None or n_rows > MAX_BROADCAST_FINGERPRINTS:
-        return salted_lookup(batch, first_unseen_days(batch, target), keys)
-    if estimated_bytes(target) >= MIN_BYTES_WORTH_SCREENING:
+        return unseen_rows(one_day, target).drop("batch_date")
+    is_long_history = estimated_bytes(target) >= MIN_BYTES_WORTH_SCREENING
+    if is_long_history and batch.count() <= MAX_BROADCAST_CODES:
         target = _possible_matches(target, batch)
-    return lookup(batch, F.broadcast(first_unseen_days(batch, target)), keys)
+    unseen, measured = materialize_measured(first_unseen_days(batch, target), n="count(*)")
+    if measured["n"] <= MAX_BROADCAST_FINGERPRINTS:
+        return lookup(batch, F.broadcast(unseen), unseen.columns)
+    return salted_lookup(batch, unseen, unseen.columns)
 
 
 def first_per_fingerprint(rows: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from threadmill.runtime import estimated_bytes
 
-COPIES_PER_TASK = 1024
+MAX_COPIES_IN_PLACE = 64
 MIN_BYTES_WORTH_SALTING = 4 << 20
 MIN_ROWS_PER_SALT = 2000
 
@@ -28,6 +28,19 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return joined.drop(*aliases.values())
 
 
+def _crowded_buckets(rows: DataFrame, bucket: Column) -> DataFrame:
+    """The buckets with over twice their share of rows, and how many salts each of them needs."""
+    rows_per_salt = f"greatest(2 * total / {_KEY_BUCKETS}, {MIN_ROWS_PER_SALT})"
+    return (
+        rows.groupBy(bucket)
+        .count()
+        .selectExpr("collect_list(struct(_bucket, count)) AS sizes", "sum(count) AS total")
+        .selectExpr("inline(sizes)", "total")
+        .selectExpr("_bucket", f"ceil(count / {rows_per_salt}) AS _n_salts")
+        .where("_n_salts > 1")
+    )
+
+
 def salted_lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -40,10 +53,7 @@ def salted_lookup(
     if estimated_bytes(rows) < MIN_BYTES_WORTH_SALTING:
         return lookup(rows, table, keys, how)
     bucket = F.pmod(F.xxhash64(*keys), F.lit(_KEY_BUCKETS)).alias("_bucket")
-    sizes = rows.groupBy(bucket).count()
-    twice_the_mean = sizes.select(F.sum("count") * 2 / _KEY_BUCKETS).scalar()
-    n_salts = F.ceil(F.col("count") / F.greatest(twice_the_mean, F.lit(MIN_ROWS_PER_SALT)))
-    crowded = sizes.select("_bucket", n_salts.alias("_n_salts")).where("_n_salts > 1")
+    crowded = _crowded_buckets(rows, bucket)
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
         sized = side.select("*", bucket).join(F.broadcast(crowded), "_bucket", "left")
@@ -60,16 +70,16 @@ def salted_lookup(
 def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
     """Each row `times` times.
 
-    Most rows are multiplied where they are. A row with very many copies is first cut into shares,
-    which are dealt out over the cluster.
+    Most rows are multiplied where they are. The copies of the others are first cut into as many
+    shares as each share has copies, and those are dealt out over the cluster.
     """
     counted = rows.withColumn("_copies", times.cast("long"))
-    few = counted.where(f"_copies <= {COPIES_PER_TASK}")
+    few = counted.where(f"_copies <= {MAX_COPIES_IN_PLACE}")
     shares = (
-        counted.where(f"_copies > {COPIES_PER_TASK}")
-        .withColumn("_done", F.expr(f"explode(sequence(0, _copies - 1, {COPIES_PER_TASK}))"))
-        .withColumn("_copies", F.expr(f"least({COPIES_PER_TASK}, _copies - _done)"))
-        .drop("_done")
+        counted.where(f"_copies > {MAX_COPIES_IN_PLACE}")
+        .withColumn("_share", F.ceil(F.sqrt("_copies")))
+        .withColumn("_done", F.expr("explode(sequence(0, _copies - 1, _share))"))
+        .select(*rows.columns, F.expr("least(_share, _copies - _done) AS _copies"))
         .repartition(rows.sparkSession.sparkContext.defaultParallelism)
     )
     copy = F.expr("explode(array_repeat(true, CAST(_copies AS INT)))")

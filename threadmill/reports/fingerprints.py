@@ -16,12 +16,20 @@ from threadmill.schemas import COMMENT_COLUMNS, WAREHOUSE_COLUMNS
 
 
 def _with_text_shape(rows: DataFrame) -> DataFrame:
-    """Add the fingerprint and two lengths, which together determine the three texts."""
-    return with_fingerprint(rows).withColumns(
-        {"title_length": F.length("title"), "content_length": F.length("content")}
+    """Add the fingerprint as 32 bytes, and two lengths. Together they determine the three texts."""
+    return rows.withColumns(
+        {
+            "dup_hash": F.unhex(fingerprint(identity_text(*TEXT_IDENTITY))),
+            "title_length": F.length("title"),
+            "content_length": F.length("content"),
+        }
     )
 
 
+def _hash_as_text(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("dup_hash", F.lower(F.hex("dup_hash")))
+
+
 def reconciliation(batches: DataFrame, stored: DataFrame) -> DataFrame:
     """A dry run that counts each batch's rows as incomplete, stored, seen earlier, or new."""
     dup_hash = F.when(null_columns() == "", fingerprint(identity_text(*TEXT_IDENTITY)))
@@ -70,6 +78,7 @@ def in_batch_duplicates(batches: DataFrame) -> DataFrame:
             F.count_distinct("url").alias("n_urls"),
         )
         .where("n_rows > 1")
+        .transform(_hash_as_text)
     )
 
 
@@ -80,7 +89,7 @@ def collisions(batches: DataFrame, stored: DataFrame) -> DataFrame:
     shapes = _with_text_shape(texts.dropna()).select(*key, "title_length", "content_length")
     variants = shapes.distinct()
     shared = variants.groupBy(*key).agg(F.count("*").alias("n_variants")).where("n_variants > 1")
-    return lookup(variants, shared, key)
+    return _hash_as_text(lookup(variants, shared, key))
 
 
 def suppressed_comments(batches: DataFrame, stored: DataFrame) -> DataFrame:

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from threadmill.functions.text import words
 from threadmill.functions.urls import board
 from threadmill.operators.comments import post_texts, top_per_group
-from threadmill.runtime import materialize_measured
+from threadmill.runtime import concurrently, materialize_measured
 
+_CLUSTERING_ATTEMPTS = 4
 _MIN_POSTS_PER_WORD = 3
 # No text yields this word. Every post is given it, so that a vocabulary is never empty.
 _ALWAYS = "*"
@@ -88,6 +89,7 @@ def _cluster(articles: DataFrame, n_articles: int, n_topics: int) -> DataFrame:
 
     A word in more articles than a topic's fair share tells little about any topic and is ignored.
     A small constant feature gives a direction even to an article with no other word left.
+    An unlucky start merges subjects, so the tightest result of several starts is kept.
     """
     most_posts = max(_MIN_POSTS_PER_WORD, n_articles // n_topics)
     vocabulary = CountVectorizer(
@@ -99,9 +101,15 @@ def _cluster(articles: DataFrame, n_articles: int, n_topics: int) -> DataFrame:
     stages = [
         IDF(inputCol="counts", outputCol="weights"),
         VectorAssembler(inputCols=["weights", "constant"], outputCol="features"),
-        KMeans(k=n_topics, distanceMeasure="cosine", seed=1, predictionCol="topic"),
     ]
-    return Pipeline(stages=stages).fit(counted).transform(counted)
+    vectors = Pipeline(stages=stages).fit(counted).transform(counted)
+    k_means = KMeans(k=n_topics, distanceMeasure="cosine", initMode="random", predictionCol="topic")
+    attempts = concurrently(
+        articles.sparkSession,
+        lambda seed: k_means.fit(vectors, {k_means.seed: seed}),
+        range(_CLUSTERING_ATTEMPTS),
+    )
+    return min(attempts, key=lambda model: model.summary.trainingCost).transform(vectors)
 
 
 def discover_topics(posts: DataFrame, n_topics: int = 8, n_terms: int = 5) -> DataFrame:

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import reduce
 from typing import Any, TypeVar
 
@@ -21,6 +22,8 @@ Result = TypeVar("Result")
 _MIN_TASK_BYTES = 32 << 10
 _WELL_SPLIT_BYTES_PER_CORE = 16 << 20
 
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+
 
 def is_single_process(spark: SparkSession) -> bool:
     """Whether tasks run inside the application's own process, as with `local[8]`."""
@@ -48,11 +51,15 @@ def fresh_folder(spark: SparkSession) -> str:
 
 
 @contextmanager
-def scratch_folder(spark: SparkSession) -> Iterator[str]:
-    """A new folder in shared storage for tables that are not needed after the `with` block."""
-    path = fresh_folder(spark)
-    with Location(spark, path).temporary():
-        yield path
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Put what a `with` block materializes into a new folder, and remove that folder afterwards."""
+    folder = fresh_folder(spark)
+    with Location(spark, folder).temporary():
+        token = _scratch_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scratch_folder.reset(token)
 
 
 def save(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
@@ -65,9 +72,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Cut the lineage of `rows` with a table in the shared folder, which outlives any executor.
 
     Unlike a checkpoint, a table also gives later joins a true size in place of an estimate that
-    grows with every pass of a loop.
+    grows with every pass of a loop. It lasts until the end of the `scratch_scope`, if any.
     """
-    return save(rows, fresh_folder(rows.sparkSession))
+    scope = _scratch_folder.get()
+    return save(rows, f"{scope}/{uuid.uuid4().hex}" if scope else fresh_folder(rows.sparkSession))
 
 
 def materialize_measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:

@@ -14,7 +14,7 @@ from threadmill.runtime import union_all
 from threadmill.schemas import BATCH_COLUMNS, COMMENT_COLUMNS, POST_COLUMNS
 from threadmill.sources.inputs import with_feed
 from threadmill.sources.keyed import KeyedTable
-from threadmill.streaming.progress import Progress
+from threadmill.streaming.progress import Progress, state_partitions
 
 
 class ExtractedPages:
@@ -84,7 +84,8 @@ class CaptureHealth:
         )
         # A replayed delivery is merged again: it carries the same totals, and Spark saves its own
         # state only if the rows are computed.
-        return progress.for_each_delivery(windows, lambda changed, _: self._table.merge(changed))
+        with state_partitions(captures.sparkSession, 4):
+            return progress.for_each_delivery(windows, lambda rows, _: self._table.merge(rows))
 
     def read(self) -> DataFrame:
         return self._table.read()

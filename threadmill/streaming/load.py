@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from threadmill.jobs.load import DEFAULT_OPTIONS, LoadOptions, rows_to_append
+from threadmill.jobs.load import DEFAULT_OPTIONS, LoadOptions, append_unseen
 from threadmill.sources.warehouse import Warehouse
 from threadmill.streaming.progress import Progress
 
@@ -29,7 +29,7 @@ def start_load(
         target.create()
 
     def load(delivered: DataFrame, _: str) -> None:
-        appended = target.append(rows_to_append(delivered, target.read(), options))
+        appended = append_unseen(delivered, target, options)
         if on_append:
             on_append(appended)
 

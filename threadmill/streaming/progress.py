@@ -1,9 +1,10 @@
 """Start a stream from its saved progress."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
@@ -32,3 +33,18 @@ class Progress:
             handle(rows, f"{self.checkpoint}#{batch_id}")
 
         return self.start(stream.writeStream.outputMode("update").foreachBatch(deliver))
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Give a stream that is started inside the `with` block this many state stores.
+
+    By default it gets one per shuffle partition, and saves every one of them in each micro-batch.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, count)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)
