@@ -11,10 +11,9 @@ import pandas as pd
 import pytest
 
 from tests.support import bag, frame, read_table, run_sql
-from threadmill.operators.bloom import build_filter, might_contain
+from threadmill.operators.bloom import BloomFilter
 from threadmill.plans import audits, insights, sql
 from threadmill.reports import commenters, models
-from threadmill.runtime import save
 
 POSTS = "url string, title string, content string"
 
@@ -35,8 +34,8 @@ def test_the_seen_filter_misses_nothing_and_seldom_errs(spark, data_dir):
 
 def test_a_saved_filter_is_far_smaller_than_its_fingerprints(spark, tmp_path):
     keys = spark.range(200_000).selectExpr("id < 100000 AS is_stored", "sha2(string(id), 256) AS h")
-    summary = save(build_filter(keys.where("is_stored"), "h"), str(tmp_path / "filter"))
-    flagged = might_contain(keys, "h", summary, "hit").where("hit")
+    BloomFilter.of(keys.where("is_stored"), "h", 16 * 100_000).save(str(tmp_path / "filter"))
+    flagged = BloomFilter.load(spark, str(tmp_path / "filter")).probe(keys, "h", "hit").where("hit")
     hits = dict(flagged.groupBy("is_stored").count().collect())
     assert hits[True] == 100_000
     assert hits[False] < 500

@@ -1,48 +1,72 @@
 """A Bloom filter that is a table, so that its size is not limited by any one machine.
 
-All bits of a key fall into one 64-bit word (Putze, Sanders and Singler, "Cache-, Hash- and
-Space-Efficient Bloom Filters", 2007). Building the filter is then one aggregation, and asking it
-one join on the word's number.
+A key sets one bit in each of the eight 64-bit words of one block (Putze, Sanders and Singler,
+"Cache-, Hash- and Space-Efficient Bloom Filters", 2007). A block is a row, so building the filter
+is one aggregation, and asking it is one join on the block's number.
 """
 
 import math
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_BITS_SET_PER_KEY = 6
+_WORDS = range(8)
+_BITS_PER_BLOCK = 64 * len(_WORDS)
+_SAVED_SCHEMA = ", ".join(["block long", *(f"word_{n} long" for n in _WORDS), "n_blocks long"])
 
 
-def _word_no(key: str, n_words: int) -> Column:
-    return F.expr(f"pmod(xxhash64(`{key}`), {n_words})").alias("word_no")
+def _position(key: str, n_blocks: int) -> list[Column]:
+    """A key's `block`, and the hash from which its bits are taken.
 
+    The block is declared never null, or the join would add a filter that computes the key again.
+    """
+    return [
+        F.expr(f"coalesce(pmod(xxhash64(`{key}`), {n_blocks}), 0) AS block"),
+        F.expr(f"xxhash64(1, `{key}`) AS bit_hash"),
+    ]
 
-def _mask(key: str) -> Column:
-    positions = (
-        f"CAST(shiftright(xxhash64(1, `{key}`), {6 * n}) & 63 AS INT)"
-        for n in range(_BITS_SET_PER_KEY)
-    )
-    return F.expr(" | ".join(f"shiftleft(1L, {position})" for position in positions))
 
+def _bit(word: int) -> str:
+    return f"shiftleft(1L, CAST(shiftright(bit_hash, {6 * word}) & 63 AS INT))"
 
-def build_filter(rows: DataFrame, key: str, bits_per_row: int = 20) -> DataFrame:
-    """Summarise the non-null values of `key`. The default gives about 0.25% false positives."""
-    n_words = max(1, math.ceil(rows.count() * bits_per_row / 64))
-    return (
-        rows.where(F.col(key).isNotNull())
-        .groupBy(_word_no(key, n_words))
-        .agg(F.bit_or(_mask(key)).alias("bits"))
-        .withColumn("n_words", F.lit(n_words).cast("long"))
-        .sortWithinPartitions("word_no")
-    )
 
+@dataclass(frozen=True)
+class BloomFilter:
+    """The `blocks` in which any bit is set, out of `n_blocks`."""
 
-def might_contain(rows: DataFrame, key: str, summary: DataFrame, answer: str) -> DataFrame:
-    """Add the column `answer`: false if a row's key is surely not in the summary, else true."""
-    any_word = summary.select("n_words").first()
-    mask = _mask(key)
-    return (
-        rows.select("*", _word_no(key, any_word.n_words if any_word else 1))
-        .join(summary, "word_no", "left")
-        .select(*rows.columns, F.col("bits").bitwiseAND(mask).eqNullSafe(mask).alias(answer))
-    )
+    blocks: DataFrame
+    n_blocks: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: str, n_bits: int) -> "BloomFilter":
+        """Summarise the values of `key`.
+
+        Ten bits per value give about 1% false positives, and sixteen about 0.1%.
+        """
+        n_blocks = max(1, math.ceil(n_bits / _BITS_PER_BLOCK))
+        positions = rows.select(*_position(key, n_blocks))
+        words = (F.expr(f"bit_or({_bit(n)}) AS word_{n}") for n in _WORDS)
+        return cls(positions.groupBy("block").agg(*words), n_blocks)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "BloomFilter":
+        saved = spark.read.schema(_SAVED_SCHEMA).parquet(path)
+        any_block = saved.select("n_blocks").first()
+        return cls(saved.drop("n_blocks"), any_block.n_blocks if any_block else 1)
+
+    def save(self, path: str) -> None:
+        self.blocks.withColumn("n_blocks", F.lit(self.n_blocks).cast("long")).write.parquet(path)
+
+    def broadcast(self) -> "BloomFilter":
+        """The same filter, sent to every executor. Only for a size that the caller has bounded."""
+        return BloomFilter(F.broadcast(self.blocks), self.n_blocks)
+
+    def probe(self, rows: DataFrame, key: str, answer: str) -> DataFrame:
+        """Add the column `answer`: false if a row's key is surely not in the filter, else true."""
+        all_set = " AND ".join(f"(word_{n} & {_bit(n)}) != 0" for n in _WORDS)
+        return (
+            rows.select("*", *_position(key, self.n_blocks))
+            .join(self.blocks, "block", "left")
+            .select(*rows.columns, F.expr(f"({all_set}) IS TRUE").alias(answer))
+        )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from threadmill.functions.identity import fingerprint, identity_text
 from threadmill.functions.text import all_present
+from threadmill.operators.bloom import BloomFilter
 from threadmill.operators.skew import lookup, salted_lookup
 from threadmill.runtime import estimated_bytes, materialize_measured
 from threadmill.schemas import BATCH_COLUMNS
@@ -16,7 +17,7 @@ COMMENT_IDENTITY = ("url", "c_author", "c_datetime", "c_content")
 
 # Either limit keeps a broadcast table at roughly 200 MB.
 MAX_BROADCAST_FINGERPRINTS = 1_000_000
-MAX_BROADCAST_CODES = 3_000_000
+MAX_ROWS_FOR_SCREENING = 100_000_000
 MIN_BYTES_WORTH_SCREENING = 256 << 20
 
 _KEEP_ORDER = ("batch_date", "url", "datetime", "c_datetime", "c_author", "title", "content")
@@ -67,10 +68,19 @@ def first_unseen_days(
     )
 
 
-def _possible_matches(target: DataFrame, batch: DataFrame) -> DataFrame:
-    """Screen a long history during its scan, so that next to nothing of it is shuffled."""
-    codes = batch.select(F.xxhash64("dup_hash").alias("code")).distinct()
-    return target.join(F.broadcast(codes), F.expr("xxhash64(dup_hash) = code"), "left_semi")
+def _screened(target: DataFrame, batch: DataFrame) -> DataFrame:
+    """A long history without nearly all of the fingerprints that the batch does not have.
+
+    A Bloom filter of the batch drops them during the scan, so that a daily load shuffles about 1%
+    of the history. A batch whose filter would be too large to broadcast leaves the history whole.
+    """
+    if estimated_bytes(target) < MIN_BYTES_WORTH_SCREENING:
+        return target
+    n_rows = batch.count()
+    if n_rows > MAX_ROWS_FOR_SCREENING:
+        return target
+    in_batch = BloomFilter.of(batch, "dup_hash", n_bits=10 * n_rows).broadcast()
+    return in_batch.probe(target.select("dup_hash"), "dup_hash", "may_match").where("may_match")
 
 
 def unseen_rows(batch: DataFrame, target: DataFrame) -> DataFrame:
@@ -86,10 +96,8 @@ def unseen_rows(batch: DataFrame, target: DataFrame) -> DataFrame:
     if "batch_date" not in batch.columns:
         one_day = batch.withColumn("batch_date", F.expr("CAST(NULL AS DATE)"))
         return unseen_rows(one_day, target).drop("batch_date")
-    is_long_history = estimated_bytes(target) >= MIN_BYTES_WORTH_SCREENING
-    if is_long_history and batch.count() <= MAX_BROADCAST_CODES:
-        target = _possible_matches(target, batch)
-    unseen, measured = materialize_measured(first_unseen_days(batch, target), n="count(*)")
+    wanted = first_unseen_days(batch, _screened(target, batch))
+    unseen, measured = materialize_measured(wanted, n="count(*)")
     if measured["n"] <= MAX_BROADCAST_FINGERPRINTS:
         return lookup(batch, F.broadcast(unseen), unseen.columns)
     return salted_lookup(batch, unseen, unseen.columns)

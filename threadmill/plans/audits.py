@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threadmill.feeds import FORUM, Feed
 from threadmill.functions.times import date_range
-from threadmill.operators.bloom import build_filter, might_contain
+from threadmill.operators.bloom import BloomFilter
 from threadmill.operators.incremental import drop_incomplete, with_fingerprint
 from threadmill.operators.links import listed_urls
 from threadmill.operators.threads import parse_threads
 from threadmill.plans.common import open_run, run_per_feed
 from threadmill.reports import batches, crawl, fingerprints, history
-from threadmill.runtime import save
 from threadmill.sources.daily import days_of
 from threadmill.sources.inputs import Inputs, across_feeds
 
@@ -101,9 +100,9 @@ def approx_seen_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, workspace = open_run(spark, data_dir)
 
     def screen(feed: Feed) -> DataFrame:
-        path = workspace.path(f"seen_filter/feed={feed.name}")
-        summary = save(build_filter(inputs.warehouse(feed), "dup_hash"), path)
+        stored, path = inputs.warehouse(feed), workspace.path(f"seen_filter/feed={feed.name}")
+        BloomFilter.of(stored, "dup_hash", n_bits=16 * stored.count()).save(path)
         landed = with_fingerprint(drop_incomplete(inputs.batches(feed))).select("dup_hash")
-        return might_contain(landed.distinct(), "dup_hash", summary, "maybe_stored")
+        return BloomFilter.load(spark, path).probe(landed.distinct(), "dup_hash", "maybe_stored")
 
     return run_per_feed(spark, screen)
