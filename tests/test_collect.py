@@ -137,6 +137,14 @@ def test_the_commands_take_a_day_from_listing_to_warehouse(command):
     assert tables == ["batches", "rejected_urls", "warehouse", "warehouse"]
 
 
+def test_the_commands_go_from_a_flat_list_to_a_flat_batch(command, tmp_path):
+    (tmp_path / "20240301_car_News_URL.csv").write_text("news_url_list\nn/1\n")
+    day = "--workspace {root} --feed news --run-date 2024-03-02"
+    command(f"collect --inputs {{inputs}} --list-files {tmp_path} {day}")
+    command(f"export --output {tmp_path} {day}")
+    assert pq.read_table(tmp_path / "20240301_news.parquet")["c_content"].to_pylist() == ["first"]
+
+
 def test_the_load_command_takes_flat_files_to_a_database(spark, command, tmp_path):
     pq.write_table(arrow_table([batch_row()], schemas.BATCH), tmp_path / "20240229_news.parquet")
     url = Database.embedded(spark).url

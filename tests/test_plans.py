@@ -1,5 +1,6 @@
 """Every plan with an exact result, against SQL or against plain loops."""
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 
 import pytest
@@ -27,21 +28,38 @@ TESTED_BY_THEIR_PROPERTIES = {
 expected_in = cache(Expected)
 
 
+@pytest.fixture(scope="module")
+def result_of(request, spark):
+    """A plan's columns and rows. The selected plans run side by side, which saves minutes."""
+    cases = [getattr(test, "callspec", None) for test in request.session.items]
+    selected = [case.params["plan"] for case in cases if case and "plan" in case.params]
+
+    def run(plan, folder):
+        result = PLANS[plan](spark, folder)
+        return result.columns, bag(result)
+
+    with ThreadPoolExecutor(4) as pool:
+
+        @cache
+        def runs_on(folder):
+            return {plan: pool.submit(run, plan, folder) for plan in dict.fromkeys(selected)}
+
+        yield lambda plan, folder: runs_on(folder)[plan].result()
+
+
 def test_every_plan_has_a_check():
     assert set(PLANS) == set(STATEMENTS) | set(PAGE_PLANS) | TESTED_BY_THEIR_PROPERTIES
 
 
-@pytest.mark.parametrize("name", sorted(STATEMENTS))
-def test_plan_matches_its_sql(spark, data_dir, name):
-    columns, rows = run_sql(data_dir, STATEMENTS[name])
-    result = PLANS[name](spark, data_dir)
+@pytest.mark.parametrize("plan", sorted(STATEMENTS))
+def test_plan_matches_its_sql(result_of, data_dir, plan):
+    columns, rows = run_sql(data_dir, STATEMENTS[plan])
     assert rows
-    assert result.columns == columns
-    assert bag(result) == bag(rows)
+    assert result_of(plan, data_dir) == (columns, bag(rows))
 
 
-@pytest.mark.parametrize("name", PAGE_PLANS)
-def test_plan_matches_plain_loops(spark, data_dir, name):
-    expected = bag(getattr(expected_in(data_dir), name)())
+@pytest.mark.parametrize("plan", PAGE_PLANS)
+def test_plan_matches_plain_loops(result_of, data_dir, plan):
+    expected = bag(getattr(expected_in(data_dir), plan)())
     assert expected
-    assert bag(PLANS[name](spark, data_dir)) == expected
+    assert result_of(plan, data_dir)[1] == expected

@@ -13,18 +13,12 @@ from pyspark.sql import functions as F
 from tests.support import DAY_1, DAY_2, DAY_3, arrow_table, bag, batch_frame, batch_row, frame
 from threadmill import schemas
 from threadmill.feeds import FORUM, NEWS
+from threadmill.filesystem import Location
 from threadmill.runtime import concurrently, fresh_folder, materialize, scratch_scope
-from threadmill.sources.daily import (
-    BatchFiles,
-    DatedTable,
-    MissingDayError,
-    read_batch,
-    read_url_list,
-    write_batch,
-    write_url_list,
-)
-from threadmill.sources.filesystem import Location
+from threadmill.sources.daily import DatedTable, MissingDayError, read_batch, write_batch
+from threadmill.sources.flat_files import batch_files, url_list_files
 from threadmill.sources.keyed import KeyedTable
+from threadmill.sources.layouts import read_url_list, write_url_list
 from threadmill.sources.manifest import ConcurrentWriteError, Manifest
 from threadmill.sources.warehouse import MissingTableError
 
@@ -128,7 +122,7 @@ def test_flat_batch_files_are_dated_by_name_and_may_be_untyped_when_empty(spark,
     pq.write_table(arrow_table([batch_row()], schemas.BATCH), tmp_path / "20240301_news.parquet")
     pq.write_table(untyped, tmp_path / "20240302_news.parquet")
     pq.write_table(untyped, tmp_path / "20240303_community.parquet")
-    files = BatchFiles(spark, str(tmp_path), NEWS)
+    files = batch_files(spark, str(tmp_path), NEWS)
 
     assert files.days() == [DAY_1, DAY_2]
     assert [row.asDict() for row in files.read(files.days()).collect()] == [batch_row()]
@@ -136,6 +130,21 @@ def test_flat_batch_files_are_dated_by_name_and_may_be_untyped_when_empty(spark,
         files.read([DAY_3])
 
 
+def test_an_unfinished_export_is_not_taken_for_a_day(spark, tmp_path):
+    (tmp_path / "20240301_news.parquet" / "_temporary").mkdir(parents=True)
+    files = batch_files(spark, str(tmp_path), NEWS)
+    assert files.days() == [] and files.read([]).isEmpty()
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_flat_url_lists_of_another_writer_are_read_unchanged(spark, tmp_path, line_end):
+    urls = [url for url in AWKWARD_URLS if "\n" not in url]
+    with (tmp_path / "20240302_community_URL.csv").open("w", newline="", encoding="utf-8") as text:
+        csv.writer(text, lineterminator=line_end).writerows([u] for u in ["community_list", *urls])
+    found = url_list_files(spark, str(tmp_path), FORUM).read([DAY_2])
+    assert bag(found) == bag((DAY_2, url) for url in urls)
+
+
 def test_the_latest_manifest_is_found_and_a_stale_writer_is_refused(spark, tmp_path):
     writer, stale = Manifest(spark, str(tmp_path)), Manifest(spark, str(tmp_path))
     assert stale.load() is None

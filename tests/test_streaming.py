@@ -13,7 +13,8 @@ from threadmill import schemas
 from threadmill.feeds import FEEDS, FORUM
 from threadmill.jobs.load import LoadOptions
 from threadmill.plans import sql
-from threadmill.sources.daily import BatchFiles, on_days
+from threadmill.sources.daily import on_days
+from threadmill.sources.flat_files import batch_files
 from threadmill.sources.inputs import Inputs, across_feeds, read_arrivals
 from threadmill.streaming.captures import CaptureHealth, ExtractedPages, FetchStatus
 from threadmill.streaming.load import start_load
@@ -78,7 +79,7 @@ def test_a_replayed_batch_is_loaded_once(inputs, workspace, rehearsal):
 def test_a_running_stream_loads_flat_batch_files_as_they_appear(spark, workspace, tmp_path):
     added = []
     query = start_load(
-        BatchFiles(spark, str(tmp_path), FORUM).stream(),
+        batch_files(spark, str(tmp_path), FORUM).stream(),
         workspace.warehouse(FORUM),
         Progress(str(tmp_path / "checkpoint"), every="100 milliseconds"),
         LoadOptions(create=True),

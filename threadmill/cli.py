@@ -18,7 +18,7 @@ from threadmill.jobs.maintenance import compact
 from threadmill.operators.incremental import TEXT_IDENTITY
 from threadmill.plans.catalog import all_plans
 from threadmill.schemas import BATCH_COLUMNS
-from threadmill.sources.daily import BatchFiles
+from threadmill.sources.flat_files import batch_files, url_list_files
 from threadmill.sources.inputs import Inputs
 from threadmill.sources.jdbc import Database, JdbcWarehouse
 from threadmill.sources.warehouse import Warehouse
@@ -40,9 +40,8 @@ class Commands:
 
     def collect(self) -> dict:
         """Extract the listed pages and land each day's batch."""
-        job = collect_listed if self._args.from_lists else collect
         for feed in self._feeds:
-            job(feed, self._run_dates, self._inputs, self._workspace, resume=self._args.resume)
+            self._collect(feed)
         return {f.name: self._landed(f, self._workspace.batches(f).paths()) for f in self._feeds}
 
     def load(self) -> dict:
@@ -56,6 +55,16 @@ class Commands:
         )
         return {name: _summary(report) for name, report in reports.items()}
 
+    def export(self) -> dict:
+        """Copy landed batches to a folder, each under its dated name."""
+        paths = {}
+        for feed in self._feeds:
+            files = batch_files(self._spark, self._args.output, feed)
+            days = feed.batch_dates(self._run_dates)
+            files.export(self._workspace.batches(feed), days)
+            paths[feed.name] = {str(day): files.path(day) for day in days}
+        return paths
+
     def compact(self) -> dict:
         """Rewrite the Parquet warehouse without exact repeats."""
         return {f.name: {"n_removed": compact(self._workspace.warehouse(f))} for f in self._feeds}
@@ -100,10 +109,18 @@ class Commands:
         table = settings.pop("tables", {}).get(feed.name, feed.name)
         return JdbcWarehouse(self._spark, Database(**settings), table)
 
+    def _collect(self, feed: Feed) -> None:
+        args, job = self._args, (feed, self._run_dates, self._inputs, self._workspace)
+        if args.from_lists or args.list_files:
+            lists = url_list_files(self._spark, args.list_files, feed) if args.list_files else None
+            collect_listed(*job, url_lists=lists, resume=args.resume)
+        else:
+            collect(*job, resume=args.resume)
+
     def _load(self, feed: Feed) -> LoadReport:
         args, target = self._args, self._target(feed)
         if args.batch_files:
-            batches = BatchFiles(self._spark, args.batch_files, feed)
+            batches = batch_files(self._spark, args.batch_files, feed)
         else:
             batches = self._workspace.batches(feed)
         if args.until is None:
@@ -144,10 +161,12 @@ def _parser() -> argparse.ArgumentParser:
     add(Commands.list_urls, inputs, workspace, dates)
     collecting = add(Commands.collect, inputs, workspace, dates)
     collecting.add_argument("--from-lists", action="store_true", help="use the lists of list-urls")
+    collecting.add_argument("--list-files", help="use the flat CSV lists in this folder")
     collecting.add_argument("--resume", action="store_true", help="skip days already landed")
     loading = add(Commands.load, workspace, dates, target)
     loading.add_argument("--batch-files", help="read flat batch files from this folder")
     add(Commands.run, inputs, workspace, dates, target)
+    add(Commands.export, workspace, dates).add_argument("--output", required=True)
     add(Commands.compact, workspace)
     add(Commands.unused, workspace)
     planning = add(Commands.plan, inputs)

@@ -9,7 +9,9 @@ from datetime import date, timedelta
 
 from threadmill.functions.markup import Attribute, Each, Exists, Field, Text
 
+# The class of a featured row in a board listing.
 FEATURED_ROW_CLASS = "best"
+# The hour at which the daily load starts.
 LOAD_HOUR_UTC = 9
 
 
@@ -34,7 +36,8 @@ class Feed:
         name: The value of the `feed` column, and the feed's folder name.
         lag_days: How many days before its run date the day lies that a run collects.
         list_header: The column heading of the feed's CSV lists of URLs.
-        batch_file: The name of a day's batch where batches are kept as flat files.
+        list_file: The name of a day's list where days are kept as flat files.
+        batch_file: Likewise, the name of a day's batch.
         links: The post links of a listing page, each with `href` and `row_class`.
         post: The fields `title`, `datetime` and `content` of a post page.
         comments: The comment items, each with `c_author`, `c_datetime` and `c_content`.
@@ -45,6 +48,7 @@ class Feed:
     name: str
     lag_days: int
     list_header: str
+    list_file: str
     batch_file: str
     links: Each
     post: Mapping[str, Field]
@@ -73,6 +77,7 @@ FORUM = Feed(
     name="forum",
     lag_days=0,
     list_header="community_list",
+    list_file="{day}_community_URL.csv",
     batch_file="{day}_community.parquet",
     links=Each(
         ".//table[@id='boardlist']/tbody/tr/td[@class='pl14']/a[@class='bsubject'][@href]",
@@ -100,6 +105,7 @@ NEWS = Feed(
     name="news",
     lag_days=1,
     list_header="news_url_list",
+    list_file="{day}_car_News_URL.csv",
     batch_file="{day}_news.parquet",
     links=Each(
         ".//div[@class='section_latest']/div/div/div/ul/li//div[@class='sa_text']/a[@href]",

@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.functions.text import all_present
 from threadmill.functions.times import comment_time
 from threadmill.operators.incremental import COMMENT_IDENTITY
+from threadmill.operators.selection import where_known
 
 
 def whole_comments(rows: DataFrame, *keep: str) -> DataFrame:
@@ -20,15 +21,6 @@ def distinct_comments(rows: DataFrame, within: Sequence[str] = ("feed",)) -> Dat
     return whole_comments(rows, *within).distinct()
 
 
-def where_known(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a column and keep the rows in which it is not null.
-
-    A filter would be pushed below earlier aggregations and compute the value a second time, for
-    every raw row. A generator stays where it is and computes it once.
-    """
-    return rows.withColumn(name, F.explode(F.array(value))).where(f"`{name}` IS NOT NULL")
-
-
 def timed_comments(rows: DataFrame) -> DataFrame:
     """The distinct comments whose time is readable, with `commented_at` in place of its text."""
     timed = where_known(whole_comments(rows, "feed"), "commented_at", comment_time())
@@ -45,15 +37,3 @@ def post_texts(rows: DataFrame) -> DataFrame:
     versions = rows.select("url", "title", "content").dropna()
     first = versions.groupBy("url").agg(F.min(F.struct("title", "content")).alias("text"))
     return first.select("url", "text.*")
-
-
-def top_per_group(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], size: int
-) -> DataFrame:
-    """The first `size` rows of each group, with their `place` from 1.
-
-    Spark applies such a limit in every task before the shuffle, so a large group is harmless.
-    """
-    place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    others = [name for name in rows.columns if name not in group]
-    return rows.select(*group, place.alias("place"), *others).where(F.col("place") <= size)

@@ -13,9 +13,11 @@ from threadmill.operators.extract import extract_fields
 from threadmill.plans.common import open_run, run_per_feed
 from threadmill.runtime import spread
 from threadmill.schemas import BATCH_COLUMNS, WAREHOUSE_COLUMNS
-from threadmill.sources.daily import days_of, read_url_list, write_url_list
+from threadmill.sources.daily import DatedTable, days_of
+from threadmill.sources.flat_files import batch_files
 from threadmill.sources.inputs import Inputs, across_feeds
 from threadmill.sources.jdbc import Database, JdbcWarehouse
+from threadmill.sources.layouts import read_url_list, write_url_list
 
 
 def capture_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,6 +163,19 @@ def landed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_per_feed(spark, land)
 
 
+def flat_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export every batch under its dated name, and read them back with the day from that name."""
+    inputs, workspace = open_run(spark, data_dir)
+
+    def export(feed: Feed) -> DataFrame:
+        batches = DatedTable(inputs.batches(feed))
+        files = batch_files(spark, workspace.path("flat"), feed)
+        files.export(batches, batches.days())
+        return files.read(files.days())
+
+    return run_per_feed(spark, export)
+
+
 def complete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch rows that have no null."""
     return incremental.drop_incomplete(Inputs(spark, data_dir).batches())

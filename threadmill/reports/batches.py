@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadmill.functions.times import comment_time, each_day, run_date
-from threadmill.operators.comments import where_known, whole_comments
+from threadmill.operators.comments import whole_comments
 from threadmill.operators.incremental import COMMENT_IDENTITY, null_columns
+from threadmill.operators.selection import where_known
 from threadmill.schemas import BATCH_COLUMNS
 from threadmill.sources.daily import Daily
 

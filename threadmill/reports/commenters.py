@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from threadmill.functions.times import comment_time, epoch_minute, week_start
 from threadmill.functions.urls import site
-from threadmill.operators.comments import distinct_comments, timed_comments, where_known
+from threadmill.operators.comments import distinct_comments, timed_comments
+from threadmill.operators.selection import where_known
 from threadmill.operators.skew import salted_lookup
 
 _AUTHOR = ["feed", "c_author"]

@@ -6,13 +6,8 @@ from pyspark.sql import functions as F
 from threadmill.feeds import FEEDS
 from threadmill.functions.times import comment_time, epoch_minute, post_time
 from threadmill.functions.urls import board, quoted_links, site
-from threadmill.operators.comments import (
-    distinct_comments,
-    named_author,
-    timed_comments,
-    top_per_group,
-    where_known,
-)
+from threadmill.operators.comments import distinct_comments, named_author, timed_comments
+from threadmill.operators.selection import top_per_group, where_known
 from threadmill.operators.skew import lookup
 
 _THREAD = ["feed", "url"]

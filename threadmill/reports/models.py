@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from threadmill.functions.text import words
 from threadmill.functions.urls import board
-from threadmill.operators.comments import post_texts, top_per_group
+from threadmill.operators.comments import post_texts
+from threadmill.operators.selection import top_per_group
 from threadmill.runtime import concurrently, materialize_measured
 
 _CLUSTERING_ATTEMPTS = 4

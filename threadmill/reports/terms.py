@@ -8,13 +8,9 @@ from pyspark.sql import functions as F
 
 from threadmill.functions.text import compose_unicode, words
 from threadmill.functions.times import post_time, week_start
-from threadmill.operators.comments import (
-    distinct_comments,
-    top_per_group,
-    where_known,
-    whole_comments,
-)
+from threadmill.operators.comments import distinct_comments, whole_comments
 from threadmill.operators.incremental import COMMENT_IDENTITY
+from threadmill.operators.selection import top_per_group, where_known
 
 
 def trending_title_terms(stored: DataFrame, size: int = 20) -> DataFrame:

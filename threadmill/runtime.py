@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from threadmill.sources.filesystem import Location
+from threadmill.filesystem import Location
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")

@@ -50,3 +50,8 @@ REJECTED_URLS = StructType(
     ]
 )
 INCOMPLETE_ROWS = StructType(_strings(*BATCH_COLUMNS, "null_columns"))
+
+
+def dated(schema: StructType) -> StructType:
+    """`schema` behind a leading `batch_date`, as rows that are read by day have it."""
+    return StructType([BATCH_DATE, *schema])

@@ -1,35 +1,19 @@
-"""Data that is kept by day: Parquet batches, CSV lists of URLs and rejected rows."""
+"""Data that is kept by day, such as batches, lists of URLs and rejected rows."""
 
-import re
-from collections.abc import Iterable, Mapping, Sequence
-from contextlib import suppress
-from datetime import date, datetime
+from collections.abc import Iterable, Sequence
+from datetime import date
 from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from threadmill import schemas
 from threadmill.feeds import Feed
-from threadmill.functions.text import has_text
 from threadmill.runtime import no_rows
-from threadmill.sources.filesystem import Location
-from threadmill.sources.inputs import read_arrivals
+from threadmill.sources.layouts import Layout, ParquetLayout
 from threadmill.sources.manifest import Manifest
 
-# Plain RFC 4180, so that commas, quotes, line breaks and padding come back unchanged.
-_CSV_OPTIONS = {
-    "header": "true",
-    "escape": '"',
-    "lineSep": "\n",
-    "multiLine": "true",
-    "enforceSchema": "false",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-
 
 class MissingDayError(LookupError):
     """A day was asked for that was never landed. A day landed without rows is not missing."""
@@ -56,7 +40,8 @@ def days_of(rows: DataFrame, column: str = "batch_date") -> list[date]:
     return sorted(day for (day,) in rows.select(column).distinct().collect() if day is not None)
 
 
-def _require(wanted: Iterable[date], present: Iterable[date], place: str) -> None:
+def require_days(wanted: Iterable[date], present: Iterable[date], place: str) -> None:
+    """Raise `MissingDayError` unless every wanted day is present."""
     if missing := sorted(set(wanted) - set(present)):
         raise MissingDayError(f"{place} has nothing for {', '.join(map(str, missing))}.")
 
@@ -68,19 +53,11 @@ class DayStore:
     replaces that day and no other, also when its new version has no rows.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        schema: StructType,
-        file_format: str = "parquet",
-        options: Mapping[str, str] | None = None,
-    ) -> None:
+    def __init__(self, spark: SparkSession, root: str, layout: Layout) -> None:
         self._spark = spark
         self._manifest = Manifest(spark, root)
         self._root = self._manifest.root
-        self._schema = StructType([schemas.BATCH_DATE, *schema])
-        self._settings = {"format": file_format, **(options or {})}
+        self._layout = layout
 
     def days(self) -> list[date]:
         return sorted(self.paths())
@@ -99,16 +76,12 @@ class DayStore:
     def read(self, days: Sequence[date] | None = None) -> DataFrame:
         paths = self.paths()
         wanted = sorted(paths if days is None else set(days))
-        _require(wanted, paths, self._root.path)
+        require_days(wanted, paths, self._root.path)
         if not wanted:
-            return no_rows(self._spark, self._schema)
-        rows = self._spark.read.load(
-            sorted({paths[day] for day in wanted}),
-            schema=self._schema,
-            basePath=self._root.path,
-            **self._settings,
-        )
-        return rows.select(*self._schema.names)
+            return no_rows(self._spark, schemas.dated(self._layout.schema))
+        reader = self._spark.read.option("basePath", self._root.path)
+        rows = self._layout.read(reader, sorted({paths[day] for day in wanted}))
+        return rows.select("batch_date", *self._layout.schema.names)
 
     def land(self, rows: DataFrame, days: Sequence[date]) -> None:
         """Make `rows` the whole content of `days`. Rows of other days are left out."""
@@ -118,37 +91,19 @@ class DayStore:
     def stage(self, rows: DataFrame) -> str:
         """Write `rows` to a new folder that no reader sees yet, and return its name."""
         folder = self._manifest.new_folder()
-        rows.select(*self._schema.names).write.save(
-            f"{self._root.path}/{folder}", partitionBy="batch_date", **self._settings
-        )
+        self._layout.write(rows, f"{self._root.path}/{folder}", ["batch_date"])
         return folder
 
     def publish(self, folder: str, days: Sequence[date]) -> None:
         """Make a staged folder the content of `days`. Those without rows share one empty file."""
         landed = {day.isoformat(): f"{folder}/batch_date={day.isoformat()}" for day in days}
         if empty_days := [day for day, name in landed.items() if not self._root.exists(name)]:
-            nothing = no_rows(self._spark, self._schema).drop("batch_date")
-            nothing.write.save(f"{self._root.path}/{landed[empty_days[0]]}", **self._settings)
+            nothing = no_rows(self._spark, self._layout.schema)
+            self._layout.write(nothing, f"{self._root.path}/{landed[empty_days[0]]}")
             landed |= dict.fromkeys(empty_days, landed[empty_days[0]])
         self._manifest.save((self._manifest.load() or {}) | landed)
 
 
-class UrlLists(DayStore):
-    """A feed's daily lists of `url`s, kept as one-column CSV under the feed's own heading."""
-
-    def __init__(self, spark: SparkSession, root: str, feed: Feed) -> None:
-        schema = StructType().add(feed.list_header, "string")
-        super().__init__(spark, f"{root}/feed={feed.name}", schema, "csv", _CSV_OPTIONS)
-        self._header = feed.list_header
-
-    def read(self, days: Sequence[date] | None = None) -> DataFrame:
-        return super().read(days).withColumnRenamed(self._header, "url")
-
-    def stage(self, rows: DataFrame) -> str:
-        """Null and blank URLs are left out, because CSV cannot tell them from an empty line."""
-        return super().stage(rows.where(has_text("url")).withColumnRenamed("url", self._header))
-
-
 class DatedTable:
     """Days that lie together in one table with a `batch_date` column."""
 
@@ -163,47 +118,13 @@ class DatedTable:
         return list(self._days)
 
     def read(self, days: Sequence[date]) -> DataFrame:
-        _require(days, self._days, "The table")
+        require_days(days, self._days, "The table")
         return on_days(self._rows, days)
 
 
-class BatchFiles:
-    """Batches that another collector drops into a folder, named like `20240301_news.parquet`."""
-
-    def __init__(self, spark: SparkSession, folder: str, feed: Feed) -> None:
-        self._spark = spark
-        self._folder = Location(spark, folder)
-        self._name = feed.batch_file
-        self._name_format = feed.batch_file.replace("{day}", "%Y%m%d")
-
-    def days(self) -> list[date]:
-        days = []
-        for name in self._folder.names():
-            with suppress(ValueError):
-                days.append(datetime.strptime(name, self._name_format).date())
-        return days
-
-    def read(self, days: Sequence[date]) -> DataFrame:
-        _require(days, self.days(), self._folder.path)
-        if not days:
-            return no_rows(self._spark, schemas.DATED_BATCHES)
-        paths = [f"{self._folder.path}/{day.strftime(self._name_format)}" for day in set(days)]
-        return self._dated(self._spark.read.schema(schemas.BATCH).parquet(*paths))
-
-    def stream(self) -> DataFrame:
-        """The batches as they appear. Each must arrive as one file, so that a day comes whole."""
-        pattern = f"{self._folder.path}/{self._name.replace('{day}', '[0-9]' * 8)}"
-        return self._dated(read_arrivals(self._spark, pattern, schemas.BATCH))
-
-    def _dated(self, rows: DataFrame) -> DataFrame:
-        before, after = map(re.escape, self._name.split("{day}"))
-        label = F.regexp_extract("_metadata.file_path", rf".*/{before}(\d{{8}}){after}", 1)
-        return rows.withColumn("batch_date", F.to_date(label, "yyyyMMdd"))
-
-
 def batch_store(spark: SparkSession, root: str, feed: Feed) -> DayStore:
     """A feed's daily batches under `root`: Parquet with the seven string columns."""
-    return DayStore(spark, f"{root}/feed={feed.name}", schemas.BATCH)
+    return DayStore(spark, f"{root}/feed={feed.name}", ParquetLayout(schemas.BATCH))
 
 
 def write_batch(batch: DataFrame, root: str, feed: Feed, day: date) -> None:
@@ -215,14 +136,3 @@ def write_batch(batch: DataFrame, root: str, feed: Feed, day: date) -> None:
 def read_batch(spark: SparkSession, root: str, feed: Feed, day: date) -> DataFrame:
     """The seven columns of one day's batch. A day that was never landed is an error."""
     return batch_store(spark, root, feed).read([day]).drop("batch_date")
-
-
-def write_url_list(urls: DataFrame, path: str, header: str) -> None:
-    """Export the `url` column as a new one-column CSV, for example for a page fetcher."""
-    urls.select(F.col("url").alias(header)).write.options(**_CSV_OPTIONS).csv(path)
-
-
-def read_url_list(spark: SparkSession, path: str, header: str) -> DataFrame:
-    """The `url`s of a one-column CSV file or folder, repeats kept. Another heading is an error."""
-    reader = spark.read.schema(StructType().add(header, "string")).options(**_CSV_OPTIONS)
-    return reader.csv(path).toDF("url")

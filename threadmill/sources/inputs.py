@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from threadmill import schemas
@@ -17,12 +18,14 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.CAPTURES).parquet(path)
 
 
-def read_arrivals(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A stream of the Parquet files that appear at `path`.
+def arrivals_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader of files as they appear, however old their time stamps, as when they are copied."""
+    return spark.readStream.option("maxFileAge", "36500d")
+
 
-    A file counts however old its time stamp is, as when it was copied in from an archive.
-    """
-    return spark.readStream.schema(schema).option("maxFileAge", "36500d").parquet(path)
+def read_arrivals(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A stream of the Parquet files that appear at `path`."""
+    return arrivals_reader(spark).schema(schema).parquet(path)
 
 
 def with_feed(rows: DataFrame, feed: Feed) -> DataFrame:

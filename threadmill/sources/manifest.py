@@ -13,7 +13,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from threadmill.sources.filesystem import Location
+from threadmill.filesystem import Location
 
 _FOLDER_PREFIX = "write="
 

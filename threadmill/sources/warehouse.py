@@ -5,8 +5,8 @@ from typing import Protocol
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from threadmill import schemas
+from threadmill.filesystem import Location
 from threadmill.runtime import no_rows, save, union_all
-from threadmill.sources.filesystem import Location
 from threadmill.sources.manifest import Manifest
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import SparkSession
 
 from threadmill import schemas
 from threadmill.feeds import Feed
-from threadmill.sources.daily import DayStore, UrlLists, batch_store
+from threadmill.sources.daily import DayStore, batch_store
+from threadmill.sources.layouts import Layout, ParquetLayout, UrlListLayout
 from threadmill.sources.warehouse import ParquetWarehouse
 
 
@@ -20,22 +21,23 @@ class Workspace:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def url_lists(self, feed: Feed) -> UrlLists:
-        return UrlLists(self.spark, self.path("url_lists"), feed)
+    def _by_day(self, name: str, feed: Feed, layout: Layout) -> DayStore:
+        return DayStore(self.spark, self.path(f"{name}/feed={feed.name}"), layout)
+
+    def url_lists(self, feed: Feed) -> DayStore:
+        return self._by_day("url_lists", feed, UrlListLayout(feed.list_header))
 
     def batches(self, feed: Feed) -> DayStore:
         return batch_store(self.spark, self.path("batches"), feed)
 
     def rejected_urls(self, feed: Feed) -> DayStore:
-        root = self.path(f"rejected_urls/feed={feed.name}")
-        return DayStore(self.spark, root, schemas.REJECTED_URLS)
+        return self._by_day("rejected_urls", feed, ParquetLayout(schemas.REJECTED_URLS))
 
     def complete_rows(self, feed: Feed) -> DayStore:
         return batch_store(self.spark, self.path("complete_rows"), feed)
 
     def incomplete_rows(self, feed: Feed) -> DayStore:
-        root = self.path(f"incomplete_rows/feed={feed.name}")
-        return DayStore(self.spark, root, schemas.INCOMPLETE_ROWS)
+        return self._by_day("incomplete_rows", feed, ParquetLayout(schemas.INCOMPLETE_ROWS))
 
     def warehouse(self, feed: Feed) -> ParquetWarehouse:
         return ParquetWarehouse(self.spark, self.path(f"warehouse/feed={feed.name}"))
