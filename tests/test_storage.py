@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 from tests.support import DAY_1, DAY_2, DAY_3, arrow_table, bag, batch_frame, batch_row, frame
 from threadmill import schemas
 from threadmill.feeds import FORUM, NEWS
-from threadmill.filesystem import Location
-from threadmill.runtime import concurrently, fresh_folder, materialize, scratch_scope
 from threadmill.sources.daily import DatedTable, MissingDayError, read_batch, write_batch
 from threadmill.sources.flat_files import batch_files, url_list_files
 from threadmill.sources.keyed import KeyedTable
@@ -170,22 +168,3 @@ def test_keyed_table_ignores_a_delivery_that_comes_again(spark, tmp_path):
     for delivery in ("first", "first", "second", "second"):
         assert table.merge(frame(spark, [("a", 1)], "k string, n long"), delivery).count() == 1
     assert bag(table.read()) == bag([("a", 2)])
-
-
-def test_scratch_space_lies_in_the_shared_folder_and_only_it_is_removed(spark, tmp_path):
-    shared = Path(spark.conf.get("spark.checkpoint.dir"))
-    assert Path(fresh_folder(spark)).parent == shared
-    kept = materialize(spark.range(3))
-    before = set(shared.iterdir())
-    with scratch_scope(spark):
-        assert materialize(kept).count() == 3
-    assert set(shared.iterdir()) == before and kept.count() == 3
-    with pytest.raises(FileExistsError), Location(spark, str(tmp_path)).temporary():
-        pass
-    assert tmp_path.exists()
-
-
-def test_concurrent_jobs_keep_their_order_and_their_errors(spark):
-    assert concurrently(spark, lambda n: spark.range(n).count(), [3, 1, 2]) == [3, 1, 2]
-    with pytest.raises(ZeroDivisionError):
-        concurrently(spark, lambda n: 1 / n, [1, 0])

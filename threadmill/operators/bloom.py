@@ -11,6 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# At ten bits per key, this keeps a broadcast filter at roughly 200 MB.
+MAX_KEYS_FOR_SCREENING = 100_000_000
+
 _WORDS = range(8)
 _BITS_PER_BLOCK = 64 * len(_WORDS)
 _SAVED_SCHEMA = ", ".join(["block long", *(f"word_{n} long" for n in _WORDS), "n_blocks long"])
@@ -58,10 +61,6 @@ class BloomFilter:
     def save(self, path: str) -> None:
         self.blocks.withColumn("n_blocks", F.lit(self.n_blocks).cast("long")).write.parquet(path)
 
-    def broadcast(self) -> "BloomFilter":
-        """The same filter, sent to every executor. Only for a size that the caller has bounded."""
-        return BloomFilter(F.broadcast(self.blocks), self.n_blocks)
-
     def probe(self, rows: DataFrame, key: str, answer: str) -> DataFrame:
         """Add the column `answer`: false if a row's key is surely not in the filter, else true."""
         all_set = " AND ".join(f"(word_{n} & {_bit(n)}) != 0" for n in _WORDS)
@@ -70,3 +69,17 @@ class BloomFilter:
             .join(self.blocks, "block", "left")
             .select(*rows.columns, F.expr(f"({all_set}) IS TRUE").alias(answer))
         )
+
+
+def screen(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop, without a shuffle, about 99% of the `rows` whose key `wanted` lacks, and no others.
+
+    This only saves work for an exact step that follows. So where the filter would be too large to
+    broadcast, `rows` are returned as they are.
+    """
+    n_keys = wanted.count()
+    if n_keys > MAX_KEYS_FOR_SCREENING:
+        return rows
+    bloom = BloomFilter.of(wanted, key, n_bits=10 * n_keys)
+    everywhere = BloomFilter(F.broadcast(bloom.blocks), bloom.n_blocks)
+    return everywhere.probe(rows, key, "may_be_wanted").where("may_be_wanted").drop("may_be_wanted")

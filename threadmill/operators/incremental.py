@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from threadmill.functions.identity import fingerprint, identity_text
 from threadmill.functions.text import all_present
-from threadmill.operators.bloom import BloomFilter
+from threadmill.operators.bloom import screen
 from threadmill.operators.skew import lookup, salted_lookup
 from threadmill.runtime import estimated_bytes, materialize_measured
 from threadmill.schemas import BATCH_COLUMNS
@@ -15,9 +15,8 @@ from threadmill.schemas import BATCH_COLUMNS
 TEXT_IDENTITY = ("title", "content", "c_content")
 COMMENT_IDENTITY = ("url", "c_author", "c_datetime", "c_content")
 
-# Either limit keeps a broadcast table at roughly 200 MB.
+# This keeps a broadcast table at roughly 200 MB.
 MAX_BROADCAST_FINGERPRINTS = 1_000_000
-MAX_ROWS_FOR_SCREENING = 100_000_000
 MIN_BYTES_WORTH_SCREENING = 256 << 20
 
 _KEEP_ORDER = ("batch_date", "url", "datetime", "c_datetime", "c_author", "title", "content")
@@ -68,36 +67,23 @@ def first_unseen_days(
     )
 
 
-def _screened(target: DataFrame, batch: DataFrame) -> DataFrame:
-    """A long history without nearly all of the fingerprints that the batch does not have.
-
-    A Bloom filter of the batch drops them during the scan, so that a daily load shuffles about 1%
-    of the history. A batch whose filter would be too large to broadcast leaves the history whole.
-    """
-    if estimated_bytes(target) < MIN_BYTES_WORTH_SCREENING:
-        return target
-    n_rows = batch.count()
-    if n_rows > MAX_ROWS_FOR_SCREENING:
-        return target
-    in_batch = BloomFilter.of(batch, "dup_hash", n_bits=10 * n_rows).broadcast()
-    return in_batch.probe(target.select("dup_hash"), "dup_hash", "may_match").where("may_match")
-
-
 def unseen_rows(batch: DataFrame, target: DataFrame) -> DataFrame:
     """The fingerprinted rows whose `dup_hash` the target lacks now, repeats included.
 
     If the rows carry a `batch_date`, a fingerprint keeps only the rows of its earliest day. That
     is the result of one load per day in date order, for the price of a single load.
 
-    The unseen fingerprints are saved and counted at once, so the result no longer depends on the
+    A long history is screened as it is read, so that little of it is shuffled. The unseen
+    fingerprints are saved and counted at once, after which the result no longer depends on the
     target. Up to `MAX_BROADCAST_FINGERPRINTS` of them are broadcast, and the batch's texts are not
     shuffled. More than that meet their rows in a salted shuffle.
     """
     if "batch_date" not in batch.columns:
         one_day = batch.withColumn("batch_date", F.expr("CAST(NULL AS DATE)"))
         return unseen_rows(one_day, target).drop("batch_date")
-    wanted = first_unseen_days(batch, _screened(target, batch))
-    unseen, measured = materialize_measured(wanted, n="count(*)")
+    if estimated_bytes(target) >= MIN_BYTES_WORTH_SCREENING:
+        target = screen(target, batch, "dup_hash")
+    unseen, measured = materialize_measured(first_unseen_days(batch, target), n="count(*)")
     if measured["n"] <= MAX_BROADCAST_FINGERPRINTS:
         return lookup(batch, F.broadcast(unseen), unseen.columns)
     return salted_lookup(batch, unseen, unseen.columns)

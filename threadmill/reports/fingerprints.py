@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadmill.functions.identity import digest, fingerprint, identity_text
+from threadmill.operators.bloom import screen
 from threadmill.operators.incremental import (
     TEXT_IDENTITY,
     drop_incomplete,
@@ -12,6 +13,7 @@ from threadmill.operators.incremental import (
     with_fingerprint,
 )
 from threadmill.operators.skew import lookup, salted_lookup
+from threadmill.runtime import materialize
 from threadmill.schemas import COMMENT_COLUMNS, WAREHOUSE_COLUMNS
 
 
@@ -63,11 +65,17 @@ def reconciliation(batches: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def in_batch_duplicates(batches: DataFrame) -> DataFrame:
-    """The fingerprints that a batch holds more than once, and how much their rows differ."""
+    """The fingerprints that a batch holds more than once, and how much their rows differ.
+
+    Most rows are single. A first pass over 8-byte codes rules nearly all of those out.
+    """
     key = ("feed", "batch_date", "dup_hash")
     rest_of_row = ("title_length", "content_length", "url", "datetime", "c_author", "c_datetime")
+    code = F.xxhash64("feed", "batch_date", identity_text(*TEXT_IDENTITY))
+    rows = drop_incomplete(batches).withColumn("code", code)
+    repeated = materialize(rows.groupBy("code").count().where("count > 1"))
     return (
-        _with_text_shape(drop_incomplete(batches))
+        _with_text_shape(screen(rows, repeated, "code"))
         .groupBy(*key, *rest_of_row)
         .agg(F.count("*").alias("n"))
         .groupBy(*key)
