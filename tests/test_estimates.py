@@ -34,8 +34,8 @@ def test_the_seen_filter_misses_nothing_and_seldom_errs(spark, data_dir):
 
 def test_a_saved_filter_is_far_smaller_than_its_fingerprints(spark, tmp_path):
     keys = spark.range(200_000).selectExpr("id < 100000 AS is_stored", "sha2(string(id), 256) AS h")
-    BloomFilter.of(keys.where("is_stored"), "h", 16 * 100_000).save(str(tmp_path / "filter"))
-    flagged = BloomFilter.load(spark, str(tmp_path / "filter")).probe(keys, "h", "hit").where("hit")
+    BloomFilter.of(keys.where("is_stored"), ["h"], 16 * 100_000).save(str(tmp_path / "filter"))
+    flagged = BloomFilter.load(spark, str(tmp_path / "filter")).passing(keys, ["h"])
     hits = dict(flagged.groupBy("is_stored").count().collect())
     assert hits[True] == 100_000
     assert hits[False] < 500

@@ -6,27 +6,26 @@ is one aggregation, and asking it is one join on the block's number.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# At ten bits per key, this keeps a broadcast filter at roughly 200 MB.
-MAX_KEYS_FOR_SCREENING = 100_000_000
-
 _WORDS = range(8)
 _BITS_PER_BLOCK = 64 * len(_WORDS)
 _SAVED_SCHEMA = ", ".join(["block long", *(f"word_{n} long" for n in _WORDS), "n_blocks long"])
 
 
-def _position(key: str, n_blocks: int) -> list[Column]:
+def _position(keys: Sequence[str], n_blocks: int) -> list[Column]:
     """A key's `block`, and the hash from which its bits are taken.
 
     The block is declared never null, or the join would add a filter that computes the key again.
     """
+    key = ", ".join(f"`{name}`" for name in keys)
     return [
-        F.expr(f"coalesce(pmod(xxhash64(`{key}`), {n_blocks}), 0) AS block"),
-        F.expr(f"xxhash64(1, `{key}`) AS bit_hash"),
+        F.expr(f"coalesce(pmod(xxhash64({key}), {n_blocks}), 0) AS block"),
+        F.expr(f"xxhash64(1, {key}) AS bit_hash"),
     ]
 
 
@@ -42,13 +41,13 @@ class BloomFilter:
     n_blocks: int
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str, n_bits: int) -> "BloomFilter":
-        """Summarise the values of `key`.
+    def of(cls, rows: DataFrame, keys: Sequence[str], n_bits: int) -> "BloomFilter":
+        """Summarise the key that the columns `keys` make up.
 
-        Ten bits per value give about 1% false positives, and sixteen about 0.1%.
+        Ten bits per key give about 1% false positives, and sixteen about 0.1%.
         """
         n_blocks = max(1, math.ceil(n_bits / _BITS_PER_BLOCK))
-        positions = rows.select(*_position(key, n_blocks))
+        positions = rows.select(*_position(keys, n_blocks))
         words = (F.expr(f"bit_or({_bit(n)}) AS word_{n}") for n in _WORDS)
         return cls(positions.groupBy("block").agg(*words), n_blocks)
 
@@ -61,25 +60,15 @@ class BloomFilter:
     def save(self, path: str) -> None:
         self.blocks.withColumn("n_blocks", F.lit(self.n_blocks).cast("long")).write.parquet(path)
 
-    def probe(self, rows: DataFrame, key: str, answer: str) -> DataFrame:
+    def probe(self, rows: DataFrame, keys: Sequence[str], answer: str) -> DataFrame:
         """Add the column `answer`: false if a row's key is surely not in the filter, else true."""
         all_set = " AND ".join(f"(word_{n} & {_bit(n)}) != 0" for n in _WORDS)
         return (
-            rows.select("*", *_position(key, self.n_blocks))
+            rows.select("*", *_position(keys, self.n_blocks))
             .join(self.blocks, "block", "left")
             .select(*rows.columns, F.expr(f"({all_set}) IS TRUE").alias(answer))
         )
 
-
-def screen(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Drop, without a shuffle, about 99% of the `rows` whose key `wanted` lacks, and no others.
-
-    This only saves work for an exact step that follows. So where the filter would be too large to
-    broadcast, `rows` are returned as they are.
-    """
-    n_keys = wanted.count()
-    if n_keys > MAX_KEYS_FOR_SCREENING:
-        return rows
-    bloom = BloomFilter.of(wanted, key, n_bits=10 * n_keys)
-    everywhere = BloomFilter(F.broadcast(bloom.blocks), bloom.n_blocks)
-    return everywhere.probe(rows, key, "may_be_wanted").where("may_be_wanted").drop("may_be_wanted")
+    def passing(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows whose key may be in the filter."""
+        return self.probe(rows, keys, "passes").where("passes").drop("passes")

@@ -7,16 +7,13 @@ from pyspark.sql import functions as F
 
 from threadmill.functions.identity import fingerprint, identity_text
 from threadmill.functions.text import all_present
-from threadmill.operators.bloom import screen
-from threadmill.operators.skew import lookup, salted_lookup
+from threadmill.operators.membership import keep_wanted, screen
 from threadmill.runtime import estimated_bytes, materialize_measured
 from threadmill.schemas import BATCH_COLUMNS
 
 TEXT_IDENTITY = ("title", "content", "c_content")
 COMMENT_IDENTITY = ("url", "c_author", "c_datetime", "c_content")
 
-# This keeps a broadcast table at roughly 200 MB.
-MAX_BROADCAST_FINGERPRINTS = 1_000_000
 MIN_BYTES_WORTH_SCREENING = 256 << 20
 
 _KEEP_ORDER = ("batch_date", "url", "datetime", "c_datetime", "c_author", "title", "content")
@@ -48,45 +45,55 @@ def with_identity_text(rows: DataFrame, identity: Sequence[str] = TEXT_IDENTITY)
     return rows.withColumn("concatenated", identity_text(*identity))
 
 
-def first_unseen_days(
+def fingerprint_days(
     batch: DataFrame, target: DataFrame, key: Sequence[str] = ("dup_hash",)
 ) -> DataFrame:
-    """Each `key` of the batch that the target lacks, with the earliest `batch_date` having it.
+    """Each `key` of the batch with its `first_day` and `last_day`, and whether it `is_stored`.
 
     Both tables go through one aggregation, which collapses the repeats of either before the
     shuffle. Only the key is read from the target.
     """
-    sightings = batch.selectExpr(*key, "batch_date", "false AS stored").unionByName(
-        target.selectExpr(*key, "CAST(NULL AS DATE) AS batch_date", "true AS stored")
+    sightings = batch.selectExpr(*key, "batch_date", "false AS is_stored").unionByName(
+        target.selectExpr(*key, "CAST(NULL AS DATE) AS batch_date", "true AS is_stored")
     )
     return (
         sightings.groupBy(*key)
-        .agg(F.min("batch_date").alias("batch_date"), F.bool_or("stored").alias("stored"))
-        .where("NOT stored")
-        .drop("stored")
+        .agg(
+            F.min("batch_date").alias("first_day"),
+            F.max("batch_date").alias("last_day"),
+            F.bool_or("is_stored").alias("is_stored"),
+        )
+        .where("first_day IS NOT NULL")
     )
 
 
+def first_unseen(days: DataFrame) -> DataFrame:
+    """Of `fingerprint_days`, each key that a load appends, with the `batch_date` that brings it."""
+    unstored = days.where("NOT is_stored").drop("last_day", "is_stored")
+    return unstored.withColumnRenamed("first_day", "batch_date")
+
+
 def unseen_rows(batch: DataFrame, target: DataFrame) -> DataFrame:
     """The fingerprinted rows whose `dup_hash` the target lacks now, repeats included.
 
     If the rows carry a `batch_date`, a fingerprint keeps only the rows of its earliest day. That
     is the result of one load per day in date order, for the price of a single load.
 
-    A long history is screened as it is read, so that little of it is shuffled. The unseen
-    fingerprints are saved and counted at once, after which the result no longer depends on the
-    target. Up to `MAX_BROADCAST_FINGERPRINTS` of them are broadcast, and the batch's texts are not
-    shuffled. More than that meet their rows in a salted shuffle.
+    The choice is made on the fingerprints alone, and a long history is screened as it is read. It
+    is saved at once, so the result stays the same when it is appended to the target.
     """
     if "batch_date" not in batch.columns:
-        one_day = batch.withColumn("batch_date", F.expr("CAST(NULL AS DATE)"))
+        one_day = batch.withColumn("batch_date", F.expr("DATE '1970-01-01'"))
         return unseen_rows(one_day, target).drop("batch_date")
     if estimated_bytes(target) >= MIN_BYTES_WORTH_SCREENING:
-        target = screen(target, batch, "dup_hash")
-    unseen, measured = materialize_measured(first_unseen_days(batch, target), n="count(*)")
-    if measured["n"] <= MAX_BROADCAST_FINGERPRINTS:
-        return lookup(batch, F.broadcast(unseen), unseen.columns)
-    return salted_lookup(batch, unseen, unseen.columns)
+        target = screen(target, batch, ["dup_hash"])
+    days, new = materialize_measured(fingerprint_days(batch, target), n="count_if(NOT is_stored)")
+    seen = (
+        days.withColumn("batch_date", F.explode(F.sequence("first_day", "last_day")))
+        .where("is_stored OR batch_date > first_day")
+        .select("dup_hash", "batch_date")
+    )
+    return keep_wanted(batch, first_unseen(days), seen, n_wanted=new["n"])
 
 
 def first_per_fingerprint(rows: DataFrame) -> DataFrame:

@@ -101,8 +101,8 @@ def approx_seen_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def screen(feed: Feed) -> DataFrame:
         stored, path = inputs.warehouse(feed), workspace.path(f"seen_filter/feed={feed.name}")
-        BloomFilter.of(stored, "dup_hash", n_bits=16 * stored.count()).save(path)
+        BloomFilter.of(stored, ["dup_hash"], n_bits=16 * stored.count()).save(path)
         landed = with_fingerprint(drop_incomplete(inputs.batches(feed))).select("dup_hash")
-        return BloomFilter.load(spark, path).probe(landed.distinct(), "dup_hash", "maybe_stored")
+        return BloomFilter.load(spark, path).probe(landed.distinct(), ["dup_hash"], "maybe_stored")
 
     return run_per_feed(spark, screen)

@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadmill.functions.identity import digest, fingerprint, identity_text
-from threadmill.operators.bloom import screen
 from threadmill.operators.incremental import (
     TEXT_IDENTITY,
     drop_incomplete,
-    first_unseen_days,
+    fingerprint_days,
+    first_unseen,
     null_columns,
     with_fingerprint,
 )
+from threadmill.operators.membership import screen
 from threadmill.operators.skew import lookup, salted_lookup
 from threadmill.runtime import materialize
 from threadmill.schemas import COMMENT_COLUMNS, WAREHOUSE_COLUMNS
@@ -75,7 +76,7 @@ def in_batch_duplicates(batches: DataFrame) -> DataFrame:
     rows = drop_incomplete(batches).withColumn("code", code)
     repeated = materialize(rows.groupBy("code").count().where("count > 1"))
     return (
-        _with_text_shape(screen(rows, repeated, "code"))
+        _with_text_shape(screen(rows, repeated, ["code"]))
         .groupBy(*key, *rest_of_row)
         .agg(F.count("*").alias("n"))
         .groupBy(*key)
@@ -105,7 +106,7 @@ def suppressed_comments(batches: DataFrame, stored: DataFrame) -> DataFrame:
     comment = ("feed", "url", "c_author", "c_content")
     sighting = ["feed", "dup_hash", "batch_date"]
     landed = with_fingerprint(drop_incomplete(batches)).select(*comment, "dup_hash", "batch_date")
-    appended = first_unseen_days(landed, stored, ("feed", "dup_hash"))
+    appended = first_unseen(fingerprint_days(landed, stored, ("feed", "dup_hash")))
     kept = F.lit(True).alias("kept")
     return (
         salted_lookup(landed, appended.select("*", kept), sighting, "left")
