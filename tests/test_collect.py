@@ -5,6 +5,7 @@ from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from tests.support import (
     DAY_1,
@@ -19,6 +20,7 @@ from tests.support import (
     news_comment_view,
     news_listing,
     news_page,
+    settings,
     write_tables,
 )
 from threadmill import schemas
@@ -100,6 +102,33 @@ def test_resuming_leaves_landed_days_untouched(inputs, workspace):
     assert workspace.batches(FORUM).paths()[DAY_1] == before[DAY_1]
 
 
+def test_a_long_collection_keeps_the_steps_before_a_stop(inputs, workspace, monkeypatch):
+    monkeypatch.setattr("threadmill.jobs.collect.DAYS_PER_STEP", 1)
+    list_urls(FORUM, [DAY_1], inputs, workspace)
+    with pytest.raises(MissingDayError):
+        collect_listed(FORUM, [DAY_1, DAY_2], inputs, workspace)
+    assert workspace.batches(FORUM).days() == [DAY_1]
+
+    list_urls(FORUM, [DAY_2], inputs, workspace)
+    assert collect_listed(FORUM, [DAY_1, DAY_2], inputs, workspace, resume=True) == [DAY_2]
+    assert workspace.batches(FORUM).read().count() == 3
+
+
+def test_a_run_reads_only_its_own_day_of_partitioned_inputs(spark, inputs, workspace, tmp_path):
+    by_day = Inputs(spark, str(tmp_path / "by_day"))
+    inputs.sources().write.parquet(by_day.path("crawl_sources"))
+    inputs.listings().write.partitionBy("batch_date").parquet(by_day.path("listing_pages"))
+    inputs.pages(FORUM).write.partitionBy("batch_date").parquet(by_day.path("forum_pages"))
+    for file in tmp_path.glob(f"by_day/*/batch_date={DAY_2}/*.parquet"):
+        # The damage is made up for the test: opening the other day would now fail.
+        file.write_bytes(b"not a Parquet file")
+
+    collect(FORUM, [DAY_1], by_day, workspace)
+    assert workspace.batches(FORUM).read().count() == 1
+    with pytest.raises(Py4JJavaError):
+        collect(FORUM, [DAY_2], by_day, workspace)
+
+
 def test_a_change_of_markup_needs_only_new_settings(inputs, workspace):
     changed = replace(FORUM, post={**FORUM.post, "title": Text(".//dt")})
     collect(changed, [DAY_1], inputs, workspace)
@@ -116,6 +145,16 @@ def test_the_daily_run_adds_only_new_comments_and_a_rerun_none(inputs, workspace
     assert run() == {"forum": [0, 0], "news": [0, 0]}
 
 
+def test_extraction_does_not_depend_on_arrow_settings(spark, inputs):
+    usual = bag(extract_fields(inputs.pages(FORUM), {"comments": FORUM.comments}))
+    unusual = {
+        "spark.sql.execution.arrow.useLargeVarTypes": True,
+        "spark.sql.execution.arrow.maxRecordsPerBatch": 1,
+    }
+    with settings(spark, unusual):
+        assert bag(extract_fields(inputs.pages(FORUM), {"comments": FORUM.comments})) == usual
+
+
 def test_invalid_utf8_does_not_fail_a_task(spark):
     # The stray byte is made up for the test.
     raw = frame(spark, [(b"<p>a\xffb",)], "html binary").selectExpr("string(html) AS html")

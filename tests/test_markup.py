@@ -69,7 +69,8 @@ def test_omitted_end_tags_close_siblings_but_not_outer_lists():
     assert texts(".//div/h2", "<div><h1>1<h2>2</h3><p>3<h2>4</div>") == ["2", "4"]
 
 
-def test_a_stray_end_tag_does_not_reach_out_of_a_table_cell():
+def test_a_stray_end_tag_does_not_reach_out_of_a_table_cell_or_a_list():
+    assert texts(".//ol/li", "<ol><li>a<ul></li></ul>b</ol>") == ["a\nb"]
     assert read(Text(".//div"), "<div><table><tr><td>a</div>b</table>c</div>d") == "ab\nc"
 
 

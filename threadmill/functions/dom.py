@@ -169,6 +169,8 @@ class _OpenElements:
         """Deal with an end tag that does not belong to the innermost open element."""
         if name == "table" or name in _TABLE_PARTS:
             self._close({name}, {"table"})
+        elif name == "li":
+            self._close({name}, _SCOPES | {"ol", "ul"})
         elif name not in _BLOCKS:
             self._close({name}, set() if name == "template" else LINE_BREAKING)
         elif not self._close(_HEADINGS if name in _HEADINGS else {name}, _SCOPES) and name == "p":

@@ -3,6 +3,7 @@
 from collections.abc import Iterable
 from datetime import date
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame
 
@@ -14,16 +15,21 @@ from threadmill.sources.daily import Daily, on_days
 from threadmill.sources.inputs import Inputs
 from threadmill.sources.workspace import Workspace
 
+# This bounds both the work that a stop loses and the number of files that a task writes.
+DAYS_PER_STEP = 14
+
 
 def _urls_on_listings(feed: Feed, days: list[date], inputs: Inputs) -> DataFrame:
     return listed_urls(inputs.sources(), on_days(inputs.listings(), days), feed, days)
 
 
-def _days_to_land(
+def _steps(
     feed: Feed, run_dates: Iterable[date], workspace: Workspace, resume: bool
-) -> list[date]:
+) -> list[list[date]]:
+    """The days to land, in the groups that are written and published together."""
     landed = set(workspace.batches(feed).days()) if resume else set()
-    return [day for day in feed.batch_dates(run_dates) if day not in landed]
+    days = [day for day in feed.batch_dates(run_dates) if day not in landed]
+    return [days[first : first + DAYS_PER_STEP] for first in range(0, len(days), DAYS_PER_STEP)]
 
 
 def _land_visits(
@@ -77,10 +83,11 @@ def collect_listed(
         pair_repeats: Count every listing of a URL as a visit; see `batch_rows`.
         resume: Leave the days that are already landed as they are.
     """
-    if days := _days_to_land(feed, run_dates, workspace, resume):
+    steps = _steps(feed, run_dates, workspace, resume)
+    for days in steps:
         urls = (url_lists or workspace.url_lists(feed)).read(days)
         _land_visits(feed, days, urls, inputs, workspace, pair_repeats)
-    return days
+    return list(chain(*steps))
 
 
 def collect(
@@ -92,9 +99,10 @@ def collect(
     resume: bool = False,
 ) -> list[date]:
     """Like `collect_listed`, but straight from the listings, visiting every listed URL once."""
-    if days := _days_to_land(feed, run_dates, workspace, resume):
+    steps = _steps(feed, run_dates, workspace, resume)
+    for days in steps:
         _land_visits(feed, days, _urls_on_listings(feed, days, inputs), inputs, workspace)
-    return days
+    return list(chain(*steps))
 
 
 collect_forum = partial(collect, FORUM)

@@ -34,6 +34,7 @@ class ExtractedPages:
         self._root = root
 
     def start(self, captures: Mapping[Feed, DataFrame], progress: Progress) -> StreamingQuery:
+        """Extract each feed's stream of captures. Every capture counts, retries included."""
         threads = union_all(
             with_feed(parse_threads(pages, feed), feed) for feed, pages in captures.items()
         )
@@ -71,6 +72,7 @@ class CaptureHealth:
         self._window = window
 
     def start(self, captures: DataFrame, progress: Progress) -> StreamingQuery:
+        """Keep the windows up to date from a stream of captures with a `feed` column."""
         measures = {
             "n_captures": F.count("*"),
             "n_failed": F.expr("count_if(html IS NULL)"),
@@ -113,6 +115,7 @@ class FetchStatus:
         self._table = KeyedTable(spark, root, self._KEY, _fetch_status)
 
     def start(self, urls: DataFrame, captures: DataFrame, progress: Progress) -> StreamingQuery:
+        """Keep the statuses up to date from two streams that both have a `feed` column."""
         listed = urls.where(has_text("url")).selectExpr(*self._KEY, "true AS is_listed")
         fetched = captures.where("html IS NOT NULL").selectExpr(
             *self._KEY, "false AS is_listed", "fetched_at AS first_fetched_at"

@@ -37,6 +37,8 @@ class UrlRegister:
         self._table = KeyedTable(spark, root, self._KEY, _span_and_total)
 
     def start(self, sources: DataFrame, listings: DataFrame, progress: Progress) -> StreamingQuery:
+        """Register the links on a stream of listing captures of the fixed `sources`."""
+
         def register(captures: DataFrame, delivery: str) -> None:
             days = days_of(captures)
             urls = across_feeds(
@@ -66,6 +68,7 @@ class ThreadStates:
         self._threads = KeyedTable(spark, f"{root}/threads", ("url",))
 
     def start(self, batches: DataFrame, progress: Progress) -> StreamingQuery:
+        """Keep the states up to date from a stream of batch rows, in any order."""
         sightings = (
             batches.dropna(subset=["url", "c_author", "c_content"])
             .withColumn("comment_key", F.unhex(digest("c_author", "c_content")))
