@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support import bag, frame, read_table, run_sql
+from tests.support import bag, batch_row, frame, read_table, run_sql, write_tables
 from threadmill.operators.bloom import BloomFilter
 from threadmill.plans import audits, insights, sql
 from threadmill.reports import commenters, models
@@ -83,6 +83,47 @@ def test_delay_quantiles_hold_their_rank(spark, data_dir):
             assert estimate in delays[feed, site][first - 1 : last]
 
 
+def made_up_post(number, title, board, n_comments):
+    url = f"https://f/read?board={board}&no={number}"
+    return [batch_row(str(n), title=title, url=url) for n in range(n_comments)] * 2
+
+
+@pytest.fixture(scope="module")
+def telling_dir(tmp_path_factory):
+    """Posts whose titles give away their board and their number of comments, among odd rows."""
+    kinds = [("Quorvex 리콜", "import", 9), ("가람결 세차", "domestic", 1)]
+    stored = [row for number in range(20) for row in made_up_post(number, *kinds[number % 2])]
+    stored += [batch_row(url=None), batch_row(title=None, url="https://f/read?board=import&no=50")]
+    landed = [
+        *made_up_post(0, *kinds[0]),
+        *made_up_post(50, *kinds[0]),
+        *made_up_post(60, "QUORVEX 리콜?", "import", 7),
+        *made_up_post(61, "가람결 세차", "domestic", 2),
+        *made_up_post(62, "가람결 세차", "import", 30),
+        batch_row(None, title="", content="", url="no board"),
+        batch_row(content=None, url="no body"),
+    ]
+    tables = {"forum_warehouse": stored, "forum_batches": landed}
+    return write_tables(tmp_path_factory.mktemp("telling"), tables)
+
+
+def test_a_board_is_predicted_from_the_text_and_never_from_the_url(spark, telling_dir):
+    rows = sorted(insights.board_classifier(spark, telling_dir).collect())
+    assert [(row.url[-2:], row.board, row.predicted_board) for row in rows] == [
+        ("61", "domestic", "domestic"),
+        ("60", "import", "import"),
+        ("62", "import", "domestic"),
+    ]
+    assert rows[0].p_import == rows[2].p_import
+
+
+def test_comments_are_predicted_from_the_text_and_never_from_the_rows(spark, telling_dir):
+    rows = insights.comment_volume_model(spark, telling_dir).collect()
+    predicted = {row.n_comments: row.predicted_comments for row in rows}
+    assert sorted(row.n_comments for row in rows) == [0, 2, 7, 30]
+    assert predicted[7] > predicted[0] > predicted[2] == predicted[30]
+
+
 def unstored_urls(folder):
     stored = {row["url"] for row in read_table(folder, "forum_warehouse")} | {None}
     landed = read_table(folder, "forum_batches")
@@ -138,6 +179,13 @@ def test_topics_group_similar_articles(spark, sample_dir):
         assert len(set(row.top_terms)) == 5 and set(row.top_terms) <= used
 
 
+def test_articles_on_one_subject_share_a_topic(spark):
+    posts = [(f"{s}{n}", f"{s}1 {s}2", f"{s}3 all {n}{s}") for s in "abcdefgh" for n in range(5)]
+    rows = models.discover_topics(frame(spark, [*posts, ("?", "", "🚗")], POSTS)).collect()
+    assert len({(row.url[0], row.topic) for row in rows}) == 9
+    assert max(Counter(row.topic for row in rows).values()) <= len(rows) / 2
+
+
 @pytest.mark.parametrize("texts", [[], ["?"], ["a", "a", "a", "!"], ["same"] * 20])
 def test_topics_of_a_corpus_with_next_to_no_words(spark, texts):
     posts = frame(spark, [(str(n), text, "") for n, text in enumerate(texts)], POSTS)

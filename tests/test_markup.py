@@ -108,7 +108,7 @@ def test_news_links_are_direct_children_inside_the_section():
 
 
 def test_extreme_pages_are_read_whole():
-    assert read(Text(".//p"), "<p>" + "<b>x" * 5000) == "x" * 5000
+    assert read(Text(".//p"), "<p>" + "<b>x</i>" * 100_000) == "x" * 100_000
     assert read(Text(".//p"), f"<p>&#{'9' * 5000};").startswith("\ufffd")
 
 

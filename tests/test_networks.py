@@ -102,12 +102,13 @@ def test_weakly_joined_cliques_are_found_however_the_edges_are_laid_out(spark):
     assert bag(find_communities(frame(spark, edges[::-1], schema).repartition(3))) == bag(found)
 
 
-def test_reply_communities_have_high_modularity(spark, sample_dir):
-    weights = replies_in(sample_dir)
-    rows = commenter_communities(spark, sample_dir).collect()
+def test_reply_communities_cover_all_authors_with_high_modularity(spark, data_dir, sample_dir):
+    weights = replies_in(data_dir)
+    rows = commenter_communities(spark, data_dir).collect()
     community_of = {row.c_author: row.community for row in rows}
     assert bag(row.c_author for row in rows) == bag({node for edge in weights for node in edge})
-    assert modularity(weights, community_of) > 0.5
+    if data_dir == sample_dir:
+        assert modularity(weights, community_of) > 0.5
     for row in rows:
         members = [author for author, name in community_of.items() if name == row.community]
         assert (row.community, row.community_size) == (min(members), len(members))

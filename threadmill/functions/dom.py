@@ -115,22 +115,28 @@ class _OpenElements:
     def __init__(self) -> None:
         self.builder = TreeBuilder()
         self.names: list[str] = []
-        self._push("#document")
+        # Each open name with its outermost depth, to spare deep pages a search per tag.
+        self.is_open: dict[str, int] = {}
+        self.push("#document", {})
 
-    def _push(self, name: str) -> None:
-        self.builder.start(name, {})
+    def push(self, name: str, attributes: dict[str, str]) -> None:
+        self.builder.start(name, attributes)
+        self.is_open.setdefault(name, len(self.names))
         self.names.append(name)
 
-    def pop(self, count: int = 1) -> None:
-        for _ in range(count):
-            self.builder.end(self.names.pop())
+    def pop(self) -> Element:
+        name = self.names.pop()
+        if self.is_open[name] == len(self.names):
+            del self.is_open[name]
+        return self.builder.end(name)
 
     def _close(self, targets: Set[str], barriers: Set[str]) -> bool:
         """Close the innermost of `targets`, unless one of `barriers` was opened inside it."""
-        if not targets.isdisjoint(self.names):
+        if not self.is_open.keys().isdisjoint(targets):
             for count, name in enumerate(reversed(self.names), 1):
                 if name in targets:
-                    self.pop(count)
+                    for _ in range(count):
+                        self.pop()
                     return True
                 if name in barriers:
                     break
@@ -140,7 +146,7 @@ class _OpenElements:
         """Close and open what a start tag implies. False if the tag is to be ignored."""
         if name in _FRAME:
             self._close({"head"}, _SCOPES)
-            return name not in self.names and "body" not in self.names
+            return name not in self.is_open and "body" not in self.is_open
         if name in _TABLE_PARTS:
             return self._reach_table_parent(name)
         if name == "a":
@@ -153,16 +159,16 @@ class _OpenElements:
         return True
 
     def _reach_table_parent(self, name: str) -> bool:
-        if "table" not in self.names:
+        if "table" not in self.is_open:
             return False
         in_row, in_section = name in _CELLS, name in _CELLS or name == "tr"
         parents = {"table", *(_SECTIONS if in_section else ()), *(["tr"] if in_row else ())}
         while self.names[-1] not in parents:
             self.pop()
         if in_section and self.names[-1] == "table":
-            self._push("tbody")
+            self.push("tbody", {})
         if in_row and self.names[-1] != "tr":
-            self._push("tr")
+            self.push("tr", {})
         return True
 
     def end_out_of_turn(self, name: str) -> None:
@@ -174,7 +180,7 @@ class _OpenElements:
         elif name not in _BLOCKS:
             self._close({name}, set() if name == "template" else LINE_BREAKING)
         elif not self._close(_HEADINGS if name in _HEADINGS else {name}, _SCOPES) and name == "p":
-            self._push("p")
+            self.push("p", {})
             self.pop()
 
 
@@ -184,23 +190,22 @@ def parse(html: str, tags: TagCache) -> Element:
     Elements that are styled away get a `hidden` attribute.
     """
     page = _OpenElements()
-    names, builder = page.names, page.builder
+    names, open_names, add_text = page.names, page.is_open.keys(), page.builder.data
     pieces = iter(_MARKUP.split(html.replace("\0", "")))
-    builder.data(_decode_text(next(pieces)))
+    add_text(_decode_text(next(pieces)))
     for source, following_text in zip(pieces, pieces, strict=True):
         name, attributes, ends, text = tags[source]
         if attributes is None:
             if name == names[-1]:
-                builder.end(names.pop())
+                page.pop()
             elif name:
                 page.end_out_of_turn(name)
-        elif (ends is not None and ends.isdisjoint(names)) or page.before_start(name):
-            builder.start(name, attributes)
-            if text is None:
-                names.append(name)
-            else:
-                builder.end(name).text = text
+        elif (ends is not None and open_names.isdisjoint(ends)) or page.before_start(name):
+            page.push(name, attributes)
+            if text is not None:
+                page.pop().text = text
         if following_text:
-            builder.data(_decode_text(following_text) if "&" in following_text else following_text)
-    page.pop(len(names))
-    return builder.close()
+            add_text(_decode_text(following_text) if "&" in following_text else following_text)
+    while names:
+        page.pop()
+    return page.builder.close()
