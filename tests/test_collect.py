@@ -171,7 +171,7 @@ def test_the_commands_take_a_day_from_listing_to_warehouse(command):
     assert command(f"run --inputs {{inputs}} {day}")["forum"]["n_new"] == 0
     assert command("compact --workspace {root} --feed forum") == {"forum": {"n_removed": 0}}
 
-    unused = command("unused --workspace {root}")["forum"]
+    unused = command("unused --workspace {root}")["unused"]
     tables = [folder.split("/")[-3] for folder in unused]
     assert tables == ["batches", "rejected_urls", "warehouse", "warehouse"]
 

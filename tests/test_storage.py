@@ -17,7 +17,7 @@ from threadmill.sources.daily import DatedTable, MissingDayError, read_batch, wr
 from threadmill.sources.flat_files import batch_files, url_list_files
 from threadmill.sources.keyed import KeyedTable
 from threadmill.sources.layouts import read_url_list, write_url_list
-from threadmill.sources.manifest import ConcurrentWriteError, Manifest
+from threadmill.sources.manifest import ConcurrentWriteError, Manifest, unused_folders
 from threadmill.sources.warehouse import MissingTableError
 
 AWKWARD_URLS = [
@@ -70,7 +70,7 @@ def test_landing_a_day_again_replaces_only_that_day(spark, workspace):
     store.land(batch_frame(spark), [DAY_2])
     assert store.days() == [DAY_1, DAY_2]
     assert contents(store.read()) == ["a"]
-    assert contents(spark.read.parquet(*store.unused_folders())) == ["c"]
+    assert contents(spark.read.parquet(*unused_folders(spark, workspace.root))) == ["c"]
     for folder in store.paths().values():
         file = next(Path(folder).glob("*.parquet"))
         assert pq.read_schema(file).names == list(schemas.BATCH_COLUMNS)
@@ -160,7 +160,10 @@ def test_keyed_table_keeps_the_latest_row_across_folding(spark, tmp_path):
     for rows in ([("a", 9), (None, 1)], [("a", 2), ("b", 3)], [], [("b", None)], [(None, 0)]):
         table.merge(frame(spark, rows, "k string, v int"))
     assert bag(table.read()) == bag([("a", 2), ("b", None), (None, 0)])
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+    used = {Path(file).parent.name for file in table.read().inputFiles()}
+    unused = {Path(folder).name for folder in unused_folders(spark, str(tmp_path))}
+    assert len(used) == 2
+    assert unused == {folder.name for folder in tmp_path.glob("write=*")} - used
 
 
 def test_keyed_table_ignores_a_delivery_that_comes_again(spark, tmp_path):

@@ -21,6 +21,7 @@ from threadmill.schemas import BATCH_COLUMNS
 from threadmill.sources.flat_files import batch_files, url_list_files
 from threadmill.sources.inputs import Inputs
 from threadmill.sources.jdbc import Database, JdbcWarehouse
+from threadmill.sources.manifest import unused_folders
 from threadmill.sources.warehouse import Warehouse
 from threadmill.sources.workspace import Workspace
 
@@ -71,7 +72,7 @@ class Commands:
 
     def unused(self) -> dict:
         """List the folders of replaced and unfinished writes. Nothing is deleted."""
-        return {feed.name: self._workspace.unused_folders(feed) for feed in self._feeds}
+        return {"unused": unused_folders(self._spark, self._args.workspace)}
 
     def plan(self) -> dict:
         """Run a ready-made plan and write its result as Parquet."""
@@ -168,7 +169,7 @@ def _parser() -> argparse.ArgumentParser:
     add(Commands.run, inputs, workspace, dates, target)
     add(Commands.export, workspace, dates).add_argument("--output", required=True)
     add(Commands.compact, workspace)
-    add(Commands.unused, workspace)
+    add(Commands.unused).add_argument("--workspace", required=True)
     planning = add(Commands.plan, inputs)
     planning.add_argument("name", choices=sorted(all_plans()), metavar="NAME", help="%(choices)s")
     planning.add_argument("--output", required=True, help="a new folder for the result")

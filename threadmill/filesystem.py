@@ -25,15 +25,15 @@ class Location:
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._child(name))
 
-    def names(self, subfolder: str = "") -> list[str]:
-        """The entries of a folder, in order; none if it is absent. Any other failure is raised."""
-        if not self.exists(subfolder):
-            return []
-        entries = self._files.listStatus(self._child(subfolder))
-        return sorted(entry.getPath().getName() for entry in entries)
+    def _entries(self) -> list:
+        return list(self._files.listStatus(self._child(""))) if self.exists() else []
 
-    def make_folder(self, name: str = "") -> None:
-        self._files.mkdirs(self._child(name))
+    def names(self) -> list[str]:
+        """What the folder holds, in order; nothing if it is absent. Any other failure is raised."""
+        return sorted(entry.getPath().getName() for entry in self._entries())
+
+    def subfolders(self) -> list[str]:
+        return sorted(entry.getPath().getName() for entry in self._entries() if entry.isDirectory())
 
     def read_text(self, name: str) -> str:
         with closing(self._files.open(self._child(name))) as stream:
@@ -53,7 +53,7 @@ class Location:
         """Make this folder for the length of a `with` block. An existing one is refused."""
         if self.exists():
             raise FileExistsError(self.path)
-        self.make_folder()
+        self._files.mkdirs(self._child(""))
         try:
             yield
         finally:

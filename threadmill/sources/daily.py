@@ -69,10 +69,6 @@ class DayStore:
             for day, folder in (self._manifest.load() or {}).items()
         }
 
-    def unused_folders(self) -> list[str]:
-        """The folders of writes that were wholly replaced, or that never finished."""
-        return self._manifest.folders_other_than((self._manifest.load() or {}).values())
-
     def read(self, days: Sequence[date] | None = None) -> DataFrame:
         paths = self.paths()
         wanted = sorted(paths if days is None else set(days))

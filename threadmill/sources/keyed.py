@@ -39,10 +39,6 @@ class KeyedTable:
         self._combine = combine
         self._max_folders = max_folders
 
-    def unused_folders(self) -> list[str]:
-        """The folders of merges that were folded into a newer one, or that never finished."""
-        return self._manifest.folders_other_than((self._manifest.load() or {}).get("folders", []))
-
     def read(self, restrict: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The current rows. `restrict` may choose keys, so that only their changes are folded."""
         state = self._manifest.load()

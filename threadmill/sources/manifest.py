@@ -8,7 +8,7 @@ never seen, and a query keeps the files it started with while the table changes
 
 import json
 import uuid
-from collections.abc import Iterable
+from itertools import chain
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -53,12 +53,21 @@ class Manifest:
             raise ConcurrentWriteError(f"{self.root.path} was changed by another job.") from clash
         self._version += 1
 
-    def folders_other_than(self, used: Iterable[str]) -> list[str]:
-        """The paths of the data folders that none of the `used` relative paths lies in."""
-        kept = {path.partition("/")[0] for path in used}
-        names = [name for name in self.root.names() if name.startswith(_FOLDER_PREFIX)]
-        return [f"{self.root.path}/{name}" for name in names if name not in kept]
-
     @staticmethod
     def _file(version: int) -> str:
         return f"_manifests/{version:010d}.json"
+
+
+def unused_folders(spark: SparkSession, root: str, depth: int = 2) -> list[str]:
+    """The writes that the tables at most `depth` levels under `root` no longer name, or not yet.
+
+    These were replaced or never finished, or belong to a job that is still running.
+    """
+    folder = Location(spark, root)
+    names = folder.subfolders()
+    writes = [name for name in names if name.startswith(_FOLDER_PREFIX)]
+    if writes or not depth:
+        current = json.dumps(Manifest(spark, root).load())
+        return [f"{folder.path}/{name}" for name in writes if name not in current]
+    below = (unused_folders(spark, f"{folder.path}/{name}", depth - 1) for name in names)
+    return list(chain.from_iterable(below))

@@ -96,10 +96,6 @@ class ParquetWarehouse:
         self._publish(adopted=[], folders=[folder])
         return written
 
-    def unused_folders(self) -> list[str]:
-        """The folders of writes that were replaced, or that never finished."""
-        return self._manifest.folders_other_than(self._parts["folders"] if self.exists() else [])
-
     def _reader(self) -> DataFrameReader:
         return self._spark.read.schema(schemas.WAREHOUSE).options(
             ignoreCorruptFiles=False, ignoreMissingFiles=False

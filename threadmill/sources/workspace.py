@@ -41,15 +41,3 @@ class Workspace:
 
     def warehouse(self, feed: Feed) -> ParquetWarehouse:
         return ParquetWarehouse(self.spark, self.path(f"warehouse/feed={feed.name}"))
-
-    def unused_folders(self, feed: Feed) -> list[str]:
-        """What none of a feed's tables uses. This includes the writes of jobs that still run."""
-        tables = (
-            self.url_lists(feed),
-            self.batches(feed),
-            self.rejected_urls(feed),
-            self.complete_rows(feed),
-            self.incomplete_rows(feed),
-            self.warehouse(feed),
-        )
-        return [folder for table in tables for folder in table.unused_folders()]
