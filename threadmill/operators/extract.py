@@ -20,18 +20,19 @@ cloudpickle.register_pickle_by_value(markup)
 def extract_fields(pages: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
     """Replace the markup columns of `pages` by one column per field, keeping the other columns.
 
-    Each page is parsed once, whole, for all fields. A null page reads like an empty one, and
-    neither broken markup nor invalid UTF-8 fails a task.
+    Each page is parsed once, whole, for all fields, and equal pages that a task gets together, such
+    as retries and error pages, share that work. A null page reads like an empty one, and neither
+    broken markup nor invalid UTF-8 fails a task.
     """
     views = sorted({"html", *(field.view for field in fields.values())})
     kept = [name for name in pages.columns if name not in views]
     added = StructType.fromDDL(", ".join(f"`{n}` {field.sql_type}" for n, field in fields.items()))
     added_arrow = to_arrow_schema(added)
 
-    def read_page(sources: dict[str, bytes | None], tags: TagCache) -> dict[str, object]:
+    def read_page(sources: tuple[bytes | None, ...], tags: TagCache) -> dict[str, object]:
         parsed = {
             view: Page((source or b"").decode(errors="replace"), tags)
-            for view, source in sources.items()
+            for view, source in zip(views, sources, strict=True)
             if source is not None or view == "html"
         }
         values = {}
@@ -43,8 +44,9 @@ def extract_fields(pages: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
     def read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tags = TagCache()
         for batch in batches:
-            values = [read_page(sources, tags) for sources in batch.select(views).to_pylist()]
-            found = pa.RecordBatch.from_pylist(values, schema=added_arrow)
+            captures = list(zip(*(batch[view].to_pylist() for view in views), strict=True))
+            values = {sources: read_page(sources, tags) for sources in dict.fromkeys(captures)}
+            found = pa.RecordBatch.from_pylist([values[c] for c in captures], schema=added_arrow)
             yield pa.RecordBatch.from_arrays(
                 [*batch.select(kept).columns, *found.columns], names=[*kept, *fields]
             )
