@@ -1,55 +1,68 @@
 """Connected components and root finding, each in a number of passes logarithmic in path length.
 
-Every pass ends in a table in shared storage, so a lost executor costs at most that pass.
+Every pass ends in a table in shared storage, so a lost executor costs at most that pass. A hub may
+touch any share of the edges: its rows are aggregated before a shuffle, and salted in a join.
 """
 
+import math
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.operators.skew import lookup
-from threadmill.runtime import materialize_measured, union_all
+from threadmill.operators.skew import salted_lookup
+from threadmill.runtime import keeps_only_result, materialize, materialize_measured, union_all
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
+def _leaders(edges: DataFrame, shuffle_seed: int | None) -> DataFrame:
+    """For each `node`, the first of itself and its neighbours, in natural or in shuffled order."""
+    if shuffle_seed is None:
+        first = "min(least(node, neighbour))"
+    else:
+        first = f"""min(least(
+            struct(xxhash64({shuffle_seed}, node) AS rank, node AS leader),
+            struct(xxhash64({shuffle_seed}, neighbour) AS rank, neighbour AS leader))).leader"""
+    both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
+    return both_ways.groupBy("node").agg(F.expr(first).alias("leader"))
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each `node`, the first of itself and its neighbours in a shuffled order."""
-    first = F.expr(
-        f"""min(least(struct(xxhash64({seed}, node) AS rank, node AS leader),
-                      struct(xxhash64({seed}, neighbour) AS rank, neighbour AS leader))).leader"""
-    )
-    return _both_ways(edges).groupBy("node").agg(first.alias("leader"))
+def relabel_ends(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add to the stored `edges` `(a, b)` the values `of_a` and `of_b` from `(node, label)`."""
+    labelled = edges
+    for end in "ab":
+        labelled = salted_lookup(labelled, labels.toDF(end, f"of_{end}"), [end], "left", like=edges)
+    return labelled
 
 
+@keeps_only_result
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` of the undirected edges `(a, b)`, with a member that names its `component`.
 
     Every pass merges each node into its leader and keeps only the edges between different
-    leaders, so the graph shrinks geometrically (Bögeholz, Brand and Todor, "In-database connected
-    component analysis", 2020). A node with no edge to another node is not listed.
+    leaders (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). The
+    nodes' own order folds a star around its smallest node at once. Where a pass fails to halve
+    the graph, the next one shuffles the order, which shrinks any graph geometrically. A node with
+    no edge to another node is not listed.
     """
-    leaders_by_pass = []
+    leaders_by_pass, n_before = [], math.inf
     for seed in count():
         edges, measured = materialize_measured(edges.where("a != b").distinct(), n="count(*)")
-        if leaders_by_pass and not measured["n"]:
+        if not measured["n"]:
             break
-        leaders = _leaders(edges, seed)
+        leaders = materialize(_leaders(edges, seed if 2 * measured["n"] > n_before else None))
         leaders_by_pass.append(leaders)
-        edges = lookup(edges, leaders.toDF("a", "of_a"), ["a"], "left")
-        edges = lookup(edges, leaders.toDF("b", "of_b"), ["b"], "left")
+        n_before = measured["n"]
+        edges = relabel_ends(edges, leaders)
         edges = edges.selectExpr("least(of_a, of_b) AS a", "greatest(of_a, of_b) AS b")
 
-    components = leaders_by_pass.pop()
+    components = leaders_by_pass.pop() if leaders_by_pass else edges
     for leaders in reversed(leaders_by_pass):
-        merged = lookup(leaders, components.toDF("leader", "later"), ["leader"], "left")
+        merged = salted_lookup(leaders, components.toDF("leader", "later"), ["leader"], "left")
         components = merged.select("node", F.coalesce("later", "leader"))
     return components.toDF("node", "component")
 
 
+@keeps_only_result
 def trace_roots(parents: DataFrame) -> DataFrame:
     """For each row of `(node, parent)`, the `root` reached by following parents, and its `depth`.
 
@@ -58,12 +71,14 @@ def trace_roots(parents: DataFrame) -> DataFrame:
     Every pass lets the unfinished nodes jump to their ancestor's ancestor. A finite path always
     has a node that finishes in the next pass, so once none does, only cycles are left.
     """
-    pending = parents.selectExpr("node", "parent AS ancestor", "1L AS depth", "false AS is_done")
+    pending = materialize(
+        parents.selectExpr("node", "parent AS ancestor", "1L AS depth", "false AS is_done")
+    )
     finished = []
     while True:
         known = union_all([pending, *finished]).toDF("ancestor", "further", "steps", "at_root")
         jumped, measured = materialize_measured(
-            lookup(pending, known, ["ancestor"], "left").selectExpr(
+            salted_lookup(pending, known, ["ancestor"], "left").selectExpr(
                 "node",
                 "coalesce(further, ancestor) AS ancestor",
                 "depth + coalesce(steps, 0) AS depth",

@@ -42,18 +42,28 @@ def _crowded_buckets(rows: DataFrame, bucket: Column) -> DataFrame:
 
 
 def salted_lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """`lookup` for `rows` of which any share may have the same key.
 
     Adaptive execution goes by compressed bytes, so it is late to notice a flood of similar rows.
     Here the rows are counted into a fixed number of key buckets, which bounds what is broadcast.
     Those of a crowded bucket are dealt out over salts, and its table rows repeated for each salt.
+
+    Args:
+        like: A table with the same keys about as often. It is counted in place of `rows`, which
+            are then computed only once.
     """
-    if estimated_bytes(rows) < MIN_BYTES_WORTH_SALTING:
+    counted = rows if like is None else like
+    if estimated_bytes(counted) < MIN_BYTES_WORTH_SALTING:
         return lookup(rows, table, keys, how)
     bucket = F.pmod(F.xxhash64(*keys), F.lit(_KEY_BUCKETS)).alias("_bucket")
-    crowded = _crowded_buckets(rows, bucket)
+    crowded = _crowded_buckets(counted, bucket)
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
         sized = side.select("*", bucket).join(F.broadcast(crowded), "_bucket", "left")

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import reduce
+from functools import reduce, wraps
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -62,6 +62,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scratch_folder.reset(token)
 
 
+def _scratch_path(spark: SparkSession) -> str:
+    scope = _scratch_folder.get()
+    return f"{scope}/{uuid.uuid4().hex}" if scope else fresh_folder(spark)
+
+
 def save(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write `rows` as a new Parquet table and return a scan of it. An existing path is an error."""
     rows.write.parquet(path, partitionBy=list(partition_by) or None)
@@ -74,8 +79,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, a table also gives later joins a true size in place of an estimate that
     grows with every pass of a loop. It lasts until the end of the `scratch_scope`, if any.
     """
-    scope = _scratch_folder.get()
-    return save(rows, f"{scope}/{uuid.uuid4().hex}" if scope else fresh_folder(rows.sparkSession))
+    return save(rows, _scratch_path(rows.sparkSession))
 
 
 def materialize_measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
@@ -85,6 +89,18 @@ def materialize_measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame,
     return materialize(rows.observe(observation, *measures)), observation.get
 
 
+def keeps_only_result(transform: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a transformation materialize its result, and remove the tables it made on the way."""
+
+    @wraps(transform)
+    def scoped(rows: DataFrame, *args: Any, **kwargs: Any) -> DataFrame:
+        result_path = _scratch_path(rows.sparkSession)
+        with scratch_scope(rows.sparkSession):
+            return save(transform(rows, *args, **kwargs), result_path)
+
+    return scoped
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's size estimate, which for a file scan is the stored size. No data is read."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
