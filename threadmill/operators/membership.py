@@ -40,6 +40,26 @@ def screen(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame
     return bloom.passing(rows, keys) if bloom else rows
 
 
+def sparse_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left `lookup` in which the `rows` that surely have no match go around the shuffle."""
+    bloom = _broadcast_filter(table, keys, table.count())
+    if not bloom:
+        return lookup(rows, table, keys, "left")
+    unmatched = bloom.probe(rows, keys, "passes").where("NOT passes").drop("passes")
+    joined = lookup(bloom.passing(rows, keys), table, keys, "left")
+    return joined.unionByName(unmatched, allowMissingColumns=True)
+
+
+def counted_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """`lookup` of a narrow `table`, which is broadcast if it has few rows and salted otherwise."""
+    table, measured = materialize_measured(table, n="count(*)")
+    if measured["n"] <= MAX_BROADCAST_KEYS:
+        return lookup(rows, F.broadcast(table), keys, how)
+    return salted_lookup(rows, table, keys, how)
+
+
 def keep_wanted(
     rows: DataFrame, wanted: DataFrame, unwanted: DataFrame, n_wanted: int
 ) -> DataFrame:
