@@ -28,8 +28,9 @@ STATISTICS = (
     "prose_marks",
     "echoed_words",
     "reused_words",
-    "repeated_lines",
 )
+# Added to every variance, so that a statistic that hardly varies cannot decide by itself.
+RIDGE = 5e-4
 
 _PROSE_MARKS = ".,;:?'\"()-"
 _BYTE_CLASSES = np.array(
@@ -47,12 +48,11 @@ _BYTE_CLASSES = np.array(
 # Shares are taken as if a text had this many more plain words, which calms those of short texts.
 _SMOOTHING_WORDS = 20
 _PLAIN_WORD_BYTES = 6
-_MIN_VARIANCE = 1e-4
 
 
 def _statistics(text: bytes) -> list[float]:
     """The `STATISTICS` of a text: two sizes, and then shares of its bytes or words."""
-    words, lines = text.split(), text.splitlines()
+    words = text.split()
     n_words = len(words) + _SMOOTHING_WORDS
     n_bytes = len(text) + _SMOOTHING_WORDS * _PLAIN_WORD_BYTES
     class_counts = _BYTE_CLASSES @ np.bincount(np.frombuffer(text, np.uint8), minlength=256)
@@ -62,7 +62,6 @@ def _statistics(text: bytes) -> list[float]:
         *(class_counts / n_bytes),
         sum(map(eq, words, words[1:])) / n_words,
         (len(words) - len(set(words))) / n_words,
-        (sum(map(len, lines)) - sum(map(len, set(lines)))) / n_bytes,
     ]
 
 
@@ -119,7 +118,7 @@ def _mean_and_covariance(moments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return mean, moments[1:, 1:] / moments[0, 0] - np.outer(mean, mean)
 
 
-def fit_quality_model(docs: DataFrame, labels: DataFrame, shrinkage: float = 0.2) -> QualityModel:
+def fit_quality_model(docs: DataFrame, labels: DataFrame, shrinkage: float = 0.05) -> QualityModel:
     """Learn from all `docs` to which `labels` `(doc_id, quality)` give 0 for bad or 1 for good.
 
     Other labels, null ids and ids labelled both ways are ignored, and a repeated label counts
@@ -127,11 +126,10 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, shrinkage: float = 0.2
     is one half where there are no examples at all.
 
     Args:
-        shrinkage: The weight, above 0 and up to 1, of the variances of all examples in each
-            class's covariance.
+        shrinkage: The weight of the variances of all examples in each class's covariance.
     """
-    if not 0 < shrinkage <= 1:
-        raise ValueError("The shrinkage must be above 0 and at most 1.")
+    if not 0 <= shrinkage <= 1:
+        raise ValueError("The shrinkage must be from 0 to 1.")
     known = (
         labels.where("doc_id IS NOT NULL AND quality IN (0, 1)")
         .groupBy("doc_id")
@@ -150,9 +148,10 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, shrinkage: float = 0.2
     if not (n_bad and n_good):
         return QualityModel(prior_log_odds, None)
 
-    target = np.diag(np.diag(_mean_and_covariance(moments.sum(axis=0))[1]) + _MIN_VARIANCE)
+    _, overall = _mean_and_covariance(moments.sum(axis=0))
+    shared = np.diag(shrinkage * np.diag(overall) + RIDGE)
     bad, good = (
-        Gaussian(mean, np.linalg.cholesky((1 - shrinkage) * covariance + shrinkage * target))
+        Gaussian(mean, np.linalg.cholesky((1 - shrinkage) * covariance + shared))
         for mean, covariance in map(_mean_and_covariance, moments)
     )
     return QualityModel(prior_log_odds, (bad, good))
