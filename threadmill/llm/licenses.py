@@ -84,7 +84,7 @@ class _Template:
 def _matches(text: str, templates: list[_Template], threshold: float) -> list[dict]:
     """The matches that remain when the one with more evidence wins wherever two overlap.
 
-    The evidence is the number of bigrams that agree, less twice the number that do not.
+    The evidence is the number of bigrams that agree, less those that only one side has.
     """
     worded = [(place, words) for place in sentences(text) if (words := normalised_words(place[0]))]
     bounds = [0, *accumulate(len(words) for _, words in worded)]
@@ -94,7 +94,7 @@ def _matches(text: str, templates: list[_Template], threshold: float) -> list[di
         for first, last, dice in template.passages(bigrams, bounds):
             if dice >= threshold:
                 size = bounds[last + 1] - 1 - bounds[first] + template.bigrams.total()
-                found.append((-size * (3 * dice - 2), first, last, template.license, dice))
+                found.append((round(size * (1 - 1.5 * dice)), first, last, template.license, dice))
 
     taken, matches = set(), []
     for _, first, last, license, dice in sorted(found):
