@@ -104,7 +104,8 @@ def redacted(text: Column, secrets: Column, mask: str = "[REDACTED]") -> Column:
     def between(wide: Column, start: Column, end: Column) -> Column:
         # Four bytes for every code point make a cut cost nothing, however long the text is.
         piece = F.substr(wide, 4 * start + 1, 4 * (end - start))
-        return F.when(end >= start, F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), piece), "UTF-32"))
+        is_gap = (end > start) | (start == 0) | ((end == start) & (4 * end == F.length(wide)))
+        return F.when(is_gap, F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), piece), "UTF-32"))
 
     # With starts and ends sorted apart, what lies from an end to the next start is uncovered.
     starts = F.concat(F.array(F.lit(0)), F.sort_array(secrets["end"]))
