@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from threadmill.operators.membership import counted_lookup
+from threadmill.runtime import materialize_measured
+
 Turn = tuple[str, str]
 
 _RENDERING = "formatted string, loss_spans array<struct<start: int, end: int>>"
@@ -107,6 +110,29 @@ class ChatTemplate:
         return formatted, spans
 
 
+def _untied(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Number anew the conversations in which so many turns tie that a part would be too large."""
+    blocks = turns.groupBy("conv_id", F.floor(F.col("turn") / turns_per_part)).count()
+    crowded = blocks.where(F.col("count") > 2 * turns_per_part).select("conv_id").distinct()
+    crowded, measured = materialize_measured(crowded, n="count(*)")
+    if not measured["n"]:
+        return turns
+    marked = counted_lookup(turns, crowded.withColumn("is_tied", F.lit(True)), ["conv_id"], "left")
+    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
+    renumbered = (
+        marked.where("is_tied")
+        .groupBy(*turns.columns)
+        .count()
+        .withColumn("stop", F.sum("count").over(in_order))
+        .withColumn("start", F.expr(f"explode(sequence(stop - count, stop - 1, {turns_per_part}))"))
+        .repartition("conv_id", "start")
+        .withColumn("stop", F.least("stop", F.col("start") + turns_per_part))
+        .withColumn("turn", F.expr("explode(sequence(start, stop - 1))"))
+    )
+    others = marked.where("is_tied IS NULL")
+    return others.select(*turns.columns).union(renumbered.select(*turns.columns))
+
+
 def format_chats(
     turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = 512
 ) -> DataFrame:
@@ -126,17 +152,18 @@ def format_chats(
         listed = ([(row["role"], row["text"]) for row in part.as_py()] for part in parts)
         return pa.array(map(template.render, listed), arrow_type)
 
+    filled = (f"make_valid_utf8(coalesce({name}, '')) AS {name}" for name in ("role", "text"))
     # The struct lets null ids and numbers be joined on the partitioning that grouped them.
-    placed = turns.selectExpr(
-        f"struct(conv_id, floor(turn / {turns_per_part}) AS block) AS key",
-        "turn",
-        *(f"make_valid_utf8(coalesce({name}, '')) AS {name}" for name in ("role", "text")),
+    placed = _untied(turns.selectExpr("conv_id", "turn", *filled), turns_per_part).withColumn(
+        "key", F.expr(f"struct(conv_id, floor(turn / {turns_per_part}) AS block)")
     )
     conversation = Window.partitionBy("key.conv_id")
-    numbers = placed.select("key").distinct().select(
-        "key",
-        F.row_number().over(conversation.orderBy(F.asc_nulls_last("key.block"))).alias("part"),
-        F.count("*").over(conversation).cast("int").alias("n_parts"),
+    by_block = conversation.orderBy(F.asc_nulls_last("key.block"))
+    numbers = (
+        placed.select("key")
+        .distinct()
+        .withColumn("part", F.row_number().over(by_block))
+        .withColumn("n_parts", F.max("part").over(conversation))
     )
     in_order = F.sort_array(F.collect_list(F.struct("turn", "role", "text")))
     return (
