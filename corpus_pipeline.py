@@ -20,7 +20,7 @@ _READ_BY_OPERATORS = ("doc_id", "text", "source")
 
 
 def _shielded(docs: DataFrame) -> DataFrame:
-    """`docs` with neutral names for the columns that only pass through, so that none is replaced."""
+    """`docs` with neutral names for the columns that only pass through, so none is replaced."""
     names = (c if c in _READ_BY_OPERATORS else f"passing_{n}" for n, c in enumerate(docs.columns))
     return docs.toDF(*names)
 
@@ -46,7 +46,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     masked = found.withColumn("text", redacted(F.col("text"), F.col("secrets")))
     if "n_chars" in docs.columns:
         n_chars = found.columns[docs.columns.index("n_chars")]
-        masked = masked.withColumn(n_chars, F.expr(f"IF(size(secrets) > 0, length(text), {n_chars})"))
+        recounted = F.when(F.size("secrets") > 0, F.length("text")).otherwise(F.col(n_chars))
+        masked = masked.withColumn(n_chars, recounted)
     return _restored(masked, docs)
 
 
@@ -56,9 +57,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its token `ids` and their number, `n_tokens`."""
-    encoded = encode_texts(docs, corpus.tokenizer_path())
-    return encoded.drop("text").withColumn("n_tokens", F.size("ids").cast("long"))
+    """Replace each text by its token `ids`, their number, and a digest of what they decode to."""
+    encoded = encode_texts(docs, corpus.tokenizer_path(), decode=True)
+    summary = {"n_tokens": F.size("ids").cast("long"), "decoded_sha256": F.sha2("decoded", 256)}
+    return encoded.withColumns(summary).drop("text", "decoded")
 
 
 STAGES = [
