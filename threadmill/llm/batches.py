@@ -45,6 +45,7 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 def binary_parts(strings: pa.Array, dtype: np.typing.DTypeLike) -> tuple[np.ndarray, np.ndarray]:
     """The `data` and `offsets` of which `binary_array` would make `strings`."""
+    strings = strings.cast(pa.binary()).fill_null(b"")
     _, offsets, data = strings.buffers()
     offsets = np.frombuffer(offsets, np.int32, len(strings) + 1, 4 * strings.offset)
     values = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]].view(dtype)

@@ -162,7 +162,7 @@ class Codec:
         return [of_chunk[chunk] for chunk in chunks]
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        data, text_bounds = binary_parts(texts.cast(pa.binary()).fill_null(b""), np.uint8)
+        data, text_bounds = binary_parts(texts, np.uint8)
         bounds = _chunk_bounds(data, text_bounds)
         chunks = binary_array(data, bounds).dictionary_encode()
         encoded = pa.array(self._encode_distinct(as_bytes(chunks.dictionary)), pa.binary())

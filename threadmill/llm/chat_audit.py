@@ -52,6 +52,7 @@ def audit_chats(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -
     """
     schema = f"conv_id {formatted.schema['conv_id'].dataType.simpleString()}, {_DIGESTS}"
     parts = formatted.select("conv_id", "part", "n_parts", "formatted", "loss_spans")
+    short = parts.where("n_parts = 1")
     long = parts.where("n_parts > 1").repartition("conv_id").sortWithinPartitions("conv_id", "part")
     digests = partial(_digests, template=template)
-    return union_all(map_batches(each, digests, schema) for each in (parts.where("n_parts = 1"), long))
+    return union_all(map_batches(each, digests, schema) for each in (short, long))

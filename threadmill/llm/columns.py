@@ -70,7 +70,7 @@ def with_derived(
 
     The value passes through a generator, so that a later filter does not compute it again.
     """
-    spare = "_" + max(rows.columns, key=len).encode().hex()
+    spare = "_" * (max(map(len, rows.columns)) + 1)
     derived = derive(F.col(spare))
     return rows.withColumn(spare, F.explode(F.array(shared))).select(
         *other_columns(rows, list(derived)), *(value.alias(name) for name, value in derived.items())

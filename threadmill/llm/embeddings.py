@@ -51,13 +51,16 @@ def _regions(vectors: pa.Array, hashing: LatticeHash, n_tables: int) -> dict[str
     return {"regions": list(regions)}
 
 
-def _candidates(tiles: pa.RecordBatch, cells: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _candidates(
+    tiles: pa.RecordBatch, cells: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Once each, the pairs that a tile is to compare and of which one probes the other's cell."""
     shard, bucket, low, high = (tiles[name].to_numpy() for name in ["shard", *TILE])
     tile = ends_by_row(bucket, low, high)
     cells = cells + tile[:, None]
     by_home = np.argsort(cells[:, 0])
-    starts, stops = (np.searchsorted(cells[by_home, 0], cells.ravel(), s) for s in ("left", "right"))
+    homes = cells[by_home, 0]
+    starts, stops = (homes.searchsorted(cells.ravel(), side) for side in ("left", "right"))
     for probe, place in range_chunks(starts, stops, _PAIRS_AT_ONCE):
         a, b = probe // cells.shape[1], by_home[place]
         is_due = (tile[a] == tile[b]) & ((low == high)[a] | (shard[a] != shard[b]))
@@ -73,7 +76,7 @@ def _cosines(rows: np.ndarray, norms: np.ndarray, a: np.ndarray, b: np.ndarray)
 
 
 def _search(tiles: pa.RecordBatch, hashing: LatticeHash) -> dict[str, object]:
-    """What tiles of one table add: each linked node `a`, its `n_links`, and a node `b` of its group."""
+    """Each node `a` that tiles of one table link anew, its `n_links`, and `b` of its group."""
     table, n_copies = tiles["table"][0].as_py(), tiles["n_copies"].to_numpy()
     rows, norms = _matrix(tiles["embedding"])
     units = rows / norms[:, None]

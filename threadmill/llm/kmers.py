@@ -86,7 +86,8 @@ class Edges:
         minimizer, start, lead = (runs[name].to_numpy() for name in ("minimizer", "start", "lead"))
         labels, offsets = binary_parts(runs["labels"], f"u{self.label_bytes}")
         _, bucket, n_runs = np.unique(minimizer, return_inverse=True, return_counts=True)
-        run, at = expand_ranges(offsets[:-1], np.where(n_runs[bucket] > 1, offsets[1:], offsets[:-1]))
+        is_alone = n_runs[bucket] == 1
+        run, at = expand_ranges(offsets[:-1], np.where(is_alone, offsets[:-1], offsets[1:]))
         step = at - offsets[run]
         label_bits = 8 * self.label_bytes
         name = (lead[run] - step) << label_bits | labels[at]

@@ -92,7 +92,8 @@ def _notices(name: str) -> tuple[str, ...]:
 
 
 def _gnu(name: str, version: str) -> tuple[str, ...]:
-    return _GNU_HEADER.format(name=name, version=version), *_notices(f"the {name}, version {version}")
+    header = _GNU_HEADER.format(name=name, version=version)
+    return header, *_notices(f"the {name}, version {version}")
 
 
 def _creative_commons(code: str, terms: str) -> tuple[str, ...]:

@@ -60,7 +60,9 @@ class _Template:
         """Whether enough is shared. A match shares as many bigrams as the smallest one holds."""
         return sum(self.bigrams[each] for each in bigrams & self.bigrams.keys()) >= self.min_size
 
-    def passages(self, bigrams: list[Bigram], bounds: list[int]) -> Iterator[tuple[int, int, float]]:
+    def passages(
+        self, bigrams: list[Bigram], bounds: list[int]
+    ) -> Iterator[tuple[int, int, float]]:
         """The first and last sentence and the coefficient of each passage within the size bounds.
 
         Args:

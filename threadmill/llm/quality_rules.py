@@ -133,6 +133,7 @@ def _n_repeat_words(all_words: Column) -> Column:
 
 def _summary(lines: Column) -> Column:
     worded = F.filter(lines, lambda line: line.word_chars > 0).text
+    sound = F.filter(lines, lambda line: line.fault.isNull())
     removed = F.filter(lines, lambda line: line.fault.isNotNull())
     counts = {
         "n_words": total(lines.words, F.size),
@@ -142,12 +143,11 @@ def _summary(lines: Column) -> Column:
         "n_repeat_words": let(F.flatten(lines.words), _n_repeat_words),
         "lost_chars": total(removed.word_chars),
     }
+    faults = F.transform(removed, lambda line: line.dropFields("words", "n_symbols", "word_chars"))
     return F.struct(
         *(count.cast("long").alias(name) for name, count in counts.items()),
-        F.transform(removed, lambda line: line.dropFields("words", "n_symbols", "word_chars")).alias(
-            "removed_lines"
-        ),
-        F.concat_ws("\n", F.filter(lines, lambda line: line.fault.isNull()).text).alias("clean_text"),
+        faults.alias("removed_lines"),
+        F.concat_ws("\n", sound.text).alias("clean_text"),
     )
 
 

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.llm.columns import let, text_or_empty
+from threadmill.llm.columns import let
 
 TOKEN_CHARACTER = "[A-Za-z0-9+/_-]"
 # Words of which the names in code and settings are commonly made.
@@ -62,8 +62,8 @@ class RandomnessModel:
 def fit_randomness_model(samples: DataFrame) -> RandomnessModel:
     """Count the transitions in all `samples` `(text, is_random)`.
 
-    Rows with a null and characters that no token has are passed over. Transitions that neither
-    class shows say nothing, so without samples no string is ever taken for random.
+    Rows with a null and characters that no token has are passed over. Without any samples, no
+    string is taken for random.
     """
     tokens = F.explode(F.regexp_extract_all("text", F.lit(f"{TOKEN_CHARACTER}{{2,}}"), 0))
     counted = (
@@ -78,12 +78,12 @@ def fit_randomness_model(samples: DataFrame) -> RandomnessModel:
         counts[is_random, place] = count
         leaving[is_random, place // len(_CODES)] += count
 
-    def likelihood(is_random: bool, place: int) -> float:
-        n_leaving = leaving[is_random, place // len(_CODES)]
-        return (counts[is_random, place] + _PSEUDO_COUNT) / (n_leaving + _PSEUDO_COUNT * len(_CODES))
+    def log_likelihood(is_random: bool, place: int) -> float:
+        n_leaving = leaving[is_random, place // len(_CODES)] + _PSEUDO_COUNT * len(_CODES)
+        return math.log((counts[is_random, place] + _PSEUDO_COUNT) / n_leaving)
 
-    places = range(len(_CODES) ** 2)
-    return RandomnessModel(tuple(math.log(likelihood(True, p) / likelihood(False, p)) for p in places))
+    ratios = (log_likelihood(True, n) - log_likelihood(False, n) for n in range(len(_CODES) ** 2))
+    return RandomnessModel(tuple(ratios))
 
 
 def _one_of(choice: Column, *options: Column) -> Column:
@@ -102,6 +102,7 @@ def _random_key(seed: Column) -> Column:
 def _identifier(parts: Column, seed: Column) -> Column:
     """The lower-case words `parts` in one of the styles that names come in, or a plain number."""
     snake, number = F.array_join(parts, "_"), F.pmod(F.xxhash64(seed), F.lit(10**16)).cast("string")
+    separator = _one_of(F.hash(seed), *map(F.lit, ["", "_", "-", "/"]))
     return _one_of(
         seed,
         snake,
@@ -110,7 +111,7 @@ def _identifier(parts: Column, seed: Column) -> Column:
         F.array_join(parts, "/"),
         F.array_join(parts, ""),
         F.replace(F.initcap(F.array_join(parts, " ")), F.lit(" ")),
-        F.concat(snake, _one_of(F.hash(seed), *map(F.lit, ["", "_", "-", "/"])), F.left(number, F.lit(4))),
+        F.concat(snake, separator, F.left(number, F.lit(4))),
         F.regexp_replace(number, r"^(\d{4})(\d\d)(\d\d)", "$1-$2/$3_"),
     )
 
@@ -127,7 +128,7 @@ def labelled_samples(docs: DataFrame, max_texts: int = 200, n_generated: int = 2
     drawn = (common[F.pmod(F.hash("id", F.lit(n)), F.size(common))] for n in range(3))
 
     one_in = max(1, docs.count() // max_texts)
-    texts = docs.where(F.pmod(F.hash("doc_id"), F.lit(one_in)) == 0).select(text_or_empty().alias("text"))
+    texts = docs.where(F.pmod(F.hash("doc_id"), F.lit(one_in)) == 0).select("text")
     plain_words = rf"(?<!{TOKEN_CHARACTER})(?:[A-Za-z][a-z]++(?!{TOKEN_CHARACTER}) ?){{1,3}}"
     phrases = (
         texts.orderBy(F.hash("text"), "text")

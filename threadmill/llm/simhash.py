@@ -199,8 +199,8 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -
     rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
 
     def chosen(condition: str, n_wanted: int) -> DataFrame:
-        wanted, unwanted = (verdicts.where(c).select("key") for c in (condition, f"NOT {condition}"))
-        return keep_wanted(rows, wanted, unwanted, n_wanted)
+        wanted, unwanted = verdicts.where(condition), verdicts.where(f"NOT {condition}")
+        return keep_wanted(rows, wanted.select("key"), unwanted.select("key"), n_wanted)
 
     kept = chosen("n_first = 1", n_keys["single"])
     if n_keys["repeated"]:

@@ -150,11 +150,13 @@ def _refuted(texts: DataFrame, claims: DataFrame, window: int) -> DataFrame:
     return counted.where("n_places = 1").drop("digest", "n_places")
 
 
-def _covered_ranges(changes: DataFrame, window: int) -> DataFrame:
-    """The maximal ranges of words under the edges where the `change`s sum to one."""
+def _covered_ranges(claimed: DataFrame, refuted: DataFrame, window: int) -> DataFrame:
+    """The maximal ranges of words under the edges that are `claimed` and not `refuted`."""
     along_text = Window.partitionBy(*_TEXT).orderBy("start")
     return (
-        changes.repartition(*_TEXT)
+        claimed.withColumn("change", F.lit(1))
+        .unionByName(refuted.withColumn("change", F.lit(-1)))
+        .repartition(*_TEXT)
         .selectExpr(*_TEXT, "stack(2, start, change, start + n_edges, -change) AS (start, change)")
         .groupBy(*_TEXT, "start")
         .agg(F.sum("change").alias("change"))
@@ -182,8 +184,7 @@ def _repeated_ranges(texts: DataFrame, edges: Edges, max_runs: int) -> DataFrame
         apart = counted_lookup(paths, doubtful, ["path"]).withColumn("path", F.expr("bigint(NULL)"))
         windows = _refuted(texts, materialize(_by_text(apart, *fields)), edges.window)
         refuted = refuted.where("n_edges = 1").unionByName(windows)
-    changes = paths.withColumn("change", F.lit(1)).unionByName(refuted.withColumn("change", F.lit(-1)))
-    ranges = _by_text(_covered_ranges(changes, edges.window), "start", "end")
+    ranges = _by_text(_covered_ranges(paths, refuted, edges.window), "start", "end")
     return ranges.select(*_TEXT, F.sort_array("spans").alias("removed"))
 
 
@@ -226,5 +227,5 @@ def remove_repeats(
     marked = sparse_lookup(texts, ranges, _TEXT).withColumn(
         "removed", F.coalesce("removed", F.array())
     )
-    cut = with_computed(marked, ["text", "removed"], _cut, "text string, n_words long, n_removed long")
-    return cut.select("others.*", *_ADDED)
+    schema = "text string, n_words long, n_removed long"
+    return with_computed(marked, ["text", "removed"], _cut, schema).select("others.*", *_ADDED)
