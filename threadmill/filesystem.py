@@ -1,7 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any file system Spark knows."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
@@ -25,6 +25,12 @@ class Location:
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._child(name))
 
+    def size(self, name: str) -> int:
+        """The bytes in a file or under a folder; none if it is absent."""
+        if not self.exists(name):
+            return 0
+        return self._files.getContentSummary(self._child(name)).getLength()
+
     def _entries(self) -> list:
         return list(self._files.listStatus(self._child(""))) if self.exists() else []
 
@@ -39,22 +45,37 @@ class Location:
         with closing(self._files.open(self._child(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def create_text(self, name: str, text: str) -> None:
+    def create_file(self, name: str, content: bytes) -> None:
         """Create a small file that readers see whole or not at all. It must not exist yet."""
-        draft = self._child(f"{name}.{uuid.uuid4().hex}.draft")
+        draft = self._path_type(self._child(name).getParent(), f"_{uuid.uuid4().hex}.draft")
         with closing(self._files.create(draft, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
         if self.exists(name) or not self._files.rename(draft, self._child(name)):
             self._files.delete(draft, False)
             raise FileExistsError(f"{self.path}/{name}")
 
+    def move(self, name: str, new_name: str) -> None:
+        """Give an entry another path within this folder, at which nothing may exist yet."""
+        target = self._child(new_name)
+        self._files.mkdirs(target.getParent())
+        if self.exists(new_name) or not self._files.rename(self._child(name), target):
+            raise OSError(f"Could not move {name} to {new_name} in {self.path}.")
+
+    def claim(self) -> Callable[[], object]:
+        """Take this path for a new folder, and return the only means to remove that folder again.
+
+        An existing path is refused, so nothing that was there before can ever be removed.
+        """
+        if self.exists():
+            raise FileExistsError(self.path)
+        return lambda: self._files.delete(self._child(""), True)
+
     @contextmanager
     def temporary(self) -> Iterator[None]:
         """Make this folder for the length of a `with` block. An existing one is refused."""
-        if self.exists():
-            raise FileExistsError(self.path)
+        remove = self.claim()
         self._files.mkdirs(self._child(""))
         try:
             yield
         finally:
-            self._files.delete(self._child(""), True)
+            remove()

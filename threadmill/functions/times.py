@@ -6,7 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from threadmill.feeds import FEEDS, Feed, TimeLayout
+from threadmill.feeds import FEEDS, LOAD_HOUR_UTC, Feed, TimeLayout
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
@@ -45,6 +45,12 @@ def run_date(batch_date: Column | str = "batch_date") -> Column:
     return F.date_add(batch_date, per_feed(lambda feed: feed.lag_days))
 
 
+def load_time(lag_days: Column | int) -> Column:
+    """When the load of a row's `batch_date` starts. A page that is fetched from then on is late."""
+    midnight = F.date_add("batch_date", lag_days).cast("timestamp_ntz")
+    return midnight + F.expr(f"INTERVAL {LOAD_HOUR_UTC} HOURS")
+
+
 def display_time(text: Column | str, layout: TimeLayout) -> Column:
     """A displayed time as `timestamp_ntz`; null if relative, impossible or of another form."""
     # Any other text matches the second alternative, whose empty groups give no valid time.

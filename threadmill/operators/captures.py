@@ -2,10 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadmill.feeds import Feed
 from threadmill.functions.text import has_text
+from threadmill.functions.times import load_time
 
 PAGE_KEY = ("url", "batch_date")
 
@@ -15,6 +17,18 @@ def mark_fetched(captures: DataFrame) -> DataFrame:
     return captures.withColumn("fetched", F.expr("html IS NOT NULL"))
 
 
+def is_late(feed: Feed) -> Column:
+    """Whether a capture was fetched too late for the load of its day."""
+    return F.col("fetched_at") >= load_time(feed.lag_days)
+
+
+def without_markup(captures: DataFrame) -> DataFrame:
+    """Replace any markup by `html_bytes`, the size of the page, or null if the fetch failed."""
+    if "html" not in captures.columns:
+        return captures
+    return captures.withColumn("html_bytes", F.octet_length("html")).drop("html", "comments_html")
+
+
 def current_captures(captures: DataFrame, key: Sequence[str] = PAGE_KEY) -> DataFrame:
     """One row per page and day: its last successful attempt, and `n_attempts`.
 

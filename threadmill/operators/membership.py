@@ -40,6 +40,14 @@ def screen(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame
     return bloom.passing(rows, keys) if bloom else rows
 
 
+def screen_counted(rows: DataFrame, wanted: DataFrame, n_wanted: int) -> DataFrame:
+    """`screen` by a table of `n_wanted` keys. A few are broadcast as they are, which is quicker."""
+    if n_wanted <= min(MIN_KEYS_WORTH_A_FILTER, MAX_BROADCAST_KEYS):
+        return lookup(rows, F.broadcast(wanted), wanted.columns, "left_semi")
+    bloom = _broadcast_filter(wanted, wanted.columns, n_wanted)
+    return bloom.passing(rows, wanted.columns) if bloom else rows
+
+
 def sparse_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A left `lookup` in which the `rows` that surely have no match go around the shuffle."""
     bloom = _broadcast_filter(table, keys, table.count())
@@ -61,7 +69,11 @@ def counted_lookup(
 
 
 def keep_wanted(
-    rows: DataFrame, wanted: DataFrame, unwanted: DataFrame, n_wanted: int
+    rows: DataFrame,
+    wanted: DataFrame,
+    unwanted: DataFrame,
+    n_wanted: int,
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Exactly the `rows` whose key is one of the `n_wanted` distinct rows of `wanted`.
 
@@ -70,6 +82,7 @@ def keep_wanted(
 
     Args:
         unwanted: Distinct keys, among them every other one that occurs in `rows`.
+        like: As for `salted_lookup`.
     """
     keys = wanted.columns
     if n_wanted <= min(MIN_KEYS_WORTH_A_FILTER, MAX_BROADCAST_KEYS):
@@ -80,4 +93,4 @@ def keep_wanted(
             marks = F.broadcast(by_chance.withColumn("by_chance", F.lit(True)))
             marked = lookup(bloom.passing(rows, keys), marks, keys, "left")
             return marked.where("by_chance IS NULL").drop("by_chance")
-    return salted_lookup(rows, wanted, keys)
+    return salted_lookup(rows, wanted, keys, like=like)

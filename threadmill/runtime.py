@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import reduce, wraps
+from functools import cache, reduce, wraps
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -31,6 +31,12 @@ def is_single_process(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+@cache
+def _temporary_folder() -> tempfile.TemporaryDirectory:
+    """A local folder that lasts as long as this process."""
+    return tempfile.TemporaryDirectory(prefix="threadmill-", ignore_cleanup_errors=True)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
@@ -41,8 +47,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not is_single_process(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="threadmill-"))
-    return context.getCheckpointDir()
+    return f"file:{_temporary_folder().name}"
 
 
 def fresh_folder(spark: SparkSession) -> str:
@@ -123,10 +128,13 @@ def spread(rows: DataFrame) -> DataFrame:
 
 
 def concurrently(
-    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession,
+    work: Callable[[Item], Result],
+    items: Iterable[Item],
+    at_once: int | None = None,
 ) -> list[Result]:
     """Submit independent Spark jobs side by side, so that one's idle cores serve the other."""
-    with ThreadPoolExecutor() as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         runs = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [run.result() for run in runs]
 

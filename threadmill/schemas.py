@@ -6,6 +6,7 @@ inference costs a job of its own.
 
 from pyspark.sql.types import (
     DateType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -49,6 +50,15 @@ REJECTED_URLS = StructType(
         StructField("n_attempts", LongType()),
     ]
 )
+REFETCH_QUEUE = StructType(
+    [
+        *_strings("url", "reason"),
+        StructField("first_missed", DateType()),
+        StructField("age_days", IntegerType()),
+        StructField("n_missed", LongType()),
+        StructField("n_attempts", LongType()),
+    ]
+)
 INCOMPLETE_ROWS = StructType(_strings(*BATCH_COLUMNS, "null_columns"))
 
 

@@ -15,6 +15,8 @@ from pyspark.sql import SparkSession
 
 from threadmill.filesystem import Location
 
+MANIFEST_FOLDER = "_manifests"
+
 _FOLDER_PREFIX = "write="
 
 
@@ -43,19 +45,24 @@ class Manifest:
                 step *= 2
             else:
                 step //= 2
-        return json.loads(self.root.read_text(self._file(self._version))) if self._version else None
+        return self.at(self._version)
+
+    def at(self, version: int) -> dict[str, Any] | None:
+        """The manifest with that number, or None for the state before the first one."""
+        return json.loads(self.root.read_text(self._file(version))) if version else None
 
     def save(self, content: dict[str, Any]) -> None:
         """Publish the successor of the manifest that this object last loaded or saved."""
         try:
-            self.root.create_text(self._file(self._version + 1), json.dumps(content, indent=1))
+            text = json.dumps(content, indent=1)
+            self.root.create_file(self._file(self._version + 1), text.encode())
         except FileExistsError as clash:
             raise ConcurrentWriteError(f"{self.root.path} was changed by another job.") from clash
         self._version += 1
 
     @staticmethod
     def _file(version: int) -> str:
-        return f"_manifests/{version:010d}.json"
+        return f"{MANIFEST_FOLDER}/{version:010d}.json"
 
 
 def unused_folders(spark: SparkSession, root: str, depth: int = 2) -> list[str]:

@@ -33,6 +33,10 @@ class Workspace:
     def rejected_urls(self, feed: Feed) -> DayStore:
         return self._by_day("rejected_urls", feed, ParquetLayout(schemas.REJECTED_URLS))
 
+    def refetch_queues(self, feed: Feed) -> DayStore:
+        """The URLs to fetch again, by the day on which they were queued."""
+        return self._by_day("refetch_queues", feed, ParquetLayout(schemas.REFETCH_QUEUE))
+
     def complete_rows(self, feed: Feed) -> DayStore:
         return batch_store(self.spark, self.path("complete_rows"), feed)
 
