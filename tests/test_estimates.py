@@ -186,6 +186,29 @@ def test_articles_on_one_subject_share_a_topic(spark):
     assert max(Counter(row.topic for row in rows).values()) <= len(rows) / 2
 
 
+@pytest.mark.parametrize("sizes", [[300] * 4, [200] * 6, [900, 100, 100, 100]])
+def test_few_or_dominant_subjects_keep_their_words_and_no_topic_holds_half(spark, sizes):
+    posts = [
+        (f"{s}/{n}", f"s{s}a s{s}b", f"s{s}c s{s}d every article")
+        for s, size in enumerate(sizes)
+        for n in range(size)
+    ]
+    rows = models.discover_topics(frame(spark, posts, POSTS)).collect()
+    topics = Counter(row.topic for row in rows)
+    assert max(topics.values()) <= len(rows) / 2 and set(topics) <= set(range(8))
+    assert len({(row.url[0], row.topic) for row in rows}) == len(topics)
+
+
+def test_a_word_that_only_one_known_post_has_still_counts(spark):
+    posts = [("/?board=import", "", "rare", 9), ("/?board=domestic", "", "scarce", 1)]
+    known = frame(spark, posts, f"{POSTS}, n_comments long")
+    assert all(
+        row.board == row.predicted_board for row in models.classify_boards(known, known).collect()
+    )
+    few, many = models.predict_comments(known, known).orderBy("n_comments").collect()
+    assert few.predicted_comments < many.predicted_comments
+
+
 @pytest.mark.parametrize("texts", [[], ["?"], ["a", "a", "a", "!"], ["same"] * 20])
 def test_topics_of_a_corpus_with_next_to_no_words(spark, texts):
     posts = frame(spark, [(str(n), text, "") for n, text in enumerate(texts)], POSTS)

@@ -1,14 +1,14 @@
 """Models that learn from the words of posts.
 
 Each takes posts with a `url`, a `title` and a `content`, as `post_texts` gives them. The URL only
-names a post and is never a feature.
+names a post and is never a feature. Every word counts, however rare or common, and no vocabulary
+is gathered in one place: weights by word are a table, and vectors hold hashed words.
 """
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+import math
+
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.feature import IDF, HashingTF, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,12 +17,12 @@ from threadmill.functions.text import words
 from threadmill.functions.urls import board
 from threadmill.operators.comments import post_texts
 from threadmill.operators.selection import top_per_group
-from threadmill.runtime import concurrently, materialize_measured
+from threadmill.operators.skew import salted_lookup
+from threadmill.runtime import concurrently, keeps_only_result, materialize, materialize_measured
 
 _CLUSTERING_ATTEMPTS = 4
-_MIN_POSTS_PER_WORD = 3
-# No text yields this word. Every post is given it, so that a vocabulary is never empty.
-_ALWAYS = "*"
+_REGRESSION_FEATURES = 1 << 18
+_TOPIC_FEATURES = 1 << 16
 
 
 def unstored_posts(batches: DataFrame, stored: DataFrame) -> DataFrame:
@@ -35,86 +35,132 @@ def _with_tokens(posts: DataFrame) -> DataFrame:
     """Add a post's distinct words. Title words count once more, as tokens of their own."""
     title = words("title")
     marked = F.transform(title, lambda word: F.concat(F.lit("title:"), word))
-    tokens = F.concat(title, marked, words("content"), F.array(F.lit(_ALWAYS)))
-    return posts.withColumn("tokens", F.array_distinct(tokens))
+    return posts.withColumn("tokens", F.array_distinct(F.concat(title, marked, words("content"))))
 
 
-def _fit(examples: DataFrame, learner: Estimator) -> tuple[PipelineModel | None, float | None]:
-    """A model of the `label` of posts, or None if there is nothing to learn, and the mean label."""
-    training, measured = materialize_measured(
-        _with_tokens(examples).select("tokens", "label"),
-        mean="avg(label)",
-        learnable=f"count(*) >= {_MIN_POSTS_PER_WORD} AND min(label) < max(label)",
-    )
-    counter = CountVectorizer(inputCol="tokens", outputCol="features", minDF=_MIN_POSTS_PER_WORD)
-    model = Pipeline(stages=[counter, learner]).fit(training) if measured["learnable"] else None
-    return model, measured["mean"]
+def _hashed(rows: DataFrame, column: str, n_features: int) -> DataFrame:
+    return HashingTF(inputCol="tokens", outputCol=column, numFeatures=n_features).transform(rows)
 
 
 def _on_car_boards(posts: DataFrame) -> DataFrame:
-    return posts.withColumn("board", board("url")).where("board IN ('domestic', 'import')")
+    boarded = posts.withColumn("board", board("url")).where("board IN ('domestic', 'import')")
+    return _with_tokens(boarded).select("url", "board", "tokens")
+
+
+def _word_evidence(examples: DataFrame) -> DataFrame:
+    """Each `token` with the logarithm of how much likelier it is in a post on import cars.
+
+    That `evidence` is a decimal, so that its sum does not depend on the order of the words.
+    """
+    counts, total = materialize_measured(
+        examples.select("board", F.explode("tokens").alias("token"))
+        .groupBy("token")
+        .agg(*(F.expr(f"count_if(board = '{b}') + 1 AS n_{b}") for b in ("import", "domestic"))),
+        ratio="coalesce(sum(n_import) / sum(n_domestic), 1)",
+    )
+    evidence = F.log(F.col("n_import") / F.col("n_domestic") / total["ratio"])
+    return counts.select("token", evidence.cast("decimal(12, 9)").alias("evidence"))
 
 
+@keeps_only_result
 def classify_boards(known: DataFrame, new: DataFrame) -> DataFrame:
-    """Learn by naive Bayes which `known` posts are on import cars, and label the `new` ones."""
-    examples = _on_car_boards(known).withColumn("label", F.expr("double(board = 'import')"))
-    model, share = _fit(examples, NaiveBayes())
-    posts = _with_tokens(_on_car_boards(new))
-    if model:
-        scored = model.transform(posts).withColumn("p_import", vector_to_array("probability")[1])
-    else:
-        scored = posts.withColumn("p_import", F.lit(0.5 if share is None else share))
-    return scored.selectExpr(
-        "url", "board", "IF(p_import >= 0.5, 'import', 'domestic') AS predicted_board", "p_import"
+    """Learn by naive Bayes which `known` posts are on import cars, and label the `new` ones.
+
+    If the known posts are all on one board, so is every prediction. With none, the odds are even.
+    """
+    examples, measured = materialize_measured(
+        _on_car_boards(known), share="coalesce(avg(double(board = 'import')), 0.5)"
+    )
+    share = measured["share"]
+    prior = math.log(share / (1 - share)) if 0 < share < 1 else math.copysign(math.inf, share - 0.5)
+    token = F.explode_outer("tokens").alias("token")
+    used = materialize(_on_car_boards(new).select("url", "board", token))
+    log_odds = F.coalesce(F.sum("evidence").cast("double"), F.lit(0)) + prior
+    return (
+        salted_lookup(used, _word_evidence(examples), ["token"], "left")
+        .groupBy("url", "board")
+        .agg((1 / (1 + F.exp(-log_odds))).alias("p_import"))
+        .withColumn("predicted_board", F.expr("IF(p_import >= 0.5, 'import', 'domestic')"))
+        .select("url", "board", "predicted_board", "p_import")
     )
 
 
-def predict_comments(known: DataFrame, new: DataFrame, penalty: float = 3.0) -> DataFrame:
+@keeps_only_result
+def predict_comments(known: DataFrame, new: DataFrame, penalty: float = 100.0) -> DataFrame:
     """Learn the `n_comments` of `known` posts, and add `predicted_comments` to the `new` ones.
 
     The model is a ridge regression on the logarithm of the count, so that one pinned thread does
-    not outweigh all others.
+    not outweigh all others. If the known counts do not differ, that count is every prediction.
+
+    Args:
+        penalty: In how many posts a word must occur to get half of its apparent effect.
     """
-    ridge = LinearRegression(regParam=penalty, solver="l-bfgs", tol=1e-4)
-    model, mean = _fit(known.withColumn("label", F.log1p("n_comments")), ridge)
-    if model:
-        scored = model.transform(_with_tokens(new))
+    examples, measured = materialize_measured(
+        _with_tokens(known).select("tokens", F.log1p("n_comments").alias("label")),
+        n="count(*)",
+        least="coalesce(min(label), 0)",
+        most="coalesce(max(label), 0)",
+    )
+    if measured["least"] < measured["most"]:
+        ridge = LinearRegression(
+            regParam=penalty / measured["n"], standardization=False, solver="l-bfgs", tol=1e-4
+        )
+        model = ridge.fit(_hashed(examples, "features", _REGRESSION_FEATURES))
+        scored = model.transform(_hashed(_with_tokens(new), "features", _REGRESSION_FEATURES))
     else:
-        scored = new.withColumn("prediction", F.lit(mean or 0.0))
+        scored = new.withColumn("prediction", F.lit(measured["most"]))
     finite_count = F.expr("expm1(least(greatest(prediction, 0), 700))")
     return scored.select(*new.columns, finite_count.alias("predicted_comments"))
 
 
+def _k_means(vectors: DataFrame, n_topics: int) -> KMeansModel:
+    """An unlucky start merges subjects, so the tightest result of several starts is kept."""
+    k_means = KMeans(k=n_topics, distanceMeasure="cosine", initMode="random", predictionCol="topic")
+    attempts = concurrently(
+        vectors.sparkSession,
+        lambda seed: k_means.fit(vectors, {k_means.seed: seed}),
+        range(_CLUSTERING_ATTEMPTS),
+    )
+    return min(attempts, key=lambda model: model.summary.trainingCost)
+
+
+def _in_thirds(assigned: DataFrame, topic: int, spare_topics: tuple[int, int]) -> DataFrame:
+    """Move a third of `topic` to each spare one, by a MinHash, which similar articles share."""
+    min_hash = "coalesce(array_min(transform(tokens, token -> hash(token))), 0)"
+    ranked = assigned.withColumn("rank", F.expr(f"{min_hash} + hash(url) / pow(2, 32)"))
+    low, high = ranked.where(F.col("topic") == topic).approxQuantile("rank", [1 / 3, 2 / 3], 1e-3)
+    third = F.when((F.col("topic") != topic) | (F.col("rank") <= low), F.col("topic"))
+    return ranked.withColumn(
+        "topic", third.when(F.col("rank") <= high, spare_topics[0]).otherwise(spare_topics[1])
+    )
+
+
 def _cluster(articles: DataFrame, n_articles: int, n_topics: int) -> DataFrame:
     """Add a `topic` by k-means on the cosine distance of IDF-weighted words.
 
-    A word in more articles than a topic's fair share tells little about any topic and is ignored.
-    A small constant feature gives a direction even to an article with no other word left.
-    An unlucky start merges subjects, so the tightest result of several starts is kept.
+    A small constant feature gives a direction even to an article without a telling word. Should
+    one subject hold over half of the articles, it is given three of the topics.
     """
-    most_posts = max(_MIN_POSTS_PER_WORD, n_articles // n_topics)
-    vocabulary = CountVectorizer(
-        inputCol="tokens", outputCol="counts", minDF=_MIN_POSTS_PER_WORD, maxDF=most_posts
-    ).fit(articles)
-    if not vocabulary.vocabulary:
+    if not n_articles:
         return articles.withColumn("topic", F.lit(0))
-    counted = vocabulary.transform(articles).withColumn("constant", F.lit(0.01))
-    stages = [
-        IDF(inputCol="counts", outputCol="weights"),
-        VectorAssembler(inputCols=["weights", "constant"], outputCol="features"),
-    ]
-    vectors = Pipeline(stages=stages).fit(counted).transform(counted)
-    k_means = KMeans(k=n_topics, distanceMeasure="cosine", initMode="random", predictionCol="topic")
-    attempts = concurrently(
-        articles.sparkSession,
-        lambda seed: k_means.fit(vectors, {k_means.seed: seed}),
-        range(_CLUSTERING_ATTEMPTS),
+    counted = _hashed(articles, "counts", _TOPIC_FEATURES).withColumn("constant", F.lit(0.01))
+    weighted = IDF(inputCol="counts", outputCol="weights").fit(counted).transform(counted)
+    vectors = VectorAssembler(inputCols=["weights", "constant"], outputCol="features").transform(
+        weighted
     )
-    return min(attempts, key=lambda model: model.summary.trainingCost).transform(vectors)
+    model = _k_means(vectors, n_topics)
+    if 2 * max(model.summary.clusterSizes) <= n_articles:
+        return model.transform(vectors)
+    model = _k_means(vectors, n_topics - 2)
+    sizes, spare_topics = model.summary.clusterSizes, (n_topics - 2, n_topics - 1)
+    return _in_thirds(model.transform(vectors), sizes.index(max(sizes)), spare_topics)
 
 
+@keeps_only_result
 def discover_topics(posts: DataFrame, n_topics: int = 8, n_terms: int = 5) -> DataFrame:
     """Assign each post a `topic`, with the `top_terms` that are most typical of that topic."""
+    if n_topics < 4:
+        raise ValueError("There must be at least four topics.")
     tokens = F.array_union(words("title"), words("content")).alias("tokens")
     articles, measured = materialize_measured(posts.select("url", tokens), n="count(*)")
     assigned = _cluster(articles, measured["n"], n_topics)
