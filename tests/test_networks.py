@@ -102,6 +102,15 @@ def test_weakly_joined_cliques_are_found_however_the_edges_are_laid_out(spark):
     assert bag(find_communities(frame(spark, edges[::-1], schema).repartition(3))) == bag(found)
 
 
+def test_communities_go_on_merging_for_as_many_levels_as_it_takes(spark):
+    # Each level only pairs neighbours on this path, whose best communities hold dozens of nodes.
+    weights = {(n - 1, n): 100 - (n & -n).bit_length() for n in range(1, 2048)}
+    edges = frame(spark, [(*edge, w) for edge, w in weights.items()], "a long, b long, weight long")
+    found = dict(find_communities(edges).collect())
+    assert min(map(len, groups(found.items()))) > 2**3
+    assert modularity(weights, found) > 0.95
+
+
 def test_reply_communities_cover_all_authors_with_high_modularity(spark, data_dir, sample_dir):
     weights = replies_in(data_dir)
     rows = commenter_communities(spark, data_dir).collect()

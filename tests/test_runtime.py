@@ -6,6 +6,7 @@ from unittest.mock import Mock
 import pytest
 
 from threadmill.filesystem import Location
+from threadmill.plans.catalog import all_plans
 from threadmill.runtime import concurrently, fresh_folder, materialize, scratch_scope, shared_folder
 from threadmill.sources.jdbc import Database
 
@@ -27,9 +28,8 @@ def test_a_configured_shared_folder_is_used_as_it_is():
 
 def test_a_single_process_may_fall_back_to_a_temporary_folder():
     spark = session("local[8]")
-    shared_folder(spark)
-    (folder,) = spark.sparkContext.setCheckpointDir.call_args.args
-    assert Path(folder).is_dir()
+    assert Path(shared_folder(spark).removeprefix("file:")).is_dir()
+    spark.sparkContext.setCheckpointDir.assert_not_called()
 
 
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
@@ -53,6 +53,14 @@ def test_scratch_space_lies_in_the_shared_folder_and_only_it_is_removed(spark, t
     assert tmp_path.exists()
 
 
+@pytest.mark.parametrize("name", ["follow_up_chains", "news_story_clusters"])
+def test_a_loop_leaves_only_its_result(spark, odd_dir, name):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    assert all_plans()[name](spark, odd_dir).count()
+    assert len(set(shared.iterdir()) - before) == 1
+
+
 def test_concurrent_jobs_keep_their_order_and_their_errors(spark):
     assert concurrently(spark, lambda n: spark.range(n).count(), [3, 1, 2]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):

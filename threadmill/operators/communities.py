@@ -3,74 +3,91 @@
 Blondel, Guillaume, Lambiotte and Lefebvre, "Fast unfolding of communities in large networks", 2008.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.operators.skew import lookup
-from threadmill.runtime import materialize, materialize_measured
+from threadmill.operators.graphs import relabel_ends
+from threadmill.operators.skew import salted_lookup
+from threadmill.runtime import keeps_only_result, materialize_measured
 
 
 def _sweep(members: DataFrame, ties: DataFrame, total_weight: int, to_larger: bool) -> DataFrame:
     """Move every node at once to the neighbouring community that adds most modularity.
 
     A sweep allows only moves to larger communities, or only to smaller ones, so that no two
-    neighbours swap places.
+    neighbours swap places. A node's `merit` is its part of the modularity before the moves, times
+    the square of the total weight. That is a whole number, whose sums never depend on their order.
     """
+    members = members.select("node", "degree", "community")
     volumes = members.groupBy("community").agg(F.sum("degree").alias("volume"))
-    placed = lookup(members, volumes, ["community"], "left")
-    neighbours = placed.selectExpr("node AS neighbour", "community AS option", "volume AS size")
+    placed = salted_lookup(members, volumes, ["community"], "left")
+    neighbours = placed.selectExpr("node AS b", "community AS option", "volume AS size")
+    outgoing = ties.withColumnRenamed("a", "node")
     options = (
-        lookup(ties, neighbours, ["neighbour"], "left")
+        salted_lookup(outgoing, neighbours, ["b"], "left")
         .groupBy("node", "option", "size")
-        .agg(F.expr("sum(IF(node = neighbour, 0, weight))").alias("pull"))
+        .agg(F.expr("sum(IF(node = b, 0, weight))").alias("pull"))
     )
     others_volume = "size - IF(option = community, degree, 0)"
     gain = f"pull - degree * (({others_volume}) / {total_weight})"
+    merit = f"pull::decimal(18) * {total_weight} - degree::decimal(18) * size::decimal(18)"
     return (
-        lookup(options, placed, ["node"], "left")
+        salted_lookup(options, placed, ["node"], "left", like=outgoing)
         .where(f"(size, option) {'>=' if to_larger else '<='} (volume, community)")
         .groupBy("node", "degree")
-        .agg(F.expr(f"max(struct({gain}, option = community, option)).option").alias("community"))
+        .agg(
+            F.expr(f"max(struct({gain}, option = community, option)).option AS community"),
+            F.expr(f"sum(IF(option = community, {merit}, 0)) AS merit"),
+        )
     )
 
 
-def _between_communities(ties: DataFrame, members: DataFrame) -> DataFrame:
-    """The ties with both ends replaced by their communities."""
-    for end in ("node", "neighbour"):
-        communities = members.selectExpr(f"node AS {end}", "community")
-        joined = lookup(ties, communities, [end], "left")
-        ties = joined.drop(end).withColumnRenamed("community", end)
-    return ties
+def _improved(ties: DataFrame, total_weight: int, tolerance: float) -> DataFrame | None:
+    """Each `node` with its best `community`, or None if no sweep beats leaving all nodes alone."""
+    degrees = ties.groupBy(F.col("a").alias("node")).agg(F.sum("weight").alias("degree"))
+    members = degrees.withColumn("community", F.col("node"))
+    best, records = None, []
+    for sweep in count():
+        moved, measured = materialize_measured(
+            _sweep(members, ties, total_weight, sweep % 2 == 0), merit="coalesce(sum(merit), 0)"
+        )
+        if records and measured["merit"] > records[-1]:
+            best = members.select("node", "community")
+        records.append(max([int(measured["merit"]), *records[-1:]]))
+        if sweep >= 2 and records[-1] - records[-3] <= tolerance * total_weight**2:
+            return best
+        members = moved
 
 
-def find_communities(edges: DataFrame, levels: int = 3, sweeps: int = 3) -> DataFrame:
+@keeps_only_result
+def find_communities(edges: DataFrame, tolerance: float = 1e-3) -> DataFrame:
     """Each `node` of the undirected edges `(a, b, weight)`, with a node that names its `community`.
 
-    Weights are whole numbers. A node only ever joins a neighbour, so no community spans
+    The communities of one level are the nodes of the next, until a level raises the modularity no
+    further. Weights are whole numbers. A node only ever joins a neighbour, so no community spans
     unconnected parts, and ties are broken by name, so the same edges give the same result.
 
     Args:
-        levels: How often communities are formed; those of one level are the nodes of the next.
-        sweeps: How often per level the nodes may move.
+        tolerance: A level ends once two sweeps in a row add no more modularity than this.
     """
     # The weightless tie of each node to itself makes staying one of its options.
     ties = edges.selectExpr(
-        "stack(4, a, b, weight, b, a, weight, a, a, weight * 0, b, b, weight * 0)"
-        " AS (node, neighbour, weight)"
+        "stack(4, a, b, weight, b, a, weight, a, a, weight * 0, b, b, weight * 0) AS (a, b, weight)"
     )
     memberships = []
-    for _ in range(levels):
-        merged = ties.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight"))
-        ties, measured = materialize_measured(merged, total="coalesce(sum(weight), 1)")
-        degrees = ties.groupBy("node").agg(F.sum("weight").alias("degree"))
-        members = degrees.withColumn("community", F.col("node"))
-        for sweep in range(sweeps):
-            members = materialize(_sweep(members, ties, measured["total"], sweep % 2 == 0))
-        memberships.append(members.select("node", "community"))
-        ties = _between_communities(ties, members)
+    while True:
+        merged = ties.groupBy("a", "b").agg(F.sum("weight").alias("weight"))
+        ties, measured = materialize_measured(merged, total="greatest(sum(weight), 1)")
+        members = _improved(ties, measured["total"], tolerance)
+        if members is None:
+            break
+        memberships.append(members)
+        ties = relabel_ends(ties, members).selectExpr("of_a AS a", "of_b AS b", "weight")
 
-    result = memberships.pop()
+    result = ties.where("a = b").selectExpr("a AS node", "b AS community")
     for finer in reversed(memberships):
-        joined = lookup(finer, result.toDF("community", "coarser"), ["community"], "left")
+        joined = salted_lookup(finer, result.toDF("community", "coarser"), ["community"], "left")
         result = joined.selectExpr("node", "coarser AS community")
     return result

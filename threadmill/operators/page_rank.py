@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.operators.skew import salted_lookup
-from threadmill.runtime import materialize_measured
+from threadmill.runtime import keeps_only_result, materialize_measured
 
 LINKS_PER_TASK = 100_000
 
@@ -47,9 +47,8 @@ def _run_pass(ranks: DataFrame, links: DataFrame, has_hubs: bool) -> DataFrame:
     for step in range(1, _STEPS_PER_PASS + 1):
         if has_hubs:
             ranks = ranks.withColumn("part", F.expr("explode(sequence(0, n_parts - 1))"))
-        senders = ranks.drop("n_parts").hint("shuffle_hash")
         ranks = (
-            links.join(senders, ["node", "part"] if has_hubs else "node")
+            links.join(ranks.drop("n_parts"), ["node", "part"] if has_hubs else "node")
             .groupBy(F.expr("target AS node"))
             .agg(
                 F.expr("max(n_parts) AS n_parts"),
@@ -73,6 +72,7 @@ def _weighted_gains(weights: np.ndarray) -> str:
     return " + ".join(f"{weight:.17e} * gain_{step}" for step, weight in enumerate(weights, 1))
 
 
+@keeps_only_result
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
     """Each `node` of the edges `(source, target, weight)` with its `score`. Scores sum to 1.
 

@@ -10,7 +10,7 @@ from threadmill.operators.graphs import connected_components, trace_roots
 from threadmill.operators.page_rank import page_rank
 from threadmill.operators.skew import salted_lookup
 from threadmill.reports.discussions import quotations
-from threadmill.runtime import materialize
+from threadmill.runtime import keeps_only_result, materialize
 
 _ADDRESSEE = r"\A@([^ ]+) "
 
@@ -21,6 +21,7 @@ def _named_by_smallest(members: DataFrame, group: str) -> DataFrame:
     return salted_lookup(members, groups, [group], "left").drop(group)
 
 
+@keeps_only_result
 def story_clusters(articles: DataFrame) -> DataFrame:
     """Group the articles that are connected by equal titles or bodies, through any number of steps.
 
@@ -45,6 +46,7 @@ def story_clusters(articles: DataFrame) -> DataFrame:
     return _named_by_smallest(materialize(members), "story").toDF("url", "story_url", "story_size")
 
 
+@keeps_only_result
 def follow_up_chains(posts: DataFrame) -> DataFrame:
     """Each post of one feed with the post it follows, the post that began the series, and how far.
 
@@ -94,6 +96,7 @@ def _reply_counts(edges: DataFrame) -> DataFrame:
     return ends.groupBy("node").agg(F.sum("sent").alias("n_sent"), F.sum("got").alias("n_received"))
 
 
+@keeps_only_result
 def reply_rank(stored: DataFrame, damping: float = 0.85) -> DataFrame:
     """Each author who wrote or received a reply, with a PageRank `score` of their influence."""
     edges = materialize(replies(stored))
@@ -101,6 +104,7 @@ def reply_rank(stored: DataFrame, damping: float = 0.85) -> DataFrame:
     return ranked.withColumnRenamed("node", "c_author")
 
 
+@keeps_only_result
 def reply_communities(stored: DataFrame) -> DataFrame:
     """The circles of authors who mostly answer one another, each named by its smallest member."""
     edges = materialize(replies(stored))
