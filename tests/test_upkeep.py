@@ -1,6 +1,7 @@
 """Derived tables: what they write besides their result, and that repeating a step is harmless."""
 
 import json
+import math
 from collections import defaultdict
 from pathlib import Path
 
@@ -70,5 +71,8 @@ def test_the_parts_of_a_thread_together_hold_all_its_comments(spark, odd_dir):
     whole = {row[:6]: bag(row[6]) for row in expected(odd_dir, "nested_thread_export")}
 
     assert {thread: bag(comments) for thread, comments in threads.items()} == whole
-    assert all(1 <= part.part <= part.n_parts for part in parts)
-    assert max(len(part.comments) for part in parts) < max(part.n_comments for part in parts) / 2
+    assert bag((*part[:2], part.part, part.n_parts, len(part.comments)) for part in parts) == bag(
+        (feed, url, first // 5 + 1, math.ceil(size / 5), min(5, size - first))
+        for feed, url, *_, size in whole
+        for first in range(0, size, 5)
+    )

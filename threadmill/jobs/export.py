@@ -1,14 +1,15 @@
 """Export threads as nested JSON, one record per line."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threadmill.operators.comments import distinct_comments
 from threadmill.operators.incremental import drop_incomplete
-from threadmill.operators.skew import salted_lookup
 from threadmill.schemas import COMMENT_COLUMNS
 
 _THREAD = ["feed", "url"]
+_BUCKET = [*_THREAD, "bucket"]
+_BUCKETS_PER_THREAD = 1 << 14
 _RECORD = (
     "url string, title string, datetime string, content string, n_comments bigint, "
     "part int, n_parts int, "
@@ -42,20 +43,29 @@ def whole_threads(stored: DataFrame) -> DataFrame:
 def paged_threads(stored: DataFrame, part_size: int) -> DataFrame:
     """`whole_threads`, with a thread of over `part_size` comments dealt into `n_parts` records.
 
-    A comment's `part` follows from its hash, so no task ever holds or orders a whole thread.
+    The parts count from 1, and all but the last hold exactly `part_size` comments. A comment's
+    place is its rank in its hash bucket plus the sizes of the buckets before, so no task ever
+    holds or orders a whole thread.
     """
+    if part_size < 1:
+        raise ValueError("A part must hold at least one comment.")
     rows = drop_incomplete(stored)
-    comments = distinct_comments(rows)
-    sizes = comments.groupBy(*_THREAD).agg(
-        F.count("*").alias("n_comments"),
-        F.ceil(F.count("*") / part_size).cast("int").alias("n_parts"),
-    )
+    bucket = F.pmod(F.hash(*COMMENT_COLUMNS), F.lit(_BUCKETS_PER_THREAD))
+    comments = distinct_comments(rows).withColumn("bucket", bucket)
+    buckets = comments.groupBy(*_BUCKET).count()
+    n_before = F.sum("count").over(Window.partitionBy(*_THREAD).orderBy("bucket")) - F.col("count")
+    rank = F.row_number().over(Window.partitionBy(*_BUCKET).orderBy(*COMMENT_COLUMNS))
     parts = (
-        salted_lookup(comments, sizes, _THREAD)
-        .withColumn("part", F.pmod(F.hash(*COMMENT_COLUMNS), "n_parts") + 1)
+        comments.withColumn("rank", rank)
+        .join(buckets.select(*_BUCKET, n_before.alias("n_before")), _BUCKET)
+        .withColumn("part", F.expr(f"int((n_before + rank - 1) DIV {part_size}) + 1"))
         .groupBy(*_THREAD, "part")
         .agg(F.expr(_ORDERED_COMMENTS))
     )
+    sizes = buckets.groupBy(*_THREAD).agg(
+        F.sum("count").alias("n_comments"),
+        F.ceil(F.sum("count") / part_size).cast("int").alias("n_parts"),
+    )
     every_part = F.expr("explode(sequence(1, n_parts)) AS part")
     heads = _posts(rows).join(sizes, _THREAD).select("*", every_part)
     return heads.join(parts, [*_THREAD, "part"]).select(*heads.columns, "comments")
