@@ -1,5 +1,7 @@
 """The text rules, and recovery from sloppy markup. The broken pages are made up for the tests."""
 
+import time
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -38,6 +40,9 @@ def texts(path, html):
         ("a</body></html><body>b", "ab"),
         ("<table><td>a<td>b<tr><td>c</table>d", "a\nb\nc\nd"),
         ("<img src=x>", ""),
+        ('a<svg style="display:none"/>b', "ab"),
+        ("a<svg><title>icon</title><desc>no</desc><path hidden /><text>b</text></svg>c", "abc"),
+        ("a<span hidden/>no</span><desc>b</desc>", "ab"),
     ],
 )
 def test_text_is_what_a_reader_sees(markup, shown):
@@ -107,6 +112,12 @@ def test_news_links_are_direct_children_inside_the_section():
     assert read(NEWS.links, page) == [{"href": "/1"}]
 
 
+def test_stray_end_tags_behind_a_block_take_linear_time():
+    started = time.process_time()
+    assert read(Text(".//div"), f"<b><div>{'<i>' * 30_000}{'</b>' * 30_000}x") == "x"
+    assert time.process_time() - started < 5
+
+
 def test_extreme_pages_are_read_whole():
     assert read(Text(".//p"), "<p>" + "<b>x</i>" * 100_000) == "x" * 100_000
     assert read(Text(".//p"), f"<p>&#{'9' * 5000};").startswith("\ufffd")

@@ -1,7 +1,8 @@
 """Turn one captured page into an `ElementTree`, recovering from sloppy markup as browsers do.
 
 Covered: omitted and stray end tags, implied table parts, upper-case names, unquoted attributes,
-markup inside scripts, and pages cut off anywhere. Misplaced elements are not moved elsewhere.
+markup inside scripts, inline drawings, and pages cut off anywhere. Misplaced elements are not moved
+elsewhere, and misnested formatting is not reopened.
 
 Tags are found by one pattern rather than by `html.parser`, whose recovery differs between Python
 releases. Page text feeds the fingerprint, so it must not change with an upgrade.
@@ -23,6 +24,8 @@ def _tags(names: str) -> frozenset[str]:
 _VOID = _tags("area base br col embed hr img input link meta param source track wbr")
 _UNRENDERED = ("script", "style", "iframe", "noscript")
 _PLAIN_TEXT = ("title", "textarea")
+_FOREIGN = _tags("svg math")
+_FOREIGN_UNRENDERED = _tags("title desc metadata")
 _FRAME = _tags("html head body")
 _HEADINGS = _tags("h1 h2 h3 h4 h5 h6")
 _SECTIONS = _tags("thead tbody tfoot")
@@ -69,13 +72,15 @@ class Tag(NamedTuple):
     """A start tag, or an end tag if `attributes` is None.
 
     `ends` names the open elements that it may close, and is None if it always needs care. `text`
-    is the whole content of an element that has no children.
+    is the whole content of an element that has no children. `if_foreign` holds the `attributes` and
+    `text` that it has inside a drawing or a formula, where those differ.
     """
 
     name: str = ""
     attributes: dict[str, str] | None = None
     ends: Set[str] | None = None
     text: str | None = None
+    if_foreign: tuple[dict[str, str], str | None] | None = None
 
 
 def _read_tag(source: str) -> Tag:
@@ -93,8 +98,13 @@ def _read_tag(source: str) -> Tag:
         ends = _SIBLING_ITEMS.get(name, _HEADINGS if name in _HEADINGS else set()) | {"p"}
     else:
         ends = None if name in _TABLE_PARTS | _FRAME else {name} & {"a"}
-    is_leaf = name in _VOID or name in _PLAIN_TEXT
-    return Tag(name, attributes, ends, _decode_text(parts[4]) if is_leaf else None)
+    text = _decode_text(parts[4]) if name in _VOID or name in _PLAIN_TEXT else None
+    if_foreign = (
+        attributes | {"hidden": ""} if name in _FOREIGN_UNRENDERED else attributes,
+        "" if parts[3].endswith("/") else text,
+    )
+    differs = if_foreign != (attributes, text)
+    return Tag(name, attributes, ends, text, if_foreign if differs else None)
 
 
 class TagCache(dict):
@@ -115,32 +125,36 @@ class _OpenElements:
     def __init__(self) -> None:
         self.builder = TreeBuilder()
         self.names: list[str] = []
-        # Each open name with its outermost depth, to spare deep pages a search per tag.
+        # Each open name with its innermost depth, to spare deep pages a search per tag.
         self.is_open: dict[str, int] = {}
+        self._outer_depths: list[int | None] = []
         self.push("#document", {})
 
     def push(self, name: str, attributes: dict[str, str]) -> None:
         self.builder.start(name, attributes)
-        self.is_open.setdefault(name, len(self.names))
+        self._outer_depths.append(self.is_open.get(name))
+        self.is_open[name] = len(self.names)
         self.names.append(name)
 
     def pop(self) -> Element:
-        name = self.names.pop()
-        if self.is_open[name] == len(self.names):
+        name, outer_depth = self.names.pop(), self._outer_depths.pop()
+        if outer_depth is None:
             del self.is_open[name]
+        else:
+            self.is_open[name] = outer_depth
         return self.builder.end(name)
 
+    def _innermost(self, names: Set[str]) -> int:
+        return max(map(self.is_open.get, self.is_open.keys() & names), default=0)
+
     def _close(self, targets: Set[str], barriers: Set[str]) -> bool:
         """Close the innermost of `targets`, unless one of `barriers` was opened inside it."""
-        if not self.is_open.keys().isdisjoint(targets):
-            for count, name in enumerate(reversed(self.names), 1):
-                if name in targets:
-                    for _ in range(count):
-                        self.pop()
-                    return True
-                if name in barriers:
-                    break
-        return False
+        depth = self._innermost(targets)
+        if not depth or (depth < len(self.names) - 1 and self._innermost(barriers) > depth):
+            return False
+        while len(self.names) > depth:
+            self.pop()
+        return True
 
     def before_start(self, name: str) -> bool:
         """Close and open what a start tag implies. False if the tag is to be ignored."""
@@ -194,7 +208,9 @@ def parse(html: str, tags: TagCache) -> Element:
     pieces = iter(_MARKUP.split(html.replace("\0", "")))
     add_text(_decode_text(next(pieces)))
     for source, following_text in zip(pieces, pieces, strict=True):
-        name, attributes, ends, text = tags[source]
+        name, attributes, ends, text, if_foreign = tags[source]
+        if if_foreign and (name in _FOREIGN or not open_names.isdisjoint(_FOREIGN)):
+            attributes, text = if_foreign
         if attributes is None:
             if name == names[-1]:
                 page.pop()
