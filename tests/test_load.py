@@ -13,14 +13,14 @@ from tests.support import DAY_1, DAY_2, DAY_3, bag, batch_frame, batch_row, fram
 from threadmill import schemas
 from threadmill.feeds import FORUM, NEWS
 from threadmill.jobs.load import LoadOptions, backfill, incremental_load, load_days, rows_to_append
-from threadmill.jobs.maintenance import compact, refingerprint
+from threadmill.jobs.maintenance import compact, copy_stored, refingerprint
 from threadmill.operators.incremental import COMMENT_IDENTITY
 from threadmill.sources import jdbc
 from threadmill.sources.daily import DatedTable, MissingDayError
 from threadmill.sources.inputs import Inputs
 from threadmill.sources.jdbc import Database, JdbcWarehouse
 from threadmill.sources.manifest import ConcurrentWriteError
-from threadmill.sources.warehouse import MissingTableError
+from threadmill.sources.warehouse import MissingTableError, ParquetWarehouse
 
 CREATE = LoadOptions(create=True)
 
@@ -138,6 +138,65 @@ def test_an_unreadable_table_is_not_taken_for_an_empty_one(spark, batches, works
         load_days(batches(batch_row()), in_parquet, [DAY_1], CREATE)
 
 
+def test_a_table_is_not_created_over_other_data(spark, odd_dir, batches, tmp_path):
+    Inputs(spark, odd_dir).warehouse(FORUM).write.parquet(str(tmp_path / "plain"))
+    with pytest.raises(FileExistsError, match="adopt"):
+        backfill(batches(batch_row()), ParquetWarehouse(spark, f"{tmp_path}/plain"), options=CREATE)
+
+
+def test_a_load_without_new_rows_adds_no_folder(batches, workspace, in_parquet):
+    for _ in range(3):
+        load_days(batches(batch_row()), in_parquet, [DAY_1], CREATE)
+    assert len(list(Path(workspace.root).rglob("write=*"))) == 1
+
+
+def test_a_load_opens_no_file_of_another_day(spark, tmp_path, in_parquet):
+    path = str(tmp_path / "by_day")
+    batch_frame(spark, batch_row(), batch_row("x", DAY_3)).write.parquet(
+        path, partitionBy="batch_date"
+    )
+    for file in tmp_path.glob(f"by_day/batch_date={DAY_3}/*.parquet"):
+        # The damage is made up for the test: opening the other day would now fail.
+        file.write_bytes(b"not a Parquet file")
+    rows = spark.read.schema(schemas.DATED_BATCHES).parquet(path)
+    assert incremental_load(FORUM, DAY_1, DatedTable(rows), in_parquet, CREATE).n_new == 1
+    assert backfill(DatedTable(rows), in_parquet, DAY_1, DAY_2).missing_days == [DAY_2]
+
+
+@pytest.mark.parametrize("job", ["first fill", "load"])
+def test_a_stop_between_slices_and_a_rerun_give_the_exact_table(
+    spark, odd_dir, in_database, in_parquet, monkeypatch, job
+):
+    inputs, execute, sizes = Inputs(spark, odd_dir), jdbc._execute, []
+
+    def run(target):
+        if job == "load":
+            return backfill(DatedTable(inputs.batches(NEWS)), target, options=CREATE).n_new
+        return copy_stored(inputs.warehouse(NEWS), target)
+
+    def stop_after_two_slices(spark, database, statement, n_rows=0):
+        if n_rows and not statement.endswith(("= 0", "= 1")):
+            raise ConnectionError("stopped")
+        sizes.append(n_rows)
+        return execute(spark, database, statement, n_rows)
+
+    n_rows = run(in_parquet)
+    with monkeypatch.context() as stopping, pytest.raises(ConnectionError):
+        stopping.setattr(jdbc, "_execute", stop_after_two_slices)
+        run(in_database)
+    assert 0 < max(sizes) < sum(sizes) == in_database.read().count() < n_rows
+    assert run(in_database) == n_rows - sum(sizes)
+    assert bag(in_database.read()) == bag(in_parquet.read())
+
+
+def test_fingerprints_are_indexed_where_the_database_can(spark, monkeypatch):
+    statements = []
+    monkeypatch.setattr(jdbc, "_write", lambda *_: None)
+    monkeypatch.setattr(jdbc, "_execute", lambda *arguments: statements.append(arguments[2]))
+    JdbcWarehouse(spark, Database("jdbc:postgresql://db/x"), "cars.news").create()
+    assert statements == ['CREATE INDEX IF NOT EXISTS cars_news_dup_hash ON cars.news ("dup_hash")']
+
+
 def test_only_a_new_table_adopts_files_and_only_fitting_ones(odd_dir, in_parquet):
     with pytest.raises(ValueError, match="dup_hash"):
         in_parquet.adopt(f"{odd_dir}/forum_batches.parquet")

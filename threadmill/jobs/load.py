@@ -84,24 +84,24 @@ def rows_to_append(
     return with_identity_text(new, options.identity)
 
 
-def append_unseen(batch: DataFrame, target: Warehouse, options: LoadOptions) -> DataFrame:
-    """Append the new rows of a batch, all or none, and return them as written."""
-    with scratch_scope(batch.sparkSession):
-        return target.append(rows_to_append(batch, target.read(), options))
-
-
 def load_days(
     batches: Daily, target: Warehouse, days: Iterable[date], options: LoadOptions = DEFAULT_OPTIONS
 ) -> LoadReport:
     """Load the batches of `days` as if one after the other. A missing batch is an error.
 
-    The target gains all new rows or none, so a load that stopped is simply run again.
+    The target gains all rows of a new fingerprint or none, so a load that stopped is simply run
+    again. Days that were withdrawn from the target are left out.
     """
     days = sorted(set(days))
     batch = batches.read(days)
     if options.create:
         target.create()
-    appended = append_unseen(batch, target, options)
+    if withdrawn := set(days) & set(target.withdrawn_days()):
+        logger.info("Leaving out the withdrawn %s.", ", ".join(map(str, sorted(withdrawn))))
+        days = sorted(set(days) - withdrawn)
+        batch = batches.read(days)
+    with scratch_scope(batch.sparkSession):
+        appended = target.append(rows_to_append(batch, target.read(), options))
     counts = dict(count_new(appended, "batch_date").collect())
     report = LoadReport(appended, {day: counts.get(day, 0) for day in days})
     for day, n_new in report.n_new_by_day.items():
@@ -128,7 +128,7 @@ def backfill(
     options: LoadOptions = DEFAULT_OPTIONS,
 ) -> LoadReport:
     """Load every batch in a range of days, by default all, and report the days that have none."""
-    days = [d for d in batches.days() if (first_day or date.min) <= d <= (last_day or date.max)]
+    days = batches.days(first_day or date.min, last_day or date.max)
     first_day = first_day or min(days, default=last_day)
     last_day = last_day or max(days, default=first_day)
     missing = sorted(set(date_range(first_day, last_day)) - set(days)) if first_day else []

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from threadmill.functions.identity import fingerprint, identity_text
 from threadmill.functions.text import all_present
 from threadmill.operators.membership import keep_wanted, screen
-from threadmill.runtime import estimated_bytes, materialize_measured
+from threadmill.runtime import estimated_bytes, materialize, materialize_measured
 from threadmill.schemas import BATCH_COLUMNS
 
 TEXT_IDENTITY = ("title", "content", "c_content")
@@ -73,6 +73,18 @@ def first_unseen(days: DataFrame) -> DataFrame:
     return unstored.withColumnRenamed("first_day", "batch_date")
 
 
+def screen_history(sightings: DataFrame, target: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both tables, with nearly all rows of a long history dropped whose `dup_hash` is not sighted.
+
+    Where either is large, the narrow `sightings` are saved, so that no later use hashes them again.
+    """
+    if estimated_bytes(target) < MIN_BYTES_WORTH_SCREENING:
+        is_large = estimated_bytes(sightings) >= MIN_BYTES_WORTH_SCREENING
+        return materialize(sightings) if is_large else sightings, target
+    sightings = materialize(sightings)
+    return sightings, screen(target, sightings, ["dup_hash"])
+
+
 def unseen_rows(batch: DataFrame, target: DataFrame) -> DataFrame:
     """The fingerprinted rows whose `dup_hash` the target lacks now, repeats included.
 
@@ -85,15 +97,16 @@ def unseen_rows(batch: DataFrame, target: DataFrame) -> DataFrame:
     if "batch_date" not in batch.columns:
         one_day = batch.withColumn("batch_date", F.expr("DATE '1970-01-01'"))
         return unseen_rows(one_day, target).drop("batch_date")
-    if estimated_bytes(target) >= MIN_BYTES_WORTH_SCREENING:
-        target = screen(target, batch, ["dup_hash"])
-    days, new = materialize_measured(fingerprint_days(batch, target), n="count_if(NOT is_stored)")
+    sightings, target = screen_history(batch.select("dup_hash", "batch_date"), target)
+    days, new = materialize_measured(
+        fingerprint_days(sightings, target), n="count_if(NOT is_stored)"
+    )
     seen = (
         days.withColumn("batch_date", F.explode(F.sequence("first_day", "last_day")))
         .where("is_stored OR batch_date > first_day")
         .select("dup_hash", "batch_date")
     )
-    return keep_wanted(batch, first_unseen(days), seen, n_wanted=new["n"])
+    return keep_wanted(batch, first_unseen(days), seen, n_wanted=new["n"], like=sightings)
 
 
 def first_per_fingerprint(rows: DataFrame) -> DataFrame:

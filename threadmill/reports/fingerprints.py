@@ -10,11 +10,12 @@ from threadmill.operators.incremental import (
     fingerprint_days,
     first_unseen,
     null_columns,
+    screen_history,
     with_fingerprint,
 )
 from threadmill.operators.membership import screen
 from threadmill.operators.skew import lookup, salted_lookup
-from threadmill.runtime import materialize
+from threadmill.runtime import keeps_only_result, materialize
 from threadmill.schemas import COMMENT_COLUMNS, WAREHOUSE_COLUMNS
 
 
@@ -36,8 +37,10 @@ def _hash_as_text(rows: DataFrame) -> DataFrame:
 def reconciliation(batches: DataFrame, stored: DataFrame) -> DataFrame:
     """A dry run that counts each batch's rows as incomplete, stored, seen earlier, or new."""
     dup_hash = F.when(null_columns() == "", fingerprint(identity_text(*TEXT_IDENTITY)))
-    landed = batches.select("feed", dup_hash.alias("dup_hash"), "batch_date")
-    undated = stored.select("feed", "dup_hash").where("dup_hash IS NOT NULL")
+    landed, undated = screen_history(
+        batches.select("feed", dup_hash.alias("dup_hash"), "batch_date"),
+        stored.select("feed", "dup_hash").where("dup_hash IS NOT NULL"),
+    )
     # Stored rows have no day and sort first. The window sees one row per fingerprint and day.
     by_day = Window.partitionBy("feed", "dup_hash").orderBy(F.asc_nulls_first("batch_date"))
     outcome = """
@@ -101,11 +104,14 @@ def collisions(batches: DataFrame, stored: DataFrame) -> DataFrame:
     return _hash_as_text(lookup(variants, shared, key))
 
 
+@keeps_only_result
 def suppressed_comments(batches: DataFrame, stored: DataFrame) -> DataFrame:
     """The comments that no load stores, because another author or URL had their fingerprint."""
     comment = ("feed", "url", "c_author", "c_content")
     sighting = ["feed", "dup_hash", "batch_date"]
-    landed = with_fingerprint(drop_incomplete(batches)).select(*comment, "dup_hash", "batch_date")
+    landed = materialize(
+        with_fingerprint(drop_incomplete(batches)).select(*comment, "dup_hash", "batch_date")
+    )
     appended = first_unseen(fingerprint_days(landed, stored, ("feed", "dup_hash")))
     kept = F.lit(True).alias("kept")
     return (

@@ -2,7 +2,6 @@
 
 from collections.abc import Iterable, Sequence
 from datetime import date
-from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +10,9 @@ from pyspark.sql import functions as F
 from threadmill import schemas
 from threadmill.feeds import Feed
 from threadmill.runtime import no_rows
+from threadmill.sources.inputs import arriving_names
 from threadmill.sources.layouts import Layout, ParquetLayout
-from threadmill.sources.manifest import Manifest
+from threadmill.sources.manifest import MANIFEST_FOLDER, Manifest
 
 
 class MissingDayError(LookupError):
@@ -22,13 +22,23 @@ class MissingDayError(LookupError):
 class Daily(Protocol):
     """Anything that a job can read by day."""
 
-    def days(self) -> list[date]:
-        """The days that are there, in order."""
+    def days(self, first: date = date.min, last: date = date.max) -> list[date]:
+        """The days from `first` to `last` that are there, in order."""
 
     def read(self, days: Sequence[date]) -> DataFrame:
         """The rows of `days`, each with its `batch_date`. A missing day is an error."""
 
 
+class Announcing(Daily, Protocol):
+    """Days whose arrival a stream can follow. A day is announced only once it is whole."""
+
+    def announcements(self) -> DataFrame:
+        """A stream with a `name` for each time that days are landed."""
+
+    def announced_days(self, name: str) -> list[date]:
+        """The days that an announcement stands for."""
+
+
 def on_days(rows: DataFrame, days: Iterable[date], column: str = "batch_date") -> DataFrame:
     """The rows of the given days, as a filter that reaches the scan."""
     literals = ", ".join(f"DATE '{day.isoformat()}'" for day in days)
@@ -59,8 +69,16 @@ class DayStore:
         self._root = self._manifest.root
         self._layout = layout
 
-    def days(self) -> list[date]:
-        return sorted(self.paths())
+    def days(self, first: date = date.min, last: date = date.max) -> list[date]:
+        return sorted(day for day in self.paths() if first <= day <= last)
+
+    def announcements(self) -> DataFrame:
+        return arriving_names(self._spark, f"{self._root.path}/{MANIFEST_FOLDER}", "*.json")
+
+    def announced_days(self, name: str) -> list[date]:
+        version = int(name.removesuffix(".json"))
+        before, after = self._manifest.at(version - 1) or {}, self._manifest.at(version)
+        return [date.fromisoformat(day) for day, _ in after.items() - before.items()]
 
     def paths(self) -> dict[date, str]:
         """The folder that holds each landed day's files."""
@@ -105,16 +123,21 @@ class DatedTable:
 
     def __init__(self, rows: DataFrame) -> None:
         self._rows = rows
+        self._found: set[date] = set()
 
-    @cached_property
-    def _days(self) -> list[date]:
-        return days_of(self._rows)
+    def _days_among(self, rows: DataFrame) -> list[date]:
+        days = days_of(rows)
+        self._found.update(days)
+        return days
 
-    def days(self) -> list[date]:
-        return list(self._days)
+    def days(self, first: date = date.min, last: date = date.max) -> list[date]:
+        within = f"batch_date BETWEEN DATE '{first.isoformat()}' AND DATE '{last.isoformat()}'"
+        return self._days_among(self._rows.where(within))
 
     def read(self, days: Sequence[date]) -> DataFrame:
-        require_days(days, self._days, "The table")
+        """Only `days` are looked for, so a table partitioned by day has no other file opened."""
+        if unsure := set(days) - self._found:
+            require_days(unsure, self._days_among(on_days(self._rows, unsure)), "The table")
         return on_days(self._rows, days)
 
 

@@ -1,6 +1,7 @@
 """Days that are kept under dated names, like `20240301_news.parquet`, as other collectors do."""
 
 import re
+import uuid
 from collections.abc import Sequence
 from contextlib import suppress
 from datetime import date, datetime
@@ -13,12 +14,18 @@ from threadmill.feeds import Feed
 from threadmill.filesystem import Location
 from threadmill.runtime import concurrently, no_rows
 from threadmill.sources.daily import Daily, require_days
-from threadmill.sources.inputs import arrivals_reader
+from threadmill.sources.inputs import arriving_names
 from threadmill.sources.layouts import Layout, ParquetLayout, UrlListLayout
 
+_DONE = ".done"
+
 
 class FlatFiles:
-    """A folder with one entry per day, whose `name` holds `{day}` for the date as `yyyyMMdd`."""
+    """A folder with one entry per day, whose `name` holds `{day}` for the date as `yyyyMMdd`.
+
+    An entry is a file or a folder of parts. To a stream, a file announces itself, so it must appear
+    whole. A folder is announced by a small file beside it, whose name goes on with `.done`.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, name: str, layout: Layout) -> None:
         self._spark = spark
@@ -26,39 +33,54 @@ class FlatFiles:
         self._name = name
         self._layout = layout
 
+    def name(self, day: date) -> str:
+        return self._name.replace("{day}", f"{day:%Y%m%d}")
+
     def path(self, day: date) -> str:
-        return self._path(f"{day:%Y%m%d}")
+        return f"{self._folder.path}/{self.name(day)}"
 
-    def days(self) -> list[date]:
+    def days(self, first: date = date.min, last: date = date.max) -> list[date]:
         """The days that are there, without those that Spark has not finished writing."""
-        days = []
-        for name in self._folder.names():
-            with suppress(ValueError):
-                day = datetime.strptime(name, self._name.replace("{day}", "%Y%m%d")).date()
-                if not self._folder.exists(f"{name}/_temporary"):
-                    days.append(day)
-        return days
+        named = (day for name in self._folder.names() for day in self._days_named(name))
+        return [day for day in named if first <= day <= last and self._is_whole(day)]
 
     def read(self, days: Sequence[date]) -> DataFrame:
-        require_days(days, self.days(), self._folder.path)
+        require_days(days, filter(self._is_whole, days), self._folder.path)
         if not days:
             return no_rows(self._spark, schemas.dated(self._layout.schema))
         return self._dated(self._layout.read(self._spark.read, [self.path(d) for d in set(days)]))
 
-    def stream(self) -> DataFrame:
-        """The days as they appear. Each must arrive as one file, so that it comes whole."""
-        return self._dated(self._layout.read(arrivals_reader(self._spark), self._path("[0-9]" * 8)))
+    def announcements(self) -> DataFrame:
+        any_day = self._name.replace("{day}", "[0-9]" * 8)
+        return arriving_names(self._spark, self._folder.path, f"{any_day}*")
 
-    def export(self, source: Daily, days: Sequence[date]) -> None:
-        """Write each day as a folder of files under its name. An existing day is an error."""
+    def announced_days(self, name: str) -> list[date]:
+        return self._days_named(name.partition(_DONE)[0])
 
-        def write(day: date) -> None:
-            self._layout.write(source.read([day]), self.path(day))
+    def land(self, rows: DataFrame, day: date) -> None:
+        """Write `rows` as a folder of parts, which gets the name of `day` only once it is whole.
+
+        An earlier entry of that day is not deleted, but kept in the folder `_replaced`.
+        """
+        name, attempt = self.name(day), uuid.uuid4().hex
+        self._layout.write(rows, f"{self._folder.path}/_unfinished/{attempt}")
+        if self._folder.exists(name):
+            self._folder.move(name, f"_replaced/{attempt}/{name}")
+        self._folder.move(f"_unfinished/{attempt}", name)
+        self._folder.create_file(f"{name}{_DONE}-{attempt}", b"\n")
+
+    def export(self, source: Daily, days: Sequence[date]) -> None:
+        """Land each of the `days` of `source`."""
+        concurrently(self._spark, lambda day: self.land(source.read([day]), day), days)
 
-        concurrently(self._spark, write, days)
+    def _days_named(self, name: str) -> list[date]:
+        with suppress(ValueError):
+            return [datetime.strptime(name, self._name.replace("{day}", "%Y%m%d")).date()]
+        return []
 
-    def _path(self, label: str) -> str:
-        return f"{self._folder.path}/{self._name.replace('{day}', label)}"
+    def _is_whole(self, day: date) -> bool:
+        name = self.name(day)
+        return self._folder.size(name) > 0 and not self._folder.exists(f"{name}/_temporary")
 
     def _dated(self, rows: DataFrame) -> DataFrame:
         before, after = map(re.escape, self._name.split("{day}"))

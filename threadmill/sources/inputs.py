@@ -18,14 +18,22 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.CAPTURES).parquet(path)
 
 
-def arrivals_reader(spark: SparkSession) -> DataStreamReader:
+def _arrivals(spark: SparkSession) -> DataStreamReader:
     """A reader of files as they appear, however old their time stamps, as when they are copied."""
     return spark.readStream.option("maxFileAge", "36500d")
 
 
 def read_arrivals(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A stream of the Parquet files that appear at `path`."""
-    return arrivals_reader(spark).schema(schema).parquet(path)
+    return _arrivals(spark).schema(schema).parquet(path)
+
+
+def arriving_names(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """A stream of the `name` of each file in `folder` that fits a glob. No file is opened."""
+    files = _arrivals(spark).schema("path string").option("pathGlobFilter", pattern)
+    return files.load(f"{folder}/{pattern}", "binaryFile").select(
+        F.substring_index("path", "/", -1).alias("name")
+    )
 
 
 def with_feed(rows: DataFrame, feed: Feed) -> DataFrame:

@@ -6,15 +6,15 @@ from typing import ClassVar
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from threadmill.functions.text import has_text
 
-Reader = DataFrameReader | DataStreamReader
+# A day that cannot be read must not pass for an empty one, whatever the session allows.
+STRICT = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
 
 # Plain RFC 4180, so that commas, quotes, line breaks and padding come back unchanged.
-_CSV_OPTIONS = {
+_CSV_OPTIONS = STRICT | {
     "header": "true",
     "escape": '"',
     "multiLine": "true",
@@ -34,8 +34,8 @@ class ParquetLayout:
         stored = rows.select(*self.schema.names, *partition_by)
         stored.write.partitionBy(*partition_by).parquet(path)
 
-    def read(self, reader: Reader, paths: str | list[str]) -> DataFrame:
-        return reader.load(paths, "parquet", self.schema)
+    def read(self, reader: DataFrameReader, paths: str | list[str]) -> DataFrame:
+        return reader.load(paths, "parquet", self.schema, **STRICT)
 
 
 @dataclass(frozen=True)
@@ -50,7 +50,7 @@ class UrlListLayout:
         urls = rows.where(has_text("url")).select(F.col("url").alias(self.header), *partition_by)
         urls.write.partitionBy(*partition_by).options(**_CSV_OPTIONS).csv(path)
 
-    def read(self, reader: Reader, paths: str | list[str]) -> DataFrame:
+    def read(self, reader: DataFrameReader, paths: str | list[str]) -> DataFrame:
         lines = reader.load(paths, "csv", StructType().add(self.header, "string"), **_CSV_OPTIONS)
         return lines.withColumnRenamed(self.header, "url")
 

@@ -1,5 +1,6 @@
 """The append-only table that a feed's comments are loaded into, kept as Parquet."""
 
+from datetime import date
 from typing import Protocol
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -7,8 +8,11 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from threadmill import schemas
 from threadmill.filesystem import Location
 from threadmill.runtime import no_rows, save, union_all
+from threadmill.sources.layouts import STRICT
 from threadmill.sources.manifest import Manifest
 
+_NO_PARTS = {"adopted": [], "folders": [], "withdrawn": {}}
+
 
 class MissingTableError(LookupError):
     """A warehouse table does not exist, and the job was not told to create it."""
@@ -24,11 +28,15 @@ class Warehouse(Protocol):
         """The stored rows. A missing or unreadable table is an error, never an empty table."""
 
     def append(self, rows: DataFrame) -> DataFrame:
-        """Store the nine columns of all `rows` or of none, and return the rows as written.
+        """Store the nine columns of `rows`, and return at least their `dup_hash` as written.
 
-        A `batch_date` column is kept in the result, but does not become a column of the table.
+        Rows that share a fingerprint are stored together or not at all. A `batch_date` column is
+        kept in the result, but does not become a column of the table.
         """
 
+    def withdrawn_days(self) -> list[date]:
+        """The days that were taken back out, and that no load may bring in again."""
+
 
 def save_load(rows: DataFrame, path: str) -> DataFrame:
     """Write the nine columns of `rows`, in one folder per `batch_date` if they have one.
@@ -51,15 +59,23 @@ class ParquetWarehouse:
         self._spark = spark
         self._manifest = Manifest(spark, root)
         self._root = self._manifest.root.path
-        self._parts: dict[str, list[str]] | None = None
+        self._parts: dict | None = None
 
     def exists(self) -> bool:
-        self._parts = self._manifest.load()
+        published = self._manifest.load()
+        self._parts = published and _NO_PARTS | published
         return self._parts is not None
 
     def create(self) -> None:
-        if not self.exists():
-            self._publish(adopted=[], folders=[])
+        """A folder that holds other data is refused, as a new table would store its rows again."""
+        if self.exists():
+            return
+        if any(not name.startswith(("_", ".")) for name in self._manifest.root.names()):
+            raise FileExistsError(
+                f"{self._root} holds data but no warehouse table. "
+                "Let a table in another folder adopt it."
+            )
+        self._publish()
 
     def adopt(self, path: str) -> "ParquetWarehouse":
         """Create the table with the rows of existing Parquet files, which stay where they are."""
@@ -67,45 +83,90 @@ class ParquetWarehouse:
             raise FileExistsError(f"There already is a warehouse table at {self._root}.")
         if lacking := set(schemas.WAREHOUSE_COLUMNS) - set(self._spark.read.parquet(path).columns):
             raise ValueError(f"{path} lacks the columns {', '.join(sorted(lacking))}.")
-        self._publish(adopted=[Location(self._spark, path).uri()], folders=[])
+        self._publish(adopted=[Location(self._spark, path).uri()])
         return self
 
     def read(self) -> DataFrame:
         self._require()
-        folders = [f"{self._root}/{folder}" for folder in self._parts["folders"]]
-        scans = [self._reader().parquet(path) for path in self._parts["adopted"]]
-        if folders:
-            scans.append(self._reader().parquet(*folders, recursiveFileLookup=True))
-        return union_all(scans or [no_rows(self._spark, schemas.WAREHOUSE)])
+        adopted = (self._reader().parquet(path) for path in self._parts["adopted"])
+        return union_all([*adopted, self._scan(self._parts["folders"])])
 
-    def stage(self, rows: DataFrame) -> tuple[str, DataFrame]:
-        """Write `rows` to a new folder that is not part of the table yet."""
+    def stage(self, rows: DataFrame) -> tuple[list[str], DataFrame]:
+        """Write `rows`, if there are any, to a new folder that is not part of the table yet."""
         folder = self._manifest.new_folder()
-        return folder, save_load(rows, f"{self._root}/{folder}")
+        remove = Location(self._spark, f"{self._root}/{folder}").claim()
+        written = save_load(rows, f"{self._root}/{folder}")
+        if written.isEmpty():
+            remove()
+            return [], no_rows(self._spark, written.schema)
+        return [folder], written
 
     def append(self, rows: DataFrame) -> DataFrame:
+        """All `rows` are stored or none, and they are returned with all nine columns."""
         if self._parts is None:
             self._require()
-        folder, written = self.stage(rows)
-        self._publish(self._parts["adopted"], [*self._parts["folders"], folder])
+        folders, written = self.stage(rows)
+        if folders:
+            self._publish(folders=self._parts["folders"] + folders)
         return written
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table. The former content counts until they are all written."""
-        folder, written = self.stage(rows)
-        self._publish(adopted=[], folders=[folder])
+        folders, written = self.stage(rows)
+        self._publish(adopted=[], folders=folders)
+        return written
+
+    def withdrawn_days(self) -> list[date]:
+        self._require()
+        return sorted(map(date.fromisoformat, self._parts["withdrawn"]))
+
+    def withdrawn_rows(self, day: date) -> DataFrame:
+        """The quarantine: the rows that `withdraw` took out for `day`."""
+        self._require()
+        return self._scan(self._parts["withdrawn"].get(day.isoformat(), []))
+
+    def loaded_on(self, day: date) -> DataFrame:
+        """The stored rows that the batch of `day` brought."""
+        self._require()
+        return self._scan(self._folders_by(day)[0])
+
+    def withdraw(self, day: date, successors: DataFrame) -> DataFrame:
+        """In one step, exchange the rows `loaded_on` a day for `successors`, and return those.
+
+        Each day of a load has a folder of its own, so no stored row is rewritten.
+        """
+        own, others = self._folders_by(day)
+        folders, written = self.stage(successors)
+        withdrawn = {day.isoformat(): own} | self._parts["withdrawn"]
+        self._publish(folders=others + folders, withdrawn=withdrawn)
         return written
 
+    def _folders_by(self, day: date) -> tuple[list[str], list[str]]:
+        """The folders with the rows of `day`, and those with all other rows."""
+        name, own, others, has_undated = f"batch_date={day.isoformat()}", [], [], False
+        for folder in self._parts["folders"]:
+            inside = Location(self._spark, f"{self._root}/{folder}").subfolders()
+            has_undated |= not inside and "batch_date=" not in folder
+            for part in [f"{folder}/{each}" for each in inside] if name in inside else [folder]:
+                (own if part.endswith(name) else others).append(part)
+        if has_undated and not own:
+            raise ValueError(f"{self._root} was rewritten and cannot tell the rows of {day}.")
+        return own, others
+
     def _reader(self) -> DataFrameReader:
-        return self._spark.read.schema(schemas.WAREHOUSE).options(
-            ignoreCorruptFiles=False, ignoreMissingFiles=False
-        )
+        return self._spark.read.schema(schemas.WAREHOUSE).options(**STRICT)
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return no_rows(self._spark, schemas.WAREHOUSE)
+        paths = [f"{self._root}/{folder}" for folder in folders]
+        return self._reader().parquet(*paths, recursiveFileLookup=True)
 
     def _require(self) -> None:
         if not self.exists():
             raise MissingTableError(f"There is no warehouse table at {self._root}.")
 
-    def _publish(self, adopted: list[str], folders: list[str]) -> None:
-        parts = {"adopted": adopted, "folders": folders}
+    def _publish(self, **changes: object) -> None:
+        parts = (self._parts or _NO_PARTS) | changes
         self._manifest.save(parts)
         self._parts = parts

@@ -5,22 +5,25 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from threadmill.jobs.load import DEFAULT_OPTIONS, LoadOptions, append_unseen
+from threadmill.jobs.load import DEFAULT_OPTIONS, LoadOptions, load_days
+from threadmill.sources.daily import Announcing
 from threadmill.sources.warehouse import Warehouse
 from threadmill.streaming.progress import Progress
 
 
 def start_load(
-    batches: DataFrame,
+    batches: Announcing,
     target: Warehouse,
     progress: Progress,
     options: LoadOptions = DEFAULT_OPTIONS,
     on_append: Callable[[DataFrame], object] | None = None,
 ) -> StreamingQuery:
-    """Append the unseen rows of a stream of whole days, which must come in date order.
+    """Append the unseen rows of each day that is landed, or landed again, in `batches`.
 
-    The target is the only state, so no fingerprint ever expires. An append is all or nothing, so
-    a delivery that is replayed after a stop either adds its rows then or finds them all stored.
+    The stream follows the announcements of whole days and not their files, which may appear one by
+    one: rows that share a new fingerprint must be loaded together. The target is the only state,
+    so no fingerprint ever expires, and a delivery that is replayed after a stop adds only what is
+    still missing.
 
     Args:
         on_append: Is called with the rows that each delivery added.
@@ -28,9 +31,11 @@ def start_load(
     if options.create:
         target.create()
 
-    def load(delivered: DataFrame, _: str) -> None:
-        appended = append_unseen(delivered, target, options)
-        if on_append:
-            on_append(appended)
+    def load(announcements: DataFrame, _: str) -> None:
+        names = [announcement.name for announcement in announcements.collect()]
+        if days := [day for name in names for day in batches.announced_days(name)]:
+            report = load_days(batches, target, days, options)
+            if on_append:
+                on_append(report.appended)
 
-    return progress.for_each_delivery(batches, load)
+    return progress.for_each_delivery(batches.announcements(), load)
