@@ -10,7 +10,17 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from tests.support import DAY_1, DAY_2, DAY_3, arrow_table, bag, batch_frame, batch_row, frame
+from tests.support import (
+    DAY_1,
+    DAY_2,
+    DAY_3,
+    arrow_table,
+    bag,
+    batch_frame,
+    batch_row,
+    frame,
+    settings,
+)
 from threadmill import schemas
 from threadmill.feeds import FORUM, NEWS
 from threadmill.sources.daily import DatedTable, MissingDayError, read_batch, write_batch
@@ -128,6 +138,28 @@ def test_flat_batch_files_are_dated_by_name_and_may_be_untyped_when_empty(spark,
         files.read([DAY_3])
 
 
+def test_landing_a_flat_day_again_replaces_it_and_deletes_nothing(spark, tmp_path):
+    pq.write_table(
+        arrow_table([batch_row("old")], schemas.BATCH), tmp_path / "20240301_news.parquet"
+    )
+    files = batch_files(spark, str(tmp_path), NEWS)
+    files.land(batch_frame(spark, batch_row("other day")), DAY_2)
+    files.land(batch_frame(spark), DAY_1)
+    assert files.days() == [DAY_1, DAY_2] and contents(files.read(files.days())) == ["other day"]
+    assert len(list(tmp_path.glob("_replaced/*/20240301_news.parquet"))) == 1
+
+
+def test_a_damaged_flat_file_is_never_an_empty_day(spark, tmp_path):
+    # The damage is made up for the test.
+    (tmp_path / "20240301_news.parquet").write_bytes(b"")
+    (tmp_path / "20240302_news.parquet").write_bytes(b"not a Parquet file")
+    files = batch_files(spark, str(tmp_path), NEWS)
+    for day in (DAY_1, DAY_2):
+        lenient = settings(spark, {"spark.sql.files.ignoreCorruptFiles": True})
+        with lenient, pytest.raises((MissingDayError, Py4JJavaError)):
+            files.read([day]).collect()
+
+
 def test_an_unfinished_export_is_not_taken_for_a_day(spark, tmp_path):
     (tmp_path / "20240301_news.parquet" / "_temporary").mkdir(parents=True)
     files = batch_files(spark, str(tmp_path), NEWS)
@@ -153,17 +185,30 @@ def test_the_latest_manifest_is_found_and_a_stale_writer_is_refused(spark, tmp_p
         stale.save({})
 
 
+def folders_of(table):
+    return {Path(file).parent.name for file in table.read().inputFiles()}
+
+
 def test_keyed_table_keeps_the_latest_row_across_folding(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["k"], max_folders=2)
+    table = KeyedTable(spark, str(tmp_path), ["k"], fan_in=2)
     with pytest.raises(MissingTableError):
         table.read()
     for rows in ([("a", 9), (None, 1)], [("a", 2), ("b", 3)], [], [("b", None)], [(None, 0)]):
-        table.merge(frame(spark, rows, "k string, v int"))
+        table.merge(frame(spark, rows, "k string, v int").coalesce(1))
     assert bag(table.read()) == bag([("a", 2), ("b", None), (None, 0)])
-    used = {Path(file).parent.name for file in table.read().inputFiles()}
     unused = {Path(folder).name for folder in unused_folders(spark, str(tmp_path))}
-    assert len(used) == 2
-    assert unused == {folder.name for folder in tmp_path.glob("write=*")} - used
+    assert len(folders_of(table)) <= 3
+    assert unused == {folder.name for folder in tmp_path.glob("write=*")} - folders_of(table)
+
+
+def test_small_merges_never_rewrite_a_large_folder(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["k"], fan_in=2)
+    table.merge(spark.range(20_000).selectExpr("id AS k", "xxhash64(id) AS v"))
+    large = folders_of(table)
+    for number in range(6):
+        table.merge(frame(spark, [(number % 2, number)], "k long, v long"))
+    assert large < folders_of(table) and len(folders_of(table)) <= 4
+    assert bag(table.read().where("k < 2")) == bag([(0, 4), (1, 5)])
 
 
 def test_keyed_table_ignores_a_delivery_that_comes_again(spark, tmp_path):

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.odd_tables import DAYS
 from tests.slow_plans import Expected
@@ -12,7 +13,7 @@ from tests.support import DAY_1, DAY_2, arrow_table, bag, batch_row, run_sql
 from threadmill import schemas
 from threadmill.feeds import FEEDS, FORUM
 from threadmill.jobs.load import LoadOptions
-from threadmill.plans import sql
+from threadmill.plans import sql, streams
 from threadmill.sources.daily import on_days
 from threadmill.sources.flat_files import batch_files
 from threadmill.sources.inputs import Inputs, across_feeds, read_arrivals
@@ -70,8 +71,11 @@ def halves(captures):
 def test_a_replayed_batch_is_loaded_once(inputs, workspace, rehearsal):
     workspace.warehouse(FORUM).adopt(inputs.path("forum_warehouse"))
     for days in (DAYS[:1], DAYS[1:]):
-        rehearsal.deliver("batches", on_days(inputs.batches(FORUM), days))
-        rehearsal.run(partial(start_load, rehearsal.streams["batches"], workspace.warehouse(FORUM)))
+        workspace.batches(FORUM).stage(
+            inputs.batches(FORUM).withColumn("title", F.lit("unfinished"))
+        )
+        workspace.batches(FORUM).land(inputs.batches(FORUM), days)
+        rehearsal.run(partial(start_load, workspace.batches(FORUM), workspace.warehouse(FORUM)))
     added = bag(row[2:] for row in expected(inputs, "pending_rows").elements() if row[0] == "forum")
     assert bag(workspace.warehouse(FORUM).read()) == bag(inputs.warehouse(FORUM)) + added
 
@@ -79,7 +83,7 @@ def test_a_replayed_batch_is_loaded_once(inputs, workspace, rehearsal):
 def test_a_running_stream_loads_flat_batch_files_as_they_appear(spark, workspace, tmp_path):
     added = []
     query = start_load(
-        batch_files(spark, str(tmp_path), FORUM).stream(),
+        batch_files(spark, str(tmp_path), FORUM),
         workspace.warehouse(FORUM),
         Progress(str(tmp_path / "checkpoint"), every="100 milliseconds"),
         LoadOptions(create=True),
@@ -96,6 +100,39 @@ def test_a_running_stream_loads_flat_batch_files_as_they_appear(spark, workspace
     assert added == [(DAY_1, "a"), (DAY_1, "a"), (DAY_2, "b")]
 
 
+def test_a_day_whose_parts_appear_in_different_triggers_is_loaded_whole(spark, workspace, tmp_path):
+    def n_stored_after_a_trigger():
+        files, target = batch_files(spark, str(tmp_path), FORUM), workspace.warehouse(FORUM)
+        progress = Progress(str(tmp_path / "checkpoint"))
+        start_load(files, target, progress, LoadOptions(create=True)).awaitTermination()
+        return target.read().count()
+
+    day = tmp_path / "20240301_community.parquet"
+    day.mkdir()
+    for author in "ab":
+        part = arrow_table([batch_row(c_author=author)], schemas.BATCH)
+        pq.write_table(part, day / f"part-{author}.parquet")
+        assert n_stored_after_a_trigger() == 0
+    day.with_suffix(".parquet.done").write_text("\n")
+    assert n_stored_after_a_trigger() == 2
+
+
+@pytest.mark.parametrize(
+    "monitor", [streams.stream_capture_health, streams.stream_url_capture_match]
+)
+def test_monitoring_copies_no_markup_and_changes_no_setting(spark, odd_dir, monkeypatch, monitor):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    monkeypatch.setattr(spark.conf, "set", None)
+    monitor(spark, odd_dir)
+    files = [
+        file for folder in set(shared.iterdir()) - before for file in folder.rglob("*.parquet")
+    ]
+    assert files and all(
+        {"html", "comments_html"}.isdisjoint(pq.read_schema(f).names) for f in files
+    )
+
+
 def test_every_capture_is_extracted_or_rejected_once(spark, inputs, rehearsal, tmp_path):
     extracted = ExtractedPages(spark, str(tmp_path / "out"))
     for half in (0, 1):
@@ -138,9 +175,9 @@ def test_a_late_batch_moves_a_threads_growth_back(spark, inputs, rehearsal, tmp_
 
 def test_a_capture_may_come_before_or_after_its_listing(spark, inputs, rehearsal, tmp_path):
     status = FetchStatus(spark, str(tmp_path / "out"))
-    streams = rehearsal.streams
+    arriving = rehearsal.streams
     for feed, captures in zip(FEEDS, halves(across_feeds(inputs.pages)), strict=True):
         rehearsal.deliver("urls", inputs.url_lists().where(f"feed = '{feed.name}'"))
         rehearsal.deliver("captures", captures)
-        rehearsal.run(lambda at: status.start(streams["urls"], streams["captures"], at))
+        rehearsal.run(lambda at: status.start(arriving["urls"], arriving["captures"], at))
     assert bag(status.read()) == expected(inputs, "stream_url_capture_match")

@@ -5,18 +5,21 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from threadmill.feeds import FEEDS, FORUM, Feed
+from threadmill.operators.captures import without_markup
 from threadmill.plans.common import open_run, run_per_feed, working_copy
-from threadmill.runtime import spread, union_all
-from threadmill.schemas import BATCH_COLUMNS
+from threadmill.runtime import no_rows, spread, union_all
+from threadmill.schemas import BATCH_COLUMNS, WAREHOUSE, dated
+from threadmill.sources.daily import days_of
 from threadmill.sources.inputs import Inputs, across_feeds
 from threadmill.streaming.captures import CaptureHealth, ExtractedPages, FetchStatus
 from threadmill.streaming.load import start_load
+from threadmill.streaming.progress import Progress, stream_session
 from threadmill.streaming.registers import ThreadStates, UrlRegister
-from threadmill.streaming.replay import replay
+from threadmill.streaming.replay import in_instalments, replay
 
 
-def _page_tables(inputs: Inputs) -> dict[str, DataFrame]:
-    return {feed.name: inputs.pages(feed) for feed in FEEDS}
+def _fetch_logs(inputs: Inputs) -> dict[str, DataFrame]:
+    return {feed.name: without_markup(inputs.pages(feed)) for feed in FEEDS}
 
 
 def _all_captures(streams: Mapping[str, DataFrame]) -> DataFrame:
@@ -28,14 +31,13 @@ def stream_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, workspace = open_run(spark, data_dir)
 
     def load(feed: Feed) -> DataFrame:
-        target, appended = working_copy(inputs, workspace, feed), []
-        replay(
-            {"batches": inputs.batches(feed)},
-            lambda streams, progress: start_load(
-                streams["batches"], target, progress, on_append=appended.append
-            ),
-            workspace.path(f"replay/{feed.name}"),
-        )
+        target, store = working_copy(inputs, workspace, feed), workspace.batches(feed)
+        progress = Progress(workspace.path(f"progress/{feed.name}"))
+        batches, appended = inputs.batches(feed), [no_rows(spark, dated(WAREHOUSE))]
+        staged = store.stage(batches)
+        for days in filter(None, in_instalments(days_of(batches))):
+            store.publish(staged, days)
+            start_load(store, target, progress, on_append=appended.append).awaitTermination()
         return union_all(appended).select("batch_date", "dup_hash", *BATCH_COLUMNS)
 
     return run_per_feed(spark, load)
@@ -46,7 +48,7 @@ def stream_page_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, workspace = open_run(spark, data_dir)
     extracted = ExtractedPages(spark, workspace.path("extracted"))
     replay(
-        {name: spread(pages) for name, pages in _page_tables(inputs).items()},
+        {feed.name: spread(inputs.pages(feed)) for feed in FEEDS},
         lambda streams, progress: extracted.start({f: streams[f.name] for f in FEEDS}, progress),
         workspace.path("replay"),
     )
@@ -65,12 +67,14 @@ def stream_new_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     return register.read()
 
 
-def stream_capture_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_capture_health(
+    spark: SparkSession, data_dir: str, state_partitions: int = 4
+) -> DataFrame:
     """Keep attempts, failures and volume per feed and five minutes, and return the windows."""
-    inputs, workspace = open_run(spark, data_dir)
+    inputs, workspace = open_run(stream_session(spark, state_partitions), data_dir)
     health = CaptureHealth(spark, workspace.path("capture_health"))
     replay(
-        _page_tables(inputs),
+        _fetch_logs(inputs),
         lambda streams, progress: health.start(_all_captures(streams), progress),
         workspace.path("replay"),
     )
@@ -94,7 +98,7 @@ def stream_url_capture_match(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, workspace = open_run(spark, data_dir)
     status = FetchStatus(spark, workspace.path("fetch_status"))
     replay(
-        {"urls": inputs.url_lists(), **_page_tables(inputs)},
+        {"urls": inputs.url_lists(), **_fetch_logs(inputs)},
         lambda streams, progress: status.start(streams["urls"], _all_captures(streams), progress),
         workspace.path("replay"),
     )

@@ -15,8 +15,9 @@ _MERGE_NO = "merge_no"
 class KeyedTable:
     """Parquet folders of changes that are folded into one row per key when read.
 
-    A merge writes only its changes, so its cost does not depend on the size of the table. After
-    `max_folders` merges, the folders are folded into one.
+    A merge writes only its changes, so its cost does not depend on the size of the table. The
+    newest folders are folded into one when `fan_in` or more of them have gathered and the oldest
+    is no larger than the others together. So a large folder is rewritten only once it has doubled.
 
     Args:
         keys: The columns that identify a row.
@@ -30,14 +31,14 @@ class KeyedTable:
         root: str,
         keys: Sequence[str],
         combine: Callable[[GroupedData], DataFrame] | None = None,
-        max_folders: int = 16,
+        fan_in: int = 8,
     ) -> None:
         self._spark = spark
         self._manifest = Manifest(spark, root)
         self._root = self._manifest.root.path
         self._keys = list(keys)
         self._combine = combine
-        self._max_folders = max_folders
+        self._fan_in = fan_in
 
     def read(self, restrict: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The current rows. `restrict` may choose keys, so that only their changes are folded."""
@@ -55,18 +56,27 @@ class KeyedTable:
         """
         state = self._manifest.load() or {"merges": 0, "folders": [], "delivery": None}
         if delivery is None or delivery != state["delivery"]:
-            folders, merge_no = state["folders"], state["merges"] + 1
-            if len(folders) >= self._max_folders:
-                folders = [self._write(self._fold(self._scan(state), len(folders)), merge_no - 1)]
+            merge_no = state["merges"] + 1
             state = {
                 "merges": merge_no,
-                "folders": [*folders, self._write(changes, merge_no)],
+                "folders": [*self._tiered(state), self._write(changes, merge_no)],
                 "delivery": delivery,
                 "schema": changes.schema.jsonValue(),
             }
             self._manifest.save(state)
         return self._scan({**state, "folders": state["folders"][-1:]}).drop(_MERGE_NO)
 
+    def _tiered(self, state: dict) -> list[str]:
+        """The folders of `state`, with the newest ones folded if that is due."""
+        folders = state["folders"]
+        sizes = [self._manifest.root.size(folder) for folder in folders]
+        for first in range(len(folders) - self._fan_in + 1):
+            if sizes[first] <= sum(sizes[first + 1 :]):
+                newest = self._scan({**state, "folders": folders[first:]})
+                folded = self._fold(newest, len(folders) - first)
+                return [*folders[:first], self._write(folded, state["merges"])]
+        return folders
+
     def _write(self, rows: DataFrame, merge_no: int) -> str:
         folder = self._manifest.new_folder()
         rows.withColumn(_MERGE_NO, F.lit(merge_no)).write.parquet(f"{self._root}/{folder}")

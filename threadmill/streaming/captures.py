@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from threadmill.feeds import LOAD_HOUR_UTC, Feed
+from threadmill.feeds import Feed
 from threadmill.functions.text import has_text
-from threadmill.functions.times import run_date
+from threadmill.functions.times import load_time, per_feed, run_date
+from threadmill.operators.captures import without_markup
 from threadmill.operators.threads import parse_threads, reject_reason
 from threadmill.runtime import union_all
 from threadmill.schemas import BATCH_COLUMNS, COMMENT_COLUMNS, POST_COLUMNS
 from threadmill.sources.inputs import with_feed
 from threadmill.sources.keyed import KeyedTable
-from threadmill.streaming.progress import Progress, state_partitions
+from threadmill.streaming.progress import Progress
 
 
 class ExtractedPages:
@@ -64,7 +65,8 @@ class ExtractedPages:
 class CaptureHealth:
     """Attempts, failures, delays and volume per feed, in windows of the time of fetching.
 
-    The stream's state is one row per feed and window, so keeping it for ever costs little.
+    The stream's state is one row per feed and window, so keeping it for ever costs little. A few
+    state stores are enough for it; see `stream_session`.
     """
 
     def __init__(self, spark: SparkSession, root: str, window: str = "5 minutes") -> None:
@@ -75,26 +77,26 @@ class CaptureHealth:
         """Keep the windows up to date from a stream of captures with a `feed` column."""
         measures = {
             "n_captures": F.count("*"),
-            "n_failed": F.expr("count_if(html IS NULL)"),
+            "n_failed": F.expr("count_if(html_bytes IS NULL)"),
             "n_delayed": F.count_if(F.to_date("fetched_at") > run_date()),
-            "html_bytes": F.expr("sum(coalesce(octet_length(html), 0))"),
+            "html_bytes": F.expr("sum(coalesce(html_bytes, 0))"),
         }
         windows = (
-            captures.groupBy("feed", F.window("fetched_at", self._window))
+            without_markup(captures)
+            .groupBy("feed", F.window("fetched_at", self._window))
             .agg(*(measure.alias(name) for name, measure in measures.items()))
             .select("feed", F.col("window.start").alias("window_start"), *measures)
         )
         # A replayed delivery is merged again: it carries the same totals, and Spark saves its own
         # state only if the rows are computed.
-        with state_partitions(captures.sparkSession, 4):
-            return progress.for_each_delivery(windows, lambda rows, _: self._table.merge(rows))
+        return progress.for_each_delivery(windows, lambda rows, _: self._table.merge(rows))
 
     def read(self) -> DataFrame:
         return self._table.read()
 
 
 def _fetch_status(events: GroupedData) -> DataFrame:
-    deadline = run_date().cast("timestamp_ntz") + F.expr(f"INTERVAL {LOAD_HOUR_UTC} HOURS")
+    deadline = load_time(per_feed(lambda feed: feed.lag_days))
     first = F.col("first_fetched_at")
     status = F.when(first < deadline, "on_time").when(first >= deadline, "late")
     return events.agg(
@@ -117,7 +119,8 @@ class FetchStatus:
     def start(self, urls: DataFrame, captures: DataFrame, progress: Progress) -> StreamingQuery:
         """Keep the statuses up to date from two streams that both have a `feed` column."""
         listed = urls.where(has_text("url")).selectExpr(*self._KEY, "true AS is_listed")
-        fetched = captures.where("html IS NOT NULL").selectExpr(
+        succeeded = without_markup(captures).where("html_bytes IS NOT NULL")
+        fetched = succeeded.selectExpr(
             *self._KEY, "false AS is_listed", "fetched_at AS first_fetched_at"
         )
 

@@ -1,7 +1,6 @@
 """Start a stream from its saved progress."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,16 +34,13 @@ class Progress:
         return self.start(stream.writeStream.outputMode("update").foreachBatch(deliver))
 
 
-@contextmanager
-def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """Give a stream that is started inside the `with` block this many state stores.
+def stream_session(spark: SparkSession, state_partitions: int) -> SparkSession:
+    """A session like `spark` whose streams have this many state stores. `spark` is not changed.
 
-    By default it gets one per shuffle partition, and saves every one of them in each micro-batch.
+    By default a stream gets one per shuffle partition, and saves them all in each micro-batch.
     """
-    setting = "spark.sql.shuffle.partitions"
-    usual = spark.conf.get(setting)
-    spark.conf.set(setting, count)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, usual)
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    session.conf.set("spark.sql.shuffle.partitions", state_partitions)
+    return session

@@ -9,7 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from threadmill.functions.identity import digest
 from threadmill.operators.links import post_urls, source_listings
-from threadmill.operators.skew import lookup
+from threadmill.operators.membership import screen_counted
+from threadmill.operators.skew import salted_lookup
+from threadmill.runtime import materialize_measured, scratch_scope
 from threadmill.sources.daily import days_of
 from threadmill.sources.inputs import across_feeds
 from threadmill.sources.keyed import KeyedTable
@@ -53,6 +55,16 @@ class UrlRegister:
         return self._table.read()
 
 
+def of_threads(comments: DataFrame, urls: DataFrame) -> DataFrame:
+    """The `comments` under one of the `urls`.
+
+    The others are dropped as they are read, and a thread with a large share of all is salted.
+    """
+    urls, measured = materialize_measured(urls.select("url").distinct(), n="count(*)")
+    screened = screen_counted(comments, urls, measured["n"])
+    return salted_lookup(screened, urls, ["url"], "left_semi", like=comments)
+
+
 class ThreadStates:
     """The size and last growth of each thread of one feed, to tell which are worth revisiting.
 
@@ -78,8 +90,10 @@ class ThreadStates:
 
     def _update(self, sightings: DataFrame, delivery: str) -> None:
         merged = self._comments.merge(_span(sightings.groupBy(*self._COMMENT)), delivery)
-        touched = merged.select("url").distinct()
-        comments = self._comments.read(lambda known: lookup(known, touched, ["url"], "left_semi"))
+        with scratch_scope(merged.sparkSession):
+            self._recompute(self._comments.read(lambda known: of_threads(known, merged)), delivery)
+
+    def _recompute(self, comments: DataFrame, delivery: str) -> None:
         new_per_day = comments.groupBy("url", "first_seen").agg(
             F.count("*").alias("n"), F.max("last_seen").alias("last_seen")
         )

@@ -1,19 +1,24 @@
 """Send stored tables through a streaming job, to fill its state from history or to rehearse it."""
 
 from collections.abc import Callable, Mapping
-from datetime import date
-from functools import partial
-from itertools import pairwise
+from itertools import chain, pairwise
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from threadmill.runtime import concurrently, union_all
-from threadmill.sources.daily import days_of, on_days
+from threadmill.filesystem import Location
+from threadmill.runtime import Item, concurrently
 from threadmill.sources.inputs import read_arrivals
 from threadmill.streaming.progress import Progress
 
 
+def in_instalments(days: list[Item], instalments: int = 2) -> list[list[Item]]:
+    """`days` cut into that many stretches of about equal length."""
+    cuts = [len(days) * number // instalments for number in range(instalments + 1)]
+    return [days[first:end] for first, end in pairwise(cuts)]
+
+
 def replay(
     tables: Mapping[str, DataFrame],
     start: Callable[[Mapping[str, DataFrame], Progress], StreamingQuery],
@@ -22,21 +27,29 @@ def replay(
 ) -> None:
     """Deliver `tables` as files, in instalments of whole days and in date order.
 
-    After each instalment the job is started from its saved progress, catches up and stops.
+    Each table is read and copied once, so give it only the columns that the job uses. After each
+    instalment the job is started from its saved progress, catches up and stops.
 
     Args:
         start: Starts the job, given a stream for each of the tables under the same name.
         folder: A new folder in shared storage for the delivered files and the checkpoint.
     """
     spark = next(iter(tables.values())).sparkSession
-    days = days_of(union_all(table.select("batch_date") for table in tables.values()))
-    cuts = [len(days) * number // instalments for number in range(instalments + 1)]
-
-    def deliver(instalment: list[date], name: str) -> tuple[str, DataFrame]:
-        inbox = f"{folder}/inbox/{name}"
-        on_days(tables[name], instalment).write.mode("append").parquet(inbox)
-        return name, read_arrivals(spark, inbox, tables[name].schema)
-
-    for first, end in pairwise(cuts):
-        streams = dict(concurrently(spark, partial(deliver, days[first:end]), tables))
+    root = Location(spark, folder)
+
+    def prepare(name: str) -> list[tuple[str, str]]:
+        waiting = f"{folder}/waiting/{name}"
+        by_day = tables[name].withColumn("day", F.col("batch_date"))
+        by_day.write.parquet(waiting, partitionBy="day")
+        return [(name, day) for day in Location(spark, waiting).subfolders()]
+
+    parcels = list(chain.from_iterable(concurrently(spark, prepare, tables)))
+    streams = {
+        name: read_arrivals(spark, f"{folder}/inbox/{name}/*", table.schema)
+        for name, table in tables.items()
+    }
+    for days in in_instalments(sorted({day for _, day in parcels}), instalments):
+        for name, day in parcels:
+            if day in days:
+                root.move(f"waiting/{name}/{day}", f"inbox/{name}/{day.removeprefix('day=')}")
         start(streams, Progress(f"{folder}/checkpoint")).awaitTermination()
