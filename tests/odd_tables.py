@@ -83,7 +83,7 @@ SOURCES = [
     ("https://f0.example.com/board?name=import", "forum", "import", "https://f0.example.com"),
     ("https://f1.example.com/board?name=import", "forum", "import", "https://f1.example.com"),
     ("https://n0.example.org/latest?date={day}", "news", "cars", ""),
-    ("https://n1.example.org/{day}/latest?date={day}", "news", "cars", ""),
+    ("https://n1.example.org/{day}/latest?date={day}", "news", "cars", "https://n1.example.org"),
 ]
 
 

@@ -43,6 +43,7 @@ class Feed:
         comments: The comment items, each with `c_author`, `c_datetime` and `c_content`.
         comment_link: The link that opens the comments. Without it, a post's comments don't count.
         time_ends_byline: Whether the post time is the last part of a line like `views | time`.
+        links_are_urls: Whether a link is visited as it is, without its source's `link_prefix`.
     """
 
     name: str
@@ -57,6 +58,7 @@ class Feed:
     comment_time: TimeLayout
     comment_link: Exists | None = None
     time_ends_byline: bool = False
+    links_are_urls: bool = False
 
     def batch_date(self, run_date: date) -> date:
         """The day that a run on `run_date` collects and loads."""
@@ -130,6 +132,7 @@ NEWS = Feed(
         r"(\d{4})\.(\d\d)\.(\d\d)\. (?:오전|오후) ([1-9]|1[0-2]):(\d\d)", afternoon="오후"
     ),
     comment_time=TimeLayout(r"(\d{4})\.(\d\d)\.(\d\d)\. (\d\d):(\d\d)"),
+    links_are_urls=True,
 )
 
 FEEDS = (FORUM, NEWS)

@@ -8,10 +8,12 @@ from itertools import chain
 from pyspark.sql import DataFrame
 
 from threadmill.feeds import FORUM, NEWS, Feed
+from threadmill.operators.captures import is_late
 from threadmill.operators.links import listed_urls
 from threadmill.operators.threads import batch_rows, rejected_visits, visit
 from threadmill.runtime import concurrently, materialize, scratch_scope
 from threadmill.sources.daily import Daily, on_days
+from threadmill.sources.flat_files import batch_files, url_list_files
 from threadmill.sources.inputs import Inputs
 from threadmill.sources.workspace import Workspace
 
@@ -36,7 +38,7 @@ def _land_visits(
     feed: Feed,
     days: list[date],
     urls: DataFrame,
-    inputs: Inputs,
+    pages: DataFrame,
     workspace: Workspace,
     pair_repeats: bool = False,
 ) -> None:
@@ -48,7 +50,7 @@ def _land_visits(
     spark = workspace.spark
     batches, rejects = workspace.batches(feed), workspace.rejected_urls(feed)
     with scratch_scope(spark):
-        visits = materialize(visit(urls, on_days(inputs.pages(feed), days), feed))
+        visits = materialize(visit(urls, on_days(pages, days), feed))
         outputs = {
             rejects: rejected_visits(visits),
             batches: batch_rows(visits, pair_repeats=pair_repeats),
@@ -73,6 +75,7 @@ def collect_listed(
     url_lists: Daily | None = None,
     pair_repeats: bool = False,
     resume: bool = False,
+    on_time_only: bool = False,
 ) -> list[date]:
     """Land the batch of each run from its day's URL list, and return the days landed.
 
@@ -82,11 +85,13 @@ def collect_listed(
         url_lists: Where the lists are; by default, where `list_urls` writes them.
         pair_repeats: Count every listing of a URL as a visit; see `batch_rows`.
         resume: Leave the days that are already landed as they are.
+        on_time_only: See only what was fetched before each day's load, as a punctual run did.
     """
+    pages = inputs.pages(feed).where(~is_late(feed)) if on_time_only else inputs.pages(feed)
     steps = _steps(feed, run_dates, workspace, resume)
     for days in steps:
         urls = (url_lists or workspace.url_lists(feed)).read(days)
-        _land_visits(feed, days, urls, inputs, workspace, pair_repeats)
+        _land_visits(feed, days, urls, pages, workspace, pair_repeats)
     return list(chain(*steps))
 
 
@@ -101,9 +106,25 @@ def collect(
     """Like `collect_listed`, but straight from the listings, visiting every listed URL once."""
     steps = _steps(feed, run_dates, workspace, resume)
     for days in steps:
-        _land_visits(feed, days, _urls_on_listings(feed, days, inputs), inputs, workspace)
+        urls = _urls_on_listings(feed, days, inputs)
+        _land_visits(feed, days, urls, inputs.pages(feed), workspace)
     return list(chain(*steps))
 
 
+def collect_list_file(
+    feed: Feed, run_date: date, pages: DataFrame, list_folder: str, batch_folder: str
+) -> None:
+    """Turn one run's dated CSV list into its dated batch file, with every line as one visit.
+
+    A missing list is an error. A list that gives no rows still gives a batch, and a rerun replaces
+    the batch of that day only.
+    """
+    spark, day = pages.sparkSession, feed.batch_date(run_date)
+    urls = url_list_files(spark, list_folder, feed).read([day])
+    with scratch_scope(spark):
+        visits = materialize(visit(urls, on_days(pages, [day]), feed))
+        batch_files(spark, batch_folder, feed).land(batch_rows(visits, pair_repeats=True), day)
+
+
 collect_forum = partial(collect, FORUM)
 collect_news = partial(collect, NEWS)

@@ -1,6 +1,6 @@
 """The whole daily flow, for a scheduler to call."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from threadmill.feeds import Feed
@@ -14,7 +14,7 @@ from threadmill.sources.workspace import Workspace
 
 def daily_run(
     feeds: Sequence[Feed],
-    run_dates: Sequence[date],
+    run_dates: Sequence[date] | Mapping[Feed, Sequence[date]],
     inputs: Inputs,
     workspace: Workspace,
     target_of: Callable[[Feed], Warehouse] | None = None,
@@ -25,13 +25,14 @@ def daily_run(
     The feeds run side by side. A feed's load starts only once its batches are landed.
 
     Args:
+        run_dates: Those of all feeds, or each feed's own.
         target_of: Gives a feed's warehouse; by default, the Parquet table in the workspace.
     """
 
     def run(feed: Feed) -> tuple[str, LoadReport]:
         target = (target_of or workspace.warehouse)(feed)
-        collect(feed, run_dates, inputs, workspace)
-        days = feed.batch_dates(run_dates)
+        own_dates = run_dates[feed] if isinstance(run_dates, Mapping) else run_dates
+        days = collect(feed, own_dates, inputs, workspace)
         return feed.name, load_days(workspace.batches(feed), target, days, options)
 
     return dict(concurrently(workspace.spark, run, feeds))

@@ -10,9 +10,12 @@ from threadmill.feeds import FEATURED_ROW_CLASS, FORUM, NEWS, Feed
 from threadmill.functions.text import has_text
 from threadmill.functions.times import day_label, each_day
 from threadmill.functions.urls import dated_location, prefix_url
-from threadmill.operators.captures import current_captures, mark_fetched
+from threadmill.operators.captures import PAGE_KEY, current_captures, mark_fetched
 from threadmill.operators.extract import extract_fields
-from threadmill.runtime import spread, union_all
+from threadmill.operators.membership import screen
+from threadmill.runtime import estimated_bytes, spread, union_all
+
+MAX_BROADCAST_SOURCE_BYTES = 4 << 20
 
 
 def is_featured() -> Column:
@@ -59,18 +62,18 @@ def source_listings(
     """The successful captures of a feed's sources on `days`, each with its array of `links`.
 
     A source's URL may hold the day, so the sources are spelled out per day to get an equi-join.
-    Captures of other pages are dropped before anything is parsed.
+    Captures of other pages are dropped before anything is parsed, and no markup is shuffled.
     """
     expected = (
         sources.where(F.col("feed") == feed.name)
         .select("source_url", "link_prefix", each_day(days).alias("batch_date"))
         .withColumn("url", dated_location("source_url", day_label("batch_date")))
     )
-    fetched = mark_fetched(spread(listings)).where("fetched")
-    pages = fetched.join(expected, ["url", "batch_date"]).select(
-        "source_url", "batch_date", "capture_id", "fetched", "link_prefix", "html"
-    )
-    return extract_fields(pages, {"links": feed.links})
+    key, fields = list(PAGE_KEY), {"links": feed.links}
+    pages = mark_fetched(spread(listings).select("capture_id", *key, "html")).where("fetched")
+    if estimated_bytes(sources) * len(days) <= MAX_BROADCAST_SOURCE_BYTES:
+        return extract_fields(pages.join(F.broadcast(expected), key).drop("url"), fields)
+    return extract_fields(screen(pages, expected, key), fields).join(expected, key).drop("url")
 
 
 def post_urls(parsed_listings: DataFrame) -> DataFrame:
@@ -85,4 +88,6 @@ def listed_urls(
 ) -> DataFrame:
     """Each day's URL list: the links of every source's current listing, repeats kept."""
     attempts = source_listings(sources, listings, feed, days)
+    if feed.links_are_urls:
+        attempts = attempts.withColumn("link_prefix", F.lit(""))
     return post_urls(current_captures(attempts, ("source_url", "batch_date"))).drop("capture_id")

@@ -11,8 +11,9 @@ from threadmill.feeds import FORUM, NEWS, Feed
 from threadmill.functions.text import last_segment, remove_newlines
 from threadmill.operators.captures import PAGE_KEY, attach_pages, current_captures, mark_fetched
 from threadmill.operators.extract import extract_fields
+from threadmill.operators.membership import screen_counted
 from threadmill.operators.skew import repeat_rows, salted_lookup
-from threadmill.runtime import spread
+from threadmill.runtime import materialize_measured, spread
 from threadmill.schemas import BATCH_COLUMNS, COMMENT_COLUMNS, POST_COLUMNS, REJECTED_URLS
 
 REQUIRED_FIELDS = ("title", "datetime", "content")
@@ -24,13 +25,17 @@ def parse_threads(pages: DataFrame, feed: Feed, *, comments: bool = True) -> Dat
     Pages are parsed where they are read, so that later shuffles move fields and not markup.
     A field that the page lacks is null. With `comments=False`, the comments are not read.
     """
+    return _parsed(spread(pages), feed, comments)
+
+
+def _parsed(pages: DataFrame, feed: Feed, comments: bool) -> DataFrame:
     fields = dict(feed.post)
     if feed.comment_link:
         fields["has_comment_link"] = feed.comment_link
     if comments:
         fields["comments"] = feed.comments
     views = sorted({"html", *(field.view for field in fields.values())})
-    captures = mark_fetched(spread(pages)).select("capture_id", *PAGE_KEY, "fetched", *views)
+    captures = mark_fetched(pages).select("capture_id", *PAGE_KEY, "fetched", *views)
 
     cleaned = {"content": remove_newlines("content")}
     if feed.time_ends_byline:
@@ -105,8 +110,15 @@ def news_comments(pages: DataFrame) -> DataFrame:
 
 
 def visit(urls: DataFrame, pages: DataFrame, feed: Feed, *, comments: bool = True) -> DataFrame:
-    """The thread of each distinct listed URL and day, or the `reason` why it has none."""
-    visits = attach_pages(urls, parse_threads(pages, feed, comments=comments))
+    """The thread of each distinct listed URL and day, or the `reason` why it has none.
+
+    The captures are chosen first, so that superseded and unlisted ones are not parsed.
+    """
+    attempts = mark_fetched(pages).select("capture_id", *PAGE_KEY, "fetched")
+    chosen, measured = materialize_measured(attach_pages(urls, attempts), n="count(capture_id)")
+    wanted = chosen.select("capture_id").dropna()
+    threads = _parsed(screen_counted(spread(pages), wanted, measured["n"]), feed, comments)
+    visits = chosen.join(threads.drop("fetched").hint("merge"), ["capture_id", *PAGE_KEY], "left")
     reason = F.when(F.expr("n_attempts = 0"), "not_captured").otherwise(reject_reason())
     return visits.withColumn("reason", reason)
 

@@ -64,7 +64,7 @@ def daily_run_pages_to_warehouse(spark: SparkSession, data_dir: str) -> DataFram
     """Take both feeds from captured pages to their warehouses, and return the rows appended."""
     inputs, workspace = open_run(spark, data_dir)
     days = days_of(inputs.listings())
-    run_dates = sorted({run_date for feed in FEEDS for run_date in feed.run_dates(days)})
+    run_dates = {feed: feed.run_dates(days) for feed in FEEDS}
     reports = daily_run(
         FEEDS, run_dates, inputs, workspace, lambda feed: working_copy(inputs, workspace, feed)
     )
