@@ -6,7 +6,7 @@ Each public method of `Expected` is named for a plan and yields its rows.
 import hashlib
 import re
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import date, datetime, time, timedelta
 
 from tests import slow_pages
 from tests.support import read_table
@@ -31,6 +31,14 @@ def _comments(page):
     return [(pos, item) for pos, item in _items(page) if None not in item]
 
 
+def _run_date(feed, day):
+    return day + timedelta(days=feed == "news")
+
+
+def _fingerprint(row):
+    return hashlib.sha256((row[0] + row[3] + row[6]).encode()).hexdigest()
+
+
 class Expected:
     def __init__(self, folder):
         self._folder = folder
@@ -49,13 +57,13 @@ class Expected:
     def _all_pages(self):
         return [(feed, page) for feed in FEEDS for page in self._pages[feed]]
 
-    def _sightings(self, listings):
+    def _sightings(self, listings, prefixed=("forum",)):
         for listing in listings:
             label = f"{listing['batch_date']:%Y%m%d}"
             for source in self._sources:
                 if source["source_url"].replace("{day}", label) == listing["url"]:
                     for href, row_class in slow_pages.links(source["feed"], listing["html"]):
-                        url = source["link_prefix"] + href
+                        url = source["link_prefix"] + href if source["feed"] in prefixed else href
                         if row_class != "best" and url.strip():
                             yield source, listing, url
 
@@ -68,9 +76,16 @@ class Expected:
         lines = [(line["batch_date"], line["url"]) for line in self._lines if line["feed"] == feed]
         return Counter((day, url) for day, url in lines if url and url.strip())
 
-    def _batch(self, feed, visits):
+    def _on_time(self, feed):
+        return _current(
+            page
+            for page in self._pages[feed]
+            if page["fetched_at"] < datetime.combine(_run_date(feed, page["batch_date"]), time(9))
+        )
+
+    def _batch(self, feed, visits, current=None):
         for day, url in visits:
-            page = self._current[feed].get((url, day))
+            page = (self._current[feed] if current is None else current).get((url, day))
             for _, comment in _comments(page):
                 yield day, *_post(page), *comment
 
@@ -100,10 +115,33 @@ class Expected:
         for feed in FEEDS:
             stored_on = {r["dup_hash"]: None for r in read_table(self._folder, f"{feed}_warehouse")}
             for day, *row in sorted(self._batch(feed, set(self._on_listings(feed)))):
-                dup_hash = hashlib.sha256((row[0] + row[3] + row[6]).encode()).hexdigest()
+                dup_hash = _fingerprint(row)
                 if stored_on.setdefault(dup_hash, day) == day:
                     yield feed, day, dup_hash, *row
 
+    def late_capture_repair(self):
+        for feed in FEEDS:
+            stored_by = {r["dup_hash"]: None for r in read_table(self._folder, f"{feed}_warehouse")}
+            for phase, current in {"on_time": self._on_time(feed), "repair": None}.items():
+                for day, *row in sorted(self._batch(feed, self._in_lists(feed), current)):
+                    if stored_by.setdefault(_fingerprint(row), (phase, day)) == (phase, day):
+                        yield feed, phase, day, _fingerprint(row), *row
+
+    def refetch_queue(self):
+        rejected = {row[:3]: row[3] for row in self.listed_page_rejects()}
+        for feed in FEEDS:
+            attempts = Counter((page["batch_date"], page["url"]) for page in self._pages[feed])
+            on_time, misses = self._on_time(feed), defaultdict(dict)
+            for day, url in sorted(self._in_lists(feed)):
+                if (feed, day, url) in rejected or (url, day) not in on_time:
+                    misses[url][day] = rejected.get((feed, day, url), "late")
+                else:
+                    misses.pop(url, None)
+            for url, reasons in misses.items():
+                age = (date(2024, 3, 14) - _run_date(feed, min(reasons))).days
+                n_attempts = sum(attempts[day, url] for day in reasons)
+                yield feed, url, reasons[max(reasons)], min(reasons), age, len(reasons), n_attempts
+
     def _links(self, feed):
         for listing in self._listings:
             for pos, link in enumerate(slow_pages.links(feed, listing["html"])):
@@ -230,6 +268,6 @@ class Expected:
 
     def stream_new_urls(self):
         seen = defaultdict(dict)
-        for source, listing, url in self._sightings(self._listings):
+        for source, listing, url in self._sightings(self._listings, FEEDS):
             seen[source["feed"], url][listing["capture_id"]] = listing["batch_date"]
         return [(*key, min(by.values()), max(by.values()), len(by)) for key, by in seen.items()]

@@ -30,6 +30,7 @@ from threadmill.functions.markup import Text
 from threadmill.jobs.collect import collect, collect_listed, list_urls
 from threadmill.jobs.daily import daily_run
 from threadmill.jobs.load import LoadOptions
+from threadmill.operators import threads
 from threadmill.operators.extract import extract_fields
 from threadmill.sources.daily import MissingDayError
 from threadmill.sources.inputs import Inputs
@@ -145,6 +146,25 @@ def test_the_daily_run_adds_only_new_comments_and_a_rerun_none(inputs, workspace
     assert run() == {"forum": [0, 0], "news": [0, 0]}
 
 
+def test_each_feed_lands_only_the_days_of_its_own_runs(inputs, workspace):
+    run_dates = {feed: feed.run_dates([DAY_1]) for feed in FEEDS}
+    daily_run(FEEDS, run_dates, inputs, workspace, options=LoadOptions(create=True))
+    assert [workspace.batches(feed).days() for feed in FEEDS] == [[DAY_1], [DAY_1]]
+
+
+def test_superseded_and_unlisted_captures_are_not_parsed(spark, inputs, monkeypatch):
+    parsed = []
+
+    def noting(pages, fields):
+        parsed.extend(row.capture_id for row in pages.collect())
+        return extract_fields(pages, fields)
+
+    monkeypatch.setattr(threads, "extract_fields", noting)
+    urls = frame(spark, [("f/1", DAY_1), ("f/failed", DAY_1)], "url string, batch_date date")
+    threads.visit(urls, inputs.pages(FORUM), FORUM)
+    assert parsed == [2]
+
+
 def test_extraction_does_not_depend_on_arrow_settings(spark, inputs):
     usual = bag(extract_fields(inputs.pages(FORUM), {"comments": FORUM.comments}))
     unusual = {
@@ -173,7 +193,16 @@ def test_the_commands_take_a_day_from_listing_to_warehouse(command):
 
     unused = command("unused --workspace {root}")["unused"]
     tables = [folder.split("/")[-3] for folder in unused]
-    assert tables == ["batches", "rejected_urls", "warehouse", "warehouse"]
+    assert tables == ["batches", "rejected_urls", "warehouse"]
+
+
+def test_the_recovery_commands_queue_repair_and_withdraw(spark, command):
+    day = "--workspace {root} --feed forum --run-date 2024-03-01"
+    command(f"list-urls --inputs {{inputs}} {day}")
+    command(f"run --create --inputs {{inputs}} {day}")
+    assert spark.read.parquet(command(f"refetch --inputs {{inputs}} {day}")["forum"]).count() == 3
+    assert command(f"repair --inputs {{inputs}} {day}")["forum"]["n_new_by_day"] == {}
+    assert command(f"withdraw {day}") == {"forum": {"removed": 1}}
 
 
 def test_the_commands_go_from_a_flat_list_to_a_flat_batch(command, tmp_path):

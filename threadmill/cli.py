@@ -15,9 +15,11 @@ from threadmill.jobs.collect import collect, collect_listed, list_urls
 from threadmill.jobs.daily import daily_run
 from threadmill.jobs.load import LoadOptions, LoadReport, backfill, incremental_load
 from threadmill.jobs.maintenance import compact
+from threadmill.jobs.recovery import queue_refetches, repair_late, withdraw_batch
 from threadmill.operators.incremental import TEXT_IDENTITY
 from threadmill.plans.catalog import all_plans
 from threadmill.schemas import BATCH_COLUMNS
+from threadmill.sources.daily import Daily
 from threadmill.sources.flat_files import batch_files, url_list_files
 from threadmill.sources.inputs import Inputs
 from threadmill.sources.jdbc import Database, JdbcWarehouse
@@ -66,6 +68,33 @@ class Commands:
             paths[feed.name] = {str(day): files.path(day) for day in days}
         return paths
 
+    def refetch(self) -> dict:
+        """Queue the listed URLs that were missed and that no later visit has made good."""
+        today, paths = self._args.run_date, {}
+        for feed in self._feeds:
+            lists = self._lists(feed)
+            urls, pages = lists.read(lists.days()), self._inputs.pages(feed)
+            queue_refetches(feed, today, urls, pages, self._workspace)
+            paths[feed.name] = self._workspace.refetch_queues(feed).paths()[today]
+        return paths
+
+    def repair(self) -> dict:
+        """Collect and load again the days for which pages were fetched too late."""
+        reports = {}
+        for feed in self._feeds:
+            job = (feed, self._run_dates, self._inputs, self._workspace, self._lists(feed))
+            reports[feed.name] = _summary(repair_late(*job, self._target(feed), self._options))
+        return reports
+
+    def withdraw(self) -> dict:
+        """Take one run's batch back out of the Parquet warehouse."""
+        counts = {}
+        for feed in self._feeds:
+            target, day = self._workspace.warehouse(feed), feed.batch_date(self._args.run_date)
+            changes = withdraw_batch(self._batches(feed), target, day, self._options)
+            counts[feed.name] = dict(changes.groupBy("change_type").count().collect())
+        return counts
+
     def compact(self) -> dict:
         """Rewrite the Parquet warehouse without exact repeats."""
         return {f.name: {"n_removed": compact(self._workspace.warehouse(f))} for f in self._feeds}
@@ -110,20 +139,25 @@ class Commands:
         table = settings.pop("tables", {}).get(feed.name, feed.name)
         return JdbcWarehouse(self._spark, Database(**settings), table)
 
+    def _lists(self, feed: Feed) -> Daily:
+        if folder := self._args.list_files:
+            return url_list_files(self._spark, folder, feed)
+        return self._workspace.url_lists(feed)
+
+    def _batches(self, feed: Feed) -> Daily:
+        if folder := self._args.batch_files:
+            return batch_files(self._spark, folder, feed)
+        return self._workspace.batches(feed)
+
     def _collect(self, feed: Feed) -> None:
         args, job = self._args, (feed, self._run_dates, self._inputs, self._workspace)
         if args.from_lists or args.list_files:
-            lists = url_list_files(self._spark, args.list_files, feed) if args.list_files else None
-            collect_listed(*job, url_lists=lists, resume=args.resume)
+            collect_listed(*job, url_lists=self._lists(feed), resume=args.resume)
         else:
             collect(*job, resume=args.resume)
 
     def _load(self, feed: Feed) -> LoadReport:
-        args, target = self._args, self._target(feed)
-        if args.batch_files:
-            batches = batch_files(self._spark, args.batch_files, feed)
-        else:
-            batches = self._workspace.batches(feed)
+        args, batches, target = self._args, self._batches(feed), self._target(feed)
         if args.until is None:
             return incremental_load(feed, args.run_date, batches, target, self._options)
         first_day, last_day = feed.batch_date(args.run_date), feed.batch_date(args.until)
@@ -139,16 +173,21 @@ def _summary(report: LoadReport) -> dict:
 
 
 def _parser() -> argparse.ArgumentParser:
-    inputs, workspace, dates, target = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    inputs, workspace, day, until, target, rules, lists, batches = (
+        argparse.ArgumentParser(add_help=False) for _ in range(8)
+    )
     inputs.add_argument("--inputs", required=True, help="the folder of input tables")
     workspace.add_argument("--workspace", required=True, help="the folder that the jobs write to")
     workspace.add_argument("--feed", choices=[feed.name for feed in FEEDS], help="default: all")
-    dates.add_argument("--run-date", required=True, type=date.fromisoformat)
-    dates.add_argument("--until", type=date.fromisoformat, help="the last run date of a backfill")
+    day.add_argument("--run-date", required=True, type=date.fromisoformat)
+    until.add_argument("--until", type=date.fromisoformat, help="the last run date of a backfill")
     target.add_argument("--database", type=Path, help="a JSON file of connection settings")
     target.add_argument("--create", action="store_true", help="create a missing warehouse table")
-    target.add_argument("--identity", nargs="+", choices=BATCH_COLUMNS, default=TEXT_IDENTITY)
-    target.add_argument("--once-per-fingerprint", action="store_true")
+    rules.add_argument("--identity", nargs="+", choices=BATCH_COLUMNS, default=TEXT_IDENTITY)
+    rules.add_argument("--once-per-fingerprint", action="store_true")
+    rules.set_defaults(create=False)
+    lists.add_argument("--list-files", help="use the flat CSV lists in this folder")
+    batches.add_argument("--batch-files", help="read flat batch files from this folder")
 
     parser = argparse.ArgumentParser(prog="threadmill", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -159,15 +198,16 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(method=method)
         return command
 
-    add(Commands.list_urls, inputs, workspace, dates)
-    collecting = add(Commands.collect, inputs, workspace, dates)
+    add(Commands.list_urls, inputs, workspace, day, until)
+    collecting = add(Commands.collect, inputs, workspace, day, until, lists)
     collecting.add_argument("--from-lists", action="store_true", help="use the lists of list-urls")
-    collecting.add_argument("--list-files", help="use the flat CSV lists in this folder")
     collecting.add_argument("--resume", action="store_true", help="skip days already landed")
-    loading = add(Commands.load, workspace, dates, target)
-    loading.add_argument("--batch-files", help="read flat batch files from this folder")
-    add(Commands.run, inputs, workspace, dates, target)
-    add(Commands.export, workspace, dates).add_argument("--output", required=True)
+    add(Commands.load, workspace, day, until, target, rules, batches)
+    add(Commands.run, inputs, workspace, day, until, target, rules)
+    add(Commands.export, workspace, day, until).add_argument("--output", required=True)
+    add(Commands.refetch, inputs, workspace, day, lists)
+    add(Commands.repair, inputs, workspace, day, until, target, rules, lists)
+    add(Commands.withdraw, workspace, day, rules, batches)
     add(Commands.compact, workspace)
     add(Commands.unused).add_argument("--workspace", required=True)
     planning = add(Commands.plan, inputs)

@@ -11,6 +11,7 @@ from threadmill.plans import (
     extraction,
     insights,
     loading,
+    recovery,
     steps,
     streams,
     upkeep,
@@ -21,9 +22,10 @@ Plan = Callable[[SparkSession, str], DataFrame]
 
 def all_plans() -> dict[str, Plan]:
     """The public functions of the plan modules."""
+    modules = (collection, loading, recovery, extraction, upkeep, streams, audits, insights, steps)
     return {
         name: plan
-        for module in (collection, loading, extraction, upkeep, streams, audits, insights, steps)
+        for module in modules
         for name, plan in inspect.getmembers(module, inspect.isfunction)
         if plan.__module__ == module.__name__ and not name.startswith("_")
     }
