@@ -12,6 +12,8 @@ from threadmill import schemas
 from threadmill.feeds import FEEDS, Feed
 from threadmill.runtime import union_all
 
+_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+
 
 def read_pages(spark: SparkSession, path: str) -> DataFrame:
     """A table of attempts to fetch a page; `html` is null where the fetch failed."""
@@ -30,7 +32,7 @@ def read_arrivals(spark: SparkSession, path: str, schema: StructType) -> DataFra
 
 def arriving_names(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     """A stream of the `name` of each file in `folder` that fits a glob. No file is opened."""
-    files = _arrivals(spark).schema("path string").option("pathGlobFilter", pattern)
+    files = _arrivals(spark).schema(_BINARY_FILE).option("pathGlobFilter", pattern)
     return files.load(f"{folder}/{pattern}", "binaryFile").select(
         F.substring_index("path", "/", -1).alias("name")
     )
