@@ -34,7 +34,7 @@ class GrammarError(ValueError):
 class ChatTemplate:
     """The markers of a turn, other strings that are `reserved`, and the roles to learn from.
 
-    A control string is escaped by writing its first character as a numeric reference: `&#60;`.
+    A control string is escaped by writing its first character by its code, as in `&#60;`.
     """
 
     start: str = "<|im_start|>"

@@ -19,6 +19,7 @@ from threadmill.llm.batches import binary_array, binary_parts, expand_ranges, st
 # An odd multiplier, and its inverse in 64-bit arithmetic.
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
+_STRETCHES_AT_ONCE = 4096
 
 
 def _scrambled(values: np.ndarray) -> np.ndarray:
@@ -36,6 +37,13 @@ def _phrase_hashes(word_hashes: np.ndarray, *lengths: int) -> list[np.ndarray]:
     return [_scrambled((sums[n:] - sums[:-n]) * inverses[: len(sums) - n]) for n in lengths]
 
 
+def _places_of_least(values: np.ndarray, width: int) -> np.ndarray:
+    """For every `width` consecutive values, how far in the first of their least lies."""
+    stretches = sliding_window_view(values, width)
+    parts = np.array_split(stretches, 1 + len(stretches) // _STRETCHES_AT_ONCE)
+    return np.concatenate([part.argmin(axis=1) for part in parts])
+
+
 @dataclass(frozen=True)
 class Edges:
     """How windows of `window` words are labelled.
@@ -66,7 +74,7 @@ class Edges:
         text_starts = np.cumsum(lengths) - lengths
         n_windows = np.maximum(lengths - self.window + 1, 0)
         text, position = expand_ranges(text_starts, text_starts + n_windows)
-        lead = sliding_window_view(phrases, self.window - phrase + 1).argmin(axis=1)[position]
+        lead = _places_of_least(phrases, self.window - phrase + 1)[position]
         firsts = starts_of(position + lead)
         labels = edges[position].astype(f"u{self.label_bytes}")
         return text[firsts], {
