@@ -1,15 +1,17 @@
 """Turn texts into token ids and back, with the vocabulary file of a byte-level BPE tokenizer.
 
 A task cuts its texts before white space and looks only at the distinct chunks. New chunks are
-normalized and split into words as the file says, and `merges` encodes all new words in one walk
+normalized and split into words as the file says, and `merges` encodes new words by a walk
 over their trie. Nothing is shuffled, and what a worker remembers is bounded.
 """
 
+import gc
 import json
 import os
 import re
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +25,10 @@ from threadmill.llm.batches import as_bytes, binary_array, binary_parts, with_co
 from threadmill.llm.merges import Merges
 from threadmill.runtime import spread
 
-_MAX_REMEMBERED_BYTES = 128 << 20
-_BYTES_PER_ENTRY = 130
+_MAX_REMEMBERED_BYTES = 10 << 20
+_NEW_AT_ONCE = 8192
+# No UTF-8 text has this byte, so it can mark an added token among the words.
+_ADDED_MARK = b"\xff"
 
 # A byte-level vocabulary writes the visible bytes as themselves, and the others from U+0100 on.
 _VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -75,11 +79,38 @@ def _chunk_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_bound)
 
 
+def _in_slices(compute: Callable[[list[bytes]], pa.Array], strings: pa.Array) -> pa.Array:
+    """`compute(strings)`, with only a few thousand of them as Python objects at any time."""
+    firsts = range(0, len(strings) + 1, _NEW_AT_ONCE)
+    return pa.concat_arrays(compute(as_bytes(strings.slice(n, _NEW_AT_ONCE))) for n in firsts)
+
+
+class _Memo:
+    """Remembers what a function makes of byte strings, in a quarter of a dictionary's memory.
+
+    When it is full the later half is forgotten, because the frequent strings come early.
+    """
+
+    def __init__(self) -> None:
+        self._keys = self._values = pa.array([], pa.binary())
+
+    def apply(self, compute: Callable[[pa.Array], pa.Array], keys: pa.Array) -> pa.Array:
+        """The value of each key. `compute` gets only the distinct ones that are new."""
+        n_known = len(self._keys)
+        numbered = pa.concat_arrays([self._keys, keys]).dictionary_encode()
+        new = compute(numbered.dictionary[n_known:])
+        self._keys, self._values = numbered.dictionary, pa.concat_arrays([self._values, new])
+        found = self._values.take(numbered.indices[n_known:])
+        while len(self._keys) and self._keys.nbytes + self._values.nbytes > _MAX_REMEMBERED_BYTES:
+            half = len(self._keys) // 2
+            self._keys, self._values = self._keys[:half], self._values[:half]
+        return found
+
+
 class _Splitter:
-    """Turns chunks of text into words as bytes, and the added tokens among them into ids."""
+    """Turns chunks of text into words as bytes, with a mark before each added token."""
 
-    def __init__(self, spec: dict, added: dict[str, int]) -> None:
-        self._added = added
+    def __init__(self, spec: dict, added: Iterable[str]) -> None:
         any_added = "|".join(map(re.escape, sorted(added, key=len, reverse=True))) or "(?!)"
         self._at_added = re.compile(f"({any_added})")
         self._needs_care = re.compile(f"{_UNSETTLED}|{any_added}").search
@@ -88,26 +119,26 @@ class _Splitter:
         self._normalize = steps.normalizer.normalize_str if steps.normalizer else str
         self._pre_tokenize = steps.pre_tokenizer.pre_tokenize_str
 
-    def _split_with_care(self, text: str) -> list[bytes | int]:
+    def _split_with_care(self, text: str) -> list[bytes]:
         words = []
         for n, part in enumerate(self._at_added.split(text)):
             if n % 2:
-                words.append(self._added[part])
+                words.append(_ADDED_MARK + part.encode())
             else:
                 found = self._pre_tokenize(self._normalize(part))
                 words.extend(word.translate(_BYTE_OF).encode("latin-1") for word, _ in found)
         return words
 
-    def split(self, chunks: list[bytes]) -> dict[bytes, list[bytes | int]]:
-        words, plain = {}, {}
-        for chunk in chunks:
-            if self._needs_care(text := chunk.decode(errors="replace")):
-                words[chunk] = self._split_with_care(text)
-            else:
-                plain[chunk] = text
-        for chunk, text in zip(plain, self._normalize("\0".join(plain.values())).split("\0")):
-            words[chunk] = [word.encode() for word in self._find_words(text)]
-        return words
+    def split(self, chunks: list[bytes]) -> pa.Array:
+        """Plain chunks are normalized together, and split without a call into the tokenizer."""
+        texts = [chunk.decode(errors="replace") for chunk in chunks]
+        plain = ["" if self._needs_care(text) else text for text in texts]
+        normalized = self._normalize("\0".join(plain)).split("\0")
+        words = [
+            self._find_words(normal) if normal else self._split_with_care(text)
+            for text, normal in zip(texts, normalized)
+        ]
+        return pa.array(words, pa.list_(pa.binary()))
 
 
 class Codec:
@@ -133,40 +164,28 @@ class Codec:
         self._merges = Merges(symbols, ([vocabulary[t] for t in (a, b, a + b)] for a, b in pairs))
         names = {number: token for token, number in (vocabulary | added).items()}
         self._names = pa.array([names.get(number) for number in range(max(names) + 2)])
-        self._of_added = {number: array("i", [number]).tobytes() for number in added.values()}
-        self._forget()
-
-    def _forget(self) -> None:
-        self._of_chunk: dict[bytes, bytes] = {}
-        self._of_word: dict[bytes | int, bytes] = dict(self._of_added)
-        self._remembered_bytes = 0
-
-    def _encode_distinct(self, chunks: list[bytes]) -> list[bytes]:
-        """The ids of each chunk, as packed 32-bit numbers."""
-        if self._remembered_bytes > _MAX_REMEMBERED_BYTES:
-            self._forget()
-        of_chunk, of_word = self._of_chunk, self._of_word
-        new_chunks = self._splitter.split([chunk for chunk in chunks if chunk not in of_chunk])
-        new_words = {
-            word[:-1].decode("latin-1") + chr(word[-1] + self._last_byte_shift): word
-            for words in new_chunks.values()
-            for word in words
-            if word not in of_word
-        }
-        for spelling, tokens in self._merges.encode(new_words):
-            of_word[new_words[spelling]] = array("i", tokens).tobytes()
-        for chunk, words in new_chunks.items():
-            of_chunk[chunk] = b"".join([of_word[word] for word in words])
-        n_entries, n_bytes = len(new_chunks) + len(new_words), sum(map(len, new_chunks))
-        self._remembered_bytes += _BYTES_PER_ENTRY * n_entries + 4 * n_bytes
-        return [of_chunk[chunk] for chunk in chunks]
+        self._added = {_ADDED_MARK + token.encode(): [number] for token, number in added.items()}
+        self._known_chunks, self._known_words = _Memo(), _Memo()
+
+    def _encode_words(self, words: list[bytes]) -> pa.Array:
+        """The ids of each word, as packed 32-bit numbers."""
+        shift = self._last_byte_shift
+        spellings = [word[:-1].decode("latin-1") + chr(word[-1] + shift) for word in words]
+        merged = dict(self._merges.encode(spellings))
+        ids = map(self._added.get, words, map(merged.get, spellings))
+        return pa.array([array("i", each).tobytes() for each in ids], pa.binary())
+
+    def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
+        words = _in_slices(self._splitter.split, chunks)
+        packed = self._known_words.apply(partial(_in_slices, self._encode_words), words.flatten())
+        ids, offsets = binary_parts(packed, np.int32)
+        return binary_array(ids, offsets[words.offsets.to_numpy()])
 
     def encode(self, texts: pa.Array) -> pa.Array:
         data, text_bounds = binary_parts(texts, np.uint8)
         bounds = _chunk_bounds(data, text_bounds)
-        chunks = binary_array(data, bounds).dictionary_encode()
-        encoded = pa.array(self._encode_distinct(as_bytes(chunks.dictionary)), pa.binary())
-        ids, offsets = binary_parts(encoded.take(chunks.indices), np.int32)
+        packed = self._known_chunks.apply(self._encode_chunks, binary_array(data, bounds))
+        ids, offsets = binary_parts(packed, np.int32)
         return pa.ListArray.from_arrays(offsets[np.searchsorted(bounds, text_bounds)], ids)
 
     def decode(self, ids: pa.Array) -> pa.Array:
@@ -190,6 +209,8 @@ def _shared_codec(spark: SparkSession, tokenizer_path: str) -> Callable[[], Code
 
     def codec() -> Codec:
         if "codec" not in shared.value:
+            # A reused worker may still hold the codec of an earlier job.
+            gc.collect()
             shared.value["codec"] = Codec(shared.value["definition"])
         return shared.value["codec"]
 

@@ -13,7 +13,7 @@ from collections.abc import Iterable, Iterator, Mapping
 from functools import lru_cache
 
 _BRANCHING_DEPTH = 32
-_REMEMBERED_STEPS = 1 << 17
+_REMEMBERED_STEPS = 1 << 15
 
 
 def _trie(words: Iterable[str]) -> dict:
