@@ -7,9 +7,12 @@ is gathered in one place: weights by word are a table, and vectors hold hashed w
 
 import math
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import IDF, HashingTF, VectorAssembler
+import numpy as np
+from pyspark.ml import Pipeline
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import IDF, HashingTF, Normalizer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,11 +21,11 @@ from threadmill.functions.urls import board
 from threadmill.operators.comments import post_texts
 from threadmill.operators.selection import top_per_group
 from threadmill.operators.skew import salted_lookup
-from threadmill.runtime import concurrently, keeps_only_result, materialize, materialize_measured
+from threadmill.runtime import keeps_only_result, materialize, materialize_measured
 
-_CLUSTERING_ATTEMPTS = 4
+_CLUSTERS_PER_TOPIC = 4
 _REGRESSION_FEATURES = 1 << 18
-_TOPIC_FEATURES = 1 << 16
+_TOPIC_FEATURES = 1 << 14
 
 
 def unstored_posts(batches: DataFrame, stored: DataFrame) -> DataFrame:
@@ -113,15 +116,18 @@ def predict_comments(known: DataFrame, new: DataFrame, penalty: float = 100.0) -
     return scored.select(*new.columns, finite_count.alias("predicted_comments"))
 
 
-def _k_means(vectors: DataFrame, n_topics: int) -> KMeansModel:
-    """An unlucky start merges subjects, so the tightest result of several starts is kept."""
-    k_means = KMeans(k=n_topics, distanceMeasure="cosine", initMode="random", predictionCol="topic")
-    attempts = concurrently(
-        vectors.sparkSession,
-        lambda seed: k_means.fit(vectors, {k_means.seed: seed}),
-        range(_CLUSTERING_ATTEMPTS),
-    )
-    return min(attempts, key=lambda model: model.summary.trainingCost)
+def _topics_of_clusters(sums: np.ndarray, sizes: np.ndarray, n_topics: int) -> list[int]:
+    """Merge the clusters that lose least cohesion by it, but never to over half of all articles."""
+    products, members = sums @ sums.T, np.eye(len(sizes))
+    while len(members) > n_topics:
+        between, counts = members @ products @ members.T, members @ sizes
+        a, b = np.triu_indices(len(members), 1)
+        joined = np.sqrt(between[a, a] + 2 * between[a, b] + between[b, b])
+        losses = np.sqrt(between[a, a]) + np.sqrt(between[b, b]) - joined
+        best = np.where(2 * (counts[a] + counts[b]) <= sizes.sum(), losses, np.inf).argmin()
+        members[a[best]] += members[b[best]]
+        members = np.delete(members, b[best], axis=0)
+    return members.argmax(axis=0).tolist()
 
 
 def _in_thirds(assigned: DataFrame, topic: int, spare_topics: tuple[int, int]) -> DataFrame:
@@ -138,22 +144,30 @@ def _in_thirds(assigned: DataFrame, topic: int, spare_topics: tuple[int, int]) -
 def _cluster(articles: DataFrame, n_articles: int, n_topics: int) -> DataFrame:
     """Add a `topic` by k-means on the cosine distance of IDF-weighted words.
 
-    A small constant feature gives a direction even to an article without a telling word. Should
-    one subject hold over half of the articles, it is given three of the topics.
+    A small constant feature gives a direction even to an article without a telling word. An
+    unlucky start would lump subjects together, so more clusters are made than needed, and merged.
+    Should a single one hold over half of the articles, it is given three of the topics.
     """
     if not n_articles:
         return articles.withColumn("topic", F.lit(0))
     counted = _hashed(articles, "counts", _TOPIC_FEATURES).withColumn("constant", F.lit(0.01))
-    weighted = IDF(inputCol="counts", outputCol="weights").fit(counted).transform(counted)
-    vectors = VectorAssembler(inputCols=["weights", "constant"], outputCol="features").transform(
-        weighted
-    )
-    model = _k_means(vectors, n_topics)
-    if 2 * max(model.summary.clusterSizes) <= n_articles:
-        return model.transform(vectors)
-    model = _k_means(vectors, n_topics - 2)
-    sizes, spare_topics = model.summary.clusterSizes, (n_topics - 2, n_topics - 1)
-    return _in_thirds(model.transform(vectors), sizes.index(max(sizes)), spare_topics)
+    stages = [
+        IDF(inputCol="counts", outputCol="weights"),
+        VectorAssembler(inputCols=["weights", "constant"], outputCol="direction"),
+        Normalizer(inputCol="direction", outputCol="features"),
+        KMeans(k=_CLUSTERS_PER_TOPIC * n_topics, distanceMeasure="cosine", seed=0),
+    ]
+    clustered = Pipeline(stages=stages).fit(counted).transform(counted)
+    summaries = clustered.groupBy("prediction").agg(Summarizer.sum(F.col("features")), F.count("*"))
+    rows = ((cluster, sum_.toArray(), size) for cluster, sum_, size in sorted(summaries.collect()))
+    clusters, sums, sizes = map(np.array, zip(*rows))
+    is_lopsided = 2 * sizes.max() > n_articles
+    topics = _topics_of_clusters(sums, sizes, n_topics - 2 * is_lopsided)
+    topic_of = F.map_from_arrays(F.lit(clusters.tolist()), F.lit(topics))
+    assigned = clustered.withColumn("topic", topic_of[F.col("prediction")])
+    if is_lopsided:
+        return _in_thirds(assigned, topics[sizes.argmax()], (n_topics - 2, n_topics - 1))
+    return assigned
 
 
 @keeps_only_result
