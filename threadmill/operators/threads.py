@@ -43,7 +43,7 @@ def _parsed(pages: DataFrame, feed: Feed, comments: bool) -> DataFrame:
     if not feed.comment_link:
         cleaned["has_comment_link"] = F.lit(True)
     threads = extract_fields(captures, fields).withColumns(cleaned)
-    return gate_comments(threads) if comments else threads
+    return gate_comments(threads) if comments and feed.comment_link else threads
 
 
 def gate_comments(threads: DataFrame) -> DataFrame:
