@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from threadmill.filesystem import Location
-from threadmill.runtime import Item, concurrently
+from threadmill.runtime import Item, concurrently, no_rows
 from threadmill.sources.inputs import read_arrivals
 from threadmill.streaming.progress import Progress
 
@@ -41,7 +41,10 @@ def replay(
         waiting = f"{folder}/waiting/{name}"
         by_day = tables[name].withColumn("day", F.col("batch_date"))
         by_day.write.parquet(waiting, partitionBy="day")
-        return [(name, day) for day in Location(spark, waiting).subfolders()]
+        days = Location(spark, waiting).subfolders()
+        if not days:
+            no_rows(spark, tables[name].schema).write.parquet(f"{folder}/inbox/{name}/empty")
+        return [(name, day) for day in days]
 
     parcels = list(chain.from_iterable(concurrently(spark, prepare, tables)))
     streams = {
