@@ -1,7 +1,10 @@
 """From raw documents to a tokenized training mix.
 
 Each stage takes the session, the documents that the stage before it kept, and the corpus folder.
-All but the last return the columns that they were given.
+All but the last return the columns that they were given, whatever extra ones those include; the
+last replaces any that have the names of its results. A null text is judged like an empty one and
+stays null, a null source is a source of its own, and other nulls pass through. Texts of any length
+are taken whole, repeated rows end as one document, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -223,6 +223,8 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, decode: bool = False) ->
     No special tokens are added, and those that a text spells out become their ids. Each row is
     encoded by itself, so repeated rows get equal results.
 
+    Texts may be of any length, no rows give no rows, and columns of the added names are replaced.
+
     Args:
         tokenizer_path: A `tokenizer.json`, as a local path or a Hadoop URI.
         decode: Whether to add what `decode_ids` would as well, in the same pass.

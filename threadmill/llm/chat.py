@@ -143,6 +143,8 @@ def format_chats(
     tasks render and which make the whole when joined. A null role or text counts as empty, and a
     null id is one conversation. Turns without a number come last, turns of one number are ordered
     by role and text, and repeated rows are repeated turns.
+
+    Texts may be of any length, no rows give no rows, and other columns are ignored.
     """
     rendering = StructType.fromDDL(_RENDERING)
     arrow_type = to_arrow_type(rendering)

@@ -118,6 +118,8 @@ def scan_licenses(
     to the licence whose name sorts first. A text without a match, such as a null or empty one, has
     an empty list and two nulls. Repeated rows get equal results.
 
+    Texts may be of any length, no rows give no rows, and columns of the added names are replaced.
+
     Args:
         templates: The wordings of each licence, by its name.
     """

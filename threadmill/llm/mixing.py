@@ -164,6 +164,8 @@ def plan_mix(
     without words is taken once. Repeated rows are separate documents. Among documents of one
     source and size, a hash of the id and text decides which are rounded up, so reruns agree.
 
+    Texts may be of any length, no rows give no rows, and columns of the added names are replaced.
+
     Args:
         weights: Rows of `(source, weight)`. Those of one source add up.
         share: The size of the mix, as a multiple of the words in `docs`.

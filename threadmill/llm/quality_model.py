@@ -167,6 +167,8 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.3)
 
     Only the text is looked at, all of it. Null and empty texts get a score like any other, and
     equal texts get equal scores.
+
+    Texts may be of any length, no rows give no rows, and columns of the added names are replaced.
     """
 
     def score(texts: pa.Array) -> dict[str, np.ndarray]:

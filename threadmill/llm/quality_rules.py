@@ -160,6 +160,8 @@ def clean_lines(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     of `word_chars` that was removed. `base_failed` marks a text that is too short or repetitive
     as it came, such as a null or empty one. Any other is `kept` unless it lost too much. Each row
     is judged by itself, so repeated rows get equal results.
+
+    Texts may be of any length, no rows give no rows, and columns of the added names are replaced.
     """
 
     def verdict(found: Column) -> dict[str, Column]:

@@ -80,6 +80,8 @@ def find_secrets(
     overlap. A token of at least `min_length` characters that no form found as it is has the kind
     `random` if the `model` gives it at least `min_log_ratio`. Spans are ordered by start, and then
     by kind as listed. A null or empty text has none, and repeated rows get equal results.
+
+    Texts may be of any length, no rows give no rows, and columns of the added names are replaced.
     """
     text = text_or_empty()
 

@@ -169,6 +169,8 @@ def simhash_components(
     Documents whose fingerprints differ in at most `radius` bits are linked, and `component_id` is
     the smallest id that links reach. All texts without words are linked. A null id names no group.
 
+    Texts may be of any length, no rows give no rows, and other columns are ignored.
+
     Args:
         shard_size: About how many fingerprints of one bucket a task compares with as many others.
     """

@@ -212,6 +212,8 @@ def remove_repeats(
     space after it along, and a null text becomes empty. Ids may be null or shared. The columns
     `n_words`, `n_removed` and `removed`, the ranges `(start, end)` in words, describe the input.
 
+    Texts may be of any length, no rows give no rows, and columns of the added names are replaced.
+
     Args:
         max_runs: About how many runs of one minimizer may meet in a task.
         label_bytes: The shuffled size of an edge. Neither setting changes the result.
