@@ -35,12 +35,10 @@ class Progress:
 
 
 def stream_session(spark: SparkSession, state_partitions: int) -> SparkSession:
-    """A session like `spark` whose streams have this many state stores. `spark` is not changed.
+    """A copy of the session whose streams have this many state stores. `spark` is not changed.
 
     By default a stream gets one per shuffle partition, and saves them all in each micro-batch.
     """
-    session = spark.newSession()
-    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
-        session.conf.set(name, value)
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
     session.conf.set("spark.sql.shuffle.partitions", state_partitions)
     return session
