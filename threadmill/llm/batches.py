@@ -65,6 +65,13 @@ def ends_by_row(*keys: np.ndarray) -> np.ndarray:
     return np.repeat(bounds[1:], np.diff(bounds))
 
 
+def used_rows(numbers: np.ndarray, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones of some row `numbers`, and the place of each number among those."""
+    is_used = np.zeros(n_rows, bool)
+    is_used[numbers] = True
+    return np.flatnonzero(is_used), (np.cumsum(is_used) - 1)[numbers]
+
+
 def expand_ranges(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The number of its range and the value itself, for each value of each range."""
     lengths = stops - starts

@@ -19,6 +19,7 @@ from threadmill.llm.batches import (
     map_batches,
     range_chunks,
     starts_of,
+    used_rows,
     whole_groups,
     with_computed,
 )
@@ -29,6 +30,7 @@ from threadmill.runtime import keeps_only_result, materialize
 
 _PAIRS_AT_ONCE = 1 << 19
 _NUMBERS_AT_ONCE = 1 << 17
+_MAX_PRODUCTS_PER_PAIR = 8
 _SEARCH = ["width", "table"]
 _HAS_DIRECTION = """
     forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x != 0)"""
@@ -57,18 +59,27 @@ def _candidates(
     """Once each, the pairs that a tile is to compare and of which one probes the other's cell."""
     shard, bucket, low, high = (tiles[name].to_numpy() for name in ["shard", *TILE])
     tile = ends_by_row(bucket, low, high)
-    cells = cells + tile[:, None]
-    by_home = np.argsort(cells[:, 0])
-    homes = cells[by_home, 0]
-    starts, stops = (homes.searchsorted(cells.ravel(), side) for side in ("left", "right"))
-    for probe, place in range_chunks(starts, stops, _PAIRS_AT_ONCE):
-        a, b = probe // cells.shape[1], by_home[place]
-        is_due = (tile[a] == tile[b]) & ((low == high)[a] | (shard[a] != shard[b]))
-        is_due &= (a < b) | ~probes_home(cells, b, a)
+    # A row is filed under its own shard and looks under the tile's other one, if there are two.
+    homes = cells[:, 0] + 2 * tile + (shard > low)
+    probes = cells + (2 * tile + (shard < high))[:, None]
+    by_home = np.argsort(homes)
+    starts, stops = (homes[by_home].searchsorted(probes, side) for side in ("left", "right"))
+    # Two rows of one cell would find each other, so only one of them looks.
+    starts[low == high, 0] = np.argsort(by_home)[low == high] + 1
+    starts[shard > low, 0] = stops[shard > low, 0]
+    for probe, place in range_chunks(starts.ravel(), stops.ravel(), _PAIRS_AT_ONCE):
+        (a, nth_cell), b = np.divmod(probe, cells.shape[1]), by_home[place]
+        is_due = tile[a] == tile[b]
+        backward = np.flatnonzero((nth_cell > 0) & (a > b))
+        is_due[backward] &= ~probes_home(cells, b[backward], a[backward])
         yield a[is_due], b[is_due]
 
 
 def _cosines(rows: np.ndarray, norms: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Among near copies most pairs are asked for, and one matrix product is then much cheaper."""
+    (left, i), (right, j) = used_rows(a, len(rows)), used_rows(b, len(rows))
+    if len(left) * len(right) <= _MAX_PRODUCTS_PER_PAIR * len(a):
+        return (rows[left] @ rows[right].T)[i, j] / (norms[a] * norms[b])
     n_parts = 1 + len(a) * rows.shape[1] // _NUMBERS_AT_ONCE
     parts = zip(np.array_split(a, n_parts), np.array_split(b, n_parts))
     dots = np.concatenate([np.einsum("ij,ij->i", rows[i], rows[j]) for i, j in parts])
@@ -113,6 +124,8 @@ def embedding_components(
     null, empty or zero or has a null or non-finite component. A null id names no group and is
     never kept.
 
+    No rows give no rows, and other columns are ignored.
+
     Args:
         recall: The expected share found of links right at the threshold. Closer ones fare better.
         shard_size: About how many vectors of one region a task compares with as many others.

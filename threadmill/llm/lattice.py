@@ -13,6 +13,8 @@ from itertools import product
 
 import numpy as np
 
+from threadmill.llm.batches import used_rows
+
 # The 240 shortest vectors of E8, which lead from a lattice point to its neighbours.
 ROOTS = np.array(
     [v for v in product((-1, 0, 1), repeat=8) if sum(map(abs, v)) == 2]
@@ -20,8 +22,8 @@ ROOTS = np.array(
 )
 
 # How far apart the projections put two vectors at the threshold, in units of the lattice.
-_REGION_STEP = 0.3
-_CELL_STEP = 0.55
+_REGION_STEP = 0.25
+_CELL_STEP = 0.4
 _REGIONS_PER_LATTICE = 12
 _CELL_LATTICES = 2
 _TRIAL_PAIRS = 4000
@@ -45,8 +47,9 @@ def nearest_point(points: np.ndarray) -> np.ndarray:
 
 def probes_home(cells: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Whether each row `a` of `cells` has the first cell of its row `b`."""
-    found = cells[a, 0] == cells[b, 0]
-    found[~found] = (cells[a[~found]] == cells[b[~found], :1]).any(axis=1)
+    homes, found = cells[b, 0], np.zeros(len(a), bool)
+    for probed in np.ascontiguousarray(cells.T):
+        found |= probed[a] == homes
     return found
 
 
@@ -56,7 +59,7 @@ class LatticeHash:
 
     threshold: float
     region_lattices: int = 1
-    n_probes: int = 16
+    n_probes: int = 32
     seed: int = 0
 
     @classmethod
@@ -95,12 +98,13 @@ class LatticeHash:
 
     def meet(self, units: np.ndarray, a: np.ndarray, b: np.ndarray, table: int) -> np.ndarray:
         """Whether `table` makes candidates of each pair of rows `a` and `b`."""
-        is_used = np.zeros(len(units), bool)
-        is_used[a] = is_used[b] = True
-        place = np.cumsum(is_used) - 1
-        units, a, b = units[is_used], place[a], place[b]
-        regions, cells = self.regions(units, table), self.cells(units, table)
-        return (regions[a] == regions[b]) & (probes_home(cells, a, b) | probes_home(cells, b, a))
+        used, (a, b) = used_rows(np.array([a, b]), len(units))
+        regions, cells = self.regions(units[used], table), self.cells(units[used], table)
+        met = regions[a] == regions[b]
+        unsure = np.flatnonzero(met & (cells[a, 0] != cells[b, 0]))
+        a, b = a[unsure], b[unsure]
+        met[unsure] = probes_home(cells, a, b) | probes_home(cells, b, a)
+        return met
 
     def n_tables(self, recall: float) -> int:
         """How many tables find that share of the pairs right at the threshold.
