@@ -11,7 +11,6 @@ import os
 import re
 from array import array
 from collections.abc import Callable, Iterable
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +24,9 @@ from threadmill.llm.batches import as_bytes, binary_array, binary_parts, with_co
 from threadmill.llm.merges import Merges
 from threadmill.runtime import spread
 
-_MAX_REMEMBERED_BYTES = 10 << 20
-_NEW_AT_ONCE = 8192
+_PIECE_SIZE = 4 << 20
+_MAX_REMEMBERED_BYTES = 20 << 20
+_NEW_AT_ONCE = 1024
 # No UTF-8 text has this byte, so it can mark an added token among the words.
 _ADDED_MARK = b"\xff"
 
@@ -80,7 +80,7 @@ def _chunk_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
 
 
 def _in_slices(compute: Callable[[list[bytes]], pa.Array], strings: pa.Array) -> pa.Array:
-    """`compute(strings)`, with only a few thousand of them as Python objects at any time."""
+    """`compute(strings)`, with only a slice of them as Python objects at any time."""
     firsts = range(0, len(strings) + 1, _NEW_AT_ONCE)
     return pa.concat_arrays(compute(as_bytes(strings.slice(n, _NEW_AT_ONCE))) for n in firsts)
 
@@ -175,9 +175,14 @@ class Codec:
         ids = map(self._added.get, words, map(merged.get, spellings))
         return pa.array([array("i", each).tobytes() for each in ids], pa.binary())
 
+    def _encode_in_order(self, words: pa.Array) -> pa.Array:
+        """Sorting brings the words with a common prefix into the same trie."""
+        order = pc.sort_indices(words)
+        return _in_slices(self._encode_words, words.take(order)).take(pc.sort_indices(order))
+
     def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
         words = _in_slices(self._splitter.split, chunks)
-        packed = self._known_words.apply(partial(_in_slices, self._encode_words), words.flatten())
+        packed = self._known_words.apply(self._encode_in_order, words.flatten())
         ids, offsets = binary_parts(packed, np.int32)
         return binary_array(ids, offsets[words.offsets.to_numpy()])
 
@@ -236,7 +241,7 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, decode: bool = False) ->
         return {"ids": ids, "decoded": codec().decode(ids)} if decode else {"ids": ids}
 
     schema = "ids array<int>, decoded string" if decode else "ids array<int>"
-    return with_computed(spread(docs), ["text"], encode, schema)
+    return with_computed(spread(docs), ["text"], encode, schema, _PIECE_SIZE)
 
 
 def decode_ids(rows: DataFrame, tokenizer_path: str) -> DataFrame:

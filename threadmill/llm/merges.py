@@ -9,11 +9,22 @@ Words and tokens are spelled with one character per symbol.
 """
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
-from functools import lru_cache
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
 _BRANCHING_DEPTH = 32
-_REMEMBERED_STEPS = 1 << 15
+_REMEMBERED_PAIRS = 1 << 19
+_REMEMBERED_ENDINGS = 1 << 16
+
+
+class _Lazy(dict):
+    """The values of a function, each worked out when it is first asked for."""
+
+    def __init__(self, function: Callable) -> None:
+        self._function = function
+
+    def __missing__(self, key: object) -> object:
+        self[key] = value = self._function(key)
+        return value
 
 
 def _trie(words: Iterable[str]) -> dict:
@@ -51,8 +62,11 @@ class Merges:
                 del spellings[token]
         self._token = {spelling: token for token, spelling in spellings.items()}
         self._beginnings = {each[:n] for each in self._token for n in range(1, len(each) + 1)}
-        self._can_follow = lru_cache(_REMEMBERED_STEPS)(self._stay_apart)
-        self._known_endings = lru_cache(_REMEMBERED_STEPS)(self._endings)
+        self._forget()
+
+    def _forget(self) -> None:
+        self._known_endings = _Lazy(self._endings)
+        self._can_follow = _Lazy(lambda right: _Lazy(lambda left: self._stay_apart(left, right)))
 
     def _stay_apart(self, left: int, right: int, until: float = math.inf) -> bool:
         """Whether no merge ranked before `until` crosses the border between two tokens.
@@ -69,10 +83,14 @@ class Merges:
                 return True
         return False
 
-    def _endings(self, text: str) -> tuple[str, tuple[tuple[int, int], ...]]:
-        """The longest end of `text` that begins a token, and the tokens that end it, by length."""
+    def _endings(self, text: str) -> tuple[str, list[tuple[int, int, _Lazy]]]:
+        """The longest end of `text` that begins a token, and the tokens that end it, longest first.
+
+        Each comes with its length, and with a table of the tokens that it can follow.
+        """
         ends = [text[n:] for n in range(len(text)) if text[n:] in self._beginnings]
-        return ends[0], tuple((len(end), self._token[end]) for end in ends if end in self._token)
+        tokens = [self._token[end] for end in ends if end in self._token]
+        return ends[0], [(token, self._length[token], self._can_follow[token]) for token in tokens]
 
     def _read_back(self, last_tokens: list[int]) -> list[int]:
         tokens, end = [], len(last_tokens)
@@ -83,7 +101,10 @@ class Merges:
 
     def encode(self, words: Iterable[str]) -> Iterator[tuple[str, list[int]]]:
         """Each distinct one of `words` with its tokens."""
-        endings, can_follow = self._known_endings, self._can_follow
+        n_pairs = sum(map(len, self._can_follow.values()))
+        if n_pairs > _REMEMBERED_PAIRS or len(self._known_endings) > _REMEMBERED_ENDINGS:
+            self._forget()
+        endings = self._known_endings
         last_tokens: list[int] = []
         pending = [(_trie(words), 0, "")]
         while pending:
@@ -94,9 +115,9 @@ class Merges:
                 if node:
                     pending.append((node, depth, tail))
                 for symbol in symbols:
-                    tail, candidates = endings(tail + symbol)
-                    for length, token in candidates:
-                        if length > depth or can_follow(last_tokens[-length], token):
+                    tail, candidates = endings[tail + symbol]
+                    for token, length, can_follow in candidates:
+                        if length > depth or can_follow[last_tokens[-length]]:
                             break
                     last_tokens.append(token)
                     depth += 1
