@@ -63,12 +63,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its token `ids`, their number, and a digest of what they decode to.
 
-    Its workers need their memory for the vocabulary. So this stage sets a smaller size for Arrow
-    batches, unless the session has chosen one.
+    The earlier stages have grown the executors' heaps, so its workers are kept lean. For that it
+    also sets a smaller size for Arrow batches, unless the session has chosen one.
     """
     if spark.conf.get(_BATCH_BYTES, None) is None:
         spark.conf.set(_BATCH_BYTES, 4 << 20)
-    encoded = encode_texts(docs, corpus.tokenizer_path(), decode=True)
+    encoded = encode_texts(docs, corpus.tokenizer_path(), decode=True, memo_bytes=5 << 20)
     summary = {"n_tokens": F.size("ids").cast("long"), "decoded_sha256": F.sha2("decoded", 256)}
     return encoded.withColumns(summary).drop("text", "decoded")
 

@@ -24,8 +24,9 @@ from threadmill.llm.batches import as_bytes, binary_array, binary_parts, with_co
 from threadmill.llm.merges import Merges
 from threadmill.runtime import spread
 
-_PIECE_SIZE = 4 << 20
-_MAX_REMEMBERED_BYTES = 20 << 20
+MEMO_BYTES = 20 << 20
+
+_PIECES_PER_MEMO = 5
 _NEW_AT_ONCE = 1024
 # No UTF-8 text has this byte, so it can mark an added token among the words.
 _ADDED_MARK = b"\xff"
@@ -91,7 +92,8 @@ class _Memo:
     When it is full the later half is forgotten, because the frequent strings come early.
     """
 
-    def __init__(self) -> None:
+    def __init__(self, max_bytes: int) -> None:
+        self._max_bytes = max_bytes
         self._keys = self._values = pa.array([], pa.binary())
 
     def apply(self, compute: Callable[[pa.Array], pa.Array], keys: pa.Array) -> pa.Array:
@@ -101,7 +103,7 @@ class _Memo:
         new = compute(numbered.dictionary[n_known:])
         self._keys, self._values = numbered.dictionary, pa.concat_arrays([self._values, new])
         found = self._values.take(numbered.indices[n_known:])
-        while len(self._keys) and self._keys.nbytes + self._values.nbytes > _MAX_REMEMBERED_BYTES:
+        while len(self._keys) and self._keys.nbytes + self._values.nbytes > self._max_bytes:
             half = len(self._keys) // 2
             self._keys, self._values = self._keys[:half], self._values[:half]
         return found
@@ -147,7 +149,7 @@ class Codec:
     No word of the tokenizer may run from a visible character into white space after it.
     """
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, memo_bytes: int = MEMO_BYTES) -> None:
         spec = json.loads(definition)
         added = {token["content"]: token["id"] for token in spec["added_tokens"]}
         self._splitter, self._decoder = _Splitter(spec, added), _text_steps(spec).decoder
@@ -165,7 +167,7 @@ class Codec:
         names = {number: token for token, number in (vocabulary | added).items()}
         self._names = pa.array([names.get(number) for number in range(max(names) + 2)])
         self._added = {_ADDED_MARK + token.encode(): [number] for token, number in added.items()}
-        self._known_chunks, self._known_words = _Memo(), _Memo()
+        self._known_chunks, self._known_words = _Memo(memo_bytes), _Memo(memo_bytes)
 
     def _encode_words(self, words: list[bytes]) -> pa.Array:
         """The ids of each word, as packed 32-bit numbers."""
@@ -204,7 +206,9 @@ class Codec:
         return pc.binary_join(tokens, " ")
 
 
-def _shared_codec(spark: SparkSession, tokenizer_path: str) -> Callable[[], Codec]:
+def _shared_codec(
+    spark: SparkSession, tokenizer_path: str, memo_bytes: int = MEMO_BYTES
+) -> Callable[[], Codec]:
     """Send one vocabulary file to the executors, where each worker builds its codec once."""
     uri = tokenizer_path if "://" in tokenizer_path else f"file://{os.path.abspath(tokenizer_path)}"
     folder, _, name = uri.rpartition("/")
@@ -216,13 +220,15 @@ def _shared_codec(spark: SparkSession, tokenizer_path: str) -> Callable[[], Code
         if "codec" not in shared.value:
             # A reused worker may still hold the codec of an earlier job.
             gc.collect()
-            shared.value["codec"] = Codec(shared.value["definition"])
+            shared.value["codec"] = Codec(shared.value["definition"], memo_bytes)
         return shared.value["codec"]
 
     return codec
 
 
-def encode_texts(docs: DataFrame, tokenizer_path: str, decode: bool = False) -> DataFrame:
+def encode_texts(
+    docs: DataFrame, tokenizer_path: str, decode: bool = False, memo_bytes: int = MEMO_BYTES
+) -> DataFrame:
     """Add the token `ids` of each whole `text`. A null or empty text has none.
 
     No special tokens are added, and those that a text spells out become their ids. Each row is
@@ -233,15 +239,18 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, decode: bool = False) ->
     Args:
         tokenizer_path: A `tokenizer.json`, as a local path or a Hadoop URI.
         decode: Whether to add what `decode_ids` would as well, in the same pass.
+        memo_bytes: How much a worker remembers of chunks, and of words. Its other buffers scale
+            with that, so less is slower and leaner. The result is the same.
     """
-    codec = _shared_codec(docs.sparkSession, tokenizer_path)
+    codec = _shared_codec(docs.sparkSession, tokenizer_path, memo_bytes)
 
     def encode(texts: pa.Array) -> dict[str, pa.Array]:
         ids = codec().encode(texts)
         return {"ids": ids, "decoded": codec().decode(ids)} if decode else {"ids": ids}
 
     schema = "ids array<int>, decoded string" if decode else "ids array<int>"
-    return with_computed(spread(docs), ["text"], encode, schema, _PIECE_SIZE)
+    piece_size = max(1, memo_bytes // _PIECES_PER_MEMO)
+    return with_computed(spread(docs), ["text"], encode, schema, piece_size)
 
 
 def decode_ids(rows: DataFrame, tokenizer_path: str) -> DataFrame:
