@@ -4,6 +4,7 @@ import argparse
 import json
 import logging
 from collections.abc import Sequence
+from dataclasses import asdict
 from datetime import date
 from pathlib import Path
 
@@ -13,6 +14,7 @@ from threadmill.feeds import FEEDS, Feed
 from threadmill.functions.times import date_range
 from threadmill.jobs.collect import collect, collect_listed, list_urls
 from threadmill.jobs.daily import daily_run
+from threadmill.jobs.erasure import erase_commenters
 from threadmill.jobs.load import LoadOptions, LoadReport, backfill, incremental_load
 from threadmill.jobs.maintenance import compact
 from threadmill.jobs.recovery import queue_refetches, repair_late, withdraw_batch
@@ -95,6 +97,12 @@ class Commands:
             counts[feed.name] = dict(changes.groupBy("change_type").count().collect())
         return counts
 
+    def erase(self) -> dict:
+        """Erase commenters from a feed's batches and Parquet warehouse, and keep them out."""
+        (feed,) = self._feeds
+        stores = self._workspace.batches(feed), self._workspace.warehouse(feed)
+        return {feed.name: asdict(erase_commenters(self._args.nicknames, *stores))}
+
     def compact(self) -> dict:
         """Rewrite the Parquet warehouse without exact repeats."""
         return {f.name: {"n_removed": compact(self._workspace.warehouse(f))} for f in self._feeds}
@@ -208,6 +216,10 @@ def _parser() -> argparse.ArgumentParser:
     add(Commands.refetch, inputs, workspace, day, lists)
     add(Commands.repair, inputs, workspace, day, until, target, rules, lists)
     add(Commands.withdraw, workspace, day, rules, batches)
+    erasing = add(Commands.erase)
+    erasing.add_argument("--workspace", required=True)
+    erasing.add_argument("--feed", required=True, choices=[feed.name for feed in FEEDS])
+    erasing.add_argument("nicknames", nargs="+", metavar="NICKNAME")
     add(Commands.compact, workspace)
     add(Commands.unused).add_argument("--workspace", required=True)
     planning = add(Commands.plan, inputs)

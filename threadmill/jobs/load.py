@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from threadmill.feeds import Feed
+from threadmill.functions.authors import written_by
 from threadmill.functions.times import date_range
 from threadmill.operators.incremental import (
     TEXT_IDENTITY,
@@ -90,7 +91,7 @@ def load_days(
     """Load the batches of `days` as if one after the other. A missing batch is an error.
 
     The target gains all rows of a new fingerprint or none, so a load that stopped is simply run
-    again. Days that were withdrawn from the target are left out.
+    again. Days that were withdrawn from the target, and authors erased from it, are left out.
     """
     days = sorted(set(days))
     batch = batches.read(days)
@@ -100,6 +101,7 @@ def load_days(
         logger.info("Leaving out the withdrawn %s.", ", ".join(map(str, sorted(withdrawn))))
         days = sorted(set(days) - withdrawn)
         batch = batches.read(days)
+    batch = batch.where(~written_by(target.erased_authors()))
     with scratch_scope(batch.sparkSession):
         appended = target.append(rows_to_append(batch, target.read(), options))
     counts = dict(count_new(appended, "batch_date").collect())

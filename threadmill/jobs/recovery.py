@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from threadmill import schemas
 from threadmill.feeds import Feed
+from threadmill.functions.authors import written_by
 from threadmill.jobs.collect import collect_listed
 from threadmill.jobs.load import DEFAULT_OPTIONS, LoadOptions, LoadReport, load_days, rows_to_append
 from threadmill.operators.captures import PAGE_KEY, attach_pages, is_late, mark_fetched
@@ -92,6 +93,7 @@ def withdraw_batch(
     if day not in withdrawn and batches.days(day, day):
         removed = target.loaded_on(day).withColumn("batch_date", F.lit(day))
         later = batches.read(sorted(set(batches.days(day + timedelta(days=1))) - withdrawn))
+        later = later.where(~written_by(target.erased_authors()))
         with scratch_scope(later.sparkSession):
             hashed = with_fingerprint(later, options.identity)
             kept_out = counted_lookup(hashed, removed.select("dup_hash").distinct(), ["dup_hash"])

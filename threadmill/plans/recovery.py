@@ -1,20 +1,27 @@
-"""Recovering from lost pages, late pages and bad batches, on copies of the warehouses."""
+"""Recovering from lost pages, late pages and bad batches, and erasing, on working copies."""
 
-from datetime import date
+import logging
+from collections.abc import Collection, Mapping
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.feeds import Feed
 from threadmill.jobs.collect import collect_listed
+from threadmill.jobs.erasure import erase_commenters
 from threadmill.jobs.load import backfill
+from threadmill.jobs.maintenance import copy_stored
 from threadmill.jobs.recovery import queue_refetches, repair_late, withdraw_batch
 from threadmill.plans.common import open_run, run_per_feed, working_copy
 from threadmill.runtime import union_all
 from threadmill.schemas import BATCH_COLUMNS
 from threadmill.sources.daily import DatedTable
 
+logger = logging.getLogger(__name__)
+
 _LOADED = ("batch_date", "dup_hash", *BATCH_COLUMNS)
+_ERASURE_REQUESTS = {"forum": ("졸린바퀴", "둥근경적"), "news": ("lwpsw****",)}
 
 
 def refetch_queue(spark: SparkSession, data_dir: str, today: date = date(2024, 3, 14)) -> DataFrame:
@@ -59,3 +66,31 @@ def batch_withdrawal(
         return changes.select("change_type", *_LOADED)
 
     return run_per_feed(spark, withdraw)
+
+
+def commenter_erasure(
+    spark: SparkSession,
+    data_dir: str,
+    requests: Mapping[str, Collection[str]] = _ERASURE_REQUESTS,
+    landed_until: date = date(2024, 3, 7),
+) -> DataFrame:
+    """Erase each feed's requested nicknames, land and load the rest, and return the warehouses.
+
+    The warehouses are really copied, so that this run may remove every file with an erased row.
+    """
+    inputs, workspace = open_run(spark, data_dir)
+
+    def erase_and_load(feed: Feed) -> DataFrame:
+        arriving = DatedTable(inputs.batches(feed))
+        batches, target = workspace.batches(feed), workspace.warehouse(feed)
+        earlier = arriving.days(last=landed_until)
+        later = arriving.days(first=landed_until + timedelta(days=1))
+        copy_stored(inputs.warehouse(feed), target)
+        batches.land(arriving.read(earlier), earlier)
+        report = erase_commenters(requests.get(feed.name, ()), batches, target)
+        logger.info("%s: %s", feed.name, report)
+        batches.land(arriving.read(later), later)
+        backfill(batches, target)
+        return target.read()
+
+    return run_per_feed(spark, erase_and_load)

@@ -1,6 +1,6 @@
 """Data that is kept by day, such as batches, lists of URLs and rejected rows."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from datetime import date
 from typing import Protocol
 
@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from threadmill import schemas
 from threadmill.feeds import Feed
+from threadmill.functions.authors import written_by
 from threadmill.runtime import no_rows
 from threadmill.sources.inputs import arriving_names
-from threadmill.sources.layouts import Layout, ParquetLayout
+from threadmill.sources.layouts import STRICT, Layout, ParquetLayout
 from threadmill.sources.manifest import MANIFEST_FOLDER, Manifest
 
 
@@ -68,6 +69,7 @@ class DayStore:
         self._manifest = Manifest(spark, root)
         self._root = self._manifest.root
         self._layout = layout
+        self._erasures = Manifest(spark, f"{self._root.path}/_erasures")
 
     def days(self, first: date = date.min, last: date = date.max) -> list[date]:
         return sorted(day for day in self.paths() if first <= day <= last)
@@ -103,8 +105,12 @@ class DayStore:
             self.publish(self.stage(on_days(rows, days)), days)
 
     def stage(self, rows: DataFrame) -> str:
-        """Write `rows` to a new folder that no reader sees yet, and return its name."""
+        """Write `rows` to a new folder that no reader sees yet, and return its name.
+
+        The rows of erased authors are left out.
+        """
         folder = self._manifest.new_folder()
+        rows = rows.where(~written_by(self._erased_authors()))
         self._layout.write(rows, f"{self._root.path}/{folder}", ["batch_date"])
         return folder
 
@@ -117,6 +123,27 @@ class DayStore:
             landed |= dict.fromkeys(empty_days, landed[empty_days[0]])
         self._manifest.save((self._manifest.load() or {}) | landed)
 
+    def erase(self, authors: Collection[str]) -> int:
+        """Keep `authors` out of these batches from now on, and return how many rows they had."""
+        known = self._erased_authors()
+        erased = sorted({*known, *authors})
+        if erased != known:
+            self._erasures.save({"authors": erased})
+        is_erased, landed = written_by(erased), self._manifest.load() or {}
+        reader = self._spark.read.schema(self._layout.schema).options(**STRICT)
+        affected = self._manifest.written_with(landed.values(), reader, is_erased)
+        days = [date.fromisoformat(day) for day, part in landed.items() if part in affected]
+        rows = self.read(days)
+        self.land(rows, days)
+        return rows.where(is_erased).count()
+
+    def remove_own_unused(self) -> list[str]:
+        """Remove the unused folders that this object wrote, and return the paths of the others."""
+        return self._manifest.remove_own_unused()
+
+    def _erased_authors(self) -> list[str]:
+        return (self._erasures.load() or {}).get("authors", [])
+
 
 class DatedTable:
     """Days that lie together in one table with a `batch_date` column."""

@@ -8,10 +8,12 @@ never seen, and a query keeps the files it started with while the table changes
 
 import json
 import uuid
+from collections.abc import Callable, Collection
 from itertools import chain
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
 from threadmill.filesystem import Location
 
@@ -29,12 +31,42 @@ class Manifest:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.root = Location(spark, root)
+        self._spark = spark
         self._version = 0
+        self._removers: dict[str, Callable[[], object]] = {}
 
-    @staticmethod
-    def new_folder() -> str:
+    def new_folder(self) -> str:
         """An unused name for a folder of data under the root."""
-        return f"{_FOLDER_PREFIX}{uuid.uuid4()}"
+        folder = f"{_FOLDER_PREFIX}{uuid.uuid4()}"
+        self._removers[folder] = Location(self._spark, f"{self.root.path}/{folder}").claim()
+        return folder
+
+    def remove_own(self, folder: str) -> None:
+        """Remove a `new_folder` of this very object. Any other folder is left alone."""
+        if remove := self._removers.pop(folder, None):
+            remove()
+
+    def remove_own_unused(self) -> list[str]:
+        """Remove the unused folders that this object made, and return the paths of the others."""
+        for path in unused_folders(self._spark, self.root.path, depth=0):
+            self.remove_own(path.rpartition("/")[2])
+        return unused_folders(self._spark, self.root.path, depth=0)
+
+    def written_with(
+        self, parts: Collection[str], reader: DataFrameReader, condition: Column
+    ) -> set[str]:
+        """The `parts` whose write holds a row that meets `condition`, be it in a replaced part.
+
+        It takes one Parquet scan of the condition's columns, which gives one name per write.
+        """
+        write_of = {part: part.partition("/")[0] for part in parts}
+        if not write_of:
+            return set()
+        paths = sorted({f"{self.root.path}/{write}" for write in write_of.values()})
+        write = F.regexp_extract("_metadata.file_path", f".*/({_FOLDER_PREFIX}[^/]+)/", 1)
+        rows = reader.parquet(*paths, recursiveFileLookup=True).where(condition)
+        found = {name for (name,) in rows.select(write).distinct().collect()}
+        return {part for part in parts if write_of[part] in found}
 
     def load(self) -> dict[str, Any] | None:
         """The current manifest, or None if nothing was ever published here."""

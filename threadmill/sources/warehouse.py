@@ -1,17 +1,21 @@
 """The append-only table that a feed's comments are loaded into, kept as Parquet."""
 
+from collections.abc import Collection
 from datetime import date
+from itertools import chain
 from typing import Protocol
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
 from threadmill import schemas
 from threadmill.filesystem import Location
+from threadmill.functions.authors import written_by
 from threadmill.runtime import no_rows, save, union_all
 from threadmill.sources.layouts import STRICT
 from threadmill.sources.manifest import Manifest
 
-_NO_PARTS = {"adopted": [], "folders": [], "withdrawn": {}}
+_NO_PARTS = {"adopted": [], "folders": [], "withdrawn": {}, "erased": [], "given_up": []}
 
 
 class MissingTableError(LookupError):
@@ -37,6 +41,9 @@ class Warehouse(Protocol):
     def withdrawn_days(self) -> list[date]:
         """The days that were taken back out, and that no load may bring in again."""
 
+    def erased_authors(self) -> list[str]:
+        """The nicknames whose comments no load may store."""
+
 
 def save_load(rows: DataFrame, path: str) -> DataFrame:
     """Write the nine columns of `rows`, in one folder per `batch_date` if they have one.
@@ -94,10 +101,9 @@ class ParquetWarehouse:
     def stage(self, rows: DataFrame) -> tuple[list[str], DataFrame]:
         """Write `rows`, if there are any, to a new folder that is not part of the table yet."""
         folder = self._manifest.new_folder()
-        remove = Location(self._spark, f"{self._root}/{folder}").claim()
         written = save_load(rows, f"{self._root}/{folder}")
         if written.isEmpty():
-            remove()
+            self._manifest.remove_own(folder)
             return [], no_rows(self._spark, written.schema)
         return [folder], written
 
@@ -141,6 +147,60 @@ class ParquetWarehouse:
         self._publish(folders=others + folders, withdrawn=withdrawn)
         return written
 
+    def erased_authors(self) -> list[str]:
+        self._require()
+        return list(self._parts["erased"])
+
+    def erase(self, authors: Collection[str]) -> int:
+        """In one step, record `authors` as erased and drop their rows, whose number is returned.
+
+        The other rows keep their day, so it can still be withdrawn. Adopted files that hold such
+        a row are not changed: their other rows are copied, and the table gives them up.
+        """
+        erased = sorted({*self.erased_authors(), *authors})
+        if erased == self._parts["erased"] and self.read().where(written_by(erased)).isEmpty():
+            return 0
+        is_erased, parts = written_by(erased), self._parts
+        folders = list(chain(parts["folders"], *parts["withdrawn"].values()))
+        affected = self._manifest.written_with(folders, self._reader(), is_erased)
+        n_erased = self._scan(sorted(affected)).where(is_erased).count()
+
+        def cleaned(own: list[str]) -> list[str]:
+            untouched = [folder for folder in own if folder not in affected]
+            return untouched + self._stage_again(sorted(affected.intersection(own)), ~is_erased)
+
+        copies, given_up = [], []
+        for path in parts["adopted"]:
+            rows = self._reader().parquet(path)
+            if n_rows := rows.where(is_erased).count():
+                n_erased += n_rows
+                copies += self.stage(rows.where(~is_erased))[0]
+                given_up.append(path)
+        self._publish(
+            erased=erased,
+            adopted=[path for path in parts["adopted"] if path not in given_up],
+            given_up=parts["given_up"] + given_up,
+            folders=cleaned(parts["folders"]) + copies,
+            withdrawn={day: cleaned(own) for day, own in parts["withdrawn"].items()},
+        )
+        return n_erased
+
+    def remove_own_unused(self) -> list[str]:
+        """Remove the unused folders that this object wrote, and return all other unused paths."""
+        self._require()
+        given_up = [p for p in self._parts["given_up"] if Location(self._spark, p).exists()]
+        return self._manifest.remove_own_unused() + given_up
+
+    def _stage_again(self, folders: list[str], is_kept: Column) -> list[str]:
+        """Stage the kept rows of `folders`, each under its day if it had one."""
+        if not folders:
+            return []
+        day = F.regexp_extract("_metadata.file_path", "/batch_date=([^/]+)/[^/]+$", 1)
+        rows = self._scan(folders).withColumn("batch_date", day.try_cast("date")).where(is_kept)
+        dated, _ = self.stage(rows.where("batch_date IS NOT NULL"))
+        undated, _ = self.stage(rows.where("batch_date IS NULL").drop("batch_date"))
+        return dated + undated
+
     def _folders_by(self, day: date) -> tuple[list[str], list[str]]:
         """The folders with the rows of `day`, and those with all other rows."""
         name, own, others, has_undated = f"batch_date={day.isoformat()}", [], [], False
