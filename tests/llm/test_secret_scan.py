@@ -34,9 +34,9 @@ def model(spark):
     )
 
 
-def slow_spans(text):
+def slow_spans(text, whole_matches=False):
     found = [
-        (match.start(group), rank, kind, match.end(group))
+        (match.start(0 if whole_matches else group), rank, kind, match.end(group))
         for rank, (kind, pattern, group, shortest) in enumerate(FORMS)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -69,6 +69,20 @@ def test_known_forms_are_found_and_masked_as_plain_code_would(spark, model):
     ]
 
 
+def test_a_reported_assignment_starts_at_its_keyword(spark, tmp_path):
+    expected = {
+        "😀 my_Token = 'abcdef'": "assign:5:20",
+        "passwd=short secret:" + "ab" * 12: "assign:13:44,hex:20:44",
+        "AKIA" + "0" * 16 + "TOKEN=abcdef": "access:0:25,assign:20:32",
+        "0" * 23 + "apikey=abcdef": "hex:0:24,assign:23:36",
+        "token=abcde": "",
+    }
+    documents(spark, list(expected)).write.parquet(str(tmp_path / "documents.parquet"))
+    found = by_id(plans.secret_spans(spark, str(tmp_path)))
+    assert [row.base_sha256 for row in found] == list(map(digest, expected.values()))
+    assert [row[1:4] for row in found] == [(1, 0, 0), (1, 0, 1), (1, 1, 0), (1, 0, 1), (0, 0, 0)]
+
+
 def test_unseen_random_keys_are_told_from_identifiers(spark, model):
     chance, digits = random.Random(2), string.digits
     alphabets = [
@@ -93,7 +107,7 @@ def test_the_sample_corpus_has_its_secrets_and_no_others(spark, sample_dir):
     found = {row.doc_id: row for row in scanned.collect()}
     assert not runs_python(scanned)
     for doc in read_table(sample_dir, "documents"):
-        spans, row = slow_spans(doc["text"]), found[doc["doc_id"]]
+        spans, row = slow_spans(doc["text"], whole_matches=True), found[doc["doc_id"]]
         assert row.base_sha256 == digest(",".join(":".join(map(str, span)) for span in spans))
         assert row[1:4] == tuple(sum(span[0] == form[0] for span in spans) for form in FORMS)
         assert bool(row.spans) == bool(spans)

@@ -27,9 +27,13 @@ _END_BITS = 32
 _BYTE_ORDER_MARK = b"\x00\x00\xfe\xff"
 
 
-def _places(text: Column, pattern: str, is_secret: Callable[[Column], Column]) -> Column:
+def _places(
+    text: Column, pattern: str, is_secret: Callable[[Column], Column], whole_matches: bool = False
+) -> Column:
     """The start and end, packed in one number, of each match's group that `is_secret` accepts.
 
+    With `whole_matches`, they are those of the match around the group.
+
     Spark does not tell where matches lie, so their ends are summed from the lengths of the matches
     and of the gaps between them. That is done only for a text that has a secret.
     """
@@ -37,13 +41,16 @@ def _places(text: Column, pattern: str, is_secret: Callable[[Column], Column]) -
     def place(secret: Column, end: Column) -> Column:
         return F.shiftleft(end - F.length(secret), _END_BITS) + end
 
+    def around(secret: Column, match: Column) -> Column:
+        return F.when(secret.isNotNull(), match)
+
     def locate(secrets: Column) -> Column:
+        matches = F.regexp_extract_all(text, F.lit(pattern), 0)
         advances = F.zip_with(
-            F.split(text, pattern),
-            F.regexp_extract_all(text, F.lit(pattern), 0),
-            lambda gap, match: F.length(gap) + F.length(match),
+            F.split(text, pattern), matches, lambda gap, match: F.length(gap) + F.length(match)
         )
-        places = F.array_compact(F.zip_with(secrets, running_totals(advances), place))
+        spanned = F.zip_with(secrets, matches, around) if whole_matches else secrets
+        places = F.array_compact(F.zip_with(spanned, running_totals(advances), place))
         return F.when(F.exists(secrets, F.isnotnull), places).otherwise(F.array())
 
     groups = F.regexp_extract_all(text, F.lit(pattern), 1)
@@ -72,7 +79,12 @@ def _spans(places_by_kind: Column) -> Column:
 
 
 def find_secrets(
-    docs: DataFrame, model: RandomnessModel, min_length: int = 16, min_log_ratio: float = 10.0
+    docs: DataFrame,
+    model: RandomnessModel,
+    min_length: int = 16,
+    min_log_ratio: float = 10.0,
+    *,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Add `secrets`: the `(kind, start, end)` of each one in the whole text, in code points.
 
@@ -81,12 +93,15 @@ def find_secrets(
     `random` if the `model` gives it at least `min_log_ratio`. Spans are ordered by start, and then
     by kind as listed. A null or empty text has none, and repeated rows get equal results.
 
+    The span of an assignment is its value, which is the part to mask. With `whole_matches` it
+    starts at the keyword, so a value that looks random has a `random` span of its own.
+
     Texts may be of any length, no rows give no rows, and columns of the added names are replaced.
     """
     text = text_or_empty()
 
     def of_form(pattern: str, shortest: int) -> Column:
-        return _places(text, pattern, lambda secret: F.length(secret) >= shortest)
+        return _places(text, pattern, lambda secret: F.length(secret) >= shortest, whole_matches)
 
     random = _places(
         text,
