@@ -1,8 +1,11 @@
 """Read page fields out of HTML columns. This is the only step of the daily flow in Python."""
 
 from collections.abc import Iterator, Mapping
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -16,13 +19,18 @@ from threadmill.functions.markup import Field, Page
 cloudpickle.register_pickle_by_value(dom)
 cloudpickle.register_pickle_by_value(markup)
 
+PIECE_BYTES = 512 << 10
+
 
 def extract_fields(pages: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
     """Replace the markup columns of `pages` by one column per field, keeping the other columns.
 
-    Each page is parsed once, whole, for all fields, and equal pages that a task gets together, such
-    as retries and error pages, share that work. A null page reads like an empty one, and neither
-    broken markup nor invalid UTF-8 fails a task.
+    Each page is parsed once, whole, for all fields. A null page reads like an empty one, and
+    neither broken markup nor invalid UTF-8 fails a task.
+
+    As Python objects, pages and their fields take several times their size. So a task reads them
+    in pieces of about `PIECE_BYTES`, and hands each piece on before it starts the next. Equal pages
+    in a piece, such as retries and error pages, share one parse.
     """
     views = sorted({"html", *(field.view for field in fields.values())})
     kept = [name for name in pages.columns if name not in views]
@@ -41,15 +49,24 @@ def extract_fields(pages: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
             values[name] = field.read(page, page.root)
         return values
 
+    def read_piece(piece: pa.RecordBatch, tags: TagCache) -> pa.RecordBatch:
+        captures = list(zip(*(piece[view].to_pylist() for view in views), strict=True))
+        values = {sources: read_page(sources, tags) for sources in dict.fromkeys(captures)}
+        found = pa.RecordBatch.from_pylist([values[c] for c in captures], schema=added_arrow)
+        return pa.RecordBatch.from_arrays(
+            [*piece.select(kept).columns, *found.columns], names=[*kept, *fields]
+        )
+
+    def pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        sizes = sum(pc.binary_length(batch[view]).fill_null(0).to_numpy() for view in views)
+        _, starts = np.unique(np.cumsum(sizes, dtype=np.int64) // PIECE_BYTES, return_index=True)
+        for start, stop in pairwise([*starts, len(batch)]):
+            yield batch.slice(start, stop - start)
+
     def read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tags = TagCache()
         for batch in batches:
-            captures = list(zip(*(batch[view].to_pylist() for view in views), strict=True))
-            values = {sources: read_page(sources, tags) for sources in dict.fromkeys(captures)}
-            found = pa.RecordBatch.from_pylist([values[c] for c in captures], schema=added_arrow)
-            yield pa.RecordBatch.from_arrays(
-                [*batch.select(kept).columns, *found.columns], names=[*kept, *fields]
-            )
+            yield from (read_piece(piece, tags) for piece in pieces(batch))
 
     as_bytes = pages.selectExpr(
         *(f"`{name}`" for name in kept), *(f"CAST(`{v}` AS BINARY) AS `{v}`" for v in views)
