@@ -8,11 +8,13 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
-from tests.support import bag, frame, read_table
+from tests.support import bag, final_plan, frame, read_table, settings
+from threadmill.operators import communities, skew
 from threadmill.operators import page_rank as ranking
 from threadmill.operators.communities import find_communities
 from threadmill.operators.graphs import connected_components, trace_roots
 from threadmill.plans.insights import commenter_communities, commenter_reply_rank
+from threadmill.runtime import materialize_measured
 
 EDGES = "source string, target string, weight long"
 
@@ -102,6 +104,33 @@ def test_weakly_joined_cliques_are_found_however_the_edges_are_laid_out(spark):
     assert bag(find_communities(frame(spark, edges[::-1], schema).repartition(3))) == bag(found)
 
 
+def test_a_sweep_joins_the_ties_once_and_moves_no_names(spark, monkeypatch):
+    plans = []
+
+    def noting(rows, **aggregates):
+        if "merit" in aggregates and not plans:
+            plans.append(final_plan(rows))
+        return materialize_measured(rows, **aggregates)
+
+    monkeypatch.setattr(communities, "materialize_measured", noting)
+    edges = frame(spark, [("a", "b", 1), ("c", "d", 2)], "a string, b string, weight long")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert groups(find_communities(edges).collect()) == {frozenset("ab"), frozenset("cd")}
+    # The other join gives each node the volume of its community.
+    assert plans[0].count("Join") == 2
+    assert ":string" not in plans[0]
+
+
+def test_communities_are_the_same_when_hubs_are_split(spark, monkeypatch):
+    pairs = [*(("hub", leaf) for leaf in "abcdef"), *combinations("xyz", 2), ("a", "x")]
+    edges = frame(spark, [(*pair, 1) for pair in pairs], "a string, b string, weight long")
+    expected = bag(find_communities(edges))
+    monkeypatch.setattr(communities, "TIES_PER_TASK", 4)
+    monkeypatch.setattr(skew, "MIN_BYTES_WORTH_SALTING", 0)
+    monkeypatch.setattr(skew, "MIN_ROWS_PER_SALT", 4)
+    assert bag(find_communities(edges)) == expected
+
+
 def test_communities_go_on_merging_for_as_many_levels_as_it_takes(spark):
     # Each level only pairs neighbours on this path, whose best communities hold dozens of nodes.
     weights = {(n - 1, n): 100 - (n & -n).bit_length() for n in range(1, 2048)}

@@ -5,37 +5,66 @@ Blondel, Guillaume, Lambiotte and Lefebvre, "Fast unfolding of communities in la
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.operators.graphs import relabel_ends
 from threadmill.operators.skew import salted_lookup
-from threadmill.runtime import keeps_only_result, materialize_measured
+from threadmill.runtime import keeps_only_result, materialize, materialize_measured
 
+# A node with more ties than this is a hub, whose ties must not meet in one task.
+TIES_PER_TASK = 100_000
 
-def _sweep(members: DataFrame, ties: DataFrame, total_weight: int, to_larger: bool) -> DataFrame:
-    """Move every node at once to the neighbouring community that adds most modularity.
 
-    A sweep allows only moves to larger communities, or only to smaller ones, so that no two
-    neighbours swap places. A node's `merit` is its part of the modularity before the moves, times
-    the square of the total weight. That is a whole number, whose sums never depend on their order.
-    """
+def _placed(members: DataFrame) -> DataFrame:
+    """Each node with the `volume` of its community, the sum of its members' degrees."""
     members = members.select("node", "degree", "community")
     volumes = members.groupBy("community").agg(F.sum("degree").alias("volume"))
-    placed = salted_lookup(members, volumes, ["community"], "left")
-    neighbours = placed.selectExpr("node AS b", "community AS option", "volume AS size")
+    return salted_lookup(members, volumes, ["community"], "left")
+
+
+def _options(placed: DataFrame, ties: DataFrame, has_hubs: bool) -> DataFrame:
+    """Each placed node with every neighbouring community as `option`, its `size` and its `pull`.
+
+    Without hubs, one shuffle brings all of a node's options together, and the node learns its own
+    place through its tie to itself. With hubs, both ends of a tie are looked up by salted joins.
+    """
     outgoing = ties.withColumnRenamed("a", "node")
-    options = (
-        salted_lookup(outgoing, neighbours, ["b"], "left")
+    neighbours = placed.selectExpr("node AS b", "community AS option", "volume AS size", "degree")
+    pull = F.expr("sum(IF(node = b, 0, weight)) AS pull")
+    if has_hubs:
+        offers = salted_lookup(outgoing, neighbours.drop("degree"), ["b"], "left")
+        options = offers.groupBy("node", "option", "size").agg(pull)
+        return salted_lookup(options, placed, ["node"], "left", like=outgoing)
+
+    def own(name: str) -> Column:
+        return F.expr(f"max(IF(is_own, {name}, NULL)) OVER (PARTITION BY node)")
+
+    return (
+        outgoing.join(neighbours.hint("shuffle_hash"), "b")
+        .repartition("node")
         .groupBy("node", "option", "size")
-        .agg(F.expr("sum(IF(node = b, 0, weight))").alias("pull"))
+        .agg(
+            pull,
+            F.expr("bool_or(node = b) AS is_own"),
+            F.expr("max(IF(node = b, degree, NULL)) AS degree"),
+        )
+        .withColumns({"degree": own("degree"), "community": own("option"), "volume": own("size")})
     )
+
+
+def _sweep(options: DataFrame, total_weight: int, to_larger: bool) -> DataFrame:
+    """Move every node at once to the neighbouring community that adds most modularity.
+
+    A sweep allows only moves to larger communities, or only to smaller ones, so that no two
+    neighbours swap places. A node's `merit` is its part of the modularity before the moves, times
+    the square of the total weight. That is a whole number, whose sums never depend on their order.
+    """
     others_volume = "size - IF(option = community, degree, 0)"
     gain = f"pull - degree * (({others_volume}) / {total_weight})"
     merit = f"pull::decimal(18) * {total_weight} - degree::decimal(18) * size::decimal(18)"
     return (
-        salted_lookup(options, placed, ["node"], "left", like=outgoing)
-        .where(f"(size, option) {'>=' if to_larger else '<='} (volume, community)")
+        options.where(f"(size, option) {'>=' if to_larger else '<='} (volume, community)")
         .groupBy("node", "degree")
         .agg(
             F.expr(f"max(struct({gain}, option = community, option)).option AS community"),
@@ -46,12 +75,18 @@ def _sweep(members: DataFrame, ties: DataFrame, total_weight: int, to_larger: bo
 
 def _improved(ties: DataFrame, total_weight: int, tolerance: float) -> DataFrame | None:
     """Each `node` with its best `community`, or None if no sweep beats leaving all nodes alone."""
-    degrees = ties.groupBy(F.col("a").alias("node")).agg(F.sum("weight").alias("degree"))
+    degrees, level = materialize_measured(
+        ties.groupBy(F.col("a").alias("node")).agg(
+            F.sum("weight").alias("degree"), F.count("*").alias("n_ties")
+        ),
+        n_hubs=f"count_if(n_ties > {TIES_PER_TASK})",
+    )
     members = degrees.withColumn("community", F.col("node"))
     best, records = None, []
     for sweep in count():
+        options = _options(_placed(members), ties, level["n_hubs"] > 0)
         moved, measured = materialize_measured(
-            _sweep(members, ties, total_weight, sweep % 2 == 0), merit="coalesce(sum(merit), 0)"
+            _sweep(options, total_weight, sweep % 2 == 0), merit="coalesce(sum(merit), 0)"
         )
         if records and measured["merit"] > records[-1]:
             best = members.select("node", "community")
@@ -61,17 +96,8 @@ def _improved(ties: DataFrame, total_weight: int, tolerance: float) -> DataFrame
         members = moved
 
 
-@keeps_only_result
-def find_communities(edges: DataFrame, tolerance: float = 1e-3) -> DataFrame:
-    """Each `node` of the undirected edges `(a, b, weight)`, with a node that names its `community`.
-
-    The communities of one level are the nodes of the next, until a level raises the modularity no
-    further. Weights are whole numbers. A node only ever joins a neighbour, so no community spans
-    unconnected parts, and ties are broken by name, so the same edges give the same result.
-
-    Args:
-        tolerance: A level ends once two sweeps in a row add no more modularity than this.
-    """
+def _through_levels(edges: DataFrame, tolerance: float) -> DataFrame:
+    """Each `node` with its `community` at the last level that raises the modularity."""
     # The weightless tie of each node to itself makes staying one of its options.
     ties = edges.selectExpr(
         "stack(4, a, b, weight, b, a, weight, a, a, weight * 0, b, b, weight * 0) AS (a, b, weight)"
@@ -91,3 +117,25 @@ def find_communities(edges: DataFrame, tolerance: float = 1e-3) -> DataFrame:
         joined = salted_lookup(finer, result.toDF("community", "coarser"), ["community"], "left")
         result = joined.selectExpr("node", "coarser AS community")
     return result
+
+
+@keeps_only_result
+def find_communities(edges: DataFrame, tolerance: float = 1e-3) -> DataFrame:
+    """Each `node` of the undirected edges `(a, b, weight)`, with a node that names its `community`.
+
+    The communities of one level are the nodes of the next, until a level raises the modularity no
+    further. Weights are whole numbers. A node only ever joins a neighbour, so no community spans
+    unconnected parts, and ties are broken by name, so the same edges give the same result.
+
+    The sweeps work on numbers that are in the order of the names, and much cheaper to shuffle.
+
+    Args:
+        tolerance: A level ends once two sweeps in a row add no more modularity than this.
+    """
+    edges = materialize(edges.select("a", "b", "weight"))
+    names = edges.selectExpr("stack(2, a, b) AS name").distinct().orderBy("name")
+    numbers = materialize(names.withColumn("number", F.monotonically_increasing_id()))
+    numbered = relabel_ends(edges, numbers).selectExpr("of_a AS a", "of_b AS b", "weight")
+    members = materialize(_through_levels(numbered, tolerance).toDF("a", "b"))
+    named = relabel_ends(members, numbers.select("number", "name"))
+    return named.selectExpr("of_a AS node", "of_b AS community")
