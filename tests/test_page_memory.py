@@ -52,3 +52,14 @@ def test_a_task_holds_the_comments_of_few_pages_at_a_time(pages, n_held):
     rows = threads.batch_rows(visits).collect()
     assert sorted(row.url for row in rows) == sorted(f"f/{n}" for n in range(N_PAGES))
     assert max(int(row.c_content) for row in rows) <= len(comments.fields) * MAX_HELD
+
+
+def test_posts_are_read_a_few_at_a_time_and_a_huge_one_is_read_whole(pages, n_held):
+    body = "long " * 500_000 + "end"
+    html = F.when(F.expr("capture_id = 700"), forum_page(content=body)).otherwise(F.col("html"))
+    feed = replace(FORUM, post={**FORUM.post, "title": n_held})
+    posts = threads.parse_threads(pages.withColumn("html", html), feed, comments=False).collect()
+    assert [(post.capture_id, post.content) for post in posts] == [
+        (n, body if n == 700 else "B") for n in range(N_PAGES)
+    ]
+    assert max(int(post.title) for post in posts) <= MAX_HELD
