@@ -16,6 +16,7 @@ COMMENT_IDENTITY = ("url", "c_author", "c_datetime", "c_content")
 
 MIN_BYTES_WORTH_SCREENING = 256 << 20
 
+_DAY_BYTES = 8
 _KEEP_ORDER = ("batch_date", "url", "datetime", "c_datetime", "c_author", "title", "content")
 
 
@@ -99,14 +100,18 @@ def unseen_rows(batch: DataFrame, target: DataFrame) -> DataFrame:
         return unseen_rows(one_day, target).drop("batch_date")
     sightings, target = screen_history(batch.select("dup_hash", "batch_date"), target)
     days, new = materialize_measured(
-        fingerprint_days(sightings, target), n="count_if(NOT is_stored)"
+        fingerprint_days(sightings, target),
+        n="count_if(NOT is_stored)",
+        key_bytes=f"coalesce(avg(octet_length(dup_hash)), 0) + {_DAY_BYTES}",
     )
     seen = (
         days.withColumn("batch_date", F.explode(F.sequence("first_day", "last_day")))
         .where("is_stored OR batch_date > first_day")
         .select("dup_hash", "batch_date")
     )
-    return keep_wanted(batch, first_unseen(days), seen, n_wanted=new["n"], like=sightings)
+    return keep_wanted(
+        batch, first_unseen(days), seen, new["n"], like=sightings, key_bytes=new["key_bytes"]
+    )
 
 
 def first_per_fingerprint(rows: DataFrame) -> DataFrame:

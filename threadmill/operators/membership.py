@@ -17,6 +17,7 @@ MAX_BROADCAST_KEYS = 1_000_000
 MAX_BROADCAST_BITS = 1_200_000_000
 MIN_KEYS_WORTH_A_FILTER = 250_000
 
+_NUMBER_BYTES = 8
 # This lets about 0.5% of all other keys through a filter.
 _BITS_PER_KEY = 12
 
@@ -74,6 +75,7 @@ def keep_wanted(
     unwanted: DataFrame,
     n_wanted: int,
     like: DataFrame | None = None,
+    key_bytes: float = _NUMBER_BYTES,
 ) -> DataFrame:
     """Exactly the `rows` whose key is one of the `n_wanted` distinct rows of `wanted`.
 
@@ -83,9 +85,11 @@ def keep_wanted(
     Args:
         unwanted: Distinct keys, among them every other one that occurs in `rows`.
         like: As for `salted_lookup`.
+        key_bytes: The mean size of a key. A filter needs the same few bits for a key of any size,
+            so the wider the keys are, the fewer are broadcast as they are.
     """
     keys = wanted.columns
-    if n_wanted <= min(MIN_KEYS_WORTH_A_FILTER, MAX_BROADCAST_KEYS):
+    if n_wanted <= min(MIN_KEYS_WORTH_A_FILTER * _NUMBER_BYTES / key_bytes, MAX_BROADCAST_KEYS):
         return lookup(rows, F.broadcast(wanted), keys)
     if bloom := _broadcast_filter(wanted, keys, n_wanted):
         by_chance, measured = materialize_measured(bloom.passing(unwanted, keys), n="count(*)")
