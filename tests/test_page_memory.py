@@ -63,3 +63,18 @@ def test_posts_are_read_a_few_at_a_time_and_a_huge_one_is_read_whole(pages, n_he
         (n, body if n == 700 else "B") for n in range(N_PAGES)
     ]
     assert max(int(post.title) for post in posts) <= MAX_HELD
+
+
+def test_missed_pages_keep_their_reasons_when_read_a_few_at_a_time(pages, n_held):
+    html = (
+        F.when(F.expr("capture_id % 7 = 0"), None)
+        .when(F.expr("capture_id % 7 = 1"), forum_page(content=None))
+        .otherwise(F.col("html"))
+    )
+    feed = replace(FORUM, post={**FORUM.post, "title": n_held})
+    visits = threads.visit(pages, pages.withColumn("html", html), feed, comments=False).collect()
+    reasons = {0: "fetch_failed", 1: "no_content"}
+    assert {visit.url: visit.reason for visit in visits} == {
+        f"f/{n}": reasons.get(n % 7) for n in range(N_PAGES)
+    }
+    assert max(int(visit.title or 0) for visit in visits) <= MAX_HELD
