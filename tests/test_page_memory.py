@@ -1,18 +1,23 @@
 """Reading pages takes no more Python memory when a task gets more of them."""
 
+import tracemalloc
 from dataclasses import replace
 
 import pytest
+from pyspark.accumulators import AddingAccumulatorParam
 from pyspark.sql import functions as F
 
-from tests.support import DAY_1, forum_page
+from tests.support import DAY_1, forum_page, settings
 from threadmill.feeds import FORUM
-from threadmill.functions.markup import Each, Text
+from threadmill.functions.dom import TagCache
+from threadmill.functions.markup import Each, Page, Text
 from threadmill.operators import threads
 
 N_PAGES = 2000
 PAGE_BYTES = 10_000
 MAX_HELD = (1 << 20) // PAGE_BYTES
+MAX_SENT = 5 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 @pytest.fixture
@@ -45,6 +50,25 @@ def n_held():
     return Held(".")
 
 
+@pytest.fixture
+def sent_bytes(spark, pages, monkeypatch):
+    """Gathers the size of each batch that reaches Python, in a session that has set no limit."""
+    sizes = spark.sparkContext.accumulator([], AddingAccumulatorParam([]))
+    map_in_arrow = type(pages).mapInArrow
+
+    def noted(batch):
+        sizes.add([batch.nbytes])
+        return batch
+
+    def noting(rows, read, schema):
+        return map_in_arrow(rows, lambda batches: read(map(noted, batches)), schema)
+
+    monkeypatch.setattr(type(pages), "mapInArrow", noting)
+    with settings(spark, {BATCH_SETTING: MAX_SENT}):
+        spark.conf.unset(BATCH_SETTING)
+        yield sizes
+
+
 def test_a_task_holds_the_comments_of_few_pages_at_a_time(pages, n_held):
     comments = Each(".", dict.fromkeys(FORUM.comments.fields, n_held), view="comments_html")
     pages = pages.withColumns({"comments_html": F.col("html"), "html": F.lit(forum_page())})
@@ -78,3 +102,38 @@ def test_missed_pages_keep_their_reasons_when_read_a_few_at_a_time(pages, n_held
         f"f/{n}": reasons.get(n % 7) for n in range(N_PAGES)
     }
     assert max(int(visit.title or 0) for visit in visits) <= MAX_HELD
+
+
+def test_all_posts_reach_python_in_small_batches(pages, sent_bytes):
+    posts = threads.forum_posts(pages).collect()
+    assert [post.capture_id for post in posts] == list(range(N_PAGES))
+    assert sum(sent_bytes.value) >= N_PAGES * PAGE_BYTES
+    assert max(sent_bytes.value) <= MAX_SENT
+
+
+def test_a_post_larger_than_a_batch_is_read_whole(pages, sent_bytes):
+    body = "long " * (MAX_SENT // 5) + "end"
+    html = F.when(F.expr("capture_id = 1"), forum_page(content=body)).otherwise(F.col("html"))
+    posts = threads.forum_posts(pages.where("capture_id < 3").withColumn("html", html)).collect()
+    assert [post.content for post in posts] == ["B", body, "B"]
+    assert len(sent_bytes.value) > 1
+
+
+def test_a_batch_size_that_the_session_has_chosen_is_kept(spark, pages, sent_bytes):
+    spark.conf.set(BATCH_SETTING, "32m")
+    assert threads.forum_posts(pages).count() == N_PAGES
+    assert spark.conf.get(BATCH_SETTING) == "32m"
+    assert len(sent_bytes.value) == 1
+
+
+def test_tags_that_occur_once_do_not_pile_up():
+    tags = TagCache()
+    tracemalloc.start()
+    try:
+        for n in range(10_000):
+            page = Page(f'<dt title="post {n}">{n}</dt>', tags)
+            assert page.root.find("dt").get("title") == f"post {n}"
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak <= 3 << 20

@@ -19,8 +19,11 @@ from threadmill.functions.markup import Field, Page
 cloudpickle.register_pickle_by_value(dom)
 cloudpickle.register_pickle_by_value(markup)
 
+BATCH_BYTES = 4 << 20
 PIECE_BYTES = 512 << 10
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def extract_fields(pages: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
     """Replace the markup columns of `pages` by one column per field, keeping the other columns.
@@ -31,7 +34,13 @@ def extract_fields(pages: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
     As Python objects, pages and their fields take several times their size. So a task reads them
     in pieces of about `PIECE_BYTES`, and hands each piece on before it starts the next. Equal pages
     in a piece, such as retries and error pages, share one parse.
+
+    A worker also holds the Arrow batch that it reads and, for a moment, the next one. By default
+    those grow with the split, to 64 MB each. Spark limits them only by session, so this sets the
+    session's limit to `BATCH_BYTES` unless it has chosen one. A larger page still arrives whole.
     """
+    if pages.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        pages.sparkSession.conf.set(_BATCH_SETTING, BATCH_BYTES)
     views = sorted({"html", *(field.view for field in fields.values())})
     kept = [name for name in pages.columns if name not in views]
     added = StructType.fromDDL(", ".join(f"`{n}` {field.sql_type}" for n, field in fields.items()))
