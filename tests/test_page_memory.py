@@ -7,10 +7,11 @@ import pytest
 from pyspark.accumulators import AddingAccumulatorParam
 from pyspark.sql import functions as F
 
-from tests.support import DAY_1, forum_page, settings
+from tests.support import DAY_1, DAY_3, forum_page, settings
 from threadmill.feeds import FORUM
 from threadmill.functions.dom import TagCache
 from threadmill.functions.markup import Each, Page, Text
+from threadmill.jobs.recovery import queue_refetches
 from threadmill.operators import threads
 
 N_PAGES = 2000
@@ -137,3 +138,16 @@ def test_tags_that_occur_once_do_not_pile_up():
     finally:
         tracemalloc.stop()
     assert peak <= 3 << 20
+
+
+def test_a_refetch_queue_is_built_from_small_batches(pages, sent_bytes, workspace):
+    html = F.when(F.expr("capture_id % 7 = 0"), forum_page(content=None)).otherwise(F.col("html"))
+    fetched_at = F.expr("CAST(date_add(batch_date, int(capture_id % 7 = 1)) AS timestamp_ntz)")
+    captures = pages.withColumns({"html": html, "fetched_at": fetched_at})
+    queue_refetches(FORUM, DAY_3, pages, captures, workspace)
+    queue = workspace.refetch_queues(FORUM).read().collect()
+    reasons = {0: "no_content", 1: "late"}
+    assert sorted((row.url, row.reason) for row in queue) == sorted(
+        (f"f/{n}", reasons[n % 7]) for n in range(N_PAGES) if n % 7 in reasons
+    )
+    assert max(sent_bytes.value) <= MAX_SENT
