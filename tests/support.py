@@ -1,6 +1,7 @@
 """Builders of small inputs, and ways to compare results. All content is made up for the tests."""
 
 import re
+import uuid
 from collections import Counter
 from contextlib import contextmanager
 from datetime import date, datetime
@@ -86,6 +87,18 @@ def final_plan(rows):
     return re.sub(r"#\d+L?", "", plan.split("== Initial Plan ==")[0])
 
 
+def jobs_run(spark, work):
+    """The number of Spark jobs that `work` starts."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 @contextmanager
 def settings(spark, values):
     """Change some of the session's settings for the length of a `with` block."""

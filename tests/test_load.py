@@ -4,12 +4,23 @@ import hashlib
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from tests.support import DAY_1, DAY_2, DAY_3, bag, batch_frame, batch_row, frame, settings
+from tests.support import (
+    DAY_1,
+    DAY_2,
+    DAY_3,
+    bag,
+    batch_frame,
+    batch_row,
+    frame,
+    jobs_run,
+    settings,
+)
 from threadmill import schemas
 from threadmill.feeds import FORUM, NEWS
 from threadmill.jobs.load import LoadOptions, backfill, incremental_load, load_days, rows_to_append
@@ -17,6 +28,7 @@ from threadmill.jobs.maintenance import compact, copy_stored, refingerprint
 from threadmill.operators.incremental import COMMENT_IDENTITY
 from threadmill.sources import jdbc
 from threadmill.sources.daily import DatedTable, MissingDayError
+from threadmill.sources.flat_files import batch_files
 from threadmill.sources.inputs import Inputs
 from threadmill.sources.jdbc import Database, JdbcWarehouse
 from threadmill.sources.manifest import ConcurrentWriteError
@@ -150,6 +162,41 @@ def test_a_load_without_new_rows_adds_no_folder(batches, workspace, in_parquet):
     assert len(list(Path(workspace.root).rglob("write=*"))) == 1
 
 
+@pytest.mark.parametrize("values", [[], [None], [None, "", "twice", "twice"]])
+def test_an_append_does_not_read_back_what_it_wrote(spark, workspace, in_parquet, values):
+    rows = frame(spark, [(value,) * 9 for value in values], schemas.WAREHOUSE)
+    in_parquet.create()
+    assert jobs_run(spark, lambda: in_parquet.append(rows)) == 1
+    assert bag(in_parquet.read()) == bag(rows)
+    assert len(list(Path(workspace.root).rglob("write=*"))) == bool(values)
+
+
+def test_an_empty_day_opens_no_stored_file(spark, batches, workspace, in_parquet, tmp_path):
+    load_days(batches(batch_row()), in_parquet, [DAY_1], CREATE)
+    files = batch_files(spark, str(tmp_path), FORUM)
+    untyped = pa.table({name: pa.nulls(0) for name in schemas.BATCH_COLUMNS})
+    pq.write_table(untyped, files.path(DAY_2))
+    (stored,) = Path(workspace.root).rglob("*.parquet")
+    # The damage is made up for the test: opening the stored file would now fail.
+    stored.write_bytes(b"not a Parquet file")
+    assert incremental_load(FORUM, DAY_2, files, in_parquet).n_new_by_day == {DAY_2: 0}
+
+
+def test_a_small_damaged_batch_is_not_loaded_as_an_empty_day(spark, in_parquet, tmp_path):
+    files = batch_files(spark, str(tmp_path), FORUM)
+    # The damage is made up for the test.
+    Path(files.path(DAY_1)).write_bytes(b"not a Parquet file")
+    with pytest.raises(Py4JJavaError):
+        incremental_load(FORUM, DAY_1, files, in_parquet, CREATE)
+
+
+def test_a_day_of_incomplete_rows_is_reported_as_adding_none(batches, target):
+    landed = batches(batch_row(None), batch_row(None), batch_row(c_author=None))
+    report = load_days(landed, target, [DAY_1], CREATE)
+    assert report.n_new_by_day == {DAY_1: 0}
+    assert report.appended.select("batch_date", "dup_hash").isEmpty() and target.read().isEmpty()
+
+
 def test_a_load_opens_no_file_of_another_day(spark, tmp_path, in_parquet):
     path = str(tmp_path / "by_day")
     batch_frame(spark, batch_row(), batch_row("x", DAY_3)).write.parquet(

@@ -16,6 +16,8 @@ COMMENT_IDENTITY = ("url", "c_author", "c_datetime", "c_content")
 
 MIN_BYTES_WORTH_SCREENING = 256 << 20
 
+# A file without rows is only a footer, so a larger batch is not opened to see whether it is empty.
+_MAX_FOOTER_BYTES = 16 << 10
 _DAY_BYTES = 8
 _KEEP_ORDER = ("batch_date", "url", "datetime", "c_datetime", "c_author", "title", "content")
 
@@ -82,8 +84,8 @@ def screen_history(sightings: DataFrame, target: DataFrame) -> tuple[DataFrame,
     if estimated_bytes(target) < MIN_BYTES_WORTH_SCREENING:
         is_large = estimated_bytes(sightings) >= MIN_BYTES_WORTH_SCREENING
         return materialize(sightings) if is_large else sightings, target
-    sightings = materialize(sightings)
-    return sightings, screen(target, sightings, ["dup_hash"])
+    sightings, measured = materialize_measured(sightings, n="count(*)")
+    return sightings, screen(target, sightings, ["dup_hash"], measured["n"])
 
 
 def unseen_rows(batch: DataFrame, target: DataFrame) -> DataFrame:
@@ -93,11 +95,14 @@ def unseen_rows(batch: DataFrame, target: DataFrame) -> DataFrame:
     is the result of one load per day in date order, for the price of a single load.
 
     The choice is made on the fingerprints alone, and a long history is screened as it is read. It
-    is saved at once, so the result stays the same when it is appended to the target.
+    is saved at once, so the result stays the same when it is appended to the target. For the
+    empty file of a day without rows, the target is not read.
     """
     if "batch_date" not in batch.columns:
         one_day = batch.withColumn("batch_date", F.expr("DATE '1970-01-01'"))
         return unseen_rows(one_day, target).drop("batch_date")
+    if estimated_bytes(batch) <= _MAX_FOOTER_BYTES and batch.isEmpty():
+        return batch.limit(0)
     sightings, target = screen_history(batch.select("dup_hash", "batch_date"), target)
     days, new = materialize_measured(
         fingerprint_days(sightings, target),

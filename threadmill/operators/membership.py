@@ -31,13 +31,15 @@ def _broadcast_filter(wanted: DataFrame, keys: Sequence[str], n_wanted: int) ->
     return BloomFilter(F.broadcast(materialize(bloom.blocks)), bloom.n_blocks)
 
 
-def screen(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+def screen(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], n_wanted: int | None = None
+) -> DataFrame:
     """Drop, without a shuffle, nearly all `rows` whose key `wanted` lacks, and no others.
 
     This only saves work for an exact step that follows. So where there are too many wanted keys,
-    `rows` are returned as they are.
+    `rows` are returned as they are. The rows of `wanted` are counted unless `n_wanted` is given.
     """
-    bloom = _broadcast_filter(wanted, keys, wanted.count())
+    bloom = _broadcast_filter(wanted, keys, wanted.count() if n_wanted is None else n_wanted)
     return bloom.passing(rows, keys) if bloom else rows
 
 

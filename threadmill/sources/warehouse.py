@@ -5,7 +5,7 @@ from datetime import date
 from itertools import chain
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill import schemas
@@ -100,9 +100,9 @@ class ParquetWarehouse:
 
     def stage(self, rows: DataFrame) -> tuple[list[str], DataFrame]:
         """Write `rows`, if there are any, to a new folder that is not part of the table yet."""
-        folder = self._manifest.new_folder()
-        written = save_load(rows, f"{self._root}/{folder}")
-        if written.isEmpty():
+        folder, size = self._manifest.new_folder(), Observation()
+        written = save_load(rows.observe(size, F.count("*").alias("n")), f"{self._root}/{folder}")
+        if not size.get["n"]:
             self._manifest.remove_own(folder)
             return [], no_rows(self._spark, written.schema)
         return [folder], written
