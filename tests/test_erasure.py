@@ -1,12 +1,14 @@
 """Erasing commenters: what goes, what stays, and which files may be removed."""
 
 import json
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import DAY_1, DAY_2, DAY_3, bag, batch_frame, batch_row
+from tests.support import DAY_1, DAY_2, DAY_3, bag, batch_frame, batch_row, frame, jobs_run
+from threadmill import schemas
 from threadmill.cli import main
 from threadmill.feeds import FORUM
 from threadmill.jobs.erasure import ErasureReport, erase_commenters
@@ -58,6 +60,39 @@ def test_only_exact_matches_go_and_no_file_of_this_run_keeps_them(stores, worksp
     assert files_in(workspace.root) == before
 
 
+def test_an_erasure_takes_one_search_and_one_rewrite_per_table(spark, stores, tmp_path):
+    undated = ParquetWarehouse(spark, str(tmp_path / "undated"))
+    undated.create()
+    undated.append(stores[1].read())
+    # Two jobs find and count the rows, and one writes the others again.
+    jobs = [jobs_run(spark, partial(table.erase, [LEAVER])) for table in (*stores, undated)]
+    assert jobs == [3, 3, 3]
+
+
+def test_rows_with_and_without_a_day_are_counted_and_the_others_kept(spark, stores):
+    _, target = stores
+    names = [LEAVER, LEAVER, None, None, ""]
+    target.append(frame(spark, [{"c_author": name} for name in names], schemas.WAREHOUSE))
+    rows = [{"c_author": name, "batch_date": day} for name in names for day in (DAY_2, DAY_3, None)]
+    target.append(frame(spark, rows, schemas.dated(schemas.WAREHOUSE)))
+    others = bag(target.read().where(f"NOT c_author <=> '{LEAVER}'"))
+
+    assert erase_commenters([LEAVER], *stores) == ErasureReport(10, 3, [])
+    assert bag(target.read()) == others
+    assert authors(target.loaded_on(DAY_3)) == bag([None, None, ""])
+
+
+def test_days_without_rows_stay_landed_and_add_nothing_to_the_count(spark, workspace):
+    batches = workspace.batches(FORUM)
+    batches.land(batch_frame(spark, *[batch_row(c_author=LEAVER)] * 2), [DAY_1, DAY_2, DAY_3])
+    assert [batches.erase(names) for names in ([], ["nobody"], [LEAVER])] == [0, 0, 2]
+    assert batches.days() == [DAY_1, DAY_2, DAY_3] and batches.read().isEmpty()
+
+    batches.land(batch_frame(spark, batch_row(c_author="replaced")), [DAY_1, DAY_2])
+    batches.land(batch_frame(spark, batch_row()), [DAY_1])
+    assert batches.erase(["replaced"]) == 0 and batches.read().count() == 1
+
+
 def test_later_runs_obey_the_stored_requests(spark, stores, workspace):
     erase_commenters([LEAVER], *stores)
     again = batch_frame(spark, *(batch_row(t, DAY_3, c_author=LEAVER) for t in ("same", "own")))

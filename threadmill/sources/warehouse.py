@@ -1,6 +1,6 @@
 """The append-only table that a feed's comments are loaded into, kept as Parquet."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from datetime import date
 from itertools import chain
 from typing import Protocol
@@ -163,11 +163,13 @@ class ParquetWarehouse:
         is_erased, parts = written_by(erased), self._parts
         folders = list(chain(parts["folders"], *parts["withdrawn"].values()))
         affected = self._manifest.written_with(folders, self._reader(), is_erased)
-        n_erased = self._scan(sorted(affected)).where(is_erased).count()
+        n_erased = 0
 
         def cleaned(own: list[str]) -> list[str]:
-            untouched = [folder for folder in own if folder not in affected]
-            return untouched + self._stage_again(sorted(affected.intersection(own)), ~is_erased)
+            nonlocal n_erased
+            staged, n_dropped = self._stage_again(sorted(affected.intersection(own)), ~is_erased)
+            n_erased += n_dropped
+            return [folder for folder in own if folder not in affected] + staged
 
         copies, given_up = [], []
         for path in parts["adopted"]:
@@ -191,15 +193,28 @@ class ParquetWarehouse:
         given_up = [p for p in self._parts["given_up"] if Location(self._spark, p).exists()]
         return self._manifest.remove_own_unused() + given_up
 
-    def _stage_again(self, folders: list[str], is_kept: Column) -> list[str]:
-        """Stage the kept rows of `folders`, each under its day if it had one."""
-        if not folders:
-            return []
-        day = F.regexp_extract("_metadata.file_path", "/batch_date=([^/]+)/[^/]+$", 1)
-        rows = self._scan(folders).withColumn("batch_date", day.try_cast("date")).where(is_kept)
-        dated, _ = self.stage(rows.where("batch_date IS NOT NULL"))
-        undated, _ = self.stage(rows.where("batch_date IS NULL").drop("batch_date"))
-        return dated + undated
+    def _stage_again(self, folders: list[str], is_kept: Column) -> tuple[list[str], int]:
+        """Stage the kept rows of `folders`, each under its day if it had one; count the others."""
+        staged, n_dropped = [], 0
+        for rows in self._as_written(folders):
+            dropped = Observation()
+            counted = rows.observe(dropped, F.count_if(~is_kept).alias("n"))
+            staged += self.stage(counted.where(is_kept))[0]
+            n_dropped += dropped.get["n"]
+        return staged, n_dropped
+
+    def _as_written(self, folders: list[str]) -> Iterator[DataFrame]:
+        """The rows of `folders` that have a day, with their `batch_date`, and then the others."""
+        if dated := [folder for folder in folders if self._is_dated(folder)]:
+            day = F.regexp_extract("_metadata.file_path", "/batch_date=([^/]+)/[^/]+$", 1)
+            yield self._scan(dated).withColumn("batch_date", day.try_cast("date"))
+        if undated := sorted(set(folders) - set(dated)):
+            yield self._scan(undated)
+
+    def _is_dated(self, folder: str) -> bool:
+        """Whether `folder` is that of a day, or holds one for each day."""
+        location = Location(self._spark, f"{self._root}/{folder}")
+        return "batch_date=" in folder or bool(location.subfolders())
 
     def _folders_by(self, day: date) -> tuple[list[str], list[str]]:
         """The folders with the rows of `day`, and those with all other rows."""
