Fetch a load's rows only from the days that bring new ones

Symptom: After its restart, load_restart_after_stop read and hashed the days that were already stored twice.
Evidence: The scan that fetches the new rows read all 826,105 batch rows, although the comparison of fingerprints before it had shown that the first days add nothing.
Fix: That comparison now also notes the first and last day with a new fingerprint, and the second scan gets this span as a pushed-down filter. A restart still checks every day against the stored table.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 674 -> 458 s, shuffle 0.98 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 4.72 -> 4.63 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 315 -> 315 MB; at 6 GB of input CPU 2182 -> 1558 s, shuffle 6.22 -> 6.22 GB, spill 0.00 -> 0.00 GB, read 28.27 -> 27.73 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 752 -> 715 MB; with hot keys, at 1 GB of input CPU 473 -> 515 s, shuffle 1.02 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 4.90 -> 4.82 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 316 -> 315 MB.

@@ -92,7 +92,8 @@ def unseen_rows(batch: DataFrame, target: DataFrame) -> DataFrame:
     """The fingerprinted rows whose `dup_hash` the target lacks now, repeats included.
 
     If the rows carry a `batch_date`, a fingerprint keeps only the rows of its earliest day. That
-    is the result of one load per day in date order, for the price of a single load.
+    is the result of one load per day in date order, for the price of a single load. The rows are
+    fetched only from the span of days that bring any, so a restart hashes its finished days once.
 
     The choice is made on the fingerprints alone, and a long history is screened as it is read. It
     is saved at once, so the result stays the same when it is appended to the target. For the
@@ -104,16 +105,22 @@ def unseen_rows(batch: DataFrame, target: DataFrame) -> DataFrame:
     if estimated_bytes(batch) <= _MAX_FOOTER_BYTES and batch.isEmpty():
         return batch.limit(0)
     sightings, target = screen_history(batch.select("dup_hash", "batch_date"), target)
+    new_day = "IF(is_stored, NULL, first_day)"
     days, new = materialize_measured(
         fingerprint_days(sightings, target),
         n="count_if(NOT is_stored)",
         key_bytes=f"coalesce(avg(octet_length(dup_hash)), 0) + {_DAY_BYTES}",
+        span=f"array(min({new_day}), max({new_day}))",
+        batch_span="array(min(first_day), max(last_day))",
     )
     seen = (
         days.withColumn("batch_date", F.explode(F.sequence("first_day", "last_day")))
         .where("is_stored OR batch_date > first_day")
         .select("dup_hash", "batch_date")
     )
+    if new["span"] != new["batch_span"]:
+        in_span = F.col("batch_date").between(*new["span"])
+        batch, sightings, seen = (rows.where(in_span) for rows in (batch, sightings, seen))
     return keep_wanted(
         batch, first_unseen(days), seen, new["n"], like=sightings, key_bytes=new["key_bytes"]
     )
