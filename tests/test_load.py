@@ -171,6 +171,25 @@ def test_an_append_does_not_read_back_what_it_wrote(spark, workspace, in_parquet
     assert len(list(Path(workspace.root).rglob("write=*"))) == bool(values)
 
 
+def test_a_daily_load_needs_no_job_to_count_its_rows(spark, batches, workspace):
+    landed = batches(batch_row(), batch_row(), batch_row("other"))
+    counted, uncounted = workspace.warehouse(FORUM), workspace.warehouse(NEWS)
+    counted.create()
+    uncounted.create()
+    batch = landed.read([DAY_1])
+    to_append = jobs_run(spark, lambda: uncounted.append(rows_to_append(batch, uncounted.read())))
+    assert jobs_run(spark, lambda: incremental_load(FORUM, DAY_1, landed, counted)) == to_append
+
+
+@pytest.mark.parametrize(("once", "n_new"), [(False, 3), (True, 2)])
+def test_a_daily_count_is_the_number_of_rows_stored(batches, target, once, n_new):
+    landed = batches(*map(batch_row, ["twice", "twice", "", None]), batch_row("later", DAY_2))
+    options = LoadOptions(once_per_fingerprint=once, create=True)
+    counts = [incremental_load(FORUM, DAY_1, landed, target, options).n_new_by_day for _ in "12"]
+    assert counts == [{DAY_1: n_new}, {DAY_1: 0}]
+    assert target.read().count() == n_new
+
+
 def test_an_empty_day_opens_no_stored_file(spark, batches, workspace, in_parquet, tmp_path):
     load_days(batches(batch_row()), in_parquet, [DAY_1], CREATE)
     files = batch_files(spark, str(tmp_path), FORUM)

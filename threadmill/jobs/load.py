@@ -7,7 +7,7 @@ from datetime import date
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
 from threadmill.feeds import Feed
 from threadmill.functions.authors import written_by
@@ -85,6 +85,17 @@ def rows_to_append(
     return with_identity_text(new, options.identity)
 
 
+def _append_counted(rows: DataFrame, target: Warehouse, days: Sequence[date]) -> LoadReport:
+    """Append the `rows` of `days`. Those of a single day are counted while they are written."""
+    if len(days) == 1:
+        written = Observation()
+        appended = target.append(count_new(rows, into=written))
+        return LoadReport(appended, {days[0]: written.get["n_new"]})
+    appended = target.append(rows)
+    counts = dict(count_new(appended, "batch_date").collect())
+    return LoadReport(appended, {day: counts.get(day, 0) for day in days})
+
+
 def load_days(
     batches: Daily, target: Warehouse, days: Iterable[date], options: LoadOptions = DEFAULT_OPTIONS
 ) -> LoadReport:
@@ -103,9 +114,7 @@ def load_days(
         batch = batches.read(days)
     batch = batch.where(~written_by(target.erased_authors()))
     with scratch_scope(batch.sparkSession):
-        appended = target.append(rows_to_append(batch, target.read(), options))
-    counts = dict(count_new(appended, "batch_date").collect())
-    report = LoadReport(appended, {day: counts.get(day, 0) for day in days})
+        report = _append_counted(rows_to_append(batch, target.read(), options), target, days)
     for day, n_new in report.n_new_by_day.items():
         logger.info("Added %d rows from the batch of %s.", n_new, day)
     return report

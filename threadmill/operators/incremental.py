@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from threadmill.functions.identity import fingerprint, identity_text
@@ -134,6 +134,15 @@ def first_per_fingerprint(rows: DataFrame) -> DataFrame:
     return first.select("dup_hash", "first.*").select(*rows.columns)
 
 
-def count_new(rows: DataFrame, *by: str) -> DataFrame:
-    """The number of rows as `n_new`, in total or per group."""
-    return rows.groupBy(*by).agg(F.count("*").alias("n_new"))
+def count_new(rows: DataFrame, *by: str, into: Observation | None = None) -> DataFrame:
+    """The number of rows as `n_new`, in total or per group.
+
+    A total can be counted `into` an observation, which takes no scan of its own. The rows
+    themselves are then returned, and the observation has `n_new` once they are written.
+    """
+    n_new = F.count("*").alias("n_new")
+    if into is None:
+        return rows.groupBy(*by).agg(n_new)
+    if by:
+        raise ValueError("An observation holds a total, not a count per group.")
+    return rows.observe(into, n_new)
