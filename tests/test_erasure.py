@@ -6,8 +6,19 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-
-from tests.support import DAY_1, DAY_2, DAY_3, bag, batch_frame, batch_row, frame, jobs_run
+from pyspark.sql import functions as F
+
+from tests.support import (
+    DAY_1,
+    DAY_2,
+    DAY_3,
+    bag,
+    batch_frame,
+    batch_row,
+    frame,
+    jobs_run,
+    settings,
+)
 from threadmill import schemas
 from threadmill.cli import main
 from threadmill.feeds import FORUM
@@ -22,6 +33,8 @@ from threadmill.sources.warehouse import ParquetWarehouse
 LEAVER = "ab**"
 LOOKALIKES = ["AB**", "ab** ", "abcd"]
 
+A_TASK_PER_FILE = {"spark.sql.files.maxPartitionBytes": "1m"}
+
 
 @pytest.fixture
 def stores(spark, workspace):
@@ -64,9 +77,30 @@ def test_an_erasure_takes_one_search_and_one_rewrite_per_table(spark, stores, tm
     undated = ParquetWarehouse(spark, str(tmp_path / "undated"))
     undated.create()
     undated.append(stores[1].read())
-    # Two jobs find and count the rows, and one writes the others again.
+    # One job finds a match, and one counts the matches while it writes the others again.
     jobs = [jobs_run(spark, partial(table.erase, [LEAVER])) for table in (*stores, undated)]
-    assert jobs == [3, 3, 3]
+    assert jobs == [2, 2, 2]
+
+
+def test_the_search_of_a_single_write_ends_at_its_first_match(spark, tmp_path):
+    manifest = Manifest(spark, str(tmp_path))
+    folder = manifest.new_folder()
+    spark.range(20_000, numPartitions=2).write.parquet(str(tmp_path / folder))
+    early_in_file = F.expr("IF(id % 10000 < 5000, id % 10000 = 7, raise_error('read too far'))")
+    assert manifest.written_with([folder], spark.read, early_in_file) == {folder}
+
+
+@pytest.mark.parametrize("n_writes", [1, 2])
+def test_a_lone_match_is_found_among_many_files_with_nulls_and_repeats(spark, workspace, n_writes):
+    target = workspace.warehouse(FORUM)
+    target.create()
+    others = [None, None, "", *LOOKALIKES, *LOOKALIKES]
+    longer = [{"c_author": name, "content": "makes a larger file"} for name in others]
+    with settings(spark, A_TASK_PER_FILE | {"spark.sql.files.maxRecordsPerFile": 1}):
+        for rows in [[*longer, {"c_author": LEAVER}], longer][:n_writes]:
+            target.append(frame(spark, rows, schemas.WAREHOUSE))
+        assert [target.erase([name]) for name in ("nobody", LEAVER)] == [0, 1]
+    assert authors(target.read()) == bag(others * n_writes)
 
 
 def test_rows_with_and_without_a_day_are_counted_and_the_others_kept(spark, stores):

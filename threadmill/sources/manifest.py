@@ -58,13 +58,16 @@ class Manifest:
         """The `parts` whose write holds a row that meets `condition`, be it in a replaced part.
 
         It takes one Parquet scan of the condition's columns, which gives one name per write.
+        With only one write, as after a copy or a compaction, each task stops at its first match.
         """
         write_of = {part: part.partition("/")[0] for part in parts}
         if not write_of:
             return set()
         paths = sorted({f"{self.root.path}/{write}" for write in write_of.values()})
-        write = F.regexp_extract("_metadata.file_path", f".*/({_FOLDER_PREFIX}[^/]+)/", 1)
         rows = reader.parquet(*paths, recursiveFileLookup=True).where(condition)
+        if len(paths) == 1:
+            return set() if rows.isEmpty() else set(parts)
+        write = F.regexp_extract("_metadata.file_path", f".*/({_FOLDER_PREFIX}[^/]+)/", 1)
         found = {name for (name,) in rows.select(write).distinct().collect()}
         return {part for part in parts if write_of[part] in found}
 
