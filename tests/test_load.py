@@ -23,7 +23,14 @@ from tests.support import (
 )
 from threadmill import schemas
 from threadmill.feeds import FORUM, NEWS
-from threadmill.jobs.load import LoadOptions, backfill, incremental_load, load_days, rows_to_append
+from threadmill.jobs.load import (
+    MAX_DAYS_COUNTED_IN_WRITE,
+    LoadOptions,
+    backfill,
+    incremental_load,
+    load_days,
+    rows_to_append,
+)
 from threadmill.jobs.maintenance import compact, copy_stored, refingerprint
 from threadmill.operators.incremental import COMMENT_IDENTITY
 from threadmill.sources import jdbc
@@ -129,6 +136,29 @@ def test_a_restart_neither_loses_nor_doubles_rows_that_share_a_fingerprint(batch
     assert workspace.warehouse(FORUM).read().count() == 4
 
 
+def test_a_load_of_several_days_needs_no_job_to_count_its_rows(spark, batches, workspace):
+    landed = batches(batch_row(), batch_row(), batch_row("later", DAY_2))
+    counted, uncounted = workspace.warehouse(FORUM), workspace.warehouse(NEWS)
+    counted.create()
+    uncounted.create()
+    days = landed.days()
+    batch = landed.read(days)
+    to_append = jobs_run(spark, lambda: uncounted.append(rows_to_append(batch, uncounted.read())))
+    assert jobs_run(spark, lambda: load_days(landed, counted, days)) == to_append
+
+
+@pytest.mark.parametrize("n_days", [0, 3, MAX_DAYS_COUNTED_IN_WRITE, MAX_DAYS_COUNTED_IN_WRITE + 1])
+def test_a_restart_reports_the_rows_of_each_day_however_many_days(batches, in_parquet, n_days):
+    n_copies = {DAY_1 + timedelta(days=n): (n + 1) % 3 for n in range(n_days)}
+    rows = [batch_row(str(day), day) for day, n in n_copies.items() for _ in range(n)]
+    landed = batches(*rows, *(batch_row(None, day) for day in n_copies), batch_row("no day", None))
+    backfill(landed, in_parquet, last_day=DAY_1, options=CREATE)
+
+    expected = {day: n if day > DAY_1 else 0 for day, n in n_copies.items()}
+    assert backfill(landed, in_parquet).n_new_by_day == expected
+    assert in_parquet.read().count() == len(rows)
+
+
 def test_of_two_overlapping_loads_the_second_is_refused(batches, workspace):
     landed, slow = batches(batch_row()), workspace.warehouse(FORUM)
     slow.create()

Count the rows of a backfill by day while they are written

Symptom: load_restart_after_stop opened everything it had appended a second time, both before the stop and after the restart.
Evidence: Two scans of 316,995 rows, each followed by a shuffle, only counted the new rows by day.
Fix: A load knows its days beforehand, so count_new now counts each of them during the write. A day costs one comparison per row, so a backlog of more than 64 days is still counted from its files. The reported counts are the same.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 674 -> 458 s, shuffle 0.98 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 4.72 -> 4.63 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 315 -> 315 MB; at 6 GB of input CPU 2182 -> 1558 s, shuffle 6.22 -> 6.22 GB, spill 0.00 -> 0.00 GB, read 28.27 -> 27.73 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 752 -> 715 MB; with hot keys, at 1 GB of input CPU 473 -> 515 s, shuffle 1.02 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 4.90 -> 4.82 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 316 -> 315 MB.

@@ -28,6 +28,9 @@ from threadmill.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+# Each day costs a comparison per row, so a longer backlog is counted from its files afterwards.
+MAX_DAYS_COUNTED_IN_WRITE = 64
+
 
 @dataclass(frozen=True)
 class LoadOptions:
@@ -86,11 +89,11 @@ def rows_to_append(
 
 
 def _append_counted(rows: DataFrame, target: Warehouse, days: Sequence[date]) -> LoadReport:
-    """Append the `rows` of `days`. Those of a single day are counted while they are written."""
-    if len(days) == 1:
+    """Append the `rows` of `days`. Unless the days are many, the write also counts them."""
+    if 0 < len(days) <= MAX_DAYS_COUNTED_IN_WRITE:
         written = Observation()
-        appended = target.append(count_new(rows, into=written))
-        return LoadReport(appended, {days[0]: written.get["n_new"]})
+        appended = target.append(count_new(rows, "batch_date", into=written, among=days))
+        return LoadReport(appended, dict(zip(days, written.get["n_new"], strict=True)))
     appended = target.append(rows)
     counts = dict(count_new(appended, "batch_date").collect())
     return LoadReport(appended, {day: counts.get(day, 0) for day in days})

@@ -134,15 +134,18 @@ def first_per_fingerprint(rows: DataFrame) -> DataFrame:
     return first.select("dup_hash", "first.*").select(*rows.columns)
 
 
-def count_new(rows: DataFrame, *by: str, into: Observation | None = None) -> DataFrame:
+def count_new(
+    rows: DataFrame, *by: str, into: Observation | None = None, among: Sequence[object] = ()
+) -> DataFrame:
     """The number of rows as `n_new`, in total or per group.
 
-    A total can be counted `into` an observation, which takes no scan of its own. The rows
-    themselves are then returned, and the observation has `n_new` once they are written.
+    If `by` is one column whose values are `among` a known few, the rows can be counted `into` an
+    observation, which takes no scan of its own. The rows themselves are then returned. Once they
+    are written, the observation's `n_new` lists the count for each of these values.
     """
-    n_new = F.count("*").alias("n_new")
     if into is None:
-        return rows.groupBy(*by).agg(n_new)
-    if by:
-        raise ValueError("An observation holds a total, not a count per group.")
-    return rows.observe(into, n_new)
+        return rows.groupBy(*by).agg(F.count("*").alias("n_new"))
+    if len(by) != 1 or not among:
+        raise ValueError("Counting into an observation takes one column and its values.")
+    counts = [F.count_if(F.col(by[0]) == value) for value in among]
+    return rows.observe(into, F.array(*counts).alias("n_new"))
